@@ -40,11 +40,12 @@ REPOS = Resource(
         "created_at": "timestamp",
         "pushed_at": "timestamp",
     },
+    # Between versions of equal time, a feed's last delivery wins, or a listing's first mention.
+    precedence=("record_id", *lowest(RUN, *POSITION)),
 )
-# A feed numbers its deliveries. A version's first delivery lands, and a later one wins a merge.
-FEED_REPOS = replace(REPOS, prefer=lowest("record_id"), precedence=("record_id",))
-# In a listing, the place where a version first appeared decides both.
-LISTED_REPOS = replace(REPOS, prefer=lowest(*POSITION), precedence=lowest(RUN, *POSITION))
+# Of the copies of a version in one batch, the first one lands.
+FEED_REPOS = replace(REPOS, prefer=lowest("record_id"))
+LISTED_REPOS = replace(REPOS, prefer=lowest(*POSITION))
 
 FEED_SCHEMA = """
     record_id bigint, org string, run_no int, fetched_at timestamp,

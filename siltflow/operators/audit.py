@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID
 from siltflow.functions.times import instant_literal, utc_clock
-from siltflow.operators.combine import stack
+from siltflow.operators.combine import broadcast_if_small, stack
 
 COMPLETED = 0
 
@@ -27,9 +27,9 @@ def of_completed_loads(
 ) -> DataFrame:
     """The rows whose load has completed, or had by ``as_of``.
 
-    The audit trail grows with loads and not with data, so Spark finds it small enough to broadcast.
+    The audit trail grows with loads and not with data, so ``rows`` are normally not shuffled.
     """
-    loads = completed_loads(audit)
+    loads = completed_loads(broadcast_if_small(audit))
     if as_of is not None:
         loads = loads.where(F.col("completed_at") <= instant_literal(as_of))
     recorded = loads.select(F.col(LOAD_ID).alias("_recorded_load"))

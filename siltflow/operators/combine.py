@@ -16,6 +16,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def broadcast_if_small(scan: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> DataFrame:
+    """Mark a table scan for broadcast if its files are small; a larger one is joined by shuffle."""
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(scan) if size <= max_bytes else scan
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.columns import quoted
 from siltflow.functions.lineage import RUN
+from siltflow.functions.means import exact_sum
 from siltflow.functions.times import instant_literal
 from siltflow.operators.combine import salted_join, stack
 from siltflow.operators.versions import latest_by_key, lowest, rank
@@ -87,17 +88,23 @@ def cursor_values(state: DataFrame, cursor: Cursor) -> DataFrame:
     return state.groupBy(cursor.source).agg(value.alias(CURSOR_VALUE))
 
 
-def with_cursor_value(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
-    """``records`` with the ``cursor_value`` of their own source."""
-    joined = salted_join(
-        records, cursor_values(state, cursor), [cursor.source], spread_by=cursor.version, how="left"
-    )
+def last_state(state: DataFrame, cursor: Cursor) -> DataFrame:
+    """``state`` without repeated rows and those of values that their source has moved past."""
+    on = [cursor.source, CURSOR_VALUE]
+    return salted_join(state, cursor_values(state, cursor), on, spread_by=cursor.key).distinct()
+
+
+def with_cursor_value(
+    rows: DataFrame, state: DataFrame, cursor: Cursor, spread_by: Sequence[str]
+) -> DataFrame:
+    """``rows`` with the ``cursor_value`` of their own source. ``spread_by`` splits a large source."""
+    joined = salted_join(rows, cursor_values(state, cursor), [cursor.source], spread_by=spread_by, how="left")
     return joined.withColumn(CURSOR_VALUE, cursor.or_initial(CURSOR_VALUE))
 
 
 def since_cursor(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
     """The records at or after their source's cursor, with that ``cursor_value``."""
-    judged = with_cursor_value(records, state, cursor)
+    judged = with_cursor_value(records, state, cursor, cursor.version)
     return judged.where(F.col(cursor.column) >= F.col(CURSOR_VALUE))
 
 
@@ -126,22 +133,18 @@ def advance(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
     return stack([values, seen.distinct()])
 
 
-def summarize_batches(
-    records: DataFrame, cursor: Cursor, prefer: Sequence[str], *, reject_unusable: bool = True
-) -> DataFrame:
-    """One row per batch, which is one source's records of one run.
+def summarize_batches(records: DataFrame, cursor: Cursor, *, reject_unusable: bool = True) -> DataFrame:
+    """One row per batch, which is one source's records of one run. No records are shuffled.
 
-    Records that agree in key, time and the ``prefer`` terms count once. An unusable record makes
-    the ``status`` of its batch ``rejected`` if ``reject_unusable`` is set. The ``fingerprint``
-    tells whether a batch that is offered again is still the same.
+    An unusable record makes the ``status`` of its batch ``rejected`` if ``reject_unusable`` is set.
+    The ``fingerprint`` tells whether a batch that is offered again still has the same versions.
     """
-    distinct = records.select(*cursor.version, RUN, rank(prefer).alias("_copy")).distinct()
     usable = cursor.is_usable()
-    batches = distinct.groupBy(cursor.source, RUN).agg(
+    batches = records.groupBy(cursor.source, RUN).agg(
         F.count("*").alias("records"),
         F.count_if(~usable).alias("unusable_records"),
         F.max(F.when(usable, F.col(cursor.column))).alias("newest"),
-        F.bit_xor(F.xxhash64(*cursor.version, "_copy")).alias("fingerprint"),
+        F.xxhash64(exact_sum(F.xxhash64(*cursor.version))).alias("fingerprint"),
     )
     rejected = F.lit(reject_unusable) & (F.col("unusable_records") > 0)
     return batches.withColumn("status", F.when(rejected, REJECTED).otherwise(LOADED))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from siltflow.functions.lineage import ROW_ID
 from siltflow.functions.times import to_utc_clock, utc_clock
 from siltflow.functions.variants import field, has_value, typed
 from siltflow.operators.records import DOCUMENT, NOT_AN_OBJECT, with_document
@@ -86,16 +87,27 @@ def stage(raw: DataFrame, model: StagingModel) -> DataFrame:
     A value that does not fit its type fails the job, whether or not the session is in ANSI mode.
     A column that the raw table lacks, because it has only ever been null, is read as null.
     """
-    columns = []
-    for column in model.columns:
-        if column.raw_name not in raw.columns:
-            value = F.lit(None).cast(column.data_type)
-        elif column.derive:
-            value = column.derive(F.col(column.raw_name)).cast(column.data_type)
-        else:
-            value = _strict_cast(column, raw.schema[column.raw_name].dataType)
-        columns.append(column.finish(value))
-    return raw.where(model.keeps(raw)).select(*columns)
+    return raw.where(model.keeps(raw)).select(*[c.finish(_staged_value(raw, c)) for c in model.columns])
+
+
+def newest_first(raw: DataFrame, model: StagingModel) -> DataFrame:
+    """``raw`` in the order of its staging table: by time, descending, with nulls last.
+
+    A sort samples its input before it reads it, so sorting first spares ``stage`` a second run.
+    The row id lets even many copies of one version be divided among tasks.
+    """
+    columns = {column.name: column for column in model.columns}
+    time = _staged_value(raw, columns[model.time_column])
+    ties = [name for name in (*(columns[key].raw_name for key in model.key), ROW_ID) if name in raw.columns]
+    return raw.where(model.keeps(raw)).withColumn("_time", time).orderBy(F.desc_nulls_last("_time"), *ties)
+
+
+def _staged_value(raw: DataFrame, column: StagedColumn) -> Column:
+    if column.raw_name not in raw.columns:
+        return F.lit(None).cast(column.data_type)
+    if column.derive:
+        return column.derive(F.col(column.raw_name)).cast(column.data_type)
+    return _strict_cast(column, raw.schema[column.raw_name].dataType)
 
 
 def _strict_cast(column: StagedColumn, raw_type: DataType) -> Column:

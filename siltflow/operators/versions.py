@@ -23,6 +23,11 @@ def ranked_column(term: str) -> str:
     return term.removeprefix("~")
 
 
+def applicable(order: Sequence[str], rows: DataFrame) -> list[str]:
+    """The ranking terms whose columns ``rows`` has."""
+    return [term for term in order if ranked_column(term) in rows.columns]
+
+
 def rank(order: Sequence[str]) -> Column:
     """One comparable value from ranking terms: column names, or results of ``lowest``.
 

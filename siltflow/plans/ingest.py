@@ -129,9 +129,8 @@ def _pending_batches(
 ) -> DataFrame:
     """The batches that no completed load has dealt with, and the cursor before and after each."""
     cursor = resource.cursor
-    offered = cursors.summarize_batches(
-        records, cursor, resource.prefer, reject_unusable=resource.on_unusable == "reject_batch"
-    )
+    rejects = resource.on_unusable == "reject_batch"
+    offered = cursors.summarize_batches(records, cursor, reject_unusable=rejects)
     same_batch = [cursor.source, RUN, "fingerprint"]
     pending = offered.join(batch_reports(lake, resource), same_batch, "left_anti")
     return materialize(cursors.with_cursor_ranges(pending, state, cursor))

@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored tables to one row per key: upserts and compaction."""
+"""Jobs that rewrite stored tables to one row per key."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from siltflow.operators.combine import stack
 from siltflow.operators.nested import descendants
 from siltflow.operators.versions import ACTION, replace_keys, winning_changes
-from siltflow.plans.loads import QUARANTINE
-from siltflow.plans.reports import WRITTEN, Step, report_problems, skipped, step
+from siltflow.plans.reports import WRITTEN, Step, report_problems, step
 from siltflow.plans.resource import Resource, read_raw
 from siltflow.session import materialize, run_together
 from siltflow.storage.lake import Lake, Load, new_load_ids
+from siltflow.storage.table import Table
 
 
 def merge_into_raw(
@@ -47,32 +47,24 @@ def merge_raw(lake: Lake, resource: Resource, tables: Mapping[str, DataFrame]) -
     return steps
 
 
-def compact(lake: Lake, resource: Resource) -> list[Step]:
-    """Drop replaced versions, unfinished loads and their child rows from a resource's raw tables."""
-    if not lake.raw(resource.name).exists():
-        return [skipped("raw", resource.name, "it has no files")]
-    return merge_raw(lake, resource, {})
+def upsert(table: Table, resource: Resource, changes: DataFrame, rejects: Table) -> DataFrame:
+    """Apply flat ``changes`` to any ``table`` that has one row per key. No cursor or audit applies.
 
-
-def upsert(lake: Lake, resource: Resource, changes: DataFrame) -> DataFrame:
-    """Apply flat ``changes`` to a raw table that has one row per key, whatever their cursor.
-
-    A change wins if it is at least as new as the stored row. Changes without key or time are
-    reported. Returns the key and ``action`` of those that won. Stored rows are only filtered by
+    A change wins if it is at least as new as the stored row. Changes without key or time go to
+    ``rejects``. Returns the key and ``action`` of those that won. Stored rows are only filtered by
     key, so they are not shuffled as long as the changed keys are few enough to broadcast.
     """
-    table, cursor = lake.raw(resource.name), resource.cursor
+    cursor = resource.cursor
     target = table.read() if table.exists() else changes.limit(0)
     newest = resource.current(changes.where(cursor.is_usable()))
     winners = materialize(winning_changes(target, newest, resource.key, [cursor.column]))
 
     unusable = changes.where(~cursor.is_usable()).withColumn("reason", cursor.fault())
-    quarantine = lake.control(resource.name, QUARANTINE)
     run_together(
-        lake.spark,
+        table.spark,
         [
             partial(table.replace, replace_keys(target, winners.drop(ACTION), resource.key)),
-            partial(report_problems, quarantine, unusable, "changes lack a key or a time"),
+            partial(report_problems, rejects, unusable, "changes lack a key or a time"),
         ],
     )
     return winners.select(*resource.key, ACTION)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from siltflow.functions.lineage import LOAD_ID, ROW_ID
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor
-from siltflow.operators.versions import latest_by_key, ranked_column
+from siltflow.operators.versions import applicable, latest_by_key, ranked_column
 from siltflow.storage.lake import Lake
 
 CURSORS = "cursors"
@@ -23,8 +23,8 @@ class Resource:
 
     ``types`` declares raw types for the columns that models rely on; all others are inferred. Key
     columns are ``bigint`` unless declared. ``prefer`` ranks the copies of one version within a
-    batch, and ``precedence`` ranks landed versions that share a key and a time. A record without
-    key or time either rejects its whole batch or is quarantined alone.
+    batch, and ``precedence`` ranks landed versions that share a key and a time, as far as the
+    table has its columns. A record without key or time rejects its batch or is quarantined alone.
     """
 
     name: str
@@ -46,8 +46,7 @@ class Resource:
 
     def version_order(self, rows: DataFrame) -> list[str]:
         """The terms that rank the versions in ``rows``: time first, and lineage last."""
-        terms = (self.cursor.column, *self.precedence, LOAD_ID, ROW_ID)
-        return [term for term in terms if ranked_column(term) in rows.columns]
+        return applicable((self.cursor.column, *self.precedence, LOAD_ID, ROW_ID), rows)
 
     def current(
         self, rows: DataFrame, columns: Sequence[str] | None = None, **aggregates: Column

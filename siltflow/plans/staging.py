@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.lineage import LOAD_ID
 from siltflow.operators.audit import completed_loads
 from siltflow.operators.combine import stack
-from siltflow.operators.staging import StagingModel, stage
+from siltflow.operators.staging import StagingModel, newest_first, stage
 from siltflow.operators.versions import ACTION, rank, ranked_column, replace_keys
 from siltflow.plans.reports import WRITTEN, Step, skipped, step
 from siltflow.plans.resource import Resource
@@ -31,7 +31,7 @@ def run_staging(
         return skipped("staging", model.name, "there are no raw files")
     if merge:
         raw = merge.current(raw, model.raw_columns(raw))
-    staged = stage(raw, model).orderBy(F.desc_nulls_last(model.time_column), *model.key)
+    staged = stage(newest_first(raw, model), model)
     return step("staging", model.name, WRITTEN, lake.staging(model.name).replace(staged).row_count)
 
 

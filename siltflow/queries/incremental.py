@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LIST_INDEX, PARENT_ID, ROW_ID
-from siltflow.models.repos import CURSOR, FEED_REPOS, REPOS, TOPICS
+from siltflow.models.repos import CURSOR, REPOS, TOPICS
 from siltflow.operators import cursors
 from siltflow.operators.cursors import CURSOR_VALUE
 from siltflow.operators.nested import split_tables, with_utc_clocks
@@ -14,7 +14,8 @@ from siltflow.operators.versions import ACTION
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.merge import merge_raw, upsert
 from siltflow.plans.reports import report_problems
-from siltflow.plans.resource import CURSORS
+from siltflow.plans.resource import CURSORS, saved_cursors
+from siltflow.plans.upkeep import rebuild_cursors
 from siltflow.queries import inputs
 from siltflow.sources.files import read_table
 from siltflow.storage.lake import Lake
@@ -64,6 +65,13 @@ def cursor_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_clocks(cursors.cursor_mismatches(saved, landed, CURSOR))
 
 
+def cursor_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cursor state rebuilt from the completed loads, for when the saved one cannot be trusted."""
+    lake = Lake.temporary(spark)
+    rebuild_cursors(lake, REPOS, inputs.completed(spark, data_dir).withColumnRenamed("owner__login", "org"))
+    return with_utc_clocks(cursors.state_as_lists(saved_cursors(lake, REPOS), CURSOR))
+
+
 def late_versions_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that arrived behind their organisation's cursor, which ingest will never load."""
     missed = cursors.missed_versions(
@@ -81,7 +89,8 @@ def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.raw(REPOS.name)
     table.replace(REPOS.current(read_table(spark, data_dir, "raw_repos")))
     records = inputs.with_lineage(inputs.feed(spark, data_dir), "record_id")
-    actions = upsert(lake, FEED_REPOS, split_tables(records, REPOS.name)[REPOS.name])
+    changes = split_tables(records, REPOS.name)[REPOS.name]
+    actions = upsert(table, REPOS, changes, lake.control(REPOS.name, QUARANTINE))
     repos = table.read().join(actions, "id", "left").fillna("kept", ACTION)
     return with_utc_clocks(repos, "updated_at").select(
         "id",
@@ -100,14 +109,16 @@ def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic rows after an upsert, in which a replaced repository gets its new version's list."""
-    usable = inputs.feed(spark, data_dir).where(CURSOR.is_usable()).distinct()
+    usable = inputs.feed(spark, data_dir).where(CURSOR.is_usable())
     new = split_tables(inputs.with_lineage(usable, "record_id"), REPOS.name)
+    # The merge takes a record that was delivered twice once, but would keep its topics twice.
+    new[TOPICS] = new[TOPICS].distinct()
     both = {
         name: landed.unionByName(new[name], allowMissingColumns=True)
         for name, landed in inputs.landed_tables(spark, data_dir).items()
     }
     lake = Lake.temporary(spark)
-    merge_raw(lake, FEED_REPOS, both)
+    merge_raw(lake, REPOS, both)
 
     origin = F.when(F.col("record_id").isNull(), "kept").otherwise("new").alias("origin")
     parents = lake.raw(REPOS.name).read().select(F.col(ROW_ID).alias(PARENT_ID), "id", origin)

@@ -53,6 +53,13 @@ CURSOR_RECONCILE = f"""
     WHERE cursor_value IS DISTINCT FROM landed_max
 """
 
+CURSOR_REPAIR = f"""
+    SELECT owner__login AS org, updated_at AS cursor_value, list_sort(list(DISTINCT id)) AS seen_ids
+    FROM (FROM {completed(RAW_REPOS)} WHERE owner__login IS NOT NULL
+          QUALIFY updated_at = max(updated_at) OVER (PARTITION BY owner__login))
+    GROUP BY 1, 2
+"""
+
 LATE_VERSIONS_MISSED = f"""
     SELECT DISTINCT org, id, updated_at, landed_at,
            (epoch_us(cursor_value) - epoch_us(updated_at)) // 1000000 AS lag_seconds

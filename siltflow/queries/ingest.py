@@ -12,6 +12,7 @@ from siltflow.operators.cursors import CURSOR_AFTER
 from siltflow.plans.adopt import adopt
 from siltflow.plans.ingest import batch_reports, ingest, write_loads
 from siltflow.plans.lines import column_fill, ingest_lines
+from siltflow.plans.upkeep import compact
 from siltflow.queries import inputs
 from siltflow.sources.deliveries import Delivery, page_delivery
 from siltflow.sources.files import read_json_lines, read_table, write_json_lines
@@ -40,7 +41,9 @@ def ingest_resume_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         audit=read_table(spark, data_dir, "load_log"),
         state=inputs.cursor_state(spark, data_dir),
     )
-    ingest(lake, FEED_REPOS, Delivery(read_table(spark, data_dir, "repo_feed")), rewrite=True)
+    report = ingest(lake, FEED_REPOS, Delivery(read_table(spark, data_dir, "repo_feed")), rewrite=True)
+    if not report.loads:
+        compact(lake, FEED_REPOS)
     return inputs.stored_repos(
         lake,
         """id bigint, updated_at timestamp, name string, language string, stargazers_count bigint,
@@ -59,14 +62,18 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Lake(spark, lake.root)
     ingest(restarted, FEED_REPOS, Delivery(feed))
+    # With everything on record, one more run finds nothing to do.
+    ingest(restarted, FEED_REPOS, Delivery(feed))
 
+    batch = ["org", RUN]
     raw = restarted.visible(restarted.raw(REPOS.name), "org string, run_no int, _load_id string")
     return (
         batch_reports(restarted, FEED_REPOS)
-        .join(raw.groupBy("org", RUN).count(), ["org", RUN], "left")
+        .drop("records")
+        .join(feed.groupBy(batch).agg(F.count_distinct("record_id").alias("records")), batch)
+        .join(raw.groupBy(batch).count(), batch, "left")
         .select(
-            "org",
-            RUN,
+            *batch,
             "status",
             "records",
             F.coalesce("count", F.lit(0)).alias("rows_landed"),

@@ -11,16 +11,19 @@ from siltflow.plans.ingest import FAILED_FETCHES
 from siltflow.plans.reports import report_problems
 from siltflow.queries import inputs
 from siltflow.sources import pages
+from siltflow.sources.files import read_table
 from siltflow.storage.lake import Lake
 
+# What the API allows a client that has a token.
+_REQUESTS_PER_HOUR = 5000
+
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each complete listing. Incomplete ones are reported and give none."""
-    saved = inputs.api_pages(spark, data_dir)
-    stops = pages.check_fetches(saved)
+    listings = pages.Listings.parse(inputs.api_pages(spark, data_dir).dropDuplicates(["fetch_id", "page"]))
     failures = Lake.temporary(spark).control(REPOS.name, FAILED_FETCHES)
-    report_problems(failures, pages.failed_fetches(stops), "fetches failed")
-    return pages.page_records(saved.dropDuplicates(["fetch_id", "page"]), stops).select(
+    report_problems(failures, listings.failed, "fetches failed")
+    return listings.records().select(
         *pages.POSITION,
         "org",
         "run_no",
@@ -45,3 +48,8 @@ def paging_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories that have left their organisation's listing; the API sends no deletions."""
     return pages.vanished_keys(inputs.api_pages(spark, data_dir))
+
+
+def api_request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that polling made in each hour, set against the API's hourly allowance."""
+    return pages.requests_per_hour(read_table(spark, data_dir, "api_pages"), _REQUESTS_PER_HOUR)

@@ -9,6 +9,7 @@ from siltflow.queries.common_sql import (
     SAVED_CURSORS,
     json_integer,
     json_text,
+    utc,
 )
 
 # Without the record's JSON text, which can be spelled in many ways.
@@ -61,3 +62,10 @@ VANISHED_REPOS = f"""
     WHERE id IS NOT NULL
     GROUP BY org, id, checked_run HAVING NOT bool_or(run_no = checked_run)
 """
+
+API_REQUEST_BUDGET = f"""
+    SELECT date_trunc('hour', {utc("fetched_at")}) AS hour, count(*) AS requests,
+           count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed_requests,
+           greatest(count(*) - 5000, 0) AS over_budget
+    FROM {PAGES} GROUP BY 1
+"""

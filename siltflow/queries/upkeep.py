@@ -16,8 +16,8 @@ from siltflow.operators.combine import stack
 from siltflow.operators.nested import with_child_count
 from siltflow.plans.adopt import adopt
 from siltflow.plans.marts import run_marts
-from siltflow.plans.merge import compact
 from siltflow.plans.staging import run_staging
+from siltflow.plans.upkeep import compact
 from siltflow.queries import inputs
 from siltflow.session import fill_cores, run_together
 from siltflow.sources.files import inventory, read_table

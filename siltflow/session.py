@@ -24,6 +24,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state has an entry per key and no expiry, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide projections slow to build.
@@ -68,7 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # Without new aliases, Spark can fail to tell the sides apart in a join with the origin.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def fill_cores(scan: DataFrame, *by: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siltflow.session import small_table
 from siltflow.sources.client import RestApi
-from siltflow.sources.pages import check_fetches, failed_fetches, page_records
+from siltflow.sources.pages import Listings
 from siltflow.sources.rest import fetch_pages
 
 
@@ -37,12 +37,11 @@ class FetchFailed(RuntimeError):
 
 def page_delivery(pages: DataFrame, *, strict: bool = False) -> Delivery:
     """The records of the complete fetches in ``pages``. If ``strict``, any other fetch is an error."""
-    stops = check_fetches(pages)
-    failed = failed_fetches(stops)
-    if strict and (examples := failed.take(3)):
+    listings = Listings.parse(pages)
+    if strict and (examples := listings.failed.take(3)):
         problems = [f"{f.org}: {f.outcome} ({f.http_status}) on page {f.stop_page}" for f in examples]
         raise FetchFailed("; ".join(problems))
-    return Delivery(page_records(pages, stops), failed)
+    return Delivery(listings.records(), listings.failed)
 
 
 def typed_records(records: DataFrame, source: str = "org") -> Extract:

@@ -9,19 +9,22 @@ Everything here is an aggregate or a salted join, so a listing of any length is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
-from siltflow.functions.variants import elements, parse_document
+from siltflow.functions.times import utc_clock
+from siltflow.functions.variants import elements, field, parse_document, typed
 from siltflow.operators.combine import salted_join
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor, with_cursor_value
-from siltflow.operators.records import DOCUMENT, document_field
+from siltflow.operators.records import DOCUMENT
 from siltflow.session import materialize
 
 PAGES_SCHEMA = (
-    "fetch_id bigint, org string, run_no int, page int, http_status int, fetched_at timestamp,"
-    " body string"
+    "fetch_id bigint, org string, run_no int, page int, http_status int, fetched_at timestamp, body string"
 )
 FETCH = ("fetch_id", "org", RUN)
 # Where a record stood in its delivery.
@@ -30,61 +33,93 @@ COMPLETE = "complete"
 HTTP_OK = 200
 
 
+@dataclass(frozen=True)
+class Listings:
+    """Parsed ``pages``, each with its array of ``records``, and where each fetch ``stops``.
+
+    Parsing costs several times as much as storing and reading the result, so it is done once.
+    """
+
+    pages: DataFrame
+    stops: DataFrame
+
+    @classmethod
+    def parse(cls, pages: DataFrame, keep: Callable[[Column], Column] | None = None) -> Listings:
+        """Parse and check saved pages. ``keep`` cuts each record down to the part that is needed."""
+        records = _records() if keep is None else F.transform(_records(), keep)
+        parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records")))
+        return cls(parsed, materialize(_fetch_stops(_page_sizes(parsed))))
+
+    @property
+    def complete(self) -> DataFrame:
+        """The fetches that reached their empty page, which is their ``stop_page``."""
+        return self.stops.where(F.col("outcome") == COMPLETE)
+
+    @property
+    def failed(self) -> DataFrame:
+        """The other fetches, with their ``outcome`` and the page and status they ended on."""
+        return self.stops.where(F.col("outcome") != COMPLETE)
+
+    def without_copies(self) -> Listings:
+        """With pages that were saved twice taken once. Callers that merge records can skip this shuffle."""
+        return replace(self, pages=self.pages.dropDuplicates(["fetch_id", "page"]))
+
+    def complete_pages(self) -> DataFrame:
+        """The pages of complete fetches, up to and including the empty one."""
+        stops = self.complete.select("fetch_id", "stop_page")
+        joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["page"], salts=2)
+        return joined.where(F.col("page") <= F.col("stop_page"))
+
+    def records(self, name: str = DOCUMENT) -> DataFrame:
+        """One row per record of each complete fetch, with its fetch, ``page`` and ``pos``."""
+        return self.complete_pages().select(*FETCH, "page", F.posexplode("records").alias("pos", name))
+
+
 def _records() -> Column:
+    """A page's elements; null unless it has status 200 and a well-formed array as its body."""
     return F.when(F.col("http_status") == HTTP_OK, elements(parse_document("body")))
 
 
-def page_sizes(pages: DataFrame) -> DataFrame:
-    """One row per page, without its body: ``records`` is null unless the page is a good one.
+def _page_sizes(parsed: DataFrame) -> DataFrame:
+    """One row per page, with the number of its ``records``.
 
     Page 1 and the page after each saved one are always listed, with ``saved`` false if they are
     missing. That brings the first gap to light without putting a fetch's pages in order.
     """
     expected = """
-        stack(3, page, true, http_status, records, try_add(page, 1), false, NULL, NULL,
+        stack(3,
+              page, true, http_status, array_size(records),
+              try_add(page, 1), false, NULL, NULL,
               1, false, NULL, NULL) AS (page, saved, http_status, records)"""
     return (
-        pages.withColumn("records", F.array_size(_records()))
-        .selectExpr(*FETCH, expected)
+        parsed.selectExpr(*FETCH, expected)
         .where(F.col("page").isNotNull())
         .groupBy(*FETCH, "page")
         .agg(*[F.max(column).alias(column) for column in ("saved", "http_status", "records")])
     )
 
 
-def fetch_stops(sizes: DataFrame) -> DataFrame:
-    """Per fetch in ``page_sizes``: its ``outcome``, and the ``stop_page`` and status it ended on."""
-    status, records = F.col("http_status"), F.col("records")
-    outcome = (
-        F.when(~F.col("saved"), "missing_page")
-        .when(status.isNull(), "timeout")
-        .when(status != HTTP_OK, "http_error")
-        .when(records.isNull(), "bad_body")
-        .when(records == 0, COMPLETE)
-    )
-    stop = F.struct(outcome.alias("outcome"), F.col("page").alias("stop_page"), status)
+def _fetch_stops(sizes: DataFrame) -> DataFrame:
+    outcome = f"""
+        CASE WHEN NOT saved THEN 'missing_page'
+             WHEN http_status IS NULL THEN 'timeout'
+             WHEN http_status <> {HTTP_OK} THEN 'http_error'
+             WHEN records IS NULL THEN 'bad_body'
+             WHEN records = 0 THEN '{COMPLETE}'
+        END AS outcome"""
     return (
-        sizes.where(outcome.isNotNull())
+        sizes.selectExpr(*FETCH, outcome, "page AS stop_page", "http_status")
+        .dropna(subset="outcome")
         .groupBy(*FETCH)
-        .agg(F.min_by(stop, "page").alias("stop"))
+        .agg(F.min_by(F.struct("outcome", "stop_page", "http_status"), "stop_page").alias("stop"))
         .select(*FETCH, "stop.*")
     )
 
 
-def check_fetches(pages: DataFrame) -> DataFrame:
-    """``fetch_stops`` of ``pages``, computed once so that it can be used more than once."""
-    return materialize(fetch_stops(page_sizes(pages)))
-
-
-def failed_fetches(stops: DataFrame) -> DataFrame:
-    """The fetches that did not reach their empty page."""
-    return stops.where(F.col("outcome") != COMPLETE)
-
-
 def fetch_outcomes(pages: DataFrame) -> DataFrame:
-    """``fetch_stops``, with the number of ``records`` on the pages before the stop."""
-    sizes = materialize(page_sizes(pages))
-    stops = fetch_stops(sizes)
+    """Per fetch: its ``outcome``, the page and status it ended on, and the ``records`` before that."""
+    sizes = materialize(_page_sizes(pages.withColumn("records", _records())))
+    stops = _fetch_stops(sizes)
     read = F.when(F.col("page") < F.col("stop_page"), F.col("records")).otherwise(0)
     return (
         salted_join(sizes.drop("http_status"), stops, FETCH, spread_by=["page"], salts=2)
@@ -93,47 +128,23 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row per element of each complete fetch: its fetch, ``page``, ``pos`` and ``_document``.
-
-    A page that was saved twice gives its rows twice. Most callers remove repeats later anyway, and
-    this spares them a shuffle of the bodies.
-    """
-    complete = stops.where(F.col("outcome") == COMPLETE).select("fetch_id", "stop_page")
-    return (
-        salted_join(pages, complete, ["fetch_id"], spread_by=["page"])
-        .where(F.col("page") < F.col("stop_page"))
-        .select(*FETCH, "page", F.posexplode(_records()).alias("pos", DOCUMENT))
-    )
-
-
 def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
     """Per complete fetch, what stopping at the first page without a wanted record would change.
 
     A record is wanted unless its time is before the cursor. The result sets ``requests_needed``
     against ``requests_full``, and counts the wanted records that would be read and missed.
     """
-    stops = check_fetches(pages)
-    by_position = Cursor(cursor.column, POSITION, cursor.source, cursor.initial)
-    times = page_records(pages.dropDuplicates(["fetch_id", "page"]), stops).select(
-        cursor.source, *POSITION, document_field(cursor.column, "timestamp").alias(cursor.column)
-    )
-    old = F.count_if(F.col(cursor.column) < F.col(CURSOR_VALUE))
-    full_pages = (
-        with_cursor_value(times, state, by_position)
-        .groupBy("fetch_id", "page")
-        .agg((F.count("*") - old).alias("wanted"))
-    )
-    complete = stops.where(F.col("outcome") == COMPLETE)
-    empty_pages = complete.select("fetch_id", "stop_page", F.lit(0))
-    wanted = materialize(full_pages.union(empty_pages))
+    times = Listings.parse(pages, lambda record: typed(field(record, cursor.column), "timestamp"))
+    judged = with_cursor_value(times.without_copies().complete_pages(), state, cursor, ["fetch_id", "page"])
+    wanted = F.filter("records", lambda time: time.isNull() | (time >= F.col(CURSOR_VALUE)))
+    counts = materialize(judged.select(*FETCH, "page", F.array_size(wanted).alias("wanted")))
 
-    needed = wanted.where("wanted = 0").groupBy("fetch_id").agg(F.min("page").alias("requests_needed"))
-    fetches = complete.select(*FETCH, F.col("stop_page").alias("requests_full")).join(needed, "fetch_id")
+    fetches = counts.where("wanted = 0").groupBy(*FETCH)
+    requests = fetches.agg(F.max("page").alias("requests_full"), F.min("page").alias("requests_needed"))
     is_read = F.col("page") < F.col("requests_needed")
     return (
-        salted_join(wanted, fetches, ["fetch_id"], spread_by=["page"], salts=2)
-        .groupBy(*fetches.columns)
+        salted_join(counts, requests, FETCH, spread_by=["page"], salts=2)
+        .groupBy(*requests.columns)
         .agg(
             F.sum(F.when(is_read, F.col("wanted")).otherwise(0)).alias("wanted_read"),
             F.sum(F.when(~is_read, F.col("wanted")).otherwise(0)).alias("wanted_missed"),
@@ -143,15 +154,22 @@ def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> Da
 
 def vanished_keys(pages: DataFrame, key: str = "id") -> DataFrame:
     """Keys that an organisation once listed, but not in its last run with a complete fetch."""
-    stops = check_fetches(pages)
-    checked = (
-        stops.where(F.col("outcome") == COMPLETE).groupBy("org").agg(F.max(RUN).alias("checked_run"))
-    )
-    listed = (
-        page_records(pages, stops)
-        .groupBy("org", document_field(key, "bigint").alias(key))
-        .agg(F.max(RUN).alias("last_seen_run"))
-    )
-    return salted_join(listed, checked, ["org"], spread_by=[key]).where(
-        F.col(key).isNotNull() & (F.col("last_seen_run") < F.col("checked_run"))
+    keys = Listings.parse(pages, lambda record: typed(field(record, key), "bigint"))
+    checked = keys.complete.groupBy("org").agg(F.max(RUN).alias("checked_run"))
+    listed = keys.records(key).dropna(subset=key).groupBy("org", key).agg(F.max(RUN).alias("last_seen_run"))
+    return salted_join(listed, checked, ["org"], spread_by=[key]).where("last_seen_run < checked_run")
+
+
+def requests_per_hour(pages: DataFrame, budget: int) -> DataFrame:
+    """Per UTC hour: the requests made, how many of them failed, and how many exceeded ``budget``."""
+    hour = utc_clock(F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600))
+    return (
+        pages.select("fetch_id", "page", "http_status", "fetched_at")
+        .distinct()
+        .groupBy(hour.alias("hour"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(~F.col("http_status").eqNullSafe(HTTP_OK)).alias("failed_requests"),
+            F.greatest(F.count("*") - budget, F.lit(0)).alias("over_budget"),
+        )
     )

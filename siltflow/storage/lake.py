@@ -99,6 +99,17 @@ class Lake:
         """The audit trail: one row for each load that has ended."""
         return Table(self.spark, f"{self.root}/control/{self.dataset}/loads")
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables that no new reader will open, for a retention job to clear."""
+        control = f"control/{self.dataset}"
+        patterns = (f"raw/{self.dataset}/*", "staging/*", "marts/*", f"{control}/loads", f"{control}/of/*/*")
+        return [
+            folder
+            for pattern in patterns
+            for path in folders.matching(self.spark, f"{self.root}/{pattern}")
+            for folder in Table(self.spark, path, self.is_recorded).superseded()
+        ]
+
     def visible(self, table: Table, schema: str | StructType | None = None) -> DataFrame:
         """The rows of ``table`` that completed loads wrote. A ``schema`` must have the load id."""
         return of_completed_loads(table.read(schema), self.audit.read(AUDIT_SCHEMA))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from siltflow.functions.lineage import LOAD_ID
 from siltflow.operators.totals import ROW_COUNT, Totals, weighted_changes
-from siltflow.operators.versions import latest_by_key, rank
+from siltflow.operators.versions import applicable, latest_by_key, rank
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.reports import log
 from siltflow.plans.resource import Resource
@@ -57,7 +57,7 @@ class KeyedTable:
         return batch_no > 0 and batch_no % self.fold_every == 0
 
     def _best(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows, self.key, self.order)
+        return latest_by_key(rows, self.key, applicable(self.order, rows))
 
 
 def start_deduplication(
