@@ -52,6 +52,11 @@ def parse_object(text: ColumnLike) -> Column:
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), parse_document(text))
 
 
+def is_object(value: ColumnLike) -> Column:
+    """Whether the value is an object. Unlike ``members``, this copies none of its content."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def members(value: ColumnLike) -> Column:
     """An object as a map of variants; null for any other value."""
     return F.try_variant_get(value, "$", "map<string,variant>")

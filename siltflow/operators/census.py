@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.naming import column_name_of
 from siltflow.functions.times import parse_iso_time, utc_clock
-from siltflow.functions.variants import elements, members
+from siltflow.functions.variants import elements, is_object, members
 from siltflow.operators.combine import stack
 from siltflow.operators.records import DOCUMENT
 from siltflow.session import materialize
@@ -74,7 +74,7 @@ def _kind(value: Column) -> Column:
     tags = {"VOID": NULL, "BOOLEAN": "bool", "BIGINT": "bigint", "STRING": "text"}
     by_tag = F.create_map(*[F.lit(word) for pair in tags.items() for word in pair])
     return (
-        F.when(members(value).isNotNull(), OBJECT)
+        F.when(is_object(value), OBJECT)
         .when(elements(value).isNotNull(), LIST)
         .otherwise(F.coalesce(by_tag[F.schema_of_variant(value)], F.lit("double")))
     )

@@ -22,7 +22,7 @@ from siltflow.functions.lineage import RUN
 from siltflow.functions.means import exact_sum
 from siltflow.functions.times import instant_literal
 from siltflow.operators.combine import salted_join, stack
-from siltflow.operators.versions import latest_by_key, lowest, rank
+from siltflow.operators.versions import latest_by_key, lowest
 
 CURSOR_VALUE = "cursor_value"
 CURSOR_BEFORE = "cursor_before"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
 from siltflow.functions.naming import ELEMENT, NESTING, SET_ASIDE, column_name, snake_case
-from siltflow.functions.variants import SPARK_TYPES, as_text, elements, field, members, typed
+from siltflow.functions.variants import SPARK_TYPES, as_text, elements, field, is_object, typed
 from siltflow.operators.census import CONTAINERS, NULL, field_census
 from siltflow.operators.combine import stack
 from siltflow.operators.nested import LINEAGE, list_elements
@@ -178,7 +178,7 @@ def _read(keys: Path, kinds: set[str], data_type: str) -> tuple[Column, Column |
         return value.try_cast(SPARK_TYPES[data_type]), None
     fitting = typed(value, data_type)
     # Objects and lists are no misfits: they have columns and tables of their own.
-    is_misfit = fitting.isNull() & members(value).isNull() & elements(value).isNull()
+    is_misfit = fitting.isNull() & ~is_object(value) & elements(value).isNull()
     return fitting, F.when(is_misfit, as_text(value))
 
 

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from siltflow.models.repos import CURSOR, REPOS
-from siltflow.operators.records import DOCUMENT, document_field
 from siltflow.plans.ingest import FAILED_FETCHES
 from siltflow.plans.reports import report_problems
 from siltflow.queries import inputs
@@ -20,18 +18,11 @@ _REQUESTS_PER_HOUR = 5000
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of each complete listing. Incomplete ones are reported and give none."""
-    listings = pages.Listings.parse(inputs.api_pages(spark, data_dir).dropDuplicates(["fetch_id", "page"]))
+    keep = pages.fields_and_text({"id": "bigint", "name": "text", "updated_at": "text"})
+    listings = pages.Listings.parse(inputs.api_pages(spark, data_dir), keep)
     failures = Lake.temporary(spark).control(REPOS.name, FAILED_FETCHES)
     report_problems(failures, listings.failed, "fetches failed")
-    return listings.records().select(
-        *pages.POSITION,
-        "org",
-        "run_no",
-        document_field("id", "bigint").alias("id"),
-        document_field("name", "text").alias("name"),
-        document_field("updated_at", "text").alias("updated_at"),
-        F.to_json(DOCUMENT).alias("body"),
-    )
+    return listings.without_copies().records("record").select(*pages.POSITION, "org", "run_no", "record.*")
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

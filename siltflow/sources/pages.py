@@ -9,7 +9,7 @@ Everything here is an aggregate or a salted join, so a listing of any length is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
 from siltflow.functions.times import utc_clock
-from siltflow.functions.variants import elements, field, parse_document, typed
+from siltflow.functions.variants import elements, field, is_object, parse_document, typed
 from siltflow.operators.combine import salted_join
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor, with_cursor_value
 from siltflow.operators.records import DOCUMENT
@@ -32,6 +32,9 @@ POSITION = ("fetch_id", "page", "pos")
 COMPLETE = "complete"
 HTTP_OK = 200
 
+# Maps a page's array of records to an array of the same length.
+Keep = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Listings:
@@ -44,9 +47,9 @@ class Listings:
     stops: DataFrame
 
     @classmethod
-    def parse(cls, pages: DataFrame, keep: Callable[[Column], Column] | None = None) -> Listings:
-        """Parse and check saved pages. ``keep`` cuts each record down to the part that is needed."""
-        records = _records() if keep is None else F.transform(_records(), keep)
+    def parse(cls, pages: DataFrame, keep: Keep | None = None) -> Listings:
+        """Parse and check saved pages. Records are whole variants unless ``keep`` cuts them down."""
+        records = _records() if keep is None else keep(_records())
         parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records")))
         return cls(parsed, materialize(_fetch_stops(_page_sizes(parsed))))
 
@@ -75,6 +78,23 @@ class Listings:
         return self.complete_pages().select(*FETCH, "page", F.posexplode("records").alias("pos", name))
 
 
+def only_field(key: str, data_type: str) -> Keep:
+    """Keep one top-level field of each record."""
+    return lambda records: F.transform(records, lambda record: typed(field(record, key), data_type))
+
+
+def fields_and_text(types: Mapping[str, str]) -> Keep:
+    """Keep a struct of some top-level fields and of the whole record as JSON text in ``body``."""
+
+    def describe(record: Column, text: Column) -> Column:
+        fields = [typed(field(record, key), data_type).alias(key) for key, data_type in types.items()]
+        # Text is taken from the page, since a variant respells numbers. But strings come unquoted.
+        unquoted = ~is_object(record) & F.schema_of_variant(record).isin("STRING", "VOID")
+        return F.struct(*fields, F.when(unquoted, F.to_json(record)).otherwise(text).alias("body"))
+
+    return lambda records: F.zip_with(records, F.from_json("body", "array<string>"), describe)
+
+
 def _records() -> Column:
     """A page's elements; null unless it has status 200 and a well-formed array as its body."""
     return F.when(F.col("http_status") == HTTP_OK, elements(parse_document("body")))
@@ -134,7 +154,7 @@ def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> Da
     A record is wanted unless its time is before the cursor. The result sets ``requests_needed``
     against ``requests_full``, and counts the wanted records that would be read and missed.
     """
-    times = Listings.parse(pages, lambda record: typed(field(record, cursor.column), "timestamp"))
+    times = Listings.parse(pages, only_field(cursor.column, "timestamp"))
     judged = with_cursor_value(times.without_copies().complete_pages(), state, cursor, ["fetch_id", "page"])
     wanted = F.filter("records", lambda time: time.isNull() | (time >= F.col(CURSOR_VALUE)))
     counts = materialize(judged.select(*FETCH, "page", F.array_size(wanted).alias("wanted")))
@@ -154,7 +174,7 @@ def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> Da
 
 def vanished_keys(pages: DataFrame, key: str = "id") -> DataFrame:
     """Keys that an organisation once listed, but not in its last run with a complete fetch."""
-    keys = Listings.parse(pages, lambda record: typed(field(record, key), "bigint"))
+    keys = Listings.parse(pages, only_field(key, "bigint"))
     checked = keys.complete.groupBy("org").agg(F.max(RUN).alias("checked_run"))
     listed = keys.records(key).dropna(subset=key).groupBy("org", key).agg(F.max(RUN).alias("last_seen_run"))
     return salted_join(listed, checked, ["org"], spread_by=[key]).where("last_seen_run < checked_run")

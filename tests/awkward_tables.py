@@ -24,7 +24,7 @@ NAMES = [None, "", "tool", "Tool", "line\nbreak", "\U0001f600", "
 LANGUAGES = [None, "", "Unknown", "Go", "go", "Go ", "é", "é", "none"]
 TOPICS = [None, "", "cli", "CLI", "web"]
 COUNTS = [None, 0, 1, 2, 5, 6, -3, 2**31 - 1]
-LOADS = ["1706756405.10", "1706756405.100", "1709251200", "1710300600.5", "1711324800", "1711999999.0", "a/b=c%"]
+LOADS = ["1706756405.10", "1706756405.100", "1709251200", "1710300600.5", "1711324800", "17119.0", "a/b=c%"]
 INSTANTS = [
     at(text)
     for text in (
@@ -60,8 +60,18 @@ BAD_TIMES = [
     "2024-04-01T10:00:00.1234567Z",
     "2023-02-29T10:00:00Z",
 ]
-MISFITS = ["17", "-0012", "+5", " 7", "1.2k", 2.5, 2.0, 3e9, True, 2**31, 2**63, 10**40, [], [1, "a"], {"z": 1, "a": None}]
-BAD_BODIES = [None, "", " ", "null", "7", '"text"', "[", '[{"id": 1}', '{"id": 1', "[] x", '{"id": 1} x', '{"id": 1},{"id": 2}', "{'id': 1}"]
+MISFITS = [
+    *("17", "-0012", "+5", " 7", "1.2k"),
+    *(2.5, 2.0, 3e9, True, 2**31, 2**63, 10**40),
+    *([], [1, "a"], {"z": 1, "a": None}),
+]
+BAD_BODIES = [
+    *(None, "", " ", "null", "7", '"text"'),
+    *("[", '[{"id": 1}', '{"id": 1'),
+    *("[] x", '{"id": 1} x', '{"id": 1},{"id": 2}', "{'id': 1}"),
+]
+EVENT_TIMES = ["1999-01-01", "2023-12-31 23:59", "2024-01-01", "2024-01-15", "2024-01-16", "2024-03-10 02:30"]
+EVENT_PROPS = [None, "[1]", '{"k": 1', '{"k": 2}', '{"k": "3"}', '{"k": 4.0}', '{"K": 5}']
 EXTRA_FIELDS: list[Row] = [
     {"pushedAt": "2024-04-01T00:00:00Z"},
     {"healthScore": 1},
@@ -226,9 +236,10 @@ class Generator(Random):
         def full_page() -> str:
             records = [self.drifting_record(run_no) for _ in range(self.randint(1, 3))]
             records[0] |= self.choice(EXTRA_FIELDS[1:])
-            return json.dumps([*records, None] if self.rarely() else records)
+            return json.dumps([*records, None, "{}", 2.0, [1]] if self.rarely() else records)
 
-        bodies = [*(full_page() for _ in range(self.randint(0, 3))), self.choice(["[]", " [\n] "]), full_page()]
+        bodies = [full_page() for _ in range(self.randint(0, 3))]
+        bodies += [self.choice(["[]", " [\n] "]), full_page()]
         return [
             shared
             | {
@@ -249,11 +260,10 @@ class Generator(Random):
         return {"line_id": n, "org": "acme", "run_no": run_no, "body": body}
 
     def event(self) -> Row:
-        times = ["1999-01-01", "2023-12-31 23:59:59", "2024-01-01", "2024-01-15", "2024-01-16", "2024-03-10 02:30"]
         return {
             "event_id": self.randrange(45),
-            "ts": self.choice([None, *map(datetime.fromisoformat, times)]),
+            "ts": self.choice([None, *map(datetime.fromisoformat, EVENT_TIMES)]),
             "event_type": self.choice([None, "Unknown", "view", "View"]),
             "value": self.choice([None, 1.5, -2.25, float("nan"), float("inf"), float("-inf")]),
-            "props": self.choice([None, "[1]", '{"k": 1', '{"k": 2}', '{"k": "3"}', '{"k": 4.0}', '{"K": 5}']),
+            "props": self.choice(EVENT_PROPS),
         }
