@@ -1,3 +1,29 @@
 """Incremental ELT on PySpark: paged APIs and JSON in, a raw layer, staging tables and marts out."""
 
-__version__ = "0.1.0"
+from siltflow.operators.cursors import Cursor
+from siltflow.operators.lookback import Lookback
+from siltflow.operators.staging import StagedColumn, StagingModel
+from siltflow.plans.elt import Source, run_elt
+from siltflow.plans.marts import Mart
+from siltflow.plans.resource import Resource
+from siltflow.session import build_session
+from siltflow.sources.client import RestApi
+from siltflow.sources.deliveries import live_api, saved_pages, typed_records
+from siltflow.storage.lake import Lake
+
+__all__ = [
+    "Cursor",
+    "Lake",
+    "Lookback",
+    "Mart",
+    "Resource",
+    "RestApi",
+    "Source",
+    "StagedColumn",
+    "StagingModel",
+    "build_session",
+    "live_api",
+    "run_elt",
+    "saved_pages",
+    "typed_records",
+]

@@ -57,6 +57,11 @@ def _parser() -> ArgumentParser:
     lines.add_argument("--table", required=True, help="name of the raw root table")
     lines.add_argument("--key", default="id", help="integer field that every record needs; default: id")
 
+    show = commands.add_parser("show", help="print the first rows of a mart")
+    show.set_defaults(command=_show)
+    show.add_argument("mart")
+    show.add_argument("--rows", type=int, default=20, help="default: 20")
+
     tidy = commands.add_parser("compact", help="keep only each repository's newest raw row")
     tidy.set_defaults(command=_compact)
     unused = commands.add_parser("superseded", help="print the folders that no table reads any more")
@@ -94,6 +99,10 @@ def _ingest_json(lake: Lake, args: Namespace) -> None:
     ingest_lines(lake, args.table, read_json_lines(lake.spark, args.folder), args.key)
 
 
+def _show(lake: Lake, args: Namespace) -> None:
+    lake.mart(args.mart).read().show(args.rows, truncate=False)
+
+
 def _compact(lake: Lake, args: Namespace) -> None:
     compact(lake, REPOS)
     fold_bookkeeping(lake, REPOS)

@@ -32,8 +32,8 @@ def of_completed_loads(
     loads = completed_loads(broadcast_if_small(audit))
     if as_of is not None:
         loads = loads.where(F.col("completed_at") <= instant_literal(as_of))
-    recorded = loads.select(F.col(LOAD_ID).alias("_recorded_load"))
-    return rows.join(recorded, F.col(LOAD_ID) == F.col("_recorded_load"), "left_semi")
+    recorded = loads.select(F.col(LOAD_ID).alias("recorded-load"))
+    return rows.join(recorded, F.col(LOAD_ID) == F.col("recorded-load"), "left_semi")
 
 
 def load_outcomes(audit: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,24 @@ def document_field(path: str, data_type: str) -> Column:
     return typed(field(DOCUMENT, *path.split(".")), data_type)
 
 
+class Reading(NamedTuple):
+    """A field as the variant it was written as, and as a typed value if it fits its type."""
+
+    raw: Column
+    fitting: Column
+
+
+def read_fields(records: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, Reading]]:
+    """``records`` with helper columns for some top-level fields, and each field's ``Reading`` of them.
+
+    Reading a variant is costly, and Spark repeats an expression in each branch that uses it.
+    """
+    raw = {f"_raw_{i}": field(DOCUMENT, key) for i, key in enumerate(types)}
+    fitting = {f"_fitting_{i}": typed(f"_raw_{i}", data_type) for i, data_type in enumerate(types.values())}
+    readings = {key: Reading(F.col(r), F.col(f)) for key, r, f in zip(types, raw, fitting, strict=True)}
+    return records.withColumns(raw).withColumns(fitting), readings
+
+
 def conform_fields(
     records: DataFrame,
     types: Mapping[str, str],
@@ -45,10 +64,10 @@ def conform_fields(
 
     Nothing is converted, so the string ``"17"`` is set aside from an integer column.
     """
+    records, readings = read_fields(records, types)
     columns = []
-    for key, data_type in types.items():
-        fitting = typed(field(DOCUMENT, key), data_type)
-        set_aside = F.when(fitting.isNull(), _source_text(text, key))
+    for key, (raw, fitting) in readings.items():
+        set_aside = F.when(fitting.isNull(), _source_text(raw, text, key))
         columns += [fitting.alias(key), set_aside.alias(key + suffix)]
     return records.select(*keep, *columns)
 
@@ -61,24 +80,23 @@ def cast_failures(
     The ``reason`` is ``not_integer``, ``overflow`` or ``not_time``. Digits in quotes pass, as they
     do in a cast, and so do nulls.
     """
+    json_types = {key: "timestamp" if t.startswith("timestamp") else "bigint" for key, t in types.items()}
+    records, readings = read_fields(records, json_types)
     checks = []
-    for key, data_type in types.items():
-        value = _source_text(text, key)
-        if data_type.startswith("timestamp"):
-            passes, reason = typed(field(DOCUMENT, key), "timestamp").isNotNull(), F.lit("not_time")
+    for key, (raw, fitting) in readings.items():
+        value = _source_text(raw, text, key)
+        if json_types[key] == "timestamp":
+            reason = F.lit("not_time")
         else:
-            passes = typed(field(DOCUMENT, key), "bigint").try_cast(data_type).isNotNull()
-            reason = F.when(~value.rlike(_DIGITS), "not_integer").when(
-                value.try_cast(data_type).isNull(), "overflow"
-            )
+            overflows = value.try_cast(types[key]).isNull()
+            reason = F.when(~value.rlike(_DIGITS), "not_integer").when(overflows, "overflow")
         finding = F.struct(F.lit(key).alias("field"), reason.alias("reason"), value.alias("raw_value"))
-        checks.append(F.when(has_value(field(DOCUMENT, key)) & ~passes, finding))
+        checks.append(F.when(fitting.try_cast(types[key]).isNull() & has_value(raw), finding))
     return records.select(*keep, F.inline(F.array(*checks))).where(F.col("reason").isNotNull())
 
 
-def _source_text(text: str, key: str) -> Column:
+def _source_text(value: Column, text: str, key: str) -> Column:
     """A top-level value as text. Where a variant would sort keys or drop digits, ``text`` is read."""
-    value = field(DOCUMENT, key)
     lossy = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|DOUBLE)")
     as_written = F.when(lossy, F.get_json_object(text, f"$['{key}']"))
     return F.coalesce(as_written, as_text(value))

@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType
 
 from siltflow.functions.lineage import ROW_ID
 from siltflow.functions.times import to_utc_clock, utc_clock
-from siltflow.functions.variants import field, has_value, typed
-from siltflow.operators.records import DOCUMENT, NOT_AN_OBJECT, with_document
+from siltflow.functions.variants import has_value
+from siltflow.operators.records import DOCUMENT, NOT_AN_OBJECT, read_fields, with_document
 
 REASON = "reason"
 
@@ -131,17 +131,19 @@ def stage_json(
     The staged columns mean something only where ``reason`` is null. The key is required here too,
     and a value must have its column's JSON type: nothing is converted from or to text.
     """
+    if derived := [column.name for column in model.columns if column.derive]:
+        raise ValueError(f"{derived} are derived from raw columns, which JSON text lacks")
+    types = {column.raw_name: _JSON_TYPES[column.data_type] for column in model.columns}
+    records, readings = read_fields(with_document(lines, text), types)
+
     reason = F.when(F.col(DOCUMENT).isNull(), NOT_AN_OBJECT)
     columns = []
     for column in model.columns:
-        if column.derive:
-            raise ValueError(f"{column.name} is derived from a raw column, which JSON text lacks")
-        raw = field(DOCUMENT, column.raw_name)
-        value = typed(raw, _JSON_TYPES[column.data_type])
+        raw, fitting = readings[column.raw_name]
         is_time = column.data_type == "timestamp_ntz"
-        value = utc_clock(value) if is_time else value.try_cast(column.data_type)
+        value = utc_clock(fitting) if is_time else fitting.try_cast(column.data_type)
         if column.required or column.name in model.key:
             reason = reason.when(~has_value(raw), f"missing_{column.raw_name}")
-        reason = reason.when(has_value(raw) & value.isNull(), f"invalid_{column.raw_name}")
+        reason = reason.when(value.isNull() & has_value(raw), f"invalid_{column.raw_name}")
         columns.append(column.finish(value))
-    return with_document(lines, text).select(*keep, reason.alias(REASON), *columns)
+    return records.select(*keep, reason.alias(REASON), *columns)

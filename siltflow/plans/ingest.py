@@ -17,7 +17,7 @@ from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
 from siltflow.functions.times import to_instant
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators import cursors
-from siltflow.operators.combine import salted_join
+from siltflow.operators.combine import broadcast_if_few, salted_join
 from siltflow.operators.nested import conform, raw_types, split_tables
 from siltflow.operators.normalize import Shape, document_tables
 from siltflow.operators.records import DOCUMENT, document_field
@@ -78,7 +78,7 @@ def write_loads(
         return IngestReport()
 
     cursor = resource.cursor
-    new = cursors.new_versions(records, batches, state, cursor, resource.prefer)
+    new = cursors.new_versions(records, broadcast_if_few(batches), state, cursor, resource.prefer)
     new = materialize(loads.stamp(new).withColumn(ROW_ID, root_row_id(resource.name, cursor.version)))
     normalize = _normalize_documents if DOCUMENT in new.columns else _normalize_typed
     tables, schemas = normalize(new.drop(cursors.CURSOR_AFTER), resource, loads, stored)

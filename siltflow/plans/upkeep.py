@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from siltflow.plans.ingest import BATCHES, batch_reports
 from siltflow.plans.merge import merge_raw
 from siltflow.plans.reports import Step, skipped
 from siltflow.plans.resource import CURSORS, Resource, saved_cursors
-from siltflow.session import run_together
-from siltflow.storage.lake import AUDIT_SCHEMA, Lake, Load, new_load_ids
+from siltflow.storage.lake import Lake, Load, new_load_ids
+from siltflow.storage.table import Table
 
 
 def compact(lake: Lake, resource: Resource) -> list[Step]:
@@ -24,30 +22,32 @@ def compact(lake: Lake, resource: Resource) -> list[Step]:
     return merge_raw(lake, resource, {})
 
 
+def fold_files(table: Table) -> None:
+    """Rewrite a table that has grown by many small writes as files of a good size."""
+    if table.exists():
+        table.replace(table.read().hint("rebalance"))
+
+
 def fold_bookkeeping(lake: Lake, resource: Resource) -> None:
     """Rewrite the cursors, batch reports and audit trail, which gain files with every ingest."""
-    _replace_cursors(lake, resource, saved_cursors(lake, resource))
-    batches = batch_reports(lake, resource).hint("rebalance")
-    run_together(
-        lake.spark,
-        [
-            partial(lake.control(resource.name, BATCHES).replace, batches),
-            partial(lake.audit.replace, lake.audit.read(AUDIT_SCHEMA).hint("rebalance")),
-        ],
-    )
+    _replace_state(lake, resource, saved_cursors(lake, resource), batch_reports(lake, resource))
+    fold_files(lake.audit)
 
 
 def rebuild_cursors(lake: Lake, resource: Resource, landed: DataFrame) -> None:
     """Replace the saved cursors by what the ``landed`` rows show, after they were lost or damaged.
 
-    A cursor may move back, and the source's next delivery then fills the gap.
+    Earlier batches stop counting as done, so offering them again lands what a cursor had skipped.
     """
     cursor = resource.cursor
-    _replace_cursors(lake, resource, state_of(landed.dropna(subset=list(cursor.version)), cursor))
+    state = state_of(landed.dropna(subset=list(cursor.version)), cursor)
+    batches = batch_reports(lake, resource).withColumn("fingerprint", F.lit(None).cast("bigint"))
+    _replace_state(lake, resource, state, batches)
 
 
-def _replace_cursors(lake: Lake, resource: Resource, state: DataFrame) -> None:
+def _replace_state(lake: Lake, resource: Resource, state: DataFrame, batches: DataFrame) -> None:
     (load_id,) = new_load_ids(1)
-    rows = last_state(state, resource.cursor).withColumn(LOAD_ID, F.lit(load_id))
-    lake.control(resource.name, CURSORS).replace(rows, with_load=load_id)
+    cursors = last_state(state, resource.cursor).withColumn(LOAD_ID, F.lit(load_id))
+    lake.control(resource.name, CURSORS).replace(cursors, with_load=load_id)
+    lake.control(resource.name, BATCHES).replace(batches.hint("rebalance"), with_load=load_id)
     lake.record([Load(load_id, resource.name)])

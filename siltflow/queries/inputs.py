@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
+from siltflow.functions.lineage import LOAD_ID, PARENT_ID, ROW_ID, RUN, root_row_id
 from siltflow.models.repos import CURSOR, REPOS, TIMES, TOPICS
 from siltflow.operators.audit import of_completed_loads
 from siltflow.operators.cursors import state_from_lists
@@ -65,9 +66,8 @@ def with_lineage(records: DataFrame, identity: str) -> DataFrame:
 
 def stored_repos(lake: Lake, columns: str) -> DataFrame:
     """These columns, given as DDL, of a lake's visible repositories, and their ``topic_rows``."""
-    lineage = [name for name in (ROW_ID, LOAD_ID) if name not in columns]
-    schema = columns + "".join(f", {name} string" for name in lineage)
-    repos = lake.visible(lake.raw(REPOS.name), schema)
-    topics = lake.raw(TOPICS).read("_parent_id string")
-    counted = with_child_count(repos, topics, "topic_rows").select(*repos.columns, "topic_rows")
-    return with_utc_clocks(counted.drop(*lineage))
+    wanted = StructType.fromDDL(columns).names
+    lineage = "".join(f", {name} string" for name in (ROW_ID, LOAD_ID) if name not in wanted)
+    repos = lake.visible(lake.raw(REPOS.name), columns + lineage)
+    topics = lake.raw(TOPICS).read(f"{PARENT_ID} string")
+    return with_utc_clocks(with_child_count(repos, topics, "topic_rows").select(*wanted, "topic_rows"))

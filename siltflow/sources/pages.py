@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.lineage import RUN
 from siltflow.functions.times import utc_clock
 from siltflow.functions.variants import elements, field, is_object, parse_document, typed
-from siltflow.operators.combine import salted_join
+from siltflow.operators.combine import broadcast_if_few, salted_join
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor, with_cursor_value
 from siltflow.operators.records import DOCUMENT
 from siltflow.session import materialize
@@ -69,7 +69,7 @@ class Listings:
 
     def complete_pages(self) -> DataFrame:
         """The pages of complete fetches, up to and including the empty one."""
-        stops = self.complete.select("fetch_id", "stop_page")
+        stops = broadcast_if_few(self.complete.select("fetch_id", "stop_page"))
         joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["page"], salts=2)
         return joined.where(F.col("page") <= F.col("stop_page"))
 

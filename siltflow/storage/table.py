@@ -4,17 +4,18 @@ Spark's ``overwrite`` empties a folder before it fills it, so a failed job destr
 table. Here every write goes to a new numbered folder instead, and counts once Spark has left its
 ``_SUCCESS`` marker there::
 
-    repos/00000001-replace/part-*.parquet
-    repos/00000002-loads/of-load=1712030405.0000001/part-*.parquet
-    repos/00000003-append/part-*.parquet
+    repos/00000001-5d1f09c2-replace/part-*.parquet
+    repos/00000002-be7a4410-loads/of-load=1712030405.0000001/part-*.parquet
+    repos/00000003-0c93e6fb-append/part-*.parquet
 
 The table is its last ``replace`` and what was added since. Nothing is ever deleted, so running
-readers are not disturbed; ``superseded`` lists what a retention job may clear away. A table has one
-writer at a time.
+readers are not disturbed; ``superseded`` lists what a retention job may clear away. The random part
+of a name lets several jobs add rows at once, but a ``replace`` needs the table to itself.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -28,7 +29,7 @@ from siltflow.session import small_table
 from siltflow.storage import folders
 
 _REPLACE, _APPEND, _LOADS = "replace", "append", "loads"
-_ANY_WRITE = "[0-9]*-*"
+_ANY_WRITE = "[0-9]*-*-*"
 # The folder name repeats the load id, which stays in the files as text. As a partition column,
 # an id such as 17.10 would be read back as the number 17.1.
 _LOAD_FOLDER = "of-load"
@@ -61,7 +62,7 @@ class _Write:
 
     @classmethod
     def in_folder(cls, folder: str) -> _Write:
-        number, kind, *load = folder.rpartition("/")[2].split("-", 2)
+        number, _, kind, *load = folder.rpartition("/")[2].split("-", 3)
         return cls(folder, int(number), kind, load[0] if load else None)
 
 
@@ -110,17 +111,14 @@ class Table:
         return small_table(self.spark, [], schema)
 
     def superseded(self) -> list[str]:
-        """Folders that the table will never read again: replaced writes and abandoned ones."""
-        live = {write.number for write in self._live_writes()}
-        return [
-            write.folder
-            for write in self._all_writes()
-            if write.number not in live and write.number < max(live, default=0)
-        ]
+        """The folders of replaced and abandoned writes. Ask while no job is writing the table."""
+        live = self._live_writes()
+        last = live[-1].number if live else 0
+        return [write.folder for write in self._all_writes() if write not in live and write.number < last]
 
     def _write(self, rows: DataFrame, kind: str) -> Written:
         number = max((write.number for write in self._all_writes()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{kind}"
+        folder = f"{self.path}/{number:08d}-{secrets.token_hex(4)}-{kind}"
         counter = Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
         if kind == _LOADS:

@@ -8,6 +8,7 @@ import pytest
 
 from siltflow.models.repos import CURSOR, FEED_REPOS, LISTED_REPOS, TOPICS
 from siltflow.operators.cursors import Cursor, last_state
+from siltflow.plans.adopt import adopt
 from siltflow.plans.ingest import FAILED_FETCHES, batch_reports, ingest, write_loads
 from siltflow.plans.loads import QUARANTINE, schema_versions
 from siltflow.plans.merge import upsert
@@ -186,10 +187,16 @@ def test_compaction_keeps_current_rows_and_ingest_carries_on(spark, lake):
 
 
 def test_a_rebuilt_cursor_lets_skipped_records_land(spark, lake):
-    ingest(lake, FEED_REPOS, feed(spark, ("a", 1, 1, 1), ("a", 1, 2, 30)))
-    rebuild_cursors(lake, FEED_REPOS, read_raw(lake, "repos").where("id = 1"))
-    ingest(lake, FEED_REPOS, feed(spark, ("a", 2, 1, 1), ("a", 2, 3, 5)))
-    assert landed(lake) == bag([("a", 1, 1), ("a", 2, 30), ("a", 3, 5)])
+    rows = table(spark, "org string, updated_at timestamp, id bigint", ("a", at(day(1)), 1))
+    ahead = table(spark, "org string, cursor_value timestamp, id bigint", ("a", at(day(30)), None))
+    adopt(lake, FEED_REPOS, {"repos": rows}, state=ahead)
+    delivery = feed(spark, ("a", 1, 1, 1), ("a", 1, 3, 5))
+    ingest(lake, FEED_REPOS, delivery)
+    assert landed(lake) == bag([("a", 1, 1)])
+
+    rebuild_cursors(lake, FEED_REPOS, read_raw(lake, "repos"))
+    ingest(lake, FEED_REPOS, delivery)
+    assert landed(lake) == bag([("a", 1, 1), ("a", 3, 5)])
 
 
 def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, lake):

@@ -1,5 +1,6 @@
 """Tables, the lake, folder scans and the shared scratch folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from siltflow.plans.upkeep import fold_files
 from siltflow.session import materialize, run_together, scratch_folder, shared_folder
 from siltflow.sources.files import inventory, scan_tree
 from siltflow.storage.lake import Load, new_load_ids
@@ -35,7 +37,7 @@ def test_a_failed_write_leaves_the_earlier_table(spark, lake):
 
     numbers.replace(spark.range(5))
     assert numbers.read().count() == 5
-    assert [Path(folder).name for folder in lake.superseded()] == ["00000001-replace", "00000002-replace"]
+    assert [Path(folder).name[:8] for folder in lake.superseded()] == ["00000001", "00000002"]
 
 
 def test_a_retried_load_replaces_itself_and_no_other(spark, lake):
@@ -75,6 +77,22 @@ def test_tables_replaced_with_one_load_change_together(spark, lake):
     assert lake.child_tables("parent") == ["parent__child"]
 
 
+def test_several_jobs_can_record_loads_at_once(spark, lake):
+    loads = [Load(load_id, "t") for load_id in new_load_ids(4)]
+    run_together(spark, [partial(lake.record, [load]) for load in loads])
+    assert bag(lake.audit.read(), "load_id") == bag((load.load_id,) for load in loads)
+
+
+def test_folding_files_keeps_the_rows(spark, lake):
+    raw = lake.raw("t")
+    fold_files(raw)
+    for n in range(3):
+        raw.write_loads(table(spark, LOADED, (str(n), n)))
+    fold_files(raw)
+    assert bag(raw.read()) == bag([("0", 0), ("1", 1), ("2", 2)])
+    assert len(raw.read().inputFiles()) == 1
+
+
 def test_load_ids_ascend_as_text():
     ids = new_load_ids(3) + new_load_ids(2)
     assert ids == sorted(set(ids))
