@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from siltflow.models.repos import CURSOR, DEFAULT_MARTS, FEED_REPOS, LISTED_REPOS, REPOS, STAGED_REPOS
 from siltflow.operators.cursors import cursor_values
 from siltflow.plans.elt import Source, run_elt
-from siltflow.plans.lines import ingest_lines
+from siltflow.plans.lines import ingest_json_folder
 from siltflow.plans.resource import saved_cursors
 from siltflow.plans.upkeep import compact, fold_bookkeeping
 from siltflow.session import build_session
 from siltflow.sources.client import RestApi
 from siltflow.sources.deliveries import live_api, saved_pages, typed_records
-from siltflow.sources.files import read_json_lines
 from siltflow.storage.lake import Lake
 
 
@@ -96,7 +95,7 @@ def _source(lake: Lake, args: Namespace) -> Source:
 
 
 def _ingest_json(lake: Lake, args: Namespace) -> None:
-    ingest_lines(lake, args.table, read_json_lines(lake.spark, args.folder), args.key)
+    ingest_json_folder(lake, args.table, args.folder, args.key)
 
 
 def _show(lake: Lake, args: Namespace) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,5 +32,5 @@ def column_name(keys: Iterable[str]) -> str:
 
 def column_name_of(keys: ColumnLike) -> Column:
     """``column_name`` for a column that holds paths as arrays of keys."""
-    words = F.transform(keys, lambda key: F.lower(F.regexp_replace(key, _WORD_BREAK, "_")))
-    return F.array_join(words, NESTING)
+    words = F.transform(keys, lambda key: F.regexp_replace(key, _WORD_BREAK, "_"))
+    return F.translate(F.array_join(words, NESTING), ascii_uppercase, ascii_lowercase)

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltflow.functions.lineage import LOAD_ID
+from siltflow.functions.lineage import LOAD_ID, ROW_ID
 from siltflow.functions.times import utc_clock
 from siltflow.models.repo_reports import is_named, with_mart_columns
 from siltflow.models.repos import LANGUAGE_TOTALS, REPOS, language_means
 from siltflow.operators.audit import completed_loads, of_completed_loads
-from siltflow.operators.combine import salted_join
+from siltflow.operators.combine import broadcast_if_small, salted_join
 from siltflow.operators.history import transitions
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.totals import ROW_COUNT, Totals, total_of, weighted_changes
@@ -62,12 +62,12 @@ def language_mart_by_day(
     """
     just_before = utc_clock(F.min("completed_at")) - F.expr("INTERVAL 1 MICROSECOND")
     first_midnight = F.greatest(F.date_add(just_before.cast("date"), 1), F.lit(first))
-    loads = completed_loads(audit).groupBy(LOAD_ID).agg(first_midnight.alias("from_day"))
+    loads = completed_loads(broadcast_if_small(audit)).groupBy(LOAD_ID).agg(first_midnight.alias("from_day"))
     rows = salted_join(
         with_mart_columns(Lookback(lookback_days, str(first)).filter(raw)),
         loads.where(F.col("from_day") <= last),
         [LOAD_ID],
-        spread_by=[*REPOS.key, "updated_at"],
+        spread_by=[ROW_ID],
     )
 
     last_recent = F.date_add(utc_clock("updated_at").cast("date"), lookback_days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.lineage import PARENT_ID, ROW_ID
 from siltflow.models.repos import REPOS
 from siltflow.operators.classify import NaiveBayes, words
-from siltflow.operators.combine import salted_join
+from siltflow.operators.nested import with_parent
 from siltflow.plans.reports import log
 from siltflow.session import materialize
 
@@ -68,8 +68,7 @@ def _tokens(repos: DataFrame, topics: DataFrame) -> DataFrame:
     owner = F.array_compact(F.array(F.concat(F.lit("owner:"), "owner__login")))
     own = F.array_distinct(F.concat(words("description", "word:"), words("name", "name:"), owner))
     topic = F.concat(F.lit("topic:"), "value").alias("token")
-    tagged = topics.select(F.col(PARENT_ID).alias(ROW_ID), topic).dropna().distinct()
-    keys = repos.select(ROW_ID, "id", "label")
+    tagged = topics.select(PARENT_ID, topic).dropna().distinct()
     return repos.select("id", "label", F.explode(own).alias("token")).unionByName(
-        salted_join(tagged, keys, [ROW_ID], spread_by=["token"], salts=2).drop(ROW_ID)
+        with_parent(tagged, repos.select(ROW_ID, "id", "label"), spread_by="token").drop(PARENT_ID)
     )

@@ -13,12 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import PARENT_ID, ROW_ID
-from siltflow.functions.means import (
-    Rounding,
-    exact_sum,
-    rolling_mean_over_rows,
-    rounded_mean,
-)
+from siltflow.functions.means import Rounding, exact_sum, rolling_mean_over_rows, rounded_mean
 from siltflow.functions.times import clock_literal, instant_literal, utc_clock
 from siltflow.models.repos import (
     LANGUAGE_TOTALS,
@@ -28,8 +23,9 @@ from siltflow.models.repos import (
     language_or_unknown,
     push_means,
 )
-from siltflow.operators.combine import salted_join, stack
+from siltflow.operators.combine import stack
 from siltflow.operators.lookback import Lookback
+from siltflow.operators.nested import with_parent
 
 # 2**15 registers give a standard error of about 0.6 percent.
 _SKETCH_PRECISION = 15
@@ -81,9 +77,9 @@ def languages_per_org(raw: DataFrame, window: Lookback, rounding: Rounding) -> D
 def repos_per_topic(raw: DataFrame, topics: DataFrame, window: Lookback) -> DataFrame:
     """The number of current repositories that have each topic, and their total and mean stars."""
     repos = current_versions(window.filter(raw), "stars").select(ROW_ID, "stars")
-    labels = topics.select(F.col(PARENT_ID).alias(ROW_ID), F.col("value").alias("topic"))
+    labels = topics.select(PARENT_ID, F.col("value").alias("topic")).dropna().distinct()
     return (
-        salted_join(labels.dropna().distinct(), repos, [ROW_ID], spread_by=["topic"], salts=2)
+        with_parent(labels, repos, spread_by="topic")
         .groupBy("topic")
         .agg(
             F.count("*").alias("repo_count"),

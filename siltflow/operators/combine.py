@@ -40,7 +40,7 @@ def salted_join(
     how: str = "inner",
     salts: int = 8,
 ) -> DataFrame:
-    """An inner or left join in which one key may hold a large share of ``rows``.
+    """An inner, left, semi or anti join in which one key may hold a large share of ``rows``.
 
     Spark broadcasts ``lookup`` while it measures small. Beyond that, each key's rows are dealt to
     ``salts`` tasks by a hash of ``spread_by``, and adaptive execution splits those further by size.

@@ -91,7 +91,7 @@ def cursor_values(state: DataFrame, cursor: Cursor) -> DataFrame:
 def last_state(state: DataFrame, cursor: Cursor) -> DataFrame:
     """``state`` without repeated rows and those of values that their source has moved past."""
     on = [cursor.source, CURSOR_VALUE]
-    return salted_join(state, cursor_values(state, cursor), on, spread_by=cursor.key).distinct()
+    return salted_join(state.distinct(), cursor_values(state, cursor), on, spread_by=cursor.key)
 
 
 def with_cursor_value(
@@ -127,10 +127,8 @@ def advance(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
     values = known.groupBy(cursor.source).agg(
         after.alias(CURSOR_VALUE), (after > before).alias("moved")
     )
-    seen = salted_join(
-        known.drop("_saved").dropna(), values, [cursor.source, CURSOR_VALUE], spread_by=cursor.key
-    )
-    return stack([values, seen.distinct()])
+    versions = known.drop("_saved").dropna().distinct()
+    return stack([values, salted_join(versions, values, [cursor.source, CURSOR_VALUE], spread_by=cursor.key)])
 
 
 def summarize_batches(records: DataFrame, cursor: Cursor, *, reject_unusable: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from siltflow.functions.lineage import LIST_INDEX, LOAD_ID, PARENT_ID, ROW_ID, R
 from siltflow.functions.naming import ELEMENT, NESTING, SET_ASIDE, column_name
 from siltflow.functions.times import to_instant, to_utc_clock
 from siltflow.functions.variants import SPARK_TYPES
-from siltflow.operators.combine import stack
+from siltflow.operators.combine import salted_join, stack
 
 _CHILD_LINEAGE = (LOAD_ID, ROW_ID, PARENT_ID, LIST_INDEX)
 # The columns of a raw table that are not data.
@@ -121,13 +121,19 @@ def with_utc_clocks(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({c: to_utc_clock(c, rows.schema[c].dataType) for c in columns})
 
 
+def with_parent(children: DataFrame, parents: DataFrame, spread_by: str = ROW_ID) -> DataFrame:
+    """The child rows that have a parent, with its other columns. A very long list is split."""
+    keyed = parents.withColumnRenamed(ROW_ID, PARENT_ID)
+    joined = salted_join(children, keyed, [PARENT_ID], spread_by=[spread_by], salts=4)
+    return joined.select(*children.columns, *keyed.drop(PARENT_ID).columns)
+
+
 def descendants(table: str, roots: DataFrame, children: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows of the child tables of ``table`` that descend from ``roots``, at any depth."""
     kept = {table: roots}
     for name in sorted(children, key=len):
         parents = [rows for ancestor, rows in kept.items() if name.startswith(ancestor + NESTING)]
-        ids = stack(rows.select(F.col(ROW_ID).alias(PARENT_ID)) for rows in parents)
-        kept[name] = children[name].join(ids, PARENT_ID, "left_semi").select(*children[name].columns)
+        kept[name] = with_parent(children[name], stack(rows.select(ROW_ID) for rows in parents))
     return {name: kept[name] for name in children}
 
 

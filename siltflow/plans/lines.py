@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
-from siltflow.operators.combine import stack
+from siltflow.operators.combine import broadcast_if_small, salted_join, stack
 from siltflow.operators.nested import LINEAGE
 from siltflow.operators.normalize import Shape, document_tables, stored_name
 from siltflow.operators.quality import filled_counts
@@ -25,12 +25,18 @@ from siltflow.plans.loads import (
 )
 from siltflow.plans.reports import log, report_problems
 from siltflow.session import materialize, run_together, small_table
-from siltflow.sources.files import FILE
+from siltflow.sources.files import FILE, read_json_lines
 from siltflow.storage.lake import Lake
 
 FILES = "files"
 
 
+def ingest_json_folder(lake: Lake, name: str, folder: str, key: str = "id") -> IngestReport:
+    """``ingest_lines`` for the JSON-lines files in ``folder``, opening only the new ones."""
+    known = _files_read(lake, name) if lake.control(name, FILES).exists() else None
+    return _land(lake, name, read_json_lines(lake.spark, folder, skip=known), key)
+
+
 def ingest_lines(lake: Lake, name: str, lines: DataFrame, key: str = "id") -> IngestReport:
     """Land ``lines`` in the raw table ``name`` and its child tables, one load per run.
 
@@ -38,9 +44,13 @@ def ingest_lines(lake: Lake, name: str, lines: DataFrame, key: str = "id") -> In
     passed over. A line is quarantined with a reason if it is not a JSON object, has no integer
     ``key``, or has two keys in one object that would become the same column.
     """
-    unread = lines.join(_files_read(lake, name), FILE, "left_anti")
+    known = broadcast_if_small(_files_read(lake, name).select(FILE))
+    return _land(lake, name, salted_join(lines, known, [FILE], spread_by=["body"], how="left_anti"), key)
+
+
+def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
     # Equal lines are separate records. The checkpoint fixes the numbers that tell them apart.
-    parsed = materialize(with_document(unread).withColumn("_line", F.monotonically_increasing_id()))
+    parsed = materialize(with_document(lines).withColumn("_line", F.monotonically_increasing_id()))
     loads = RunLoads.of(row[RUN] for row in parsed.select(RUN).distinct().collect())
     if not loads.ids:
         log.info("raw: %s has no new files", name)

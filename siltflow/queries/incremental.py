@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.functions.lineage import LIST_INDEX, PARENT_ID, ROW_ID
+from siltflow.functions.lineage import LIST_INDEX, ROW_ID
 from siltflow.models.repos import CURSOR, REPOS, TOPICS
 from siltflow.operators import cursors
 from siltflow.operators.cursors import CURSOR_VALUE
-from siltflow.operators.nested import split_tables, with_utc_clocks
+from siltflow.operators.nested import split_tables, with_parent, with_utc_clocks
 from siltflow.operators.versions import ACTION
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.merge import merge_raw, upsert
@@ -121,5 +121,5 @@ def upsert_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_raw(lake, REPOS, both)
 
     origin = F.when(F.col("record_id").isNull(), "kept").otherwise("new").alias("origin")
-    parents = lake.raw(REPOS.name).read().select(F.col(ROW_ID).alias(PARENT_ID), "id", origin)
-    return lake.raw(TOPICS).read().join(parents, PARENT_ID).select("id", LIST_INDEX, "value", "origin")
+    parents = lake.raw(REPOS.name).read().select(ROW_ID, "id", origin)
+    return with_parent(lake.raw(TOPICS).read(), parents).select("id", LIST_INDEX, "value", "origin")

@@ -11,11 +11,11 @@ from siltflow.models.repos import FEED_REPOS, LISTED_REPOS, REPOS
 from siltflow.operators.cursors import CURSOR_AFTER
 from siltflow.plans.adopt import adopt
 from siltflow.plans.ingest import batch_reports, ingest, write_loads
-from siltflow.plans.lines import column_fill, ingest_lines
+from siltflow.plans.lines import column_fill, ingest_json_folder
 from siltflow.plans.upkeep import compact
 from siltflow.queries import inputs
 from siltflow.sources.deliveries import Delivery, page_delivery
-from siltflow.sources.files import read_json_lines, read_table, write_json_lines
+from siltflow.sources.files import read_table, write_json_lines
 from siltflow.storage.lake import Lake
 
 
@@ -87,7 +87,7 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     folder = f"{lake.root}/landing"
     write_json_lines(read_table(spark, data_dir, "repo_json"), folder)
-    ingest_lines(lake, REPOS.name, read_json_lines(spark, folder))
+    ingest_json_folder(lake, REPOS.name, folder)
     return (
         column_fill(lake, REPOS.name)
         .groupBy("table_name", "column_name")

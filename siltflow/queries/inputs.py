@@ -26,12 +26,12 @@ DELIVERED_WEEK = Lookback(7, DELIVERED_AS_OF)
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved API responses, spread over the cores because parsing them is the main cost."""
-    return fill_cores(read_table(spark, data_dir, "api_pages"), "fetch_id", "page")
+    return fill_cores(read_table(spark, data_dir, "api_pages"))
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported JSON lines, spread over the cores because parsing them is the main cost."""
-    return fill_cores(read_table(spark, data_dir, "repo_json"), "line_id")
+    return fill_cores(read_table(spark, data_dir, "repo_json"))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

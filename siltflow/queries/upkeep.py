@@ -28,7 +28,7 @@ def land_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each load apart, retry the last one, and summarise the stored loads."""
     raw = read_table(spark, data_dir, "raw_repos")
     table = Lake.temporary(spark).raw(REPOS.name)
-    table.write_loads(fill_cores(raw, LOAD_ID))
+    table.write_loads(fill_cores(raw, LOAD_ID, ROW_ID))
     last_load = raw.agg(F.max(LOAD_ID)).first()[0]
     table.write_loads(raw.where(F.col(LOAD_ID) == last_load))
     return (

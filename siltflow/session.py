@@ -80,9 +80,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def fill_cores(scan: DataFrame, *by: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than there are cores; leave a larger one alone."""
+    """Divide a scan evenly among the cores, by ranges of ``by`` if given, unless it occupies most."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *by)
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartitionByRange(cores, *by) if by else scan.repartition(cores)
 
 
 def small_table(

@@ -74,12 +74,19 @@ def inventory(
     return measured if count_rows else measured.drop("row_count")
 
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
     """``run_no``, ``_file`` and ``body`` of each line below ``folder``.
 
-    Runs come from subfolders named ``run_no=<n>``. Without those, all files are run 1.
+    Runs come from subfolders named ``run_no=<n>``. Without those, all files are run 1. A ``_file``
+    that is in ``skip`` is not opened.
     """
-    lines = spark.read.text(folder)
+    paths = [folder]
+    if skip is not None:
+        listing = with_file(spark.read.format("binaryFile").load(folder))
+        paths = [row.path for row in listing.join(skip, FILE, "left_anti").select("path").collect()]
+        if not paths:
+            return small_table(spark, [], f"{RUN} int, {FILE} string, body string")
+    lines = spark.read.option("basePath", folder).text(paths)
     run = F.col(RUN) if RUN in lines.columns else F.lit(1)
     return with_file(lines).select(run.cast("int").alias(RUN), FILE, F.col("value").alias("body"))
 

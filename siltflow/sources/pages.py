@@ -50,7 +50,8 @@ class Listings:
     def parse(cls, pages: DataFrame, keep: Keep | None = None) -> Listings:
         """Parse and check saved pages. Records are whole variants unless ``keep`` cuts them down."""
         records = _records() if keep is None else keep(_records())
-        parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records")))
+        row = F.monotonically_increasing_id().alias("_row")
+        parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records"), row))
         return cls(parsed, materialize(_fetch_stops(_page_sizes(parsed))))
 
     @property
@@ -70,7 +71,7 @@ class Listings:
     def complete_pages(self) -> DataFrame:
         """The pages of complete fetches, up to and including the empty one."""
         stops = broadcast_if_few(self.complete.select("fetch_id", "stop_page"))
-        joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["page"], salts=2)
+        joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["_row"])
         return joined.where(F.col("page") <= F.col("stop_page"))
 
     def records(self, name: str = DOCUMENT) -> DataFrame:
@@ -142,7 +143,7 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
     stops = _fetch_stops(sizes)
     read = F.when(F.col("page") < F.col("stop_page"), F.col("records")).otherwise(0)
     return (
-        salted_join(sizes.drop("http_status"), stops, FETCH, spread_by=["page"], salts=2)
+        salted_join(sizes.drop("http_status"), stops, FETCH, spread_by=["page"], salts=4)
         .groupBy(*stops.columns)
         .agg(F.sum(read).alias("records"))
     )
@@ -163,7 +164,7 @@ def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> Da
     requests = fetches.agg(F.max("page").alias("requests_full"), F.min("page").alias("requests_needed"))
     is_read = F.col("page") < F.col("requests_needed")
     return (
-        salted_join(counts, requests, FETCH, spread_by=["page"], salts=2)
+        salted_join(counts, requests, FETCH, spread_by=["page"], salts=4)
         .groupBy(*requests.columns)
         .agg(
             F.sum(F.when(is_read, F.col("wanted")).otherwise(0)).alias("wanted_read"),

@@ -9,7 +9,7 @@ from siltflow.operators import normalize
 from siltflow.operators.nested import descendants, flatten, split_tables, with_child_list
 from siltflow.operators.records import json_objects
 from siltflow.operators.schema import Schema, infer_type
-from siltflow.plans.lines import ingest_lines
+from siltflow.plans.lines import ingest_json_folder, ingest_lines
 from siltflow.plans.loads import QUARANTINE, schema_versions
 from siltflow.plans.resource import read_raw
 from siltflow.sources.files import read_json_lines
@@ -73,17 +73,18 @@ def test_only_a_new_column_makes_a_new_schema_version():
 
 
 def test_json_files_land_once_with_linked_tables_and_a_quarantine(spark, lake, tmp_path):
-    folder = tmp_path / "landing"
+    folder = tmp_path / "landing zone"
     record = {"id": 1, "rules": [{"name": "a", "refs": ["x", None]}, {"name": "b", "refs": ["y"]}]}
     collision = {"id": 2, "onlyHere": 1, "rules": [{"aB": 1, "a_b": 2}]}
-    write_lines(folder / "first.jsonl", record, record, "[]", {"id": "3"}, collision)
-    ingest_lines(lake, "t", read_json_lines(spark, str(folder)))
+    write_lines(folder / "run_no=1/first.jsonl", record, record, "[]", {"id": "3"}, collision)
+    ingest_json_folder(lake, "t", str(folder))
+    assert ingest_json_folder(lake, "t", str(folder)).loads == ()
     assert ingest_lines(lake, "t", read_json_lines(spark, str(folder))).loads == ()
-    write_lines(folder / "second.jsonl", {"id": 4, "rules": "none"})
-    ingest_lines(lake, "t", read_json_lines(spark, str(folder)))
+    write_lines(folder / "run_no=7/second 100%.jsonl", {"id": 4, "rules": "none"})
+    ingest_json_folder(lake, "t", str(folder))
 
     roots, rules, refs = (read_raw(lake, name) for name in ("t", "t__rules", "t__rules__refs"))
-    assert bag(roots, "id", "rules") == bag([(1, None), (1, None), (4, "none")])
+    assert bag(roots, "run_no", "id", "rules") == bag([(1, 1, None), (1, 1, None), (7, 4, "none")])
     assert "only_here" not in roots.columns
     linked = refs.join(rules, refs["_parent_id"] == rules["_row_id"]).join(
         roots, rules["_parent_id"] == roots["_row_id"]
