@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from siltflow.models.repos import CURSOR, DEFAULT_MARTS, FEED_REPOS, LISTED_REPOS, REPOS, STAGED_REPOS
 from siltflow.operators.cursors import cursor_values
-from siltflow.plans.elt import Source, run_elt
+from siltflow.plans.elt import MODES, Source, run_elt
 from siltflow.plans.lines import ingest_json_folder
 from siltflow.plans.resource import saved_cursors
 from siltflow.plans.upkeep import compact, fold_bookkeeping
@@ -46,8 +46,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("--org", action="append", help="repeatable; default: all that are known")
     run.add_argument("--lookback-days", type=int, default=7, help="the marts' window; default: 7")
     run.add_argument("--as-of", help="ISO time that the window counts back from; default: now")
-    run.add_argument("--mode", choices=["merge", "append"], default="merge", help="default: merge")
+    run.add_argument("--mode", choices=MODES, default="merge", help="default: merge")
     run.add_argument("--skip-ingest", action="store_true", help="only rebuild staging and marts")
+    run.add_argument("--token-variable", default=RestApi.token_variable, help="default: %(default)s")
     run.add_argument("--stop-early", action="store_true", help="end each listing at its cursor")
 
     lines = commands.add_parser("ingest-json", help="land JSON-lines files of unknown shape")
@@ -90,7 +91,8 @@ def _source(lake: Lake, args: Namespace) -> Source:
     if args.pages:
         return Source(LISTED_REPOS, STAGED_REPOS, saved_pages(spark.read.parquet(args.pages)))
     cursors = cursor_values(saved_cursors(lake, REPOS), CURSOR)
-    extract = live_api(spark, RestApi(args.api_url), cursors=cursors, stop_early=args.stop_early)
+    api = RestApi(args.api_url, token_variable=args.token_variable)
+    extract = live_api(spark, api, cursors=cursors, stop_early=args.stop_early)
     return Source(LISTED_REPOS, STAGED_REPOS, extract)
 
 

@@ -48,5 +48,5 @@ def salted_join(
     have no shuffle of its own. ``lookup`` is copied ``salts`` times, so use few for a large one.
     """
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts - 1}))"))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

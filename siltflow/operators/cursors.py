@@ -104,8 +104,8 @@ def with_cursor_value(
 
 def since_cursor(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:
     """The records at or after their source's cursor, with that ``cursor_value``."""
-    judged = with_cursor_value(records, state, cursor, cursor.version)
-    return judged.where(F.col(cursor.column) >= F.col(CURSOR_VALUE))
+    marked = with_cursor_value(records, state, cursor, cursor.version)
+    return marked.where(F.col(cursor.column) >= F.col(CURSOR_VALUE))
 
 
 def drop_seen(records: DataFrame, state: DataFrame, cursor: Cursor) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampType
 
 from siltflow.functions.lineage import ROW_ID
 from siltflow.functions.times import to_utc_clock, utc_clock
@@ -81,13 +81,14 @@ class StagingModel:
         return keep
 
 
-def stage(raw: DataFrame, model: StagingModel) -> DataFrame:
+def stage(raw: DataFrame, model: StagingModel, *extra: Column) -> DataFrame:
     """Drop rows that lack a required value, then rename, cast and default the model's columns.
 
     A value that does not fit its type fails the job, whether or not the session is in ANSI mode.
     A column that the raw table lacks, because it has only ever been null, is read as null.
     """
-    return raw.where(model.keeps(raw)).select(*[c.finish(_staged_value(raw, c)) for c in model.columns])
+    columns = [column.finish(_staged_value(raw, column)) for column in model.columns]
+    return raw.where(model.keeps(raw)).select(*columns, *extra)
 
 
 def newest_first(raw: DataFrame, model: StagingModel) -> DataFrame:
@@ -114,10 +115,12 @@ def _strict_cast(column: StagedColumn, raw_type: DataType) -> Column:
     value = F.col(column.raw_name)
     if raw_type.simpleString() == column.data_type:
         return value
-    if column.data_type == "timestamp_ntz":
-        converted = to_utc_clock(value, raw_type)
-    else:
+    if column.data_type != "timestamp_ntz":
         converted = value.try_cast(column.data_type)
+    elif isinstance(raw_type, TimestampType):
+        return utc_clock(value)
+    else:
+        converted = to_utc_clock(value, raw_type)
     problem = F.lit(f"{column.raw_name} does not fit {column.data_type}: ")
     failure = F.raise_error(F.concat(problem, value.cast("string")))
     return F.when(value.isNotNull(), F.coalesce(converted, failure))

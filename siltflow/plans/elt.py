@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Row
 
@@ -16,13 +16,14 @@ from siltflow.plans.ingest import ingest
 from siltflow.plans.marts import Mart, run_marts
 from siltflow.plans.reports import Step, log, skipped
 from siltflow.plans.resource import Resource, read_raw
-from siltflow.plans.staging import run_staging
+from siltflow.plans.staging import refresh_staging, run_staging
 from siltflow.session import run_together
 from siltflow.sources.deliveries import Extract
 from siltflow.sources.files import inventory
-from siltflow.storage.lake import LAYERS, Lake
+from siltflow.storage.lake import AUDIT_SCHEMA, LAYERS, Lake
 
-Mode = Literal["merge", "append"]
+Mode = Literal["merge", "incremental", "append"]
+MODES = get_args(Mode)
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,12 @@ def run_elt(
 ) -> RunReport:
     """Ingest ``sources`` for ``orgs``, restage them and rebuild ``marts`` over the lookback window.
 
-    In ``merge`` mode a record counts once, in its newest version. In ``append`` mode every landed
-    version counts. Each layer reads what the one before it stored, and a failure stops the rest.
+    In ``merge`` mode a record counts once, in its newest version. ``incremental`` gives the same
+    rows, but stages only the loads since its last run. In ``append`` mode every landed version
+    counts. Each layer reads what the one before it stored, and a failure stops the rest.
     """
-    if mode not in ("merge", "append"):
-        raise ValueError(f"mode must be 'merge' or 'append', not {mode!r}")
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     window = Lookback(lookback_days, as_of or datetime.now(UTC))
 
     steps: list[Step] = []
@@ -75,7 +77,9 @@ def run_elt(
 
 def _stage(lake: Lake, source: Source, mode: Mode) -> Step:
     raw = read_raw(lake, source.resource.name)
-    return run_staging(lake, source.model, raw, merge=source.resource if mode == "merge" else None)
+    if mode == "incremental" and raw is not None:
+        return refresh_staging(lake, source.model, source.resource, raw, lake.audit.read(AUDIT_SCHEMA)).step
+    return run_staging(lake, source.model, raw, merge=None if mode == "append" else source.resource)
 
 
 def _measure_layers(lake: Lake) -> tuple[Row, ...]:

@@ -57,7 +57,7 @@ def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
         return IngestReport()
 
     parsed = loads.stamp(parsed)
-    reason, shape = _judge(parsed, key)
+    reason, shape = _screen(parsed, key)
     stored = stored_schema(lake, name)
     schemas = loads.schemas(stored, shape.column_types(name, tolerance=MISFIT_TOLERANCE))
     row_id = root_row_id(name, ["_line"]).alias(ROW_ID)
@@ -79,7 +79,7 @@ def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
     return report
 
 
-def _judge(parsed: DataFrame, key: str) -> tuple[Column, Shape]:
+def _screen(parsed: DataFrame, key: str) -> tuple[Column, Shape]:
     """Why a line is refused, which is null if it is not, and the shape of the accepted lines."""
     reason = F.when(F.col(DOCUMENT).isNull(), NOT_AN_OBJECT).when(
         document_field(key, "bigint").isNull(), f"no_integer_{key}"

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID
 from siltflow.operators.audit import completed_loads
-from siltflow.operators.combine import stack
+from siltflow.operators.combine import broadcast_if_few, stack
 from siltflow.operators.staging import StagingModel, newest_first, stage
-from siltflow.operators.versions import ACTION, rank, ranked_column, replace_keys
+from siltflow.operators.versions import ACTION, rank, ranked_column
 from siltflow.plans.reports import WRITTEN, Step, skipped, step
 from siltflow.plans.resource import Resource
 from siltflow.session import materialize, small_table
 from siltflow.storage.lake import Lake
 
-_IS_STAGED = "_is_staged"
+_APPLIED_LOADS = "staged_loads"
+_VERSION_INDEX = "staged_versions"
+_LOAD_IDS = f"{LOAD_ID} string"
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """What a refresh did. ``changes`` has each changed key's ``action`` and its new columns."""
+
+    step: Step
+    changes: DataFrame
 
 
 def run_staging(
@@ -29,65 +41,61 @@ def run_staging(
     """
     if raw is None:
         return skipped("staging", model.name, "there are no raw files")
+    applied = lake.control(model.name, _APPLIED_LOADS)
+    if applied.exists():
+        # The next refresh cannot know what this rebuild put in the table, and must start over.
+        applied.replace(small_table(lake.spark, [], _LOAD_IDS))
     if merge:
         raw = merge.current(raw, model.raw_columns(raw))
-    staged = stage(newest_first(raw, model), model)
-    return step("staging", model.name, WRITTEN, lake.staging(model.name).replace(staged).row_count)
+    written = lake.staging(model.name).replace(stage(newest_first(raw, model), model))
+    return step("staging", model.name, WRITTEN, written.row_count)
 
 
 def refresh_staging(
     lake: Lake, model: StagingModel, resource: Resource, raw: DataFrame, audit: DataFrame
-) -> DataFrame:
+) -> Refresh:
     """Apply the completed loads that a merged staging table lacks, reading only their raw rows.
 
-    Returns one row per changed key: its ``action``, ``insert``, ``update`` or ``delete``, and its
-    new columns. The table ends up with the rows that a full rebuild would give it.
+    Each key they change is an ``insert``, an ``update`` or a ``delete``, and the table ends up with
+    the rows that a full rebuild would give it.
 
     Beside the table lies an index with the rank of each key's current version, including those
     that staging drops, so that a late, older version cannot bring one back. Table, index and list
     of applied loads are written in that order; after a stop at any point, a re-run completes them.
     """
     table = lake.staging(model.name)
-    index = lake.control(model.name, "staged_versions")
-    applied = lake.control(model.name, "staged_loads")
-    due = completed_loads(audit).select(LOAD_ID).subtract(applied.read(f"{LOAD_ID} string"))
-    loads = [row.asDict() for row in due.collect()]
-    if not loads:
-        skipped("staging", model.name, "there are no new loads")
-        return small_table(lake.spark, [], f"{ACTION} string, {model.schema}")
-
+    index, applied = lake.control(model.name, _VERSION_INDEX), lake.control(model.name, _APPLIED_LOADS)
+    done = _load_ids(applied.read(_LOAD_IDS))
+    due = sorted(_load_ids(completed_loads(audit)) - done)
+    if not due:
+        nothing = small_table(lake.spark, [], f"{model.schema}, {ACTION} string")
+        return Refresh(skipped("staging", model.name, "there are no new loads"), nothing)
+
+    key, order = list(resource.key), resource.version_order(raw)
     # A list of constants reaches the scan, which skips other loads' files; a join would not.
-    new_rows = raw.where(F.col(LOAD_ID).isin([load[LOAD_ID] for load in loads]))
-    order = resource.version_order(raw)
-    indexed = [*resource.key, *map(ranked_column, order), _IS_STAGED]
-    newest = resource.current(new_rows, model.raw_columns(raw)).withColumn(_IS_STAGED, model.keeps(raw))
-    known = index.read(newest.select(*indexed).schema)
-    was = known.select(*resource.key, rank(order).alias("_rank"), F.col(_IS_STAGED).alias("_was_staged"))
-    winners = materialize(
-        newest.join(was, list(resource.key), "left").where(
-            F.col("_rank").isNull() | (rank(order) > F.col("_rank"))
-        )
-    )
-
-    # Without an index, whatever the table holds came from elsewhere, and every load is due.
-    stored = table.read(model.schema) if index.exists() else stage(winners, model).limit(0)
-    untouched = stored.join(_staged_keys(winners, model, resource), list(model.key), "left_anti")
-    written = table.replace(stack([stage(winners, model), untouched]))
-    index.replace(replace_keys(known, winners.select(*indexed), resource.key))
-    applied.append(small_table(lake.spark, loads, f"{LOAD_ID} string").coalesce(1))
-    step("staging", model.name, WRITTEN, written.row_count)
-    return _changes(winners, model, resource)
-
-
-def _staged_keys(raw: DataFrame, model: StagingModel, resource: Resource) -> DataFrame:
-    return raw.select(*resource.key).toDF(*model.key)
-
-
-def _changes(winners: DataFrame, model: StagingModel, resource: Resource) -> DataFrame:
-    was_staged = F.coalesce("_was_staged", F.lit(False))
-    changes = {
-        "insert": stage(winners.where(~was_staged), model),
-        "update": stage(winners.where(was_staged), model),
-        "delete": _staged_keys(winners.where(was_staged & ~F.col(_IS_STAGED)), model, resource),
-    }
-    return stack(rows.select(F.lit(action).alias(ACTION), "*") for action, rows in changes.items())
+    newest = resource.current(raw.where(F.col(LOAD_ID).isin(due)), model.raw_columns(raw))
+    newest = newest.withColumn("_is_staged", model.keeps(raw))
+    indexed = [*key, *map(ranked_column, order), "_is_staged"]
+    stored, known = table.read(model.schema), index.read(newest.select(*indexed).schema)
+    if not done:
+        stored, known = stored.limit(0), known.limit(0)
+
+    before = known.select(*key, rank(order).alias("_rank"), F.col("_is_staged").alias("_was_staged"))
+    outranks = F.col("_rank").isNull() | (rank(order) > F.col("_rank"))
+    winners = materialize(newest.join(before, key, "left").where(outranks))
+    changed_keys = broadcast_if_few(winners.select(*key))
+    action = F.when(F.col("_was_staged"), "update").otherwise("insert").alias(ACTION)
+    new_rows = stage(winners, model, action)
+
+    untouched = stored.join(changed_keys.toDF(*model.key), list(model.key), "left_anti")
+    written = table.replace(stack([new_rows.drop(ACTION), untouched]))
+    index.replace(stack([winners.select(*indexed), known.join(changed_keys, key, "left_anti")]))
+    applied.append(small_table(lake.spark, [{LOAD_ID: load} for load in due], _LOAD_IDS).coalesce(1))
+
+    deleted = winners.where("_was_staged AND NOT _is_staged").select(*key, F.lit("delete"))
+    changes = stack([new_rows, deleted.toDF(*model.key, ACTION)])
+    return Refresh(step("staging", model.name, WRITTEN, written.row_count), changes)
+
+
+def _load_ids(loads: DataFrame) -> set[str]:
+    return {row[LOAD_ID] for row in loads.select(LOAD_ID).collect()}

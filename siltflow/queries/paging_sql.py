@@ -23,7 +23,7 @@ FETCH_OUTCOMES = f"""
     WITH expected AS (
         SELECT fetch_id, org, run_no, unnest(range(1, count(*) + 2))::INTEGER AS page
         FROM api_pages GROUP BY fetch_id, org, run_no),
-    judged AS (
+    marked AS (
         SELECT fetch_id, org, run_no, page, http_status,
                CASE WHEN fetched_at IS NULL THEN 'missing_page'
                     WHEN http_status IS NULL THEN 'timeout'
@@ -35,7 +35,7 @@ FETCH_OUTCOMES = f"""
         WINDOW earlier AS (
             PARTITION BY fetch_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     SELECT fetch_id, org, run_no, outcome, page AS stop_page, http_status, records
-    FROM judged WHERE outcome IS NOT NULL
+    FROM marked WHERE outcome IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY page) = 1
 """
 

@@ -39,5 +39,5 @@ def incremental_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     raw, audit = read_table(spark, data_dir, "raw_repos"), read_table(spark, data_dir, "load_log")
     refresh_staging(lake, STAGED_REPOS, REPOS, raw, audit.where(F.col("load_id") < _FIRST_LATER_LOAD))
-    changes = refresh_staging(lake, STAGED_REPOS, REPOS, raw, audit)
+    changes = refresh_staging(lake, STAGED_REPOS, REPOS, raw, audit).changes
     return changes.select("repo_id", "action", "repo_name", "language", "stars", "updated_at")

@@ -156,9 +156,9 @@ def early_stop_savings(pages: DataFrame, state: DataFrame, cursor: Cursor) -> Da
     against ``requests_full``, and counts the wanted records that would be read and missed.
     """
     times = Listings.parse(pages, only_field(cursor.column, "timestamp"))
-    judged = with_cursor_value(times.without_copies().complete_pages(), state, cursor, ["fetch_id", "page"])
+    marked = with_cursor_value(times.without_copies().complete_pages(), state, cursor, ["fetch_id", "page"])
     wanted = F.filter("records", lambda time: time.isNull() | (time >= F.col(CURSOR_VALUE)))
-    counts = materialize(judged.select(*FETCH, "page", F.array_size(wanted).alias("wanted")))
+    counts = materialize(marked.select(*FETCH, "page", F.array_size(wanted).alias("wanted")))
 
     fetches = counts.where("wanted = 0").groupBy(*FETCH)
     requests = fetches.agg(F.max("page").alias("requests_full"), F.min("page").alias("requests_needed"))

@@ -61,7 +61,7 @@ def start_json_staging(
     """Append each arriving JSON ``body`` to a staging table, or with a reason to its quarantine."""
     owner = f"staged_{model.name}"
     is_refused = F.col(REASON).isNotNull()
-    judged = stage_json(lines, model, [*keep, "body"])
+    marked = stage_json(lines, model, [*keep, "body"])
 
     def store(batch: DataFrame, batch_no: int) -> None:
         rows = materialize(batch.withColumn("body", F.when(is_refused, F.col("body"))))
@@ -73,4 +73,4 @@ def start_json_staging(
             [partial(table.write_loads, as_batch_load(part, batch_no)) for table, part in writes],
         )
 
-    return start_batches(judged, lake, owner, store, every=every)
+    return start_batches(marked, lake, owner, store, every=every)

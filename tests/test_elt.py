@@ -139,7 +139,7 @@ def test_incremental_staging_equals_a_rebuild_even_after_a_stop(spark, lake, mon
     def refresh(loads, rows):
         completed = [(load, 0, None) for load in loads]
         audit = table(spark, "load_id string, status long, inserted_at timestamp", *completed)
-        return bag(refresh_staging(lake, STAGED_REPOS, REPOS, rows, audit), "repo_id", "action")
+        return bag(refresh_staging(lake, STAGED_REPOS, REPOS, rows, audit).changes, "repo_id", "action")
 
     def fail(self, rows):
         raise OSError("storage is away")
@@ -156,6 +156,18 @@ def test_incremental_staging_equals_a_rebuild_even_after_a_stop(spark, lake, mon
     assert bag(lake.staging("repos").read()) == bag(stage(REPOS.current(raw), STAGED_REPOS))
 
 
+def test_incremental_mode_starts_over_after_a_rebuild(spark, lake):
+    adopt(lake, REPOS, {"repos": raw_rows(spark)})
+    modes = ["incremental", "incremental", "append", "incremental"]
+    steps = [run_elt(lake, [Source(REPOS, STAGED_REPOS)], [], mode=mode).steps[-1] for mode in modes]
+    assert [(step.status, step.row_count) for step in steps] == [
+        ("written", 9),
+        ("skipped", 0),
+        ("written", 10),
+        ("written", 9),
+    ]
+
+
 def test_the_command_line_runs_named_orgs_and_compacts(spark, tmp_path, capsys):
     def record(key, language):
         return {"id": key, "name": "n", "language": language, "updated_at": "2024-03-30T23:30:00-05:00"}
