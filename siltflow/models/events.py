@@ -14,7 +14,7 @@ from siltflow.plans.resource import Resource
 
 EVENTS = Resource(
     "events",
-    Cursor("ts", key=("event_id",), source="source"),
+    Cursor("ts", key=("event_id",)),
     prefer=("event_type", "value", "props"),
     on_unusable="quarantine",
 )

@@ -12,7 +12,7 @@ from siltflow.operators.staging import StagedColumn, StagingModel
 from siltflow.plans.marts import Mart
 from siltflow.plans.resource import Resource
 
-ISSUES = Resource("issues", Cursor("updated_at", key=("id",)))
+ISSUES = Resource("issues", Cursor("updated_at", key=("id",), source="org"))
 
 STAGED_ISSUES = StagingModel(
     "issues",

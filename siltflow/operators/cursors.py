@@ -35,12 +35,13 @@ class Cursor:
     """Which columns drive incremental loading.
 
     ``column`` holds a record's update instant and ``key`` identifies the record. Each value of
-    ``source`` has a cursor of its own, which starts at ``initial``.
+    ``source`` has a cursor of its own, which starts at ``initial``. Ingest fills in that column
+    for records that lack it, and they then share one cursor.
     """
 
     column: str
     key: tuple[str, ...]
-    source: str = "org"
+    source: str = "source"
     initial: str = "2000-01-01T00:00:00Z"
 
     @property

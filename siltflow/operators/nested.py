@@ -35,9 +35,9 @@ _RAW_TYPES = {
 def flatten(rows: DataFrame) -> DataFrame:
     """Give every struct field a snake-case column of its own, such as ``owner__site_admin``.
 
-    Raises ``ValueError`` if two fields would get the same name.
+    Columns that are already named so stay. Raises ``ValueError`` if two would get the same name.
     """
-    leaves = [(column_name(keys), keys) for keys in _leaf_paths(rows.schema)]
+    leaves = [(column_name([*keys[0].split(NESTING), *keys[1:]]), keys) for keys in _leaf_paths(rows.schema)]
     if shared := [name for name, uses in Counter(name for name, _ in leaves).items() if uses > 1]:
         raise ValueError(f"more than one field maps to each of the columns {shared}")
     return rows.selectExpr(*[f"{'.'.join(map(quoted, keys))} AS {quoted(n)}" for n, keys in leaves])

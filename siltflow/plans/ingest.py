@@ -18,7 +18,7 @@ from siltflow.functions.times import to_instant
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators import cursors
 from siltflow.operators.combine import broadcast_if_few, salted_join
-from siltflow.operators.nested import conform, raw_types, split_tables
+from siltflow.operators.nested import conform, flatten, raw_types, split_tables
 from siltflow.operators.normalize import Shape, document_tables
 from siltflow.operators.records import DOCUMENT, document_field
 from siltflow.operators.schema import Schema
@@ -114,8 +114,9 @@ def _with_key_and_time(records: DataFrame, resource: Resource) -> DataFrame:
     """``records`` with typed source, run, key and time columns; null where a record lacks one."""
     cursor, types = resource.cursor, resource.declared_types
     if DOCUMENT in records.columns:
-        columns = {c: document_field(c, types[c]) for c in (*cursor.key, cursor.column)}
+        columns = {c: document_field(resource.json_path(c), types[c]) for c in (*cursor.key, cursor.column)}
     else:
+        records = flatten(records)
         columns = {c: F.col(c).try_cast(SPARK_TYPES[types[c]]) for c in cursor.key}
         columns[cursor.column] = to_instant(cursor.column, records.schema[cursor.column].dataType)
     source = F.col(cursor.source) if cursor.source in records.columns else F.lit(None)

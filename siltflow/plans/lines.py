@@ -30,6 +30,9 @@ from siltflow.storage.lake import Lake
 
 FILES = "files"
 
+# Lower than usual, because a list of paths is many times larger in memory than in its files.
+_MAX_BROADCAST_BYTES = 1024 * 1024
+
 
 def ingest_json_folder(lake: Lake, name: str, folder: str, key: str = "id") -> IngestReport:
     """``ingest_lines`` for the JSON-lines files in ``folder``, opening only the new ones."""
@@ -44,7 +47,7 @@ def ingest_lines(lake: Lake, name: str, lines: DataFrame, key: str = "id") -> In
     passed over. A line is quarantined with a reason if it is not a JSON object, has no integer
     ``key``, or has two keys in one object that would become the same column.
     """
-    known = broadcast_if_small(_files_read(lake, name).select(FILE))
+    known = broadcast_if_small(_files_read(lake, name).select(FILE), _MAX_BROADCAST_BYTES)
     return _land(lake, name, salted_join(lines, known, [FILE], spread_by=["body"], how="left_anti"), key)
 
 

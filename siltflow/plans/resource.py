@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal
@@ -9,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 
 from siltflow.functions.lineage import LOAD_ID, ROW_ID
+from siltflow.functions.naming import column_name
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor
 from siltflow.operators.versions import applicable, latest_by_key, ranked_column
@@ -25,6 +27,9 @@ class Resource:
     columns are ``bigint`` unless declared. ``prefer`` ranks the copies of one version within a
     batch, and ``precedence`` ranks landed versions that share a key and a time, as far as the
     table has its columns. A record without key or time rejects its batch or is quarantined alone.
+
+    All names are those of raw columns. If JSON records spell the key or the time otherwise, such as
+    ``meta.updatedAt`` for ``meta__updated_at``, list those dotted paths in ``spellings``.
     """
 
     name: str
@@ -33,6 +38,11 @@ class Resource:
     prefer: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
     on_unusable: Literal["reject_batch", "quarantine"] = "reject_batch"
+    spellings: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if odd := [name for name in self.cursor.version if not re.fullmatch("[a-z0-9_]+", name)]:
+            raise ValueError(f"{odd} must be given as raw column names, which are in snake case")
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -44,6 +54,10 @@ class Resource:
         """``types``, completed with the key and the cursor column."""
         return {**dict.fromkeys(self.key, "bigint"), **self.types, self.cursor.column: "timestamp"}
 
+    def json_path(self, column: str) -> str:
+        """Where JSON records hold a key or time column."""
+        return next((path for path in self.spellings if column_name(path.split(".")) == column), column)
+
     def version_order(self, rows: DataFrame) -> list[str]:
         """The terms that rank the versions in ``rows``: time first, and lineage last."""
         return applicable((self.cursor.column, *self.precedence, LOAD_ID, ROW_ID), rows)

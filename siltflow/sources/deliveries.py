@@ -45,8 +45,8 @@ def page_delivery(pages: DataFrame, *, strict: bool = False) -> Delivery:
 
 
 def typed_records(records: DataFrame, source: str = "org") -> Extract:
-    """A source of typed records, such as a table or a feed."""
-    return lambda orgs: Delivery(_only(records, source, orgs))
+    """A source of typed records, such as a feed. Without a ``source`` column, all are offered."""
+    return lambda orgs: Delivery(_only(records, source, orgs) if source in records.columns else records)
 
 
 def saved_pages(pages: DataFrame) -> Extract:

@@ -14,7 +14,8 @@ from siltflow.plans.loads import QUARANTINE, schema_versions
 from siltflow.plans.merge import upsert
 from siltflow.plans.resource import Resource, read_raw, saved_cursors
 from siltflow.plans.upkeep import compact, fold_bookkeeping, rebuild_cursors
-from siltflow.sources.deliveries import Delivery, page_delivery
+from siltflow.session import small_table
+from siltflow.sources.deliveries import Delivery, page_delivery, typed_records
 from siltflow.storage.lake import Lake
 from siltflow.storage.table import Table
 from tests.helpers import at, bag, listing, stored_files, table
@@ -151,6 +152,31 @@ def test_typed_deliveries_conform_to_the_stored_types(spark, lake):
     )
 
 
+@pytest.mark.parametrize("as_json", [True, False])
+def test_key_and_time_may_be_nested_and_spelled_otherwise(spark, lake, as_json):
+    tickets = Resource(
+        "tickets",
+        Cursor("meta__updated_at", key=("ticket_id",)),
+        types={"ticket_id": "text"},
+        spellings=("ticketId", "meta.updatedAt"),
+    )
+    records = [{"ticketId": "t-1", "meta": {"updatedAt": day(n)}} for n in (1, 2, 2)]
+    if as_json:
+        delivery = page_delivery(listing(spark, records, []))
+    else:
+        typed = small_table(spark, records, "ticketId string, meta struct<updatedAt: string>")
+        delivery = typed_records(typed)(["any org"])
+    ingest(lake, tickets, delivery)
+    raw = read_raw(lake, "tickets")
+    assert raw.count() == 2
+    assert bag(tickets.current(raw), "ticket_id", "day(meta__updated_at)") == bag([("t-1", 2)])
+
+
+def test_a_resource_refuses_names_that_no_raw_column_can_have():
+    with pytest.raises(ValueError, match="updatedAt"):
+        Resource("tickets", Cursor("updatedAt", key=("id",)))
+
+
 def test_unusable_records_can_be_quarantined_alone(spark, lake):
     lenient = replace(FEED_REPOS, on_unusable="quarantine")
     ingest(lake, lenient, feed(spark, ("a", 1, 1, 1), ("a", 1, None, 2), ("a", 1, 3, None)))

@@ -45,6 +45,11 @@ def test_lists_of_structs_split_at_every_depth_and_follow_their_root(spark):
     assert bag(kept["t__meta__rule_sets__refs"], "_list_idx", "value") == bag([(0, 1), (1, 2)])
 
 
+def test_flattening_twice_is_flattening_once(spark):
+    once = flatten(table(spark, "pushedAt string, owner struct<siteAdmin: boolean>"))
+    assert once.columns == flatten(once).columns == ["pushed_at", "owner__site_admin"]
+
+
 def test_fields_that_would_share_a_column_are_an_error(spark):
     with pytest.raises(ValueError, match="pushed_at"):
         flatten(table(spark, "pushedAt string, pushed_at string"))
@@ -100,6 +105,22 @@ def test_json_files_land_once_with_linked_tables_and_a_quarantine(spark, lake, t
     assert bag(schema_versions(lake, "t"), "version") == bag([(1,), (2,)])
 
 
+def test_a_wide_deep_and_long_record_lands_whole(spark, lake, tmp_path):
+    wide = {f"field{mark}{n}": n for n in range(150) for mark in ["_", "\uffff", "\U0001f600"][n % 3]}
+    deep = "bottom"
+    for _ in range(20):
+        deep = {"in": deep}
+    text = "long text " * 300_000
+    write_lines(tmp_path / "landing/one.jsonl", {"id": 1, "text": text, **wide, **deep})
+    ingest_json_folder(lake, "t", str(tmp_path / "landing"))
+    assert read_raw(lake, "t").drop("run_no", "_load_id", "_row_id").first().asDict() == {
+        "id": 1,
+        "text": text,
+        "__".join(["in"] * 20): "bottom",
+        **{f"field_{n}": n for n in range(150)},
+    }
+
+
 def test_records_with_too_many_distinct_keys_fail_instead_of_losing_fields(spark, monkeypatch):
     monkeypatch.setattr(normalize, "_MAX_SHAPE_ENTRIES", 5)
     lines = table(spark, "run_no int, body string", *[(1, json.dumps({f"k{n}": n})) for n in range(6)])
