@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.functions.columns import quoted
 from siltflow.functions.lineage import LIST_INDEX, LOAD_ID, PARENT_ID, ROW_ID
 from siltflow.functions.naming import SET_ASIDE
+from siltflow.operators.combine import stack
 from siltflow.operators.nested import LINEAGE
 
+_VIOLATION = ("rule", "key_value", "row_count")
+
 
 def null_violations(rows: DataFrame, rules: Mapping[str, str], by: str) -> DataFrame:
     """Per rule and value of ``by``, the number of rows in which the rule's column is null."""
@@ -26,21 +29,12 @@ def null_violations(rows: DataFrame, rules: Mapping[str, str], by: str) -> DataF
 
 def repeated_keys(rows: DataFrame, rules: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per rule, the values of its columns that are on more than one row, joined by ``/``."""
-    keys = [
-        F.struct(F.lit(rule).alias("rule"), F.array(*map(_as_text, columns)).alias("key"))
-        for rule, columns in rules.items()
-    ]
-    return (
-        rows.select(F.inline(F.array(*keys)))
-        .groupBy("rule", "key")
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") > 1)
-        .select("rule", F.array_join("key", "/", "").alias("key_value"), "row_count")
-    )
 
+    def violations(rule: str, key: Sequence[str]) -> DataFrame:
+        repeated = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+        return repeated.select(F.lit(rule), F.concat_ws("/", *key), "row_count").toDF(*_VIOLATION)
 
-def _as_text(column: str) -> Column:
-    return F.col(column).cast("string")
+    return stack(violations(rule, key) for rule, key in rules.items())
 
 
 def broken_lists(children: DataFrame, parents: DataFrame) -> DataFrame:
