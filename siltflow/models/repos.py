@@ -82,9 +82,7 @@ def language_or_unknown() -> Column:
     return F.coalesce("language", F.lit(UNKNOWN)).alias("language")
 
 
-def language_means(
-    totals: DataFrame, by: Sequence[str] = (), rounding: Rounding = "half_even"
-) -> DataFrame:
+def language_means(totals: DataFrame, by: Sequence[str] = (), rounding: Rounding = "half_even") -> DataFrame:
     """The columns of the language mart from ``LANGUAGE_TOTALS``."""
     return totals.select(
         *by,

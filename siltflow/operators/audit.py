@@ -22,9 +22,7 @@ def completed_loads(audit: DataFrame) -> DataFrame:
     )
 
 
-def of_completed_loads(
-    rows: DataFrame, audit: DataFrame, as_of: datetime | str | None = None
-) -> DataFrame:
+def of_completed_loads(rows: DataFrame, audit: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     """The rows whose load has completed, or had by ``as_of``.
 
     The audit trail grows with loads and not with data, so ``rows`` are normally not shuffled.

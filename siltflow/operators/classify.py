@@ -35,9 +35,7 @@ class NaiveBayes:
     commonest_score: int
 
     @classmethod
-    def fit(
-        cls, labels: DataFrame, tokens: DataFrame, *, smoothing: float = 0.5
-    ) -> NaiveBayes:
+    def fit(cls, labels: DataFrame, tokens: DataFrame, *, smoothing: float = 0.5) -> NaiveBayes:
         """Learn from each example's ``label``, and from rows of ``label`` and ``token``."""
         pairs = materialize(tokens.groupBy("token", "label").count())
         examples = labels.groupBy("label").agg(F.count("*").alias("examples"))

@@ -211,9 +211,7 @@ def cursor_mismatches(state: DataFrame, landed: DataFrame, cursor: Cursor) -> Da
     )
 
 
-def missed_versions(
-    records: DataFrame, state: DataFrame, landed: DataFrame, cursor: Cursor
-) -> DataFrame:
+def missed_versions(records: DataFrame, state: DataFrame, landed: DataFrame, cursor: Cursor) -> DataFrame:
     """Versions that arrived behind a saved cursor yet are newer than all that landed for their key.
 
     Adds ``landed_at``, the key's newest landed time, and ``lag_seconds``, how far behind they were.

@@ -62,9 +62,7 @@ def load_changes(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     )
 
 
-def validity_periods(
-    versions: DataFrame, key: Sequence[str], time: str, tracked: Sequence[str]
-) -> DataFrame:
+def validity_periods(versions: DataFrame, key: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per longest stretch of a key's versions that agree in the ``tracked`` columns.
 
     ``versions`` has one row per key and instant. The result has ``valid_from``, ``valid_to``, which

@@ -98,9 +98,7 @@ class Shape:
         return F.coalesce(reduce(or_, checks), F.lit(False)) if checks else None
 
 
-def document_tables(
-    records: DataFrame, table: str, shape: Shape, schema: Schema
-) -> dict[str, DataFrame]:
+def document_tables(records: DataFrame, table: str, shape: Shape, schema: Schema) -> dict[str, DataFrame]:
     """The root ``table`` and its child tables, by name, from records that have lineage ids.
 
     Objects become columns such as ``owner__login``, and lists become tables such as

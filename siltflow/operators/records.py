@@ -18,10 +18,19 @@ NOT_AN_OBJECT = "not_a_json_object"
 _DIGITS = r"^-?[0-9]+\z"
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each expression runs once per row.
+
+    Spark copies an expression into every filter that it pushes down, but stops at a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    computed = rows.withColumn("_costly", F.explode(F.array(values)))
+    return computed.withColumns({name: F.col(f"_costly.{name}") for name in columns}).drop("_costly")
+
+
 def with_document(lines: DataFrame, text: str = "body") -> DataFrame:
     """``lines`` with their ``_document``, which is null unless ``text`` is one JSON object."""
-    # A filter is not pushed through a generator, so filtering on the document does not parse twice.
-    return lines.withColumn(DOCUMENT, F.explode(F.array(parse_object(text))))
+    return with_costly_columns(lines, {DOCUMENT: parse_object(text)})
 
 
 def json_objects(lines: DataFrame, text: str = "body") -> DataFrame:

@@ -126,9 +126,7 @@ def _strict_cast(column: StagedColumn, raw_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.coalesce(converted, failure))
 
 
-def stage_json(
-    lines: DataFrame, model: StagingModel, keep: Sequence[str], text: str = "body"
-) -> DataFrame:
+def stage_json(lines: DataFrame, model: StagingModel, keep: Sequence[str], text: str = "body") -> DataFrame:
     """Stage JSON text directly, giving a ``reason`` to each line that ``stage`` would drop or fail on.
 
     The staged columns mean something only where ``reason`` is null. The key is required here too,

@@ -20,7 +20,7 @@ from siltflow.operators import cursors
 from siltflow.operators.combine import broadcast_if_few, salted_join
 from siltflow.operators.nested import conform, flatten, raw_types, split_tables
 from siltflow.operators.normalize import Shape, document_tables
-from siltflow.operators.records import DOCUMENT, document_field
+from siltflow.operators.records import DOCUMENT, document_field, with_costly_columns
 from siltflow.operators.schema import Schema
 from siltflow.plans.loads import (
     MISFIT_TOLERANCE,
@@ -42,12 +42,8 @@ from siltflow.storage.lake import Lake
 BATCHES = "batches"
 FAILED_FETCHES = "failed_fetches"
 
-_AS_DELIVERED = "_record"
 
-
-def ingest(
-    lake: Lake, resource: Resource, delivery: Delivery, *, rewrite: bool = False
-) -> IngestReport:
+def ingest(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite: bool = False) -> IngestReport:
     """Land what is new in ``delivery`` and record the loads. Offering it again changes nothing.
 
     New versions are added as new files, and readers that want one row per key merge as they read.
@@ -58,11 +54,10 @@ def ingest(
     return report
 
 
-def write_loads(
-    lake: Lake, resource: Resource, delivery: Delivery, *, rewrite: bool = False
-) -> IngestReport:
+def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite: bool = False) -> IngestReport:
     """All of ``ingest`` but its last step: the loads stay hidden until ``Lake.record`` gets them."""
-    records = _with_key_and_time(delivery.records, resource)
+    delivered = _with_batch(delivery.records, resource)
+    records = _with_key_and_time(delivered, resource)
     state = saved_cursors(lake, resource)
     batches, stored, _ = run_together(
         lake.spark,
@@ -96,7 +91,7 @@ def write_loads(
         partial(save_schemas, lake, resource.name, stored, schemas),
     ]
     if resource.on_unusable == "quarantine":
-        bookkeeping.append(partial(_quarantine, lake, resource, delivery, loads.stamp(batches)))
+        bookkeeping.append(partial(_quarantine, lake, resource, delivered, loads.stamp(batches)))
     run_together(lake.spark, bookkeeping)
     return IngestReport(described_loads(resource.name, schemas), tuple(steps))
 
@@ -110,24 +105,26 @@ def batch_reports(lake: Lake, resource: Resource) -> DataFrame:
     return lake.visible(lake.control(resource.name, BATCHES), schema)
 
 
+def _with_batch(records: DataFrame, resource: Resource) -> DataFrame:
+    """Flat ``records`` with source and run columns, which are filled in if the delivery has none."""
+    records, source = flatten(records), resource.cursor.source
+    given = F.col(source).cast("string") if source in records.columns else F.lit(None)
+    run = F.col(RUN).cast("int") if RUN in records.columns else F.lit(1)
+    return records.withColumns({source: F.coalesce(given, F.lit(resource.name)), RUN: run})
+
+
 def _with_key_and_time(records: DataFrame, resource: Resource) -> DataFrame:
-    """``records`` with typed source, run, key and time columns; null where a record lacks one."""
+    """``records`` with typed key and time columns, which are null where a record lacks them."""
     cursor, types = resource.cursor, resource.declared_types
     if DOCUMENT in records.columns:
         columns = {c: document_field(resource.json_path(c), types[c]) for c in (*cursor.key, cursor.column)}
     else:
-        records = flatten(records)
         columns = {c: F.col(c).try_cast(SPARK_TYPES[types[c]]) for c in cursor.key}
         columns[cursor.column] = to_instant(cursor.column, records.schema[cursor.column].dataType)
-    source = F.col(cursor.source) if cursor.source in records.columns else F.lit(None)
-    columns[cursor.source] = F.coalesce(source.cast("string"), F.lit(resource.name))
-    columns[RUN] = F.col(RUN).cast("int") if RUN in records.columns else F.lit(1)
-    return records.withColumns(columns)
+    return with_costly_columns(records, columns)
 
 
-def _pending_batches(
-    lake: Lake, resource: Resource, records: DataFrame, state: DataFrame
-) -> DataFrame:
+def _pending_batches(lake: Lake, resource: Resource, records: DataFrame, state: DataFrame) -> DataFrame:
     """The batches that no completed load has dealt with, and the cursor before and after each."""
     cursor = resource.cursor
     rejects = resource.on_unusable == "reject_batch"
@@ -181,14 +178,13 @@ def _report_failed_fetches(lake: Lake, resource: Resource, failed: DataFrame | N
         report_problems(table, unreported, "fetches failed")
 
 
-def _quarantine(lake: Lake, resource: Resource, delivery: Delivery, batches: DataFrame) -> None:
-    """Keep the unusable records of ``batches`` as JSON text, as they were delivered."""
+def _quarantine(lake: Lake, resource: Resource, delivered: DataFrame, batches: DataFrame) -> None:
+    """Keep the unusable records of ``batches`` as JSON text, with the values they came with."""
     cursor, batch = resource.cursor, [resource.cursor.source, RUN]
-    records = delivery.records.withColumn(_AS_DELIVERED, F.to_json(F.struct("*")))
     unusable = (
-        _with_key_and_time(records, resource)
+        _with_key_and_time(delivered.withColumn("_original", F.struct("*")), resource)
         .where(~cursor.is_usable())
-        .select(*batch, cursor.fault().alias("reason"), _AS_DELIVERED)
+        .select(*batch, cursor.fault().alias("reason"), F.to_json("_original").alias("record"))
     )
-    rows = salted_join(unusable, batches.select(*batch, LOAD_ID), batch, spread_by=[_AS_DELIVERED])
+    rows = salted_join(unusable, batches.select(*batch, LOAD_ID), batch, spread_by=["record"])
     report_problems(lake.control(resource.name, QUARANTINE), rows, "records quarantined")

@@ -53,9 +53,7 @@ class RunLoads:
         by_run = F.map_from_arrays(F.lit(list(self.ids)), F.lit(list(self.ids.values())))
         return rows.withColumn(LOAD_ID, by_run[F.col(RUN)])
 
-    def schemas(
-        self, stored: Schema, types: Mapping[int, Mapping[ColumnId, str]]
-    ) -> dict[str, Schema]:
+    def schemas(self, stored: Schema, types: Mapping[int, Mapping[ColumnId, str]]) -> dict[str, Schema]:
         """The schema after each load, by load id, given the column types seen in each run."""
         by_run = stored.evolve_by_run({run: types.get(run, {}) for run in self.ids})
         return {self.ids[run]: schema for run, schema in by_run.items()}

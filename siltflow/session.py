@@ -40,9 +40,7 @@ RECOMMENDED_SETTINGS = {
 _CONCURRENT_JOBS = 8
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only, never results."""
     builder = SparkSession.builder.appName("siltflow")
     if master:

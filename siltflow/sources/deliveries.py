@@ -20,7 +20,8 @@ class Delivery:
     """Records on offer, and the fetches that failed to bring any.
 
     ``records`` has either typed, possibly nested columns, or a ``_document`` of unknown shape.
-    A ``run_no`` column splits it into polling runs.
+    A ``run_no`` column splits it into polling runs. Ingest reads it more than once, so
+    materialise a source that can change meanwhile, such as a database table.
     """
 
     records: DataFrame

@@ -44,9 +44,7 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.options(**_PARQUET_AT_ANY_DEPTH).parquet(root, mergeSchema=True)
 
 
-def inventory(
-    spark: SparkSession, layers: Mapping[str, str], *, count_rows: bool = True
-) -> DataFrame:
+def inventory(spark: SparkSession, layers: Mapping[str, str], *, count_rows: bool = True) -> DataFrame:
     """Per layer, the Parquet files below its folder, their size and, if asked, their rows.
 
     Sizes come from the listing and row counts from the footers. A missing folder gives zeros.

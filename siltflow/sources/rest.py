@@ -21,9 +21,7 @@ from siltflow.sources.client import RESPONSE_SCHEMA, RestApi
 cloudpickle.register_pickle_by_value(client)
 
 
-def fetch_pages(
-    orgs: DataFrame, api: RestApi, run_no: int, *, connections: int | None = None
-) -> DataFrame:
+def fetch_pages(orgs: DataFrame, api: RestApi, run_no: int, *, connections: int | None = None) -> DataFrame:
     """One row per response from listing each ``org``, up to its empty page or first failure.
 
     If ``orgs`` has a ``cursor_value``, a listing also ends at the first page that is wholly older,

@@ -36,9 +36,7 @@ def start_ingest(
     return start_batches(records, lake, resource.name, land, every=every)
 
 
-def start_line_ingest(
-    lines: DataFrame, lake: Lake, name: str, *, every: str | None = None
-) -> StreamingQuery:
+def start_line_ingest(lines: DataFrame, lake: Lake, name: str, *, every: str | None = None) -> StreamingQuery:
     """Land a file stream of ``run_no`` and JSON ``body``, widening the tables as fields appear.
 
     The stream's own schema is only text, so a new field needs no restart.

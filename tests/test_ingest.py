@@ -182,7 +182,7 @@ def test_unusable_records_can_be_quarantined_alone(spark, lake):
     ingest(lake, lenient, feed(spark, ("a", 1, 1, 1), ("a", 1, None, 2), ("a", 1, 3, None)))
     assert landed(lake) == bag([("a", 1, 1)])
     quarantine = lake.visible(lake.control("repos", QUARANTINE))
-    assert bag(quarantine, "reason", "get_json_object(_record, '$.record_id')") == bag(
+    assert bag(quarantine, "reason", "get_json_object(record, '$.record_id')") == bag(
         [("no_key", "1"), ("no_cursor_value", "2")]
     )
 
