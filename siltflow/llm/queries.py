@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.llm import licenses, main_text, pieces, quality
+from siltflow.llm import contamination, licenses, main_text, near_duplicates, pieces, quality, repeats
 from siltflow.llm.corpus import stored
 from siltflow.llm.words import struct_of
 from siltflow.sources.files import read_table
@@ -63,6 +63,34 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much of it lies in 400 bytes that occur again, and a digest of the rest."""
+    return repeats.remove_repeats(_documents(spark, data_dir), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words and items that it shares with the benchmark, and the verdict."""
+    found = contamination.report(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_sorted_list(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        *("contaminated", "longest_match"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the least id among those that chains of 85 % similarity connect it with."""
+    similarity = near_duplicates.Similarity(percent=85)
+    return near_duplicates.components(_documents(spark, data_dir), similarity).drop("key")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: the text of its article, and that text's length."""
     extracted = main_text.extract(read_table(spark, data_dir, "pages"))
