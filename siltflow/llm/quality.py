@@ -145,7 +145,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 def _line_counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text: its lines that have a word, and how many different ones there are."""
     lines = split(texts, "\n")
-    has_word = np.diff(np.searchsorted(words.edges[::2], lines.edges))[::2] > 0
+    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     distinct = np.unique((lines.ids * np.int64(len(texts)) + lines.owners)[has_word])
     return lines.total(has_word), np.bincount(distinct % len(texts), minlength=len(texts))
 

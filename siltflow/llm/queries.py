@@ -11,7 +11,18 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltflow.llm import contamination, licenses, main_text, near_duplicates, pieces, quality, repeats
+from siltflow.llm import (
+    contamination,
+    licenses,
+    likelihood,
+    main_text,
+    near_duplicates,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+)
 from siltflow.llm.corpus import stored
 from siltflow.llm.words import struct_of
 from siltflow.sources.files import read_table
@@ -46,6 +57,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its chance of being toxic, by a model that has not seen the held-out labels."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.train(docs, training_labels(spark, data_dir))
+    return docs.select(
+        "doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")
+    ).withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licences that it names, and those whose notices it contains.
 
@@ -85,6 +105,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how well a network trained on the whole corpus predicts each of its tokens."""
+    docs = _documents(spark, data_dir)
+    return likelihood.score(docs, likelihood.train(docs))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of what the patterns find, and every span as text."""
+    docs = _documents(spark, data_dir)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return secret_scan.find(docs, secret_scan.train(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the least id among those that chains of 85 % similarity connect it with."""
     similarity = near_duplicates.Similarity(percent=85)
@@ -97,6 +141,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~toxicity.is_held_out(F.col("doc_id")))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

@@ -23,7 +23,8 @@ class Words(NamedTuple):
     ids: np.ndarray  # per word, its place in the vocabulary
     offsets: np.ndarray  # text i has the words offsets[i]:offsets[i + 1]
     data: np.ndarray  # the texts' bytes, with a line feed after each
-    edges: np.ndarray  # where in the data the words start and end, alternately
+    starts: np.ndarray  # per word, where in the data it starts
+    ends: np.ndarray  # and where it ends
 
     @property
     def counts(self) -> np.ndarray:
@@ -64,20 +65,25 @@ def row_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             first += len(texts)
 
 
-def split(texts: pa.Array, separators: str, lower: bool = False) -> Words:
+def split(texts: pa.Array, separators: str, lower: bool = False, marks: str = "") -> Words:
     """The maximal runs of characters other than the ASCII ``separators``, which include line feed.
 
-    ``lower`` folds A to Z only.
+    ``lower`` folds A to Z only. A run of the ASCII ``marks`` is a word of its own.
     """
+    data, bounds = raw_bytes(with_line_feeds(pc.ascii_lower(texts) if lower else texts))
+    kind_of_byte = bytes(0 if chr(code) in separators else 1 + (chr(code) in marks) for code in range(256))
+    kinds = np.frombuffer(b"\0" + data.tobytes().translate(kind_of_byte), np.uint8)
+    cuts = np.flatnonzero(kinds[1:] != kinds[:-1])
+    opening = np.flatnonzero(kinds[1:][cuts])
+    coded = between(data, cuts).take(opening).dictionary_encode()
+    starts, ends = cuts[opening], cuts[opening + 1]
+    return Words(coded.dictionary, np.asarray(coded.indices), np.searchsorted(starts, bounds), data, starts, ends)
+
+
+def with_line_feeds(texts: pa.Array) -> pa.Array:
+    """Each text with a line feed after it."""
     nothing, line_feed = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
-    ended = pc.binary_join_element_wise(texts.cast(pa.large_string()), nothing, line_feed)
-    data, bounds = raw_bytes(pc.ascii_lower(ended) if lower else ended)
-    is_word_byte = bytes(chr(code) not in separators for code in range(256))
-    inside = np.frombuffer(data.tobytes().translate(is_word_byte), bool)
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    coded = between(data, edges).take(np.arange(0, len(edges), 2)).dictionary_encode()
-    offsets = np.searchsorted(edges[::2], bounds)
-    return Words(coded.dictionary, np.asarray(coded.indices), offsets, data, edges)
+    return pc.binary_join_element_wise(texts.cast(pa.large_string()), nothing, line_feed)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +113,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(totals[-1]) + np.repeat(starts - totals[:-1], lengths)
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different values among non-negative integers, in order. Faster than ``np.unique``."""
+    ordered = np.sort(keys)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
 def numbered(keys: np.ndarray) -> np.ndarray:
     """Per key, a number from 0 that it shares with exactly the equal keys."""
     return np.asarray(pa.array(keys).dictionary_encode().indices).astype(np.int64)
