@@ -29,7 +29,6 @@ TIERS = (0.2, 0.35, 0.5, 0.7)
 STEM_LENGTHS = (4, 5, 6, 7)
 
 FEATURES = (
-    "log_words",
     *(f"{kind}_density" for kind in SEED_LEXICONS),
     *(f"{measure}_from_{tier}" for tier in TIERS for measure in ("density", "hits")),
     *("distinct_weight", "weight_density", "second_person_rate", "second_person_proximity"),
@@ -102,7 +101,6 @@ def features(texts: pa.Array, lexicon: Lexicon, columns: np.ndarray) -> np.ndarr
     punctuation = np.asarray(pc.binary_length(texts)) - spaces - words.total(words.ends - words.starts)
     return np.column_stack(
         [
-            np.log(n_words),
             *map(rate, seeds),
             *(measure for count in tiers for measure in (count / n_words, count)),
             over_hits(weights**2 * is_first),

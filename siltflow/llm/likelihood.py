@@ -88,7 +88,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and its ``mean_log_probability``.
 
     Logarithms are natural, and higher is more like the training text. A text that is null or has no
-    tokens has the sum 0 and a null mean.
+    tokens has the sum 0 and a null mean. Equal texts score alike up to single-precision rounding.
     """
     scores = per_text(partial(_scores, model), "n_tokens long, pseudo_log_likelihood double")
     return (

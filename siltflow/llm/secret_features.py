@@ -76,6 +76,7 @@ def features(tokens: Words) -> tuple[list[np.ndarray], int]:
         (look, _N_LOOKS),
         (role * _N_GAPS + gap_after, _N_ROLES * _N_GAPS),
         (lead, _N_ROLES * _N_GAPS),
+        (lead * _N_ROLES + role, _N_ROLES * _N_GAPS * _N_ROLES),
         (lead * _N_LOOKS + look, _N_ROLES * _N_GAPS * _N_LOOKS),
         (shifted(role_before, 1, _N_ROLES - 1) * _N_ROLES + role_before, _N_ROLES * _N_ROLES),
         ((shifted(gap, 1, _N_GAPS - 1) * _N_GAPS + gap) * _N_GAPS + gap_after, _N_GAPS**3),

@@ -44,10 +44,11 @@ def train(
     """Fit the tagger on any ``labelled`` examples and on ``generated`` ones.
 
     Those are set into prose from at most ``max_background`` documents of at most
-    ``max_background_chars``, chosen by a hash. What the patterns find is labelled a secret too.
+    ``max_background_chars``, chosen by a hash. Any in which the patterns find something is left out.
     """
     texts = docs.select("text").where(F.octet_length("text") <= max_background_chars)
-    background = [row.text for row in texts.orderBy(F.xxhash64("text")).limit(max_background).collect()]
+    sample = texts.orderBy(F.xxhash64("text")).limit(max_background).collect()
+    background = [row.text for row in sample if not any(_pattern_spans(row.text))]
     examples = [*labelled, *secret_examples.generate(background, generated)]
     texts = pa.array([example.text for example in examples], pa.large_string())
     tokens = tokens_of(texts)
@@ -55,7 +56,7 @@ def train(
 
     tags = np.full(len(starts), crf.OUTSIDE)
     for example, first, stop in zip(examples, tokens.offsets, tokens.offsets[1:], strict=False):
-        for start, end, *_ in (*_pattern_spans(example.text), *example.spans):
+        for start, end in example.spans:
             low, high = first + np.searchsorted(starts[first:stop], (start, end))
             tags[low:high] = crf.INSIDE
             tags[low : min(low + 1, high)] = crf.BEGIN
