@@ -16,6 +16,7 @@ from siltflow.operators.combine import broadcast_if_small, salted_join
 from siltflow.operators.history import transitions
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.totals import ROW_COUNT, Totals, total_of, weighted_changes
+from siltflow.session import materialize
 
 
 def language_totals_by_load(raw: DataFrame, audit: DataFrame) -> DataFrame:
@@ -29,11 +30,14 @@ def language_totals_by_load(raw: DataFrame, audit: DataFrame) -> DataFrame:
     changes = transitions(rows, REPOS.key, LOAD_ID, REPOS.version_order(rows), contribution)
     per_load = Totals((LOAD_ID, "language"), ("stars",)).of(weighted_changes(changes, [LOAD_ID]))
 
-    loads = rows.select(LOAD_ID).distinct()
-    numbered = loads.select(
-        LOAD_ID,
-        F.row_number().over(Window.orderBy(LOAD_ID)).alias("load_no"),
-        F.count("*").over(Window.partitionBy()).cast("int").alias("last_no"),
+    numbered = materialize(
+        rows.select(LOAD_ID)
+        .distinct()
+        .select(
+            LOAD_ID,
+            F.row_number().over(Window.orderBy(LOAD_ID)).alias("load_no"),
+            F.count("*").over(Window.partitionBy()).cast("int").alias("last_no"),
+        )
     )
     by_load = Window.partitionBy("language").orderBy("load_no")
     unchanged_until = F.coalesce(F.lead("load_no").over(by_load) - 1, "last_no")

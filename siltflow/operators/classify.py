@@ -23,7 +23,7 @@ def words(text: str, prefix: str) -> Column:
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has a row for each token and label that were seen together.
+    """``weights`` has a row for each token, with the ``labels`` that it was seen with.
 
     A label's token frequencies are smoothed by mixing in those of all labels. An unseen pair then
     adds exactly nothing to a score, so scoring needs only the pairs in ``weights``: among the
@@ -56,12 +56,16 @@ class NaiveBayes:
             F.floor(F.log("examples") * _SCALE).alias("prior"),
             F.floor(lift * _SCALE).alias("weight"),
         )
-        return cls(weights, commonest, math.floor(math.log(most_examples or 1) * _SCALE))
+        by_token = weights.groupBy("token").agg(F.collect_list(F.struct("label", "prior", "weight")).alias("labels"))
+        return cls(by_token, commonest, math.floor(math.log(most_examples or 1) * _SCALE))
 
     def predict(self, rows: DataFrame, tokens: DataFrame, key: str, name: str) -> DataFrame:
         """``rows`` with their likeliest label as ``name``, given rows of ``key`` and ``token``."""
         best = (
             salted_join(tokens.select(key, "token"), self.weights, ["token"], spread_by=[key], salts=2)
+            # One row per key and token is shuffled. Its labels unfold only where they are added up.
+            .repartition(key)
+            .select(key, F.inline("labels"))
             .groupBy(key, "label")
             .agg((F.max("prior") + F.sum("weight")).alias("score"))
             .where(F.col("score") > self.commonest_score)

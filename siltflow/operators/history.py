@@ -68,22 +68,22 @@ def validity_periods(versions: DataFrame, key: Sequence[str], time: str, tracked
     ``versions`` has one row per key and instant. The result has ``valid_from``, ``valid_to``, which
     is null for a key's last stretch, and the number of ``versions``.
 
-    No window spans all versions of a key. Stretches are found within each minute first. Only the
-    first and last of a minute can go on beyond it, so only those are then compared across minutes.
+    Stretches are found within each day first. Only the first and last of a day can go on beyond it,
+    so the window over a key's whole history holds at most two rows a day, however many versions it has.
     """
     pieces = versions.select(
         *key,
-        F.expr(f"unix_seconds({time}) div 60").alias("_minute"),
+        F.expr(f"unix_seconds({time}) div 86400").alias("_day"),
         F.col(time).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.struct(*tracked).alias("_values"),
         F.lit(1).cast("bigint").alias("versions"),
     )
-    local = _join_pieces(pieces, [*key, "_minute"])
+    local = _join_pieces(pieces, [*key, "_day"])
     is_inner = ~F.col("_is_first") & F.col("valid_to").isNotNull()
-    # Inner stretches are finished. They keep their minute, which spreads them over the tasks.
-    regrouped = local.withColumn("_minute", F.when(is_inner, F.col("_minute")))
-    return _join_pieces(regrouped, [*key, "_minute"]).select(
+    # Inner stretches are finished. They keep their day, which spreads them over the tasks.
+    regrouped = local.withColumn("_day", F.when(is_inner, F.col("_day")))
+    return _join_pieces(regrouped, [*key, "_day"]).select(
         *key, "valid_from", "valid_to", "_values.*", "versions"
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltflow.models.repos import STAGED_REPOS, repos_per_language
+from siltflow.operators.classify import NaiveBayes
 from siltflow.operators.combine import broadcast_if_small, salted_join
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import descendants
@@ -112,3 +113,18 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, sample_dir):
     assert "Broadcast" in plan(1_000_000)
     assert "Broadcast" not in plan(100)
     assert "BroadcastHashJoin" in executed_plan(history.raw_snapshot_as_of(spark, sample_dir))
+
+
+def test_language_totals_scan_the_versions_once(spark, sample_dir):
+    plan = executed_plan(history.incremental_language_mart(spark, sample_dir))
+    assert len(re.findall("FileScan.*raw_repos", plan)) == 1
+
+
+def test_scoring_shuffles_one_row_per_key_and_token(spark):
+    examples = spark.range(400).selectExpr("id", "string(id % 20) AS label", "string(id % 7) AS token")
+    model = NaiveBayes.fit(examples, examples)
+    assert model.weights.count() == 7
+    plan = executed_plan(model.predict(examples.select("id"), examples, "id", "guess"))
+    between_sum_and_unfolding = plan[: plan.index("Generate inline")].rpartition("max_by")[2]
+    assert "sum(weight" in between_sum_and_unfolding
+    assert "Exchange" not in between_sum_and_unfolding
