@@ -4,7 +4,7 @@ from siltflow.operators.cursors import Cursor
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.staging import StagedColumn, StagingModel
 from siltflow.plans.elt import Source, run_elt
-from siltflow.plans.marts import Mart
+from siltflow.plans.marts import DailyMart, Mart, refresh_daily_mart
 from siltflow.plans.resource import Resource
 from siltflow.session import build_session
 from siltflow.sources.client import RestApi
@@ -13,6 +13,7 @@ from siltflow.storage.lake import Lake
 
 __all__ = [
     "Cursor",
+    "DailyMart",
     "Lake",
     "Lookback",
     "Mart",
@@ -23,6 +24,7 @@ __all__ = [
     "StagingModel",
     "build_session",
     "live_api",
+    "refresh_daily_mart",
     "run_elt",
     "saved_pages",
     "typed_records",

@@ -14,7 +14,8 @@ LIST_INDEX = "_list_idx"
 # Numbers the polling runs of a delivery. Each run becomes one load.
 RUN = "run_no"
 
-_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Options under which instants pass through JSON unchanged.
+EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def root_row_id(table: str, identity: Sequence[str]) -> Column:
@@ -23,7 +24,7 @@ def root_row_id(table: str, identity: Sequence[str]) -> Column:
     Ids are hashes rather than random, so a retried task or load produces the same ones, and root
     and child tables agree although separate jobs write them.
     """
-    described = F.to_json(F.struct(LOAD_ID, *identity), _EXACT_TIMES)
+    described = F.to_json(F.struct(LOAD_ID, *identity), EXACT_TIMES)
     return F.md5(F.concat(F.lit(table), described))
 
 

@@ -16,6 +16,8 @@ NESTING = "__"
 ELEMENT = "value"
 # Ends the name of the column that holds values of the wrong type. No key can produce a "$".
 SET_ASIDE = "$text"
+# Ends the name of the column that holds all values of a record whose keys share one column.
+COLLIDED = "$collided"
 
 _WORD_BREAK = "(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+"
 

@@ -1,18 +1,35 @@
-"""Issues: a second source, and a mart that spans it and the repositories."""
+"""Issues: a second source, and the marts that span it and the repositories."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltflow.functions.lineage import RUN
 from siltflow.functions.means import exact_sum, rounded_ratio
 from siltflow.models.repos import STAGED_REPOS, language_or_unknown
 from siltflow.operators.cursors import Cursor
 from siltflow.operators.staging import StagedColumn, StagingModel
+from siltflow.operators.versions import lowest
 from siltflow.plans.marts import Mart
 from siltflow.plans.resource import Resource
+from siltflow.sources.pages import POSITION
 
-ISSUES = Resource("issues", Cursor("updated_at", key=("id",), source="org"))
+ISSUES = Resource(
+    "issues",
+    Cursor("updated_at", key=("id",), source="org"),
+    types={
+        "repo_id": "bigint",
+        "title": "text",
+        "state": "text",
+        "comments": "bigint",
+        "created_at": "timestamp",
+        "closed_at": "timestamp",
+    },
+    # Between copies or versions of equal time, a listing's first mention wins.
+    prefer=lowest(*POSITION),
+    precedence=lowest(RUN, *POSITION),
+)
 
 STAGED_ISSUES = StagingModel(
     "issues",
@@ -25,6 +42,7 @@ STAGED_ISSUES = StagingModel(
         StagedColumn("created_at", "timestamp_ntz"),
         StagedColumn("updated_at", "timestamp_ntz"),
         StagedColumn("closed_at", "timestamp_ntz"),
+        StagedColumn("label_rows", "bigint", rows_in="issues__labels"),
     ),
     key=("issue_id",),
 )
@@ -57,6 +75,18 @@ def issues_per_language(recent_issues: DataFrame, repos: DataFrame) -> DataFrame
     )
 
 
+def issues_per_repo(recent_issues: DataFrame, repos: DataFrame) -> DataFrame:
+    """Issues, open issues, comments and labels per repository, with its name and language if it is known."""
+    per_repo = recent_issues.groupBy("repo_id").agg(
+        F.count("*").alias("issue_count"),
+        F.count_if(F.col("state") == "open").alias("open_count"),
+        F.coalesce(exact_sum("comments"), F.lit(0)).cast("bigint").alias("total_comments"),
+        F.sum("label_rows").alias("label_rows"),
+    )
+    return repos.select("repo_id", "repo_name", "language").join(per_repo, "repo_id", "right")
+
+
+ISSUES_PER_REPO = Mart("issues_per_repo", issues_per_repo, STAGED_ISSUES, lookups=(STAGED_REPOS,))
 ISSUES_PER_LANGUAGE = Mart(
     "issues_per_language", issues_per_language, STAGED_ISSUES, lookups=(STAGED_REPOS,)
 )

@@ -14,7 +14,7 @@ from siltflow.operators.cursors import Cursor
 from siltflow.operators.staging import StagedColumn, StagingModel
 from siltflow.operators.totals import ROW_COUNT, Totals, mean_of, total_of
 from siltflow.operators.versions import lowest
-from siltflow.plans.marts import Mart
+from siltflow.plans.marts import DailyMart, Mart
 from siltflow.plans.resource import Resource
 from siltflow.sources.pages import POSITION
 
@@ -140,8 +140,15 @@ def stars_per_language(recent: DataFrame) -> DataFrame:
     )
 
 
+def updates_per_day(dated: DataFrame) -> DataFrame:
+    """The number of staged rows per date of update and language, and their mean stars."""
+    totals = Totals(("update_date", "language"), ("stars",)).of(dated)
+    return totals.select("update_date", "language", ROW_COUNT, mean_of("stars").alias("avg_stars"))
+
+
 REPOS_PER_LANGUAGE = Mart("repos_per_language", repos_per_language, STAGED_REPOS)
 DAILY_ACTIVITY = Mart("daily_activity", daily_activity, STAGED_REPOS)
 STARS_PER_LANGUAGE = Mart("stars_per_language", stars_per_language, STAGED_REPOS)
+UPDATES_PER_DAY = DailyMart("updates_per_day", updates_per_day, STAGED_REPOS, "update_date")
 
 DEFAULT_MARTS = (REPOS_PER_LANGUAGE, DAILY_ACTIVITY)

@@ -17,6 +17,7 @@ from siltflow.session import materialize
 
 NULL, OBJECT, LIST = "null", "object", "list"
 CONTAINERS = (OBJECT, LIST)
+KINDS = (NULL, "bool", "bigint", "double", "timestamp", "text", *CONTAINERS)
 
 _LEVELS_PER_PASS = 4
 
@@ -46,6 +47,12 @@ def field_census(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return stack(counts)
 
 
+def census_without(census: DataFrame, part: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The counts that are left once those of ``part``, a census of some of the records, are taken away."""
+    both = stack([census, part.withColumn("count", -F.col("count"))])
+    return both.groupBy(*by, "keys", "kind").agg(F.sum("count").alias("count")).where("count > 0")
+
+
 def _open_levels(unopened: DataFrame, by: Sequence[str]) -> DataFrame:
     """The given values, and all values up to ``_LEVELS_PER_PASS`` levels inside them."""
     value, child = F.col("value"), F.col("child")

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
-from siltflow.functions.naming import ELEMENT, NESTING, SET_ASIDE, column_name, snake_case
+from siltflow.functions.naming import COLLIDED, ELEMENT, NESTING, SET_ASIDE, column_name, snake_case
 from siltflow.functions.variants import SPARK_TYPES, as_text, elements, field, is_object, typed
-from siltflow.operators.census import CONTAINERS, NULL, field_census
+from siltflow.operators.census import CONTAINERS, KINDS, NULL, field_census
 from siltflow.operators.combine import stack
 from siltflow.operators.nested import LINEAGE, list_elements
 from siltflow.operators.records import DOCUMENT
@@ -28,57 +28,49 @@ from siltflow.operators.schema import ACCEPTED_KINDS, ColumnId, Schema, infer_ty
 # The keys that lead to a value. None stands for the elements of a list.
 Path = tuple[str | None, ...]
 
-_MAX_SHAPE_ENTRIES = 500_000
-
-
-class TooManyFields(ValueError):
-    """The records have more distinct keys than tables can have columns, as when keys are ids."""
-
 
 @dataclass(frozen=True)
 class Shape:
-    """How many values of each kind the records of each run have at each path."""
+    """For each path and kind of value there: the first run that has any, and how many that run has."""
 
-    counts: Counter[tuple[int, Path, str]]
+    debuts: Mapping[Path, Mapping[str, tuple[int, int]]]
 
     @classmethod
     def of(cls, records: DataFrame) -> Shape:
         """The shape of all ``records``, which have a ``run_no`` and a ``_document``."""
-        census = field_census(records, [RUN]).select(RUN, "keys", "kind", "count")
-        rows = census.take(_MAX_SHAPE_ENTRIES + 1)
-        if len(rows) > _MAX_SHAPE_ENTRIES:
-            raise TooManyFields(f"over {_MAX_SHAPE_ENTRIES} combinations of run, field and type")
-        return cls(Counter({(run, tuple(keys), kind): count for run, keys, kind, count in rows}))
+        return cls.of_census(field_census(records, [RUN]))
 
-    def without(self, other: Shape) -> Shape:
-        """The shape that is left once the records of ``other`` are taken away."""
-        return Shape(self.counts - other.counts)
+    @classmethod
+    def of_census(cls, census: DataFrame) -> Shape:
+        """Reduce a ``field_census`` by run in Spark, and fetch one row per path."""
+        debut = F.struct(RUN, "count")
+        rows = census.groupBy("keys").agg(*(F.min(F.when(F.col("kind") == k, debut)).alias(k) for k in KINDS))
+        return cls({tuple(row["keys"]): {k: tuple(row[k]) for k in KINDS if row[k]} for row in rows.collect()})
 
     def kinds_by_path(self) -> dict[Path, set[str]]:
         """The kinds of value at each path over all runs, in a stable order."""
-        kinds = defaultdict(set)
-        for _, path, kind in self.counts:
-            kinds[path].add(kind)
-        return {path: kinds[path] for path in sorted(kinds, key=repr)}
+        return {path: set(self.debuts[path]) for path in sorted(self.debuts, key=repr)}
 
     def column_types(
         self, table: str, declared: Mapping[str, str] | None = None, tolerance: float = 0.0
     ) -> dict[int, dict[ColumnId, str]]:
-        """Per run, the type that its values suggest for each column they fill.
+        """By run, the columns that it is the first to fill, with the types that its values suggest.
 
         ``declared`` fixes the types of some root columns. Fields whose names map to the same
-        column pool their values.
+        column pool their values. Runs that bring no column are left out.
         """
-        kinds: dict[tuple[int, ColumnId], Counter[str]] = defaultdict(Counter)
-        for (run, path, kind), count in self.counts.items():
-            if kind not in (NULL, *CONTAINERS):
-                list_path, keys = _split_at_last_list(path)
-                kinds[run, (_table_name(table, list_path), _column_name(keys))][kind] += count
+        kinds: dict[ColumnId, dict[int, Counter[str]]] = defaultdict(lambda: defaultdict(Counter))
+        for path, by_kind in self.debuts.items():
+            list_path, keys = _split_at_last_list(path)
+            for kind, (run, count) in by_kind.items():
+                if kind not in (NULL, *CONTAINERS):
+                    kinds[_table_name(table, list_path), _column_name(keys)][run][kind] += count
 
         fixed = {(table, column): data_type for column, data_type in (declared or {}).items()}
         types: dict[int, dict[ColumnId, str]] = defaultdict(dict)
-        for run, column in sorted(kinds):
-            types[run][column] = fixed.get(column) or infer_type(kinds[run, column], tolerance)
+        for column in sorted(kinds):
+            run = min(kinds[column])
+            types[run][column] = fixed.get(column) or infer_type(kinds[column][run], tolerance)
         return dict(types)
 
     def key_collision(self) -> Column | None:
@@ -103,7 +95,8 @@ def document_tables(records: DataFrame, table: str, shape: Shape, schema: Schema
 
     Objects become columns such as ``owner__login``, and lists become tables such as
     ``repos__topics``, at any depth. A value that does not fit its column's stored type is kept as
-    text in a column beside it. Columns of ``records`` other than the document stay on the root rows.
+    text in a column beside it, and so are the values of a record whose keys collide in one column.
+    Columns of ``records`` other than the document stay on the root rows.
     """
     fields: dict[Path, dict[Path, set[str]]] = defaultdict(dict, {(): {}})
     for path, kinds in shape.kinds_by_path().items():
@@ -167,6 +160,19 @@ def _data_columns(
         yield F.coalesce(*[fitting for fitting, _ in readings]).alias(name)
         if misfits := [misfit for _, misfit in readings if misfit is not None]:
             yield F.coalesce(*misfits).alias(name + SET_ASIDE)
+        if len(paths) > 1:
+            yield _rivals(paths).alias(name + COLLIDED)
+
+
+def _dotted(keys: Path) -> str:
+    return ".".join(key.replace("\\", "\\\\").replace(".", "\\.") for key in keys)
+
+
+def _rivals(paths: Collection[Path]) -> Column:
+    """A JSON object of the values at ``paths``, by their own spellings, if a record has several."""
+    values = F.create_map(*(part for keys in paths for part in (F.lit(_dotted(keys)), field(DOCUMENT, *keys))))
+    present = F.map_filter(values, lambda _, value: value.isNotNull())
+    return F.when(F.size(present) > 1, F.to_json(present))
 
 
 def _read(keys: Path, kinds: set[str], data_type: str) -> tuple[Column, Column | None]:

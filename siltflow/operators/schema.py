@@ -11,6 +11,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Row
@@ -24,6 +25,9 @@ ACCEPTED_KINDS = {
     "text": {"timestamp", "text"},
 }
 
+# By default a new column takes the type of its values even if this share has to be set aside.
+MISFIT_TOLERANCE = 0.25
+
 VERSIONS_SCHEMA = """
     version int,
     version_hash string,
@@ -87,7 +91,7 @@ class Schema:
             "columns": [asdict(column) for column in self.columns.values()],
         }
 
-    @property
+    @cached_property
     def version_hash(self) -> str:
         """A digest of the names, types and nullability of the columns, whatever their order."""
         content = [(*name, c.data_type, c.is_nullable) for name, c in sorted(self.columns.items())]

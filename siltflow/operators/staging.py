@@ -32,7 +32,8 @@ class StagedColumn:
     """One column of a staging table. Times are staged as ``timestamp_ntz`` in UTC.
 
     ``source`` is the raw column, if its name differs, and ``derive`` computes the value from it.
-    A null becomes ``default``, or drops the row if the column is ``required``.
+    A null becomes ``default``, or drops the row if the column is ``required``. With ``rows_in``, the
+    value is the number of rows that the record has in that raw child table.
     """
 
     name: str
@@ -41,6 +42,7 @@ class StagedColumn:
     default: object = None
     required: bool = False
     derive: Callable[[Column], Column] | None = None
+    rows_in: str | None = None
 
     @property
     def raw_name(self) -> str:

@@ -36,6 +36,21 @@ def rank(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(order)})")
 
 
+def sortable_rank(rows: DataFrame, order: Sequence[str]) -> Column:
+    """``rank`` as ASCII text that sorts the same way. Terms must be integers, instants or text."""
+
+    def encoded(term: str) -> Column:
+        value, kind = F.expr(term), dict(rows.dtypes)[ranked_column(term)]
+        if kind == "string":
+            return F.concat(F.lit("+"), F.hex(value))
+        if kind not in ("timestamp", "bigint", "int", "smallint", "tinyint"):
+            raise TypeError(f"cannot rank by {term}, which is a {kind}")
+        number = F.unix_micros(value) if kind == "timestamp" else value.cast("bigint")
+        return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+    return F.concat(*(F.concat(F.coalesce(encoded(term), F.lit("")), F.lit(" ")) for term in order))
+
+
 def latest_by_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from siltflow.plans.staging import refresh_staging, run_staging
 from siltflow.session import run_together
 from siltflow.sources.deliveries import Extract
 from siltflow.sources.files import inventory
-from siltflow.storage.lake import AUDIT_SCHEMA, LAYERS, Lake
+from siltflow.storage.lake import LAYERS, Lake
 
 Mode = Literal["merge", "incremental", "append"]
 MODES = get_args(Mode)
@@ -76,9 +76,9 @@ def run_elt(
 
 
 def _stage(lake: Lake, source: Source, mode: Mode) -> Step:
+    if mode == "incremental":
+        return refresh_staging(lake, source.model, source.resource).step
     raw = read_raw(lake, source.resource.name)
-    if mode == "incremental" and raw is not None:
-        return refresh_staging(lake, source.model, source.resource, raw, lake.audit.read(AUDIT_SCHEMA)).step
     return run_staging(lake, source.model, raw, merge=None if mode == "append" else source.resource)
 
 

@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
+from siltflow.functions.naming import COLLIDED
 from siltflow.functions.times import to_instant
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators import cursors
-from siltflow.operators.combine import broadcast_if_few, salted_join
+from siltflow.operators.combine import broadcast_if_few, salted_join, stack
 from siltflow.operators.nested import conform, flatten, raw_types, split_tables
 from siltflow.operators.normalize import Shape, document_tables
 from siltflow.operators.records import DOCUMENT, document_field, with_costly_columns
 from siltflow.operators.schema import Schema
 from siltflow.plans.loads import (
-    MISFIT_TOLERANCE,
     QUARANTINE,
     IngestReport,
     RunLoads,
@@ -40,6 +40,7 @@ from siltflow.sources.deliveries import Delivery
 from siltflow.storage.lake import Lake
 
 BATCHES = "batches"
+COLLISIONS = "collisions"
 FAILED_FETCHES = "failed_fetches"
 
 
@@ -81,7 +82,7 @@ def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite:
     if rewrite:
         steps = merge_into_raw(lake, resource, tables, loads.last_id)
     else:
-        steps = run_together(lake.spark, [partial(land, lake, *table) for table in tables.items()])
+        steps = run_together(lake.spark, [partial(land, lake, loads, *table) for table in tables.items()])
 
     on_cursor = new.where(F.col(cursor.column) == F.col(cursors.CURSOR_AFTER))
     new_state = cursors.state_of(on_cursor, cursor, LOAD_ID)
@@ -89,6 +90,7 @@ def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite:
         partial(lake.control(resource.name, CURSORS).append, new_state),
         partial(lake.control(resource.name, BATCHES).append, loads.stamp(batches)),
         partial(save_schemas, lake, resource.name, stored, schemas),
+        partial(_report_collisions, lake, resource, tables),
     ]
     if resource.on_unusable == "quarantine":
         bookkeeping.append(partial(_quarantine, lake, resource, delivered, loads.stamp(batches)))
@@ -149,7 +151,7 @@ def _normalize_documents(
     # The documents hold the key and the time themselves.
     records = new.drop(*resource.key, resource.cursor.column)
     shape = Shape.of(records)
-    types = shape.column_types(resource.name, resource.declared_types, MISFIT_TOLERANCE)
+    types = shape.column_types(resource.name, resource.declared_types, resource.misfit_tolerance)
     schemas = loads.schemas(stored, types)
     return document_tables(records, resource.name, shape, schemas[loads.last_id]), schemas
 
@@ -178,6 +180,21 @@ def _report_failed_fetches(lake: Lake, resource: Resource, failed: DataFrame | N
         report_problems(table, unreported, "fetches failed")
 
 
+def _report_collisions(lake: Lake, resource: Resource, tables: dict[str, DataFrame]) -> None:
+    """Count, per load and column, the rows in which several keys map to that column."""
+    found = [
+        rows.where(F.col(column).isNotNull()).select(
+            F.lit(name).alias("table_name"), F.lit(column.removesuffix(COLLIDED)).alias("column_name"), LOAD_ID
+        )
+        for name, rows in tables.items()
+        for column in rows.columns
+        if column.endswith(COLLIDED)
+    ]
+    if found:
+        counts = stack(found).groupBy("table_name", "column_name", LOAD_ID).agg(F.count("*").alias("row_count"))
+        report_problems(lake.control(resource.name, COLLISIONS), counts, "columns of loads have colliding keys")
+
+
 def _quarantine(lake: Lake, resource: Resource, delivered: DataFrame, batches: DataFrame) -> None:
     """Keep the unusable records of ``batches`` as JSON text, with the values they came with."""
     cursor, batch = resource.cursor, [resource.cursor.source, RUN]

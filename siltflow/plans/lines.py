@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
+from siltflow.operators.census import census_without, field_census
 from siltflow.operators.combine import broadcast_if_small, salted_join, stack
 from siltflow.operators.nested import LINEAGE
 from siltflow.operators.normalize import Shape, document_tables, stored_name
 from siltflow.operators.quality import filled_counts
 from siltflow.operators.records import DOCUMENT, NOT_AN_OBJECT, document_field, with_document
+from siltflow.operators.schema import MISFIT_TOLERANCE
 from siltflow.plans.loads import (
-    MISFIT_TOLERANCE,
     QUARANTINE,
     IngestReport,
     RunLoads,
@@ -34,24 +35,30 @@ FILES = "files"
 _MAX_BROADCAST_BYTES = 1024 * 1024
 
 
-def ingest_json_folder(lake: Lake, name: str, folder: str, key: str = "id") -> IngestReport:
+def ingest_json_folder(
+    lake: Lake, name: str, folder: str, key: str = "id", misfit_tolerance: float = MISFIT_TOLERANCE
+) -> IngestReport:
     """``ingest_lines`` for the JSON-lines files in ``folder``, opening only the new ones."""
     known = _files_read(lake, name) if lake.control(name, FILES).exists() else None
-    return _land(lake, name, read_json_lines(lake.spark, folder, skip=known), key)
+    return _land(lake, name, read_json_lines(lake.spark, folder, skip=known), key, misfit_tolerance)
 
 
-def ingest_lines(lake: Lake, name: str, lines: DataFrame, key: str = "id") -> IngestReport:
+def ingest_lines(
+    lake: Lake, name: str, lines: DataFrame, key: str = "id", misfit_tolerance: float = MISFIT_TOLERANCE
+) -> IngestReport:
     """Land ``lines`` in the raw table ``name`` and its child tables, one load per run.
 
     ``lines`` has ``run_no``, ``_file`` and ``body``. Files that a completed load has read are
     passed over. A line is quarantined with a reason if it is not a JSON object, has no integer
     ``key``, or has two keys in one object that would become the same column.
+    ``misfit_tolerance`` is as for a ``Resource``.
     """
     known = broadcast_if_small(_files_read(lake, name).select(FILE), _MAX_BROADCAST_BYTES)
-    return _land(lake, name, salted_join(lines, known, [FILE], spread_by=["body"], how="left_anti"), key)
+    new = salted_join(lines, known, [FILE], spread_by=["body"], how="left_anti")
+    return _land(lake, name, new, key, misfit_tolerance)
 
 
-def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
+def _land(lake: Lake, name: str, lines: DataFrame, key: str, tolerance: float) -> IngestReport:
     # Equal lines are separate records. The checkpoint fixes the numbers that tell them apart.
     parsed = materialize(with_document(lines).withColumn("_line", F.monotonically_increasing_id()))
     loads = RunLoads.of(row[RUN] for row in parsed.select(RUN).distinct().collect())
@@ -62,7 +69,7 @@ def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
     parsed = loads.stamp(parsed)
     reason, shape = _screen(parsed, key)
     stored = stored_schema(lake, name)
-    schemas = loads.schemas(stored, shape.column_types(name, tolerance=MISFIT_TOLERANCE))
+    schemas = loads.schemas(stored, shape.column_types(name, tolerance=tolerance))
     row_id = root_row_id(name, ["_line"]).alias(ROW_ID)
     accepted = parsed.where(reason.isNull()).select(RUN, LOAD_ID, row_id, DOCUMENT)
     tables = document_tables(accepted, name, shape, schemas[loads.last_id])
@@ -71,7 +78,7 @@ def _land(lake: Lake, name: str, lines: DataFrame, key: str) -> IngestReport:
     results = run_together(
         lake.spark,
         [
-            *(partial(land, lake, *table) for table in tables.items()),
+            *(partial(land, lake, loads, *table) for table in tables.items()),
             partial(report_problems, lake.control(name, QUARANTINE), refused, "lines quarantined"),
             partial(lake.control(name, FILES).append, parsed.select(FILE, RUN, LOAD_ID).distinct()),
             partial(save_schemas, lake, name, stored, schemas),
@@ -88,11 +95,13 @@ def _screen(parsed: DataFrame, key: str) -> tuple[Column, Shape]:
         document_field(key, "bigint").isNull(), f"no_integer_{key}"
     )
     candidates = parsed.where(reason.isNull())
-    shape = Shape.of(candidates)
+    census = field_census(candidates, [RUN])
+    shape = Shape.of_census(census)
     collides = shape.key_collision()
     if collides is None:
         return reason, shape
-    return reason.when(collides, "key_collision"), shape.without(Shape.of(candidates.where(collides)))
+    accepted = census_without(census, field_census(candidates.where(collides), [RUN]), [RUN])
+    return reason.when(collides, "key_collision"), Shape.of_census(accepted)
 
 
 def column_fill(lake: Lake, name: str, *, children: bool = True) -> DataFrame:

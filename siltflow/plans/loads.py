@@ -17,9 +17,6 @@ from siltflow.storage.lake import Lake, Load, new_load_ids
 SCHEMAS = "schemas"
 QUARANTINE = "quarantine"
 
-# A new column takes the type of its values even if this share of them has to be set aside.
-MISFIT_TOLERANCE = 0.25
-
 _STORED_VERSIONS = f"{VERSIONS_SCHEMA}, {LOAD_ID} string"
 
 
@@ -50,7 +47,7 @@ class RunLoads:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``_load_id`` of their run."""
-        by_run = F.map_from_arrays(F.lit(list(self.ids)), F.lit(list(self.ids.values())))
+        by_run = F.expr("map({})".format(", ".join(f"{run:d}, '{load}'" for run, load in self.ids.items())))
         return rows.withColumn(LOAD_ID, by_run[F.col(RUN)])
 
     def schemas(self, stored: Schema, types: Mapping[int, Mapping[ColumnId, str]]) -> dict[str, Schema]:
@@ -64,9 +61,11 @@ def described_loads(name: str, schemas: Mapping[str, Schema]) -> tuple[Load, ...
     return tuple(Load(load_id, name, schema.version_hash) for load_id, schema in schemas.items())
 
 
-def land(lake: Lake, name: str, rows: DataFrame) -> Step:
-    """Add loads to a raw table as new files."""
-    return step("raw", name, WRITTEN, lake.raw(name).write_loads(rows).row_count)
+def land(lake: Lake, loads: RunLoads, name: str, rows: DataFrame) -> Step:
+    """Add the rows of ``loads`` to a raw table as new files."""
+    table = lake.raw(name)
+    written = table.write_loads(rows) if len(loads.ids) > 1 else table.write_load(rows, loads.last_id)
+    return step("raw", name, WRITTEN, written.row_count)
 
 
 def schema_versions(lake: Lake, name: str) -> DataFrame:

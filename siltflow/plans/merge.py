@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored tables to one row per key."""
+"""Jobs that bring stored tables to one row per key."""
 
 from __future__ import annotations
 
@@ -6,16 +6,20 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltflow.operators.combine import stack
 from siltflow.operators.nested import descendants
-from siltflow.operators.versions import ACTION, replace_keys, winning_changes
+from siltflow.operators.versions import ACTION, latest_by_key, replace_keys, winning_changes
 from siltflow.plans.reports import WRITTEN, Step, report_problems, step
 from siltflow.plans.resource import Resource, read_raw
-from siltflow.session import materialize, run_together
+from siltflow.session import run_together
 from siltflow.storage.lake import Lake, Load, new_load_ids
 from siltflow.storage.table import Table
 
+# Which upsert wrote a row, and what it did with it.
+_UPSERT = "_upsert"
+
 
 def merge_into_raw(
     lake: Lake, resource: Resource, tables: Mapping[str, DataFrame], load_id: str
@@ -51,20 +55,36 @@ def upsert(table: Table, resource: Resource, changes: DataFrame, rejects: Table)
     """Apply flat ``changes`` to any ``table`` that has one row per key. No cursor or audit applies.
 
     A change wins if it is at least as new as the stored row. Changes without key or time go to
-    ``rejects``. Returns the key and ``action`` of those that won. Stored rows are only filtered by
-    key, so they are not shuffled as long as the changed keys are few enough to broadcast.
+    ``rejects``. Returns the key and ``action`` of those that won. Only they are written, and no stored
+    file is touched: ``read_upserted`` lays them over the rest, and ``fold_upserts`` rewrites both as one.
     """
     cursor = resource.cursor
-    target = table.read() if table.exists() else changes.limit(0)
+    target = read_upserted(table, resource) if table.exists() else changes.limit(0)
     newest = resource.current(changes.where(cursor.is_usable()))
-    winners = materialize(winning_changes(target, newest, resource.key, [cursor.column]))
+    winners = winning_changes(target, newest, resource.key, [cursor.column])
+    mark = F.struct(F.lit(new_load_ids(1)[0]).alias("id"), ACTION)
 
     unusable = changes.where(~cursor.is_usable()).withColumn("reason", cursor.fault())
-    run_together(
+    written, _ = run_together(
         table.spark,
         [
-            partial(table.replace, replace_keys(target, winners.drop(ACTION), resource.key)),
+            partial(table.append, winners.withColumn(_UPSERT, mark).drop(ACTION)),
             partial(report_problems, rejects, unusable, "changes lack a key or a time"),
         ],
     )
-    return winners.select(*resource.key, ACTION)
+    return written.read().select(*resource.key, f"{_UPSERT}.{ACTION}")
+
+
+def read_upserted(table: Table, resource: Resource) -> DataFrame:
+    """The current rows of a table that ``upsert`` keeps. The older rows are only filtered by key."""
+    rows = table.read()
+    if _UPSERT not in rows.columns:
+        return rows
+    changes = latest_by_key(table.read_appended(rows.schema).dropna(subset=_UPSERT), resource.key, [_UPSERT])
+    return replace_keys(rows.where(F.col(_UPSERT).isNull()), changes, resource.key).drop(_UPSERT)
+
+
+def fold_upserts(table: Table, resource: Resource) -> None:
+    """Rewrite a table that ``upsert`` keeps as just its current rows."""
+    if table.exists():
+        table.replace(read_upserted(table, resource))

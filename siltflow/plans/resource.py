@@ -13,6 +13,7 @@ from siltflow.functions.lineage import LOAD_ID, ROW_ID
 from siltflow.functions.naming import column_name
 from siltflow.functions.variants import SPARK_TYPES
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor
+from siltflow.operators.schema import MISFIT_TOLERANCE
 from siltflow.operators.versions import applicable, latest_by_key, ranked_column
 from siltflow.storage.lake import Lake
 
@@ -28,6 +29,10 @@ class Resource:
     batch, and ``precedence`` ranks landed versions that share a key and a time, as far as the
     table has its columns. A record without key or time rejects its batch or is quarantined alone.
 
+    An inferred column takes the narrowest type that fits all but the share ``misfit_tolerance`` of the
+    values in its first run, and keeps it for good. Values that do not fit are set aside as text. With 0,
+    a single odd value makes the whole column text.
+
     All names are those of raw columns. If JSON records spell the key or the time otherwise, such as
     ``meta.updatedAt`` for ``meta__updated_at``, list those dotted paths in ``spellings``.
     """
@@ -39,6 +44,7 @@ class Resource:
     precedence: tuple[str, ...] = ()
     on_unusable: Literal["reject_batch", "quarantine"] = "reject_batch"
     spellings: tuple[str, ...] = ()
+    misfit_tolerance: float = MISFIT_TOLERANCE
 
     def __post_init__(self) -> None:
         if odd := [name for name in self.cursor.version if not re.fullmatch("[a-z0-9_]+", name)]:

@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.functions.lineage import LOAD_ID
+from siltflow.functions.lineage import LOAD_ID, PARENT_ID
 from siltflow.operators.audit import completed_loads
 from siltflow.operators.combine import broadcast_if_few, stack
+from siltflow.operators.nested import with_child_count
 from siltflow.operators.staging import StagingModel, newest_first, stage
 from siltflow.operators.versions import ACTION, rank, ranked_column
 from siltflow.plans.reports import WRITTEN, Step, skipped, step
 from siltflow.plans.resource import Resource
 from siltflow.session import materialize, small_table
-from siltflow.storage.lake import Lake
+from siltflow.storage.lake import AUDIT_SCHEMA, Lake
 
 _APPLIED_LOADS = "staged_loads"
 _VERSION_INDEX = "staged_versions"
@@ -47,37 +48,46 @@ def run_staging(
         applied.replace(small_table(lake.spark, [], _LOAD_IDS))
     if merge:
         raw = merge.current(raw, model.raw_columns(raw))
+    raw = _with_list_sizes(lake, model, raw)
     written = lake.staging(model.name).replace(stage(newest_first(raw, model), model))
     return step("staging", model.name, WRITTEN, written.row_count)
 
 
 def refresh_staging(
-    lake: Lake, model: StagingModel, resource: Resource, raw: DataFrame, audit: DataFrame
+    lake: Lake,
+    model: StagingModel,
+    resource: Resource,
+    raw: DataFrame | None = None,
+    audit: DataFrame | None = None,
 ) -> Refresh:
     """Apply the completed loads that a merged staging table lacks, reading only their raw rows.
 
-    Each key they change is an ``insert``, an ``update`` or a ``delete``, and the table ends up with
-    the rows that a full rebuild would give it.
+    ``raw`` and ``audit`` are the lake's own unless given. Each key that the loads change is an
+    ``insert``, an ``update`` or a ``delete``, and the table ends up with the rows that a full rebuild
+    would give it, in the same order.
 
     Beside the table lies an index with the rank of each key's current version, including those
     that staging drops, so that a late, older version cannot bring one back. Table, index and list
     of applied loads are written in that order; after a stop at any point, a re-run completes them.
     """
-    table = lake.staging(model.name)
+    table, landed = lake.staging(model.name), lake.raw(resource.name)
     index, applied = lake.control(model.name, _VERSION_INDEX), lake.control(model.name, _APPLIED_LOADS)
-    done = _load_ids(applied.read(_LOAD_IDS))
-    due = sorted(_load_ids(completed_loads(audit)) - done)
-    if not due:
+    # This one look at the audit decides both what is read and what is marked as applied.
+    completed = completed_loads(lake.audit.read(AUDIT_SCHEMA) if audit is None else audit)
+    done = applied.read(_LOAD_IDS)
+    due = sorted(row[LOAD_ID] for row in completed.select(LOAD_ID).subtract(done).collect())
+    if not due or (raw is None and not landed.exists()):
         nothing = small_table(lake.spark, [], f"{model.schema}, {ACTION} string")
         return Refresh(skipped("staging", model.name, "there are no new loads"), nothing)
 
-    key, order = list(resource.key), resource.version_order(raw)
     # A list of constants reaches the scan, which skips other loads' files; a join would not.
-    newest = resource.current(raw.where(F.col(LOAD_ID).isin(due)), model.raw_columns(raw))
-    newest = newest.withColumn("_is_staged", model.keeps(raw))
+    raw = landed.read(loads=due) if raw is None else raw.where(F.col(LOAD_ID).isin(due))
+    key, order = list(resource.key), resource.version_order(raw)
+    newest = _with_list_sizes(lake, model, resource.current(raw, model.raw_columns(raw)), due)
+    newest = newest.withColumn("_is_staged", model.keeps(newest))
     indexed = [*key, *map(ranked_column, order), "_is_staged"]
     stored, known = table.read(model.schema), index.read(newest.select(*indexed).schema)
-    if not done:
+    if done.isEmpty():
         stored, known = stored.limit(0), known.limit(0)
 
     before = known.select(*key, rank(order).alias("_rank"), F.col("_is_staged").alias("_was_staged"))
@@ -88,7 +98,8 @@ def refresh_staging(
     new_rows = stage(winners, model, action)
 
     untouched = stored.join(changed_keys.toDF(*model.key), list(model.key), "left_anti")
-    written = table.replace(stack([new_rows.drop(ACTION), untouched]))
+    rows = stack([new_rows.drop(ACTION), untouched])
+    written = table.replace(rows.orderBy(F.desc_nulls_last(model.time_column), *model.key))
     index.replace(stack([winners.select(*indexed), known.join(changed_keys, key, "left_anti")]))
     applied.append(small_table(lake.spark, [{LOAD_ID: load} for load in due], _LOAD_IDS).coalesce(1))
 
@@ -97,5 +108,9 @@ def refresh_staging(
     return Refresh(step("staging", model.name, WRITTEN, written.row_count), changes)
 
 
-def _load_ids(loads: DataFrame) -> set[str]:
-    return {row[LOAD_ID] for row in loads.select(LOAD_ID).collect()}
+def _with_list_sizes(lake: Lake, model: StagingModel, raw: DataFrame, loads: list[str] | None = None) -> DataFrame:
+    for column in model.columns:
+        if column.rows_in:
+            children = lake.raw(column.rows_in).read(f"{PARENT_ID} string", loads=loads)
+            raw = with_child_count(raw, children, column.raw_name)
+    return raw

@@ -1,4 +1,4 @@
-"""Jobs to run now and then, while no ingest is running, that keep a lake small and sound."""
+"""Jobs to run now and then, while their resource is not being ingested, that keep a lake small and sound."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def fold_files(table: Table) -> None:
 def fold_bookkeeping(lake: Lake, resource: Resource) -> None:
     """Rewrite the cursors, batch reports and audit trail, which gain files with every ingest."""
     _replace_state(lake, resource, saved_cursors(lake, resource), batch_reports(lake, resource))
-    fold_files(lake.audit)
+    lake.audit.merge_appends()
 
 
 def rebuild_cursors(lake: Lake, resource: Resource, landed: DataFrame) -> None:

@@ -175,6 +175,17 @@ LISTED_REPOS = f"""(
            coalesce(json_array_length(doc -> 'topics'), 0)::BIGINT AS topic_rows
     FROM {PAGE_RECORDS})"""
 
+LISTED_ISSUES = f"""(
+    SELECT fetch_id, page, pos, org, run_no,
+           {json_integer("doc -> 'id'")} AS id,
+           {json_time("doc -> 'updated_at'")} AS updated_at,
+           {json_integer("doc -> 'repo_id'")} AS repo_id,
+           {json_text("doc -> 'title'")} AS title,
+           {json_text("doc -> 'state'")} AS state,
+           {json_integer("doc -> 'comments'")} AS comments,
+           coalesce(json_array_length(doc -> 'labels'), 0)::BIGINT AS label_rows
+    FROM {PAGE_RECORDS.replace("api_pages", "issue_pages")})"""
+
 LINES = """(
     SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
                    THEN TRY_CAST(body AS JSON) END AS doc

@@ -2,6 +2,7 @@
 
 from siltflow.queries.common_sql import (
     FEED,
+    LISTED_ISSUES,
     LISTED_REPOS,
     NO_CURSORS,
     RAW_REPOS,
@@ -17,13 +18,38 @@ from siltflow.queries.common_sql import (
     utc,
 )
 
-_NEWEST_LISTED = f"""(
-    FROM {landed(LISTED_REPOS, NO_CURSORS, "fetch_id, page, pos")}
-    QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY updated_at DESC, run_no, fetch_id, page, pos) = 1)"""
+
+def _newest(listed: str) -> str:
+    return f"""(
+        FROM {landed(listed, NO_CURSORS, "fetch_id, page, pos")}
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY updated_at DESC, run_no, fetch_id, page, pos) = 1)"""
+
+
+def _landed_by(day: str) -> str:
+    return f"""(
+        FROM {RAW_REPOS} WHERE _load_id IN (
+            SELECT load_id FROM load_log WHERE status = 0 AND {utc("inserted_at")} <= TIMESTAMP '{day}'))"""
+
+
+def _published(step: int, day: str) -> str:
+    return f"""
+        SELECT {step} AS step, count(*) AS repos, coalesce(sum(stargazers_count), 0) AS stars,
+               count(*) FILTER (recent) AS counted,
+               count(DISTINCT language) FILTER (recent) AS languages,
+               count(DISTINCT [pushed_at::DATE]) FILTER (recent) AS dates
+        FROM (SELECT *, updated_at >= DATE '{day}' - 7 AS recent FROM {named(current(_landed_by(day)))})"""
+
+
+def _refreshed(day: str) -> str:
+    return f"""
+        SELECT updated_at::DATE AS update_date, language, count(*) AS row_count,
+               {mean("stargazers_count")} AS avg_stars, DATE '{day}' AS refreshed_on
+        FROM {named(_landed_by(day))} WHERE updated_at IS NOT NULL GROUP BY 1, 2"""
+
 
 ELT_END_TO_END = f"""
-    WITH recent AS MATERIALIZED {named(_NEWEST_LISTED, "2024-04-01")} {both_marts("recent")}
+    WITH recent AS MATERIALIZED {named(_newest(LISTED_REPOS), "2024-04-01")} {both_marts("recent")}
 """
 
 _APPENDED = f"(FROM {RAW_REPOS} UNION ALL BY NAME FROM {landed(FEED, SAVED_CURSORS, 'record_id')})"
@@ -54,3 +80,34 @@ ELT_ADDED_SOURCE = f"""
     WHERE ts >= TIMESTAMP '2024-01-01'
     GROUP BY 1
 """
+
+ELT_SECOND_RESOURCE = f"""
+    SELECT repo_id, r.name AS repo_name, r.language, count(*) AS issue_count,
+           count(*) FILTER (state = 'open') AS open_count,
+           coalesce(sum(comments), 0)::BIGINT AS total_comments, sum(label_rows)::BIGINT AS label_rows
+    FROM {_newest(LISTED_ISSUES)} i LEFT JOIN {named(_newest(LISTED_REPOS))} r ON r.id = i.repo_id
+    WHERE title IS NOT NULL AND i.updated_at >= TIMESTAMP '2024-04-01'
+    GROUP BY 1, 2, 3
+"""
+
+PUBLISH_TABLES = f"""
+    WITH runs AS MATERIALIZED (
+        {_published(1, "2024-03-01")} UNION ALL {_published(2, "2024-04-02")}
+        UNION ALL {_published(3, "2024-04-02")}),
+    marts AS (
+        SELECT r.step, coalesce(w.counted, 0) AS counted, coalesce(w.languages, 0) AS languages,
+               coalesce(w.dates, 0) AS dates
+        FROM runs r LEFT JOIN runs w
+        ON w.step = (SELECT max(step) FROM runs WHERE step <= r.step AND counted > 0))
+    SELECT step, 'repos' AS table_name, repos AS stored_rows, stars::BIGINT AS total FROM runs
+    UNION ALL SELECT step, 'repos_per_language', languages, counted FROM marts
+    UNION ALL SELECT step, 'daily_activity', dates, counted FROM marts
+"""
+
+LOOKBACK_REFRESH = f"""
+    WITH runs AS MATERIALIZED (
+        {" UNION ALL ".join(map(_refreshed, ("2024-03-21", "2024-03-25", "2024-03-29", "2024-04-02")))})
+    FROM runs
+    WHERE update_date >= refreshed_on - 7 OR refreshed_on = (SELECT min(refreshed_on) FROM runs)
+    QUALIFY refreshed_on = max(refreshed_on) OVER (PARTITION BY update_date)
+"""

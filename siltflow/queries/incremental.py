@@ -12,7 +12,7 @@ from siltflow.operators.cursors import CURSOR_VALUE
 from siltflow.operators.nested import split_tables, with_parent, with_utc_clocks
 from siltflow.operators.versions import ACTION
 from siltflow.plans.loads import QUARANTINE
-from siltflow.plans.merge import merge_raw, upsert
+from siltflow.plans.merge import merge_raw, read_upserted, upsert
 from siltflow.plans.reports import report_problems
 from siltflow.plans.resource import CURSORS, saved_cursors
 from siltflow.plans.upkeep import rebuild_cursors
@@ -91,7 +91,7 @@ def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.with_lineage(inputs.feed(spark, data_dir), "record_id")
     changes = split_tables(records, REPOS.name)[REPOS.name]
     actions = upsert(table, REPOS, changes, lake.control(REPOS.name, QUARANTINE))
-    repos = table.read().join(actions, "id", "left").fillna("kept", ACTION)
+    repos = read_upserted(table, REPOS).join(actions, "id", "left").fillna("kept", ACTION)
     return with_utc_clocks(repos, "updated_at").select(
         "id",
         ACTION,

@@ -12,7 +12,6 @@ from siltflow.operators.audit import of_completed_loads
 from siltflow.operators.cursors import state_from_lists
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import with_child_count, with_instants, with_utc_clocks
-from siltflow.session import fill_cores
 from siltflow.sources.files import read_table
 from siltflow.storage.lake import Lake
 
@@ -25,13 +24,13 @@ DELIVERED_WEEK = Lookback(7, DELIVERED_AS_OF)
 
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved API responses, spread over the cores because parsing them is the main cost."""
-    return fill_cores(read_table(spark, data_dir, "api_pages"))
+    """Saved API responses."""
+    return read_table(spark, data_dir, "api_pages")
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported JSON lines, spread over the cores because parsing them is the main cost."""
-    return fill_cores(read_table(spark, data_dir, "repo_json"))
+    """Exported JSON lines."""
+    return read_table(spark, data_dir, "repo_json")
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from siltflow.plans.marts import run_marts
 from siltflow.plans.staging import run_staging
 from siltflow.plans.upkeep import compact
 from siltflow.queries import inputs
-from siltflow.session import fill_cores, run_together
+from siltflow.session import run_together
 from siltflow.sources.files import inventory, read_table
 from siltflow.storage.lake import LAYERS, Lake
 
@@ -28,9 +28,10 @@ def land_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each load apart, retry the last one, and summarise the stored loads."""
     raw = read_table(spark, data_dir, "raw_repos")
     table = Lake.temporary(spark).raw(REPOS.name)
-    table.write_loads(fill_cores(raw, LOAD_ID, ROW_ID))
+    table.write_loads(raw)
     last_load = raw.agg(F.max(LOAD_ID)).first()[0]
     table.write_loads(raw.where(F.col(LOAD_ID) == last_load))
+    table.retire_retried_loads()
     return (
         table.read(raw.schema)
         .groupBy(LOAD_ID)

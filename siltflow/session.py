@@ -77,12 +77,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def fill_cores(scan: DataFrame, *by: str) -> DataFrame:
-    """Divide a scan evenly among the cores, by ranges of ``by`` if given, unless it occupies most."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartitionByRange(cores, *by) if by else scan.repartition(cores)
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later steps read only the columns they need."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(

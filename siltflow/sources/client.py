@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from http.client import HTTPException
+from itertools import batched, chain, count
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -24,17 +25,16 @@ _RESPONSE = pa.schema(
     {
         "fetch_id": pa.int64(),
         "org": pa.string(),
-        "since": pa.int64(),
         "page": pa.int32(),
         "http_status": pa.int32(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "body": pa.string(),
-        "is_last": pa.bool_(),
     }
 )
 RESPONSE_SCHEMA = from_arrow_schema(_RESPONSE)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_PAGES_AT_ONCE = 20
 
 
 def send(request: Request, timeout: float) -> Response:
@@ -63,7 +63,6 @@ class RestApi:
     page_size: int = 100
     timeout_seconds: float = 30
     token_variable: str = "SILTFLOW_API_TOKEN"
-    block_pages: int = 20
     transport: Transport = send
 
     def request(self, org: str, page: int) -> Request:
@@ -76,20 +75,20 @@ class RestApi:
             request.add_unredirected_header("Authorization", f"Bearer {token}")
         return request
 
-    def fetch_blocks(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each row, fetch ``block_pages`` pages from its ``page`` on, or until the listing ends."""
-        for batch in blocks:
-            for block in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._fetch_block(block)), _RESPONSE)
+    def fetch_listings(self, fetches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each row, fetch the pages of its ``org`` one after the other until the listing ends."""
+        for batch in fetches:
+            responses = chain.from_iterable(map(self._fetch_listing, batch.to_pylist()))
+            for pages in batched(responses, _PAGES_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(pages, _RESPONSE)
 
-    def _fetch_block(self, block: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        for page in range(block["page"], block["page"] + self.block_pages):
-            status, body = self.transport(self.request(block["org"], page), self.timeout_seconds)
+    def _fetch_listing(self, fetch: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        for page in count(1):
+            status, body = self.transport(self.request(fetch["org"], page), self.timeout_seconds)
             records = _parse_list(body) if status == 200 else None
-            if records and all(self._is_before(record, block["since"]) for record in records):
+            if records and all(self._is_before(record, fetch["since"]) for record in records):
                 body, records = "[]", []
-            response = {"http_status": status, "fetched_at": datetime.now(UTC), "body": body}
-            yield block | response | {"page": page, "is_last": not records}
+            yield fetch | {"page": page, "http_status": status, "fetched_at": datetime.now(UTC), "body": body}
             if not records:
                 return
 

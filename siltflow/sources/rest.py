@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
-from siltflow.operators.combine import stack
 from siltflow.operators.cursors import CURSOR_VALUE
-from siltflow.session import materialize
+from siltflow.session import stored
 from siltflow.sources import client
 from siltflow.sources.client import RESPONSE_SCHEMA, RestApi
 
@@ -27,33 +26,18 @@ def fetch_pages(orgs: DataFrame, api: RestApi, run_no: int, *, connections: int
     If ``orgs`` has a ``cursor_value``, a listing also ends at the first page that is wholly older,
     which is saved as the empty page. ``connections`` limits the number of simultaneous requests.
 
-    The length of a listing is not known in advance, so pages are asked for in waves. The first
-    gives each organisation one block of pages, and each later one gives the unfinished ones twice
-    as many blocks. A huge listing is thus shared by many tasks and needs few waves, at the price
-    of one wasted request for each block past its end.
+    Organisations are listed in parallel, but the pages of each strictly in order. A record that is
+    updated meanwhile moves to the top and pushes others one place back, so one of them is seen twice.
+    If a later page could be read first, that one would be seen on neither.
     """
     connections = connections or orgs.sparkSession.sparkContext.defaultParallelism
     since = F.unix_micros(CURSOR_VALUE) if CURSOR_VALUE in orgs.columns else F.lit(None)
-    fetches = orgs.groupBy("org").agg(F.min(since.cast("bigint")).alias("since"))
-    unfinished = materialize(fetches.withColumn("fetch_id", F.monotonically_increasing_id()))
-
-    waves: list[DataFrame] = []
-    first_page, wave_pages = 1, api.block_pages
-    while not waves or not unfinished.isEmpty():
-        last_page = first_page + wave_pages - 1
-        starts = F.sequence(F.lit(first_page), F.lit(last_page), F.lit(api.block_pages))
-        blocks = unfinished.withColumn("page", F.explode(starts))
-        requests = blocks.repartition(connections, "fetch_id", "page")
-        waves.append(materialize(requests.mapInArrow(api.fetch_blocks, RESPONSE_SCHEMA)))
-        unfinished = (
-            waves[-1]
-            .groupBy("org", "since", "fetch_id")
-            .agg(F.bool_or("is_last").alias("ended"))
-            .where("NOT ended")
-            .drop("ended")
-        )
-        first_page, wave_pages = last_page + 1, wave_pages * 2
-
-    return stack(waves).select(
-        "fetch_id", "org", F.lit(run_no).alias(RUN), "page", "http_status", "fetched_at", "body"
+    responses = (
+        orgs.repartition(connections, "org")
+        .groupBy("org")
+        .agg(F.min(since.cast("bigint")).alias("since"))
+        .withColumn("fetch_id", F.monotonically_increasing_id())
+        .mapInArrow(api.fetch_listings, RESPONSE_SCHEMA)
     )
+    run = F.lit(run_no).alias(RUN)
+    return stored(responses.select("fetch_id", "org", run, "page", "http_status", "fetched_at", "body"))

@@ -10,25 +10,64 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, sorted. Meant for folders and markers, not for data files."""
-    file_system, location = _resolve(spark, pattern)
+    """The paths that match a glob, sorted."""
+    file_system, location = resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def parent_of(path: str) -> str:
+    """A path without its last part."""
+    return path.rpartition("/")[0]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to ``target``, which must not exist."""
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file that holds one line of ASCII text."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(line, "ascii"))
+    finally:
+        stream.close()
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """The reverse of ``write_line``."""
+    file_system, location = resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readLine()
+    finally:
+        stream.close()
+
+
 def make_temporary(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent``. It alone goes away with the application."""
     path = f"{parent}/siltflow-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -28,6 +28,7 @@ from siltflow.operators.audit import COMPLETED, completed_loads, of_completed_lo
 from siltflow.operators.combine import stack
 from siltflow.session import scratch_folder, small_table
 from siltflow.storage import folders
+from siltflow.storage.folders import name_of, parent_of
 from siltflow.storage.table import Table
 
 LAYERS = ("raw", "staging", "marts")
@@ -101,18 +102,14 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders of all tables that no new reader will open, for a retention job to clear."""
-        control = f"control/{self.dataset}"
-        patterns = (f"raw/{self.dataset}/*", "staging/*", "marts/*", f"{control}/loads", f"{control}/of/*/*")
-        return [
-            folder
-            for pattern in patterns
-            for path in folders.matching(self.spark, f"{self.root}/{pattern}")
-            for folder in Table(self.spark, path, self.is_recorded).superseded()
-        ]
+        paths = {_table_beside(path) for path in self._in_each_area("*")}
+        return [old for path in sorted(paths) for old in Table(self.spark, path, self.is_recorded).superseded()]
 
     def visible(self, table: Table, schema: str | StructType | None = None) -> DataFrame:
         """The rows of ``table`` that completed loads wrote. A ``schema`` must have the load id."""
-        return of_completed_loads(table.read(schema), self.audit.read(AUDIT_SCHEMA))
+        # The audit is listed first, so every load in it had written all of its files by then.
+        audit = self.audit.read(AUDIT_SCHEMA)
+        return of_completed_loads(table.read(schema), audit)
 
     def is_recorded(self, load_id: str) -> bool:
         """Whether the load has completed."""
@@ -129,3 +126,18 @@ class Lake:
         ended = {"status": COMPLETED, "inserted_at": datetime.now(UTC)}
         rows = small_table(self.spark, [asdict(load) | ended for load in loads], AUDIT_SCHEMA)
         self.audit.append((rows if history is None else stack([rows, history])).coalesce(1))
+        recorded = {load.load_id for load in loads}
+        for waiting in self._in_each_area("_*/*-replace-*"):
+            if waiting.rpartition("-replace-")[2] in recorded:
+                Table(self.spark, _table_beside(parent_of(waiting)), recorded.__contains__).publish()
+
+    def _in_each_area(self, pattern: str) -> list[str]:
+        """The matches of ``pattern`` in all folders that hold tables."""
+        areas = (f"raw/{self.dataset}", "staging", "marts", f"control/{self.dataset}/of/*")
+        found = [path for area in areas for path in folders.matching(self.spark, f"{self.root}/{area}/{pattern}")]
+        return found + folders.matching(self.spark, f"{parent_of(self.audit.path)}/{pattern}")
+
+
+def _table_beside(folder: str) -> str:
+    """The path of a table, given that or the path of its side folder."""
+    return f"{parent_of(folder)}/{name_of(folder).removeprefix('_')}"

@@ -1,35 +1,40 @@
 """A Parquet table whose writes can be interrupted at any point.
 
-Spark's ``overwrite`` empties a folder before it fills it, so a failed job destroys the earlier
-table. Here every write goes to a new numbered folder instead, and counts once Spark has left its
-``_SUCCESS`` marker there::
-
-    repos/00000001-5d1f09c2-replace/part-*.parquet
-    repos/00000002-be7a4410-loads/of-load=1712030405.0000001/part-*.parquet
-    repos/00000003-0c93e6fb-append/part-*.parquet
-
-The table is its last ``replace`` and what was added since. Nothing is ever deleted, so running
-readers are not disturbed; ``superseded`` lists what a retention job may clear away. The random part
-of a name lets several jobs add rows at once, but a ``replace`` needs the table to itself.
+Spark's ``overwrite`` empties a folder before it fills it, so a failed job destroys the earlier table.
+Here every write goes to a new folder, and counts once Spark has left its ``_SUCCESS`` marker there.
+A finished replacement then takes the table's place by a rename::
+
+    repos/part-*.parquet                                  the last replacement
+    repos/<write>-loads/of-load=1712030405.0000001/...    loads added since
+    repos/<write>-append/part-*.parquet                   other rows added since
+    _repos/<write>-replace/part-*.parquet                 a replacement that has not moved in yet
+
+A table that is only ever replaced, as staging tables and marts are, is thus a plain Parquet folder.
+Several jobs may add rows at once, but a ``replace`` needs the table to itself. Each write notes its
+columns in a small file, so that no read has to merge footers.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Callable, Iterable
+import dataclasses
+import hashlib
+import json
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltflow.functions.lineage import LOAD_ID
 from siltflow.session import small_table
 from siltflow.storage import folders
+from siltflow.storage.folders import name_of, parent_of
+from siltflow.storage.retention import COLUMNS, SUCCESS, SUPERSEDED, claim, new_name, retire, side_folder
 
 _REPLACE, _APPEND, _LOADS = "replace", "append", "loads"
-_ANY_WRITE = "[0-9]*-*-*"
+_ANY_WRITE = "[0-9]*-*-*-*"
 # The folder name repeats the load id, which stays in the files as text. As a partition column,
 # an id such as 17.10 would be read back as the number 17.1.
 _LOAD_FOLDER = "of-load"
@@ -49,21 +54,21 @@ class Written:
     row_count: int
 
     def read(self) -> DataFrame:
-        """The rows of this write alone, from their files."""
+        """The rows of this write, from their files. Ask before the table is written again."""
         return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
-class _Write:
-    folder: str
-    number: int
-    kind: str
-    awaited_load: str | None
+class _Part:
+    """Files to read, the folder of the write that made them, and a digest of their columns."""
+
+    files: str
+    write: str
+    columns: str = ""
 
     @classmethod
-    def in_folder(cls, folder: str) -> _Write:
-        number, _, kind, *load = folder.rpartition("/")[2].split("-", 3)
-        return cls(folder, int(number), kind, load[0] if load else None)
+    def of(cls, files: str, write: str) -> _Part:
+        return cls(files, write, name_of(write).split("-")[2])
 
 
 @dataclass(frozen=True)
@@ -80,92 +85,160 @@ class Table:
         Given ``with_load``, the change waits until that load is recorded. This is how a root table
         and its child tables change at the same moment.
         """
-        return self._write(rows, f"{_REPLACE}-{with_load}" if with_load else _REPLACE)
+        written = self._write(rows, f"{_REPLACE}-{with_load}" if with_load else _REPLACE)
+        claim(folders.matching(self.spark, f"{written.folder}/*.parquet"))
+        if with_load:
+            return written
+        self.publish()
+        return dataclasses.replace(written, folder=self.path)
+
+    def publish(self) -> None:
+        """Move the newest replacement that counts to ``path``, and retire what it replaces."""
+        newest = self._home()
+        if newest == self.path:
+            return
+        replacements = folders.matching(self.spark, f"{side_folder(self.path)}/{_ANY_WRITE}")
+        for folder in [*(r for r in replacements if r < newest), *folders.matching(self.spark, self.path)]:
+            retire(self.spark, folder, self.path)
+        folders.move(self.spark, newest, self.path)
 
     def append(self, rows: DataFrame) -> Written:
         """Add ``rows``. Their columns may differ from the stored ones."""
         return self._write(rows, _APPEND)
 
     def write_loads(self, rows: DataFrame) -> Written:
-        """Store the rows of each load in ``rows`` apart, in place of that load's earlier rows."""
-        return self._write(rows, _LOADS)
+        """Store the rows of each load in ``rows`` apart, in place of that load's earlier rows.
+
+        Rows are gathered by load first, and a large load is split, so files are few and of a good size.
+        """
+        written = self._write(rows.hint("rebalance", LOAD_ID), _LOADS)
+        claim(folders.matching(self.spark, f"{written.folder}/*/*.parquet"))
+        return written
+
+    def write_load(self, rows: DataFrame, load_id: str) -> Written:
+        """``write_loads`` for rows that all belong to one load, which needs no shuffle."""
+        return self._write(rows.withColumn(LOAD_ID, F.lit(load_id)), _LOADS)
+
+    def merge_appends(self) -> None:
+        """Rewrite the appended rows as one write, while other jobs may go on appending.
+
+        A stop midway leaves rows doubled, so this suits only tables in which a repeat means nothing.
+        """
+        parts = [_Part.of(write, write) for write in self._finished(self._home(), _APPEND)]
+        if len(parts) > 1:
+            self.append(self._scan(parts, self._columns(parts)).distinct().hint("rebalance"))
+            for part in parts:
+                retire(self.spark, part.write, self.path)
+
+    def retire_retried_loads(self) -> None:
+        """Retire the earlier copies of loads that were written again. Readers skip them anyway."""
+        for folder in self._loads(self._home())[1]:
+            retire(self.spark, folder, self.path)
 
     def exists(self) -> bool:
         """Whether there are files to read."""
-        whole, by_load = self._live_folders()
-        return bool(whole or by_load)
+        home = self._home()
+        return bool(self._whole(home) or self._loads(home)[0])
 
-    def read(self, schema: str | StructType | None = None) -> DataFrame:
+    def read(self, schema: str | StructType | None = None, *, loads: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, with columns aligned by name.
 
-        With a ``schema``, columns that no file has are null and a missing table is empty.
+        With a ``schema``, columns that no file has are null and a missing table is empty. With
+        ``loads``, only their rows are read, and the folders of other loads are not even opened.
         """
-        whole, by_load = self._live_folders()
-        if whole and by_load:
-            others = self._scan_other_loads(whole, schema, list(by_load))
-            return others.unionByName(self._scan(by_load.values(), schema), allowMissingColumns=True)
-        if whole or by_load:
-            return self._scan(whole or by_load.values(), schema)
+        home = self._home()
+        whole, by_load = self._whole(home), self._loads(home)[0]
         if schema is None:
-            raise MissingTable(self.path)
-        return small_table(self.spark, [], schema)
+            schema = self._columns([*whole, *by_load.values()])
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+        if loads is None:
+            apart = list(by_load.values())
+            wanted = F.col(LOAD_ID).isNull() | ~F.col(LOAD_ID).isin(list(by_load)) if whole and apart else None
+        else:
+            apart = [by_load[load] for load in loads if load in by_load]
+            others = [load for load in loads if load not in by_load]
+            whole, wanted = whole if others else [], F.col(LOAD_ID).isin(others)
+        if whole and apart:
+            return self._scan(whole, schema, wanted).union(self._scan(apart, schema))
+        return self._scan(whole, schema, wanted) if whole else self._scan(apart, schema)
+
+    def read_appended(self, schema: StructType) -> DataFrame:
+        """The rows that were appended since the last replacement."""
+        return self._scan([_Part.of(write, write) for write in self._finished(self._home(), _APPEND)], schema)
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes. Ask while no job is writing the table."""
-        live = self._live_writes()
-        last = live[-1].number if live else 0
-        return [write.folder for write in self._all_writes() if write not in live and write.number < last]
+        home, side = self._home(), side_folder(self.path)
+        found = folders.matching(self.spark, f"{side}/{SUPERSEDED}-*") + self._loads(home)[1]
+        for parent in (home, side):
+            finished = set(self._finished(parent, "*"))
+            found += [w for w in folders.matching(self.spark, f"{parent}/{_ANY_WRITE}") if w not in finished]
+        return found
 
     def _write(self, rows: DataFrame, kind: str) -> Written:
-        number = max((write.number for write in self._all_writes()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{secrets.token_hex(4)}-{kind}"
+        columns = rows.schema.json()
+        parent = side_folder(self.path) if kind.startswith(_REPLACE) else self._home()
+        folder = f"{parent}/{new_name()}-{hashlib.sha256(columns.encode()).hexdigest()[:12]}-{kind}"
         counter = Observation()
         counted = rows.observe(counter, F.count("*").alias("rows"))
         if kind == _LOADS:
             writer = counted.withColumn(_LOAD_FOLDER, F.col(LOAD_ID)).write.partitionBy(_LOAD_FOLDER)
         else:
             writer = counted.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        folders.write_line(self.spark, f"{folder}/{COLUMNS}", columns)
+        try:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "append")
+        except Exception:
+            retire(self.spark, folder, self.path)
+            raise
         return Written(self.spark, folder, rows.schema, counter.get["rows"])
 
-    def _all_writes(self) -> list[_Write]:
-        found = folders.matching(self.spark, f"{self.path}/{_ANY_WRITE}")
-        return [_Write.in_folder(folder) for folder in found]
-
-    def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for marker in reversed(folders.matching(self.spark, f"{self.path}/{_ANY_WRITE}/_SUCCESS")):
-            write = _Write.in_folder(marker.removesuffix("/_SUCCESS"))
-            if write.awaited_load and not self.is_recorded(write.awaited_load):
-                continue
-            live.append(write)
-            if write.kind == _REPLACE:
-                break
-        return live[::-1]
-
-    def _live_folders(self) -> tuple[list[str], dict[str, str]]:
-        """The folders that are read whole, and the newest folder of each load stored apart."""
-        whole: list[str] = []
-        by_load: dict[str, str] = {}
-        for write in self._live_writes():
-            if write.kind != _LOADS:
-                whole.append(write.folder)
-                continue
-            for folder in folders.matching(self.spark, f"{write.folder}/{_LOAD_FOLDER}=*"):
-                by_load[unquote(folder.rpartition("=")[2])] = folder
-        return whole, by_load
-
-    def _scan(self, paths: Iterable[str], schema: str | StructType | None) -> DataFrame:
-        paths = list(paths)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths, recursiveFileLookup=True, mergeSchema=len(paths) > 1)
-
-    def _scan_other_loads(
-        self, paths: Iterable[str], schema: str | StructType | None, loads: list[str]
-    ) -> DataFrame:
-        is_other = ~F.col(LOAD_ID).isin(loads)
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if wanted is None or LOAD_ID in wanted.names:
-            return self._scan(paths, wanted).where(is_other)
-        with_load_id = StructType(list(wanted)).add(LOAD_ID, "string")
-        return self._scan(paths, with_load_id).where(is_other).drop(LOAD_ID)
+    def _finished(self, parent: str, kind: str) -> list[str]:
+        return [parent_of(marker) for marker in folders.matching(self.spark, f"{parent}/[0-9]*-{kind}/{SUCCESS}")]
+
+    def _home(self) -> str:
+        """Where the table is: at ``path``, unless a replacement counts that has not moved there yet."""
+        for folder in reversed(self._finished(side_folder(self.path), f"{_REPLACE}*")):
+            awaited_load = name_of(folder).partition(f"-{_REPLACE}-")[2]
+            if not awaited_load or self.is_recorded(awaited_load):
+                return folder
+        return self.path
+
+    def _whole(self, home: str) -> list[_Part]:
+        """The last replacement and the appends since."""
+        parts = [_Part.of(write, write) for write in self._finished(home, _APPEND)]
+        if folders.exists(self.spark, f"{home}/{SUCCESS}"):
+            is_alone = not folders.matching(self.spark, f"{home}/{_ANY_WRITE}")
+            parts.insert(0, _Part(home if is_alone else f"{home}/*.parquet", home))
+        return parts
+
+    def _loads(self, home: str) -> tuple[dict[str, _Part], list[str]]:
+        """The newest copy of each load that is stored apart, and the folders of earlier copies."""
+        finished, newest, earlier = set(self._finished(home, _LOADS)), {}, []
+        for folder in folders.matching(self.spark, f"{home}/*-{_LOADS}/{_LOAD_FOLDER}=*") if finished else ():
+            if parent_of(folder) in finished:
+                load = unquote(folder.rpartition("=")[2])
+                if load in newest:
+                    earlier.append(newest[load].files)
+                newest[load] = _Part.of(folder, parent_of(folder))
+        return newest, earlier
+
+    def _columns(self, parts: list[_Part]) -> StructType:
+        if not parts:
+            raise MissingTable(self.path)
+        fields = {}
+        for write in {part.columns: part.write for part in parts}.values():
+            noted = StructType.fromJson(json.loads(folders.read_line(self.spark, f"{write}/{COLUMNS}")))
+            fields |= {field.name: field for field in noted}
+        return StructType(list(fields.values()))
+
+    def _scan(self, parts: Iterable[_Part], schema: StructType, of_loads: Column | None = None) -> DataFrame:
+        paths = [part.files for part in parts]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        if of_loads is None:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if LOAD_ID in schema.names:
+            return self._scan(parts, schema).where(of_loads)
+        return self._scan(parts, StructType(list(schema)).add(LOAD_ID, "string"), of_loads).drop(LOAD_ID)

@@ -11,38 +11,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siltflow.operators.staging import REASON, StagingModel, stage_json
 from siltflow.plans.ingest import ingest
-from siltflow.plans.lines import ingest_lines
+from siltflow.plans.lines import FILES, ingest_lines
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.resource import Resource
+from siltflow.plans.upkeep import fold_bookkeeping, fold_files
 from siltflow.session import materialize, run_together
 from siltflow.sources.deliveries import Delivery
 from siltflow.sources.files import with_file
 from siltflow.storage.lake import Lake
-from siltflow.streaming.runner import as_batch_load, start_batches
+from siltflow.streaming.runner import batch_load_id, is_due, start_batches
 
 
 def start_ingest(
-    records: DataFrame, lake: Lake, resource: Resource, *, every: str | None = None
+    records: DataFrame, lake: Lake, resource: Resource, *, every: str | None = None, fold_every: int = 50
 ) -> StreamingQuery:
     """Land arriving records by cursor. Runs must arrive in order, each source's batch whole.
 
     A repeated micro-batch lands nothing, because its batches are on record. A watermark could not
     stand in for the cursors: it is one time for all sources, and it drops rather than rejects.
+    What each batch has to read is folded once in ``fold_every`` batches, so its cost stays level.
     """
 
     def land(batch: DataFrame, batch_no: int) -> None:
+        if is_due(batch_no, fold_every):
+            fold_bookkeeping(lake, resource)
         ingest(lake, resource, Delivery(batch))
 
     return start_batches(records, lake, resource.name, land, every=every)
 
 
-def start_line_ingest(lines: DataFrame, lake: Lake, name: str, *, every: str | None = None) -> StreamingQuery:
+def start_line_ingest(
+    lines: DataFrame, lake: Lake, name: str, *, every: str | None = None, fold_every: int = 50
+) -> StreamingQuery:
     """Land a file stream of ``run_no`` and JSON ``body``, widening the tables as fields appear.
 
     The stream's own schema is only text, so a new field needs no restart.
     """
 
     def land(batch: DataFrame, batch_no: int) -> None:
+        if is_due(batch_no, fold_every):
+            fold_files(lake.control(name, FILES))
+            lake.audit.merge_appends()
         ingest_lines(lake, name, batch)
 
     return start_batches(with_file(lines), lake, name, land, every=every)
@@ -68,7 +77,7 @@ def start_json_staging(
         writes = [(lake.staging(model.name), staged), (lake.control(owner, QUARANTINE), refused)]
         run_together(
             lake.spark,
-            [partial(table.write_loads, as_batch_load(part, batch_no)) for table, part in writes],
+            [partial(table.write_load, part, batch_load_id(batch_no)) for table, part in writes],
         )
 
     return start_batches(marked, lake, owner, store, every=every)

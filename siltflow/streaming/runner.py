@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from siltflow.functions.lineage import LOAD_ID, RUN
+from siltflow.functions.lineage import RUN
 from siltflow.storage.lake import Lake
 
 
@@ -42,9 +42,9 @@ def batch_load_id(batch_no: int) -> str:
     return f"{batch_no:012d}"
 
 
-def as_batch_load(rows: DataFrame, batch_no: int) -> DataFrame:
-    """``rows`` with the ``_load_id`` of a micro-batch."""
-    return rows.withColumn(LOAD_ID, F.lit(batch_load_id(batch_no)))
+def is_due(batch_no: int, every: int) -> bool:
+    """Whether upkeep that is done once in ``every`` micro-batches comes before this one."""
+    return batch_no > 0 and batch_no % every == 0
 
 
 def replay(

@@ -7,22 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from siltflow.functions.lineage import LOAD_ID
+from siltflow.functions.lineage import EXACT_TIMES, LOAD_ID
 from siltflow.operators.totals import ROW_COUNT, Totals, weighted_changes
-from siltflow.operators.versions import applicable, latest_by_key, rank
+from siltflow.operators.versions import applicable, latest_by_key, sortable_rank
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.reports import log
 from siltflow.plans.resource import Resource
 from siltflow.session import run_together
 from siltflow.storage.lake import Lake
 from siltflow.storage.table import Table
-from siltflow.streaming.runner import as_batch_load, batch_load_id, start_batches
+from siltflow.streaming import state
+from siltflow.streaming.runner import batch_load_id, is_due, start_batches
+
+# The state functions travel with the tasks, so this library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(state)
 
 # What a version adds to a running mart: a struct of its groups and measures, or null for nothing.
 CONTRIBUTION = "contribution"
@@ -41,21 +47,17 @@ class KeyedTable:
     order: Sequence[str]
     fold_every: int = 50
 
-    def upsert(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store a micro-batch, and return its best row per key."""
-        if self.folds_at(batch_no) and self.table.exists():
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a micro-batch's best row per key."""
+        if is_due(batch_no, self.fold_every) and self.table.exists():
             earlier = self.table.read().where(F.col(LOAD_ID) < batch_load_id(batch_no))
             self.table.replace(self._best(earlier))
-        return self.table.write_loads(as_batch_load(self._best(rows), batch_no)).read()
+        self.table.write_load(self._best(rows), batch_load_id(batch_no))
 
     def read(self, schema: str | StructType | None = None) -> DataFrame:
         """The current rows."""
         return self._best(self.table.read(schema)).drop(LOAD_ID)
 
-    def folds_at(self, batch_no: int) -> bool:
-        """Whether the earlier batches are rewritten as one before this batch is stored."""
-        return batch_no > 0 and batch_no % self.fold_every == 0
-
     def _best(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.key, applicable(self.order, rows))
 
@@ -65,23 +67,14 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append the first arrival of each ``key`` to the raw table ``name``.
 
-    ``dropDuplicates`` would send all copies of a key to one task. An aggregate combines them before
-    the shuffle, and a key is new exactly if its first and last arrival are in the same micro-batch.
+    The state holds only keys, and each task thins out its copies of a key before the shuffle.
     """
-    # In a stream this is the start of the micro-batch, and stays the same if that is repeated.
-    arrived = F.current_timestamp()
-    first_arrivals = (
-        versions.select(*key, F.struct("*").alias("_row"), arrived.alias("_arrived"))
-        .groupBy(*key)
-        .agg(F.first("_row").alias("_row"), (F.min("_arrived") == F.max("_arrived")).alias("_new"))
-        .where("_new")
-        .select("_row.*")
-    )
+    thinned = versions.mapInArrow(partial(state.one_per_key, list(key)), versions.schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        lake.raw(name).write_loads(as_batch_load(batch, batch_no))
+        lake.raw(name).write_load(batch, batch_load_id(batch_no))
 
-    return start_batches(first_arrivals, lake, name, store, every=every, output_mode="update")
+    return start_batches(thinned.dropDuplicates(list(key)), lake, name, store, every=every)
 
 
 def current_records(lake: Lake, resource: Resource) -> KeyedTable:
@@ -99,15 +92,14 @@ def start_upsert(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         unusable = batch.where(~cursor.is_usable()).withColumn("reason", cursor.fault())
-        _, refused = run_together(
-            lake.spark,
-            [
-                lambda: current.upsert(batch.where(cursor.is_usable()), batch_no),
-                lambda: quarantine.write_loads(as_batch_load(unusable, batch_no)),
-            ],
-        )
-        if refused.row_count:
-            log.warning("%d records lack a key or a time, see %s", refused.row_count, quarantine.path)
+
+        def report() -> None:
+            # Looking reads only the key and the time, and most batches then need no write at all.
+            if not unusable.isEmpty():
+                count = quarantine.write_load(unusable, batch_load_id(batch_no)).row_count
+                log.warning("%d records lack a key or a time, see %s", count, quarantine.path)
+
+        run_together(lake.spark, [partial(current.upsert, batch.where(cursor.is_usable()), batch_no), report])
 
     return start_batches(records, lake, owner, store, every=every)
 
@@ -136,30 +128,37 @@ def start_running_mart(
 ) -> StreamingQuery:
     """Keep ``mart`` current from versions that have key, ranking and ``contribution`` columns.
 
-    When a key gets a new winner, the old one's contribution is taken back and the new one's added.
-    Only the keys of a micro-batch are shuffled, and the mart is remade from the small totals.
+    Each key's winner is kept in the stream's state, so a micro-batch looks up only its own keys. When
+    one gets a new winner, the old contribution is taken back from the totals and the new one is added.
+    The mart is then remade from those small totals.
     """
-    winners = KeyedTable(lake.control(mart.name, "winners"), mart.key, mart.order, mart.fold_every)
     ledger = lake.control(mart.name, "totals")
 
-    def refresh(batch: DataFrame, batch_no: int) -> None:
-        is_earlier = F.col(LOAD_ID) < batch_load_id(batch_no)
-        if winners.folds_at(batch_no) and ledger.exists():
-            folded = mart.totals.add_up(ledger.read().where(is_earlier))
-            ledger.replace(as_batch_load(folded, batch_no - 1))
-
-        arrived = winners.upsert(batch, batch_no)
-        earlier = winners.table.read(arrived.schema).where(is_earlier)
-        changes = (
-            arrived.unionByName(earlier.join(arrived, list(mart.key), "left_semi"))
-            .groupBy(*mart.key)
-            .agg(
-                F.max_by(CONTRIBUTION, F.when(is_earlier, rank(mart.order))).alias("before"),
-                F.max_by(CONTRIBUTION, rank(mart.order)).alias("after"),
-            )
-        )
-        written = ledger.write_loads(as_batch_load(mart.totals.of(weighted_changes(changes)), batch_no))
+    def refresh(changes: DataFrame, batch_no: int) -> None:
+        if is_due(batch_no, mart.fold_every) and ledger.exists():
+            folded = mart.totals.add_up(ledger.read().where(F.col(LOAD_ID) < batch_load_id(batch_no)))
+            ledger.replace(folded.withColumn(LOAD_ID, F.lit(batch_load_id(batch_no - 1))))
+        written = ledger.write_load(mart.totals.of(weighted_changes(changes)), batch_load_id(batch_no))
         totals = mart.totals.add_up(ledger.read(written.schema))
         lake.mart(mart.name).replace(mart.finish(totals.where(F.col(ROW_COUNT) > 0)))
 
-    return start_batches(versions, lake, mart.name, refresh, every=every)
+    return start_batches(_new_winners(versions, mart), lake, mart.name, refresh, every=every)
+
+
+def _new_winners(versions: DataFrame, mart: RunningMart) -> DataFrame:
+    """The contributions ``before`` and ``after`` each change of a key's winner.
+
+    They pass through pandas as JSON, which unlike its numbers keeps 64-bit integers beside nulls.
+    """
+    wrapped = versions.select(CONTRIBUTION).schema
+    ranked = versions.select(
+        *mart.key,
+        sortable_rank(versions, mart.order).alias(state.RANK),
+        F.to_json(F.struct(CONTRIBUTION), EXACT_TIMES).alias(state.VALUE),
+    )
+    changes = (
+        ranked.mapInArrow(partial(state.one_per_key, list(mart.key)), ranked.schema)
+        .groupBy(*mart.key)
+        .applyInPandasWithState(state.new_winner, state.CHANGE_SCHEMA, state.WINNER_SCHEMA, "append", "NoTimeout")
+    )
+    return changes.select(*(F.from_json(c, wrapped, EXACT_TIMES)[CONTRIBUTION].alias(c) for c in changes.columns))

@@ -6,6 +6,7 @@ All content is made up for the tests, including the deliberately corrupted JSON
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
@@ -114,13 +115,14 @@ class Generator(Random):
             "load_log": self.audit_trail(),
             "cursor_state": [self.cursor(org) for org in [*ORGS[:-2], "idle"]],
             "repo_feed": self.with_repeats([self.delivery(n) for n in range(240)]),
-            "api_pages": self.with_repeats([page for n in range(70) for page in self.fetch(n)]),
+            "api_pages": self.with_repeats([page for n in range(70) for page in self.fetch(n, self.drifting_record)]),
             "repo_json": [self.line(n) for n in range(260)],
             "events": self.with_repeats([self.event() for _ in range(120)]),
             "raw_schema": [
                 {"column_name": name, "data_type": kind, "is_nullable": True, "since_version": version}
                 for name, kind, version in [("id", "bigint", 1), ("mirror_url", None, 2), ("never", None, 4)]
             ],
+            "issue_pages": self.with_repeats([p for n in range(70) for p in self.fetch(n, self.listed_issue)]),
         }
 
     def rarely(self) -> bool:
@@ -224,17 +226,29 @@ class Generator(Random):
                 del record[key]
         return record
 
+    def listed_issue(self, run_no: int) -> Row:
+        return {
+            "id": None if self.random() < 0.01 else self.randrange(60),
+            "updated_at": self.time_text(run_no),
+            "repo_id": self.choice([None, 999, "1", *IDS[:8]]),
+            "title": self.choice([*NAMES, 7, "2024-01-01T00:00:00Z"]),
+            "state": self.choice([None, "open", "open", "Open", "closed"]),
+            "comments": self.choice([*COUNTS, "12", 2.5]),
+            "labels": self.choice([None, "bug", [], [None], [{"name": "a"}, {"name": "a"}, {}]]),
+            "reactions": self.choice([None, {"+1": 2}, {"+1": 2, "-1": 1}]),
+        }
+
     def delivery(self, n: int) -> Row:
         run_no = self.choice([1, 2, 3, 5, 7, 8])
         origin = {"org": self.choice(ORGS), "run_no": run_no, "fetched_at": INSTANTS[-1]}
         return self.record(run_no) | origin | {"record_id": n * 7919 % 1000 - 500}
 
-    def fetch(self, n: int) -> list[Row]:
+    def fetch(self, n: int, record: Callable[[int], Row]) -> list[Row]:
         run_no = self.choice([1, 5, 6, 7])
         shared = {"fetch_id": n - 5, "org": self.choice(ORGS), "run_no": run_no, "fetched_at": INSTANTS[-1]}
 
         def full_page() -> str:
-            records = [self.drifting_record(run_no) for _ in range(self.randint(1, 3))]
+            records = [record(run_no) for _ in range(self.randint(1, 3))]
             records[0] |= self.choice(EXTRA_FIELDS[1:])
             return json.dumps([*records, None, "{}", 2.0, [1]] if self.rarely() else records)
 

@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlsplit
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,6 +85,22 @@ def stored_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_in_all_files(folder: str) -> int:
+    """The rows of every Parquet file at any depth below ``folder``, hidden folders included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(urlsplit(folder).path).rglob("*.parquet"))
+
+
+def spoil_files(folder: str) -> None:
+    """Make every Parquet file below ``folder`` unreadable, so that opening one fails a job."""
+    for path in Path(folder).rglob("*.parquet"):
+        path.write_bytes(b"spoiled on purpose")
+
+
+def jobs_so_far(spark: SparkSession) -> int:
+    """How many jobs the session has started."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from siltflow.cli import main
 from siltflow.models import repos
-from siltflow.models.repos import DEFAULT_MARTS, REPOS, STAGED_REPOS
+from siltflow.models.issues import ISSUES, ISSUES_PER_REPO, STAGED_ISSUES
+from siltflow.models.repos import DEFAULT_MARTS, REPOS, STAGED_REPOS, UPDATES_PER_DAY
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.staging import stage
 from siltflow.plans.adopt import adopt
 from siltflow.plans.elt import Source, run_elt
-from siltflow.plans.marts import Mart, run_marts
+from siltflow.plans.marts import Mart, refresh_daily_mart, run_marts
 from siltflow.plans.staging import refresh_staging, run_staging
-from siltflow.storage.lake import Lake
+from siltflow.plans.upkeep import compact
+from siltflow.sources.deliveries import saved_pages
+from siltflow.storage.lake import Lake, Load
 from siltflow.storage.table import Table
-from tests.helpers import at, bag, listing, settings, stored_files, table
+from tests.helpers import at, bag, listing, rows_in_all_files, settings, spoil_files, stored_files, table
 
 AS_OF = "2024-03-31"
 
@@ -186,8 +189,77 @@ def test_the_command_line_runs_named_orgs_and_compacts(spark, tmp_path, capsys):
         (key, datetime(2024, 3, 31, 4, 30)) for key in (1, 2)
     )
     main(["--lake", lake.root, "superseded"])
-    unused = capsys.readouterr().out.split()
-    tables = (lake.raw("repos"), lake.staging("repos"), lake.audit)
-    in_use = [file for stored in tables for file in stored.read().inputFiles()]
-    assert unused
-    assert not [f for f in in_use for folder in unused if urlsplit(f).path.startswith(urlsplit(folder).path)]
+    assert capsys.readouterr().out == ""
+
+
+def test_runs_leave_plain_parquet_folders_and_nothing_of_earlier_runs(spark, lake):
+    adopt(lake, REPOS, {"repos": raw_rows(spark)})
+    first, rows = transform(lake, as_of=AS_OF), rows_in_all_files(lake.root)
+    assert (transform(lake, as_of=AS_OF), rows_in_all_files(lake.root)) == (first, rows)
+    for published in (lake.staging("repos"), *(lake.mart(mart.name) for mart in DEFAULT_MARTS)):
+        assert bag(spark.read.parquet(published.path)) == bag(published.read())
+        assert pq.read_table(published.path).column_names == published.read().columns
+    compact(lake, REPOS)
+    assert rows_in_all_files(lake.layer_folder("raw")) == len(EDGE_ROWS) - 1
+
+
+def test_a_refresh_opens_no_earlier_load_and_stores_newest_first(spark, lake):
+    for load in "12":
+        spoil_files(lake.layer_folder("raw"))
+        lake.raw("repos").write_loads(raw_rows(spark).where(F.col("_load_id") == load))
+        lake.record([Load(load, "repos")])
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            transform(lake, as_of=AS_OF, mode="incremental")
+    assert [row[0] for row in in_stored_order(lake.staging("repos"))] == [9, 10, 1, 7, 8, 6, 3, 2, 5]
+
+
+def test_a_load_that_completes_during_a_refresh_is_not_skipped(spark, lake, monkeypatch):
+    adopt(lake, REPOS, {"repos": raw_rows(spark, EDGE_ROWS[:1])})
+    read, arrivals = Table.read, [row for row in EDGE_ROWS[1:] if row[2]]
+
+    def read_and_let_a_load_complete(self, *arguments, **options):
+        rows = read(self, *arguments, **options)
+        if self.path == lake.audit.path:
+            load = f"9{len(arrivals)}"
+            lake.raw("repos").write_load(raw_rows(spark, [arrivals.pop(0)]), load)
+            lake.record([Load(load, "repos")])
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read_and_let_a_load_complete)
+        transform(lake, as_of=AS_OF, mode="incremental")
+    transform(lake, as_of=AS_OF, mode="incremental")
+    assert bag(lake.staging("repos").read(), "repo_id") == bag(lake.raw("repos").read(), "id")
+
+
+def test_a_daily_mart_keeps_what_lies_behind_its_window(spark, lake):
+    def refresh(as_of, *rows):
+        landed = raw_rows(spark, [("1", 1, "n", stars, 0, "Go", day, None) for day, stars in rows])
+        return refresh_daily_mart(lake, UPDATES_PER_DAY, stage(landed, STAGED_REPOS), Lookback(2, as_of)).status
+
+    early, late = [("03-01", 1), ("03-09", 2), (None, 9)], [("03-08 23:59:59", 3), ("03-09", 5), ("04-01", 4)]
+    assert refresh("2024-03-10", *early) == "written"
+    assert [refresh("2024-03-11T15:00:00Z", *early, *late) for _ in range(2)] == ["written"] * 2
+    assert refresh("2024-06-01", *early, *late) == "skipped"
+    assert bag(UPDATES_PER_DAY.read(lake)) == bag(
+        [
+            (date(2024, 3, 1), "Go", 1, 1.0, date(2024, 3, 10)),
+            (date(2024, 3, 9), "Go", 2, 3.5, date(2024, 3, 11)),
+            (date(2024, 4, 1), "Go", 1, 4.0, date(2024, 3, 11)),
+        ]
+    )
+
+
+@pytest.mark.parametrize("mode", ["merge", "incremental"])
+def test_issues_go_from_pages_to_their_mart_beside_repositories(spark, lake, mode):
+    def issue(key, repo_id, day, **fields):
+        return {"id": key, "repo_id": repo_id, "title": "t", "updated_at": f"2024-03-{day}T00:00:00Z", **fields}
+
+    first = [issue(1, 7, 25, labels=[{"name": "old"}]), issue(2, 7, 26, comments=4), issue(3, 7, 10)]
+    second = [issue(1, 7, 27, state="open", comments="12", labels=[None, {"name": "bug"}]), issue(4, 8, 28)]
+    issue_pages = listing(spark, first, []).union(listing(spark, second, [], fetch_id=2, run_no=2))
+    repo_pages = listing(spark, [{"id": 7, "name": "seven", "updated_at": "2024-03-30T00:00:00Z"}], [])
+    sources = [Source(REPOS, STAGED_REPOS, saved_pages(repo_pages)), Source(ISSUES, STAGED_ISSUES, saved_pages(issue_pages))]
+    for _ in range(2):
+        run_elt(lake, sources, [ISSUES_PER_REPO], as_of=AS_OF, mode=mode)
+        assert bag(lake.mart("issues_per_repo").read()) == bag([(7, "seven", "Unknown", 2, 1, 4, 2), (8, None, None, 1, 0, 0, 0)])

@@ -9,9 +9,9 @@ import pytest
 from siltflow.models.repos import CURSOR, FEED_REPOS, LISTED_REPOS, TOPICS
 from siltflow.operators.cursors import Cursor, last_state
 from siltflow.plans.adopt import adopt
-from siltflow.plans.ingest import FAILED_FETCHES, batch_reports, ingest, write_loads
+from siltflow.plans.ingest import COLLISIONS, FAILED_FETCHES, batch_reports, ingest, write_loads
 from siltflow.plans.loads import QUARANTINE, schema_versions
-from siltflow.plans.merge import upsert
+from siltflow.plans.merge import fold_upserts, read_upserted, upsert
 from siltflow.plans.resource import Resource, read_raw, saved_cursors
 from siltflow.plans.upkeep import compact, fold_bookkeeping, rebuild_cursors
 from siltflow.session import small_table
@@ -142,6 +142,23 @@ def test_new_fields_widen_the_schema_and_misfits_are_kept(spark, lake):
     assert [load.schema_version_hash for load in report.loads] == [new.version_hash]
 
 
+def test_values_whose_keys_collide_are_kept_and_reported(spark, lake):
+    both = {"id": 1, "updated_at": day(1), "docsUrl": "b", "docs_url": "a", "votes": {"+1": 3, "-1": 0}}
+    ingest(lake, LISTED_REPOS, page_delivery(listing(spark, [both, {"id": 2, "updated_at": day(1), "docsUrl": "c"}], [])))
+    assert bag(read_raw(lake, "repos"), "docs_url", "`docs_url$collided`", "`votes___1$collided`") == bag(
+        [("a", '{"docs_url":"a","docsUrl":"b"}', '{"votes.+1":3,"votes.-1":0}'), ("c", None, None)]
+    )
+    reported = lake.control("repos", COLLISIONS).read()
+    assert bag(reported, "column_name", "row_count") == bag([("docs_url", 1), ("votes___1", 1)])
+
+
+@pytest.mark.parametrize(("tolerance", "stored_type"), [(0.25, "bigint"), (0, "string")])
+def test_a_resource_says_how_many_misfits_a_new_column_tolerates(spark, lake, tolerance, stored_type):
+    records = [{"id": n, "updated_at": day(1), "size": size} for n, size in enumerate([1, 2, 3, "big"])]
+    ingest(lake, replace(LISTED_REPOS, misfit_tolerance=tolerance), page_delivery(listing(spark, records, [])))
+    assert dict(read_raw(lake, "repos").dtypes)["size"] == stored_type
+
+
 def test_typed_deliveries_conform_to_the_stored_types(spark, lake):
     parts = Resource("parts", Cursor("at", key=("shop", "code")), types={"shop": "text"})
     columns = "shop string, code int, at string"
@@ -232,10 +249,14 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, lake):
     target.replace(table(spark, "id long, updated_at timestamp, a int", *stored))
     rows = [(1, old, 10), (2, old, 20), (3, old, 30), (4, old, 40), (None, new, 50)]
     changes = table(spark, "id long, updated_at timestamp, b int", *rows)
+    before = stored_files(target.path)
     actions = upsert(target, FEED_REPOS, changes, rejects)
     assert bag(actions) == bag([(1, "replaced"), (3, "replaced"), (4, "inserted")])
     assert bag(rejects.read(), "b", "reason") == bag([(50, "no_key")])
     upsert(target, FEED_REPOS, changes, rejects)
-    assert bag(target.read(), "id", "a", "b") == bag(
-        [(1, None, 10), (2, 2, None), (3, None, 30), (4, None, 40)]
-    )
+    upsert(target, FEED_REPOS, table(spark, "id long, updated_at timestamp, b int", (4, old, 41)), rejects)
+    expected = bag([(1, None, 10), (2, 2, None), (3, None, 30), (4, None, 41)])
+    assert bag(read_upserted(target, FEED_REPOS), "id", "a", "b") == expected
+    assert before.items() <= stored_files(target.path).items()
+    fold_upserts(target, FEED_REPOS)
+    assert bag(spark.read.parquet(target.path), "id", "a", "b") == expected

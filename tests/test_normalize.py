@@ -10,7 +10,7 @@ from siltflow.operators.nested import descendants, flatten, split_tables, with_c
 from siltflow.operators.records import json_objects
 from siltflow.operators.schema import Schema, infer_type
 from siltflow.plans.lines import ingest_json_folder, ingest_lines
-from siltflow.plans.loads import QUARANTINE, schema_versions
+from siltflow.plans.loads import QUARANTINE, RunLoads, schema_versions
 from siltflow.plans.resource import read_raw
 from siltflow.sources.files import read_json_lines
 from tests.helpers import bag, table
@@ -121,8 +121,13 @@ def test_a_wide_deep_and_long_record_lands_whole(spark, lake, tmp_path):
     }
 
 
-def test_records_with_too_many_distinct_keys_fail_instead_of_losing_fields(spark, monkeypatch):
-    monkeypatch.setattr(normalize, "_MAX_SHAPE_ENTRIES", 5)
-    lines = table(spark, "run_no int, body string", *[(1, json.dumps({f"k{n}": n})) for n in range(6)])
-    with pytest.raises(normalize.TooManyFields):
-        normalize.Shape.of(json_objects(lines))
+def test_a_backlog_of_thousands_of_runs_is_summed_up_in_one_row_per_path(spark):
+    fields = ", ".join(f"'f{n}', id" for n in range(107))
+    late = "CASE WHEN id = 4000 THEN '2024-01-01T00:00:00Z' WHEN id > 4000 THEN 'text' END"
+    lines = spark.range(5_000).selectExpr("int(id) AS run_no", f"to_json(named_struct({fields}, 'late', {late})) AS body")
+    shape = normalize.Shape.of(json_objects(lines))
+    assert len(shape.debuts) == 108
+
+    schemas = list(RunLoads.of(range(5_000)).schemas(Schema(), shape.column_types("t")).values())
+    assert [schema.version for schema in schemas] == [1] * 4_000 + [2] * 1_000
+    assert schemas[-1].types("t") == {f"f{n}": "bigint" for n in range(107)} | {"late": "timestamp"}

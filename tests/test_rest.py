@@ -50,12 +50,27 @@ def test_a_listing_is_paged_up_to_its_empty_page(spark):
     )
 
 
-def test_a_long_listing_is_shared_by_several_tasks(spark):
-    pages = fetch_pages(table(spark, "org string", ("50",)), replace(API, page_size=2, block_pages=2), 1)
-    assert ids(page_delivery(pages, strict=True)) == list(range(50))
-    per_task = bag(pages, "spark_partition_id()")
-    assert max(per_task.values()) < per_task.total() / 3
-    assert per_task.total() == 26 + 2
+class ShiftingHost:
+    """Lists 17 repositories, of which the oldest moves to the top once page 2 has been served."""
+
+    def __init__(self):
+        self.shifted = set()
+
+    def __call__(self, request, timeout):
+        url = urlsplit(request.full_url)
+        page = int(parse_qs(url.query)["page"][0])
+        keys = [16, *range(16)] if url.path in self.shifted else list(range(17))
+        if page == 2:
+            self.shifted.add(url.path)
+        return 200, json.dumps([{"id": key} for key in keys[2 * page - 2 : 2 * page]])
+
+
+def test_an_update_during_a_listing_hides_no_unchanged_record(spark):
+    api = replace(API, page_size=2, transport=ShiftingHost())
+    pages = fetch_pages(table(spark, "org string", *((org,) for org in "abcdef")), api, 1, connections=4)
+    seen = bag(page_delivery(pages, strict=True).records, "org", "variant_get(_document, '$.id', 'int')")
+    assert set(seen) == {(org, key) for org in "abcdef" for key in range(16)}
+    assert len(pages.inputFiles()) > 1
 
 
 def test_a_listing_can_stop_at_the_cursor(spark):
@@ -66,8 +81,9 @@ def test_a_listing_can_stop_at_the_cursor(spark):
 
 def test_an_http_error_fails_the_run_before_anything_is_stored(spark, lake):
     source = Source(LISTED_REPOS, STAGED_REPOS, live_api(spark, replace(API, transport=FakeHost(2))))
-    with pytest.raises(FetchFailed, match=r"237: http_error \(502\) on page 2"):
-        run_elt(lake, [source], [], orgs=["237"])
+    with pytest.raises(FetchFailed, match=r"5 listings .* 237: http_error \(502\) on page 2") as error:
+        run_elt(lake, [source], [], orgs=["0", "237", "3", "4", "5", "6"])
+    assert sorted(row.org for row in error.value.failed.collect()) == ["237", "3", "4", "5", "6"]
     assert stored_files(lake.root) == {}
 
 

@@ -1,8 +1,11 @@
 """Tables, the lake, folder scans and the shared scratch folder."""
 
+from collections import Counter
+from datetime import date
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,9 +14,11 @@ from pyspark.sql import functions as F
 from siltflow.plans.upkeep import fold_files
 from siltflow.session import materialize, run_together, scratch_folder, shared_folder
 from siltflow.sources.files import inventory, scan_tree
+from siltflow.storage import folders, retention
+from siltflow.storage.daily import DailyTable
 from siltflow.storage.lake import Load, new_load_ids
 from siltflow.storage.table import MissingTable
-from tests.helpers import bag, settings, stored_files, table
+from tests.helpers import bag, rows_in_all_files, settings, spoil_files, stored_files, table
 
 LOADED = "_load_id string, n int"
 
@@ -21,10 +26,10 @@ LOADED = "_load_id string, n int"
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, lake):
     numbers = lake.mart("numbers")
     numbers.replace(spark.range(3))
-    reader_from_before = numbers.read()
     assert numbers.replace(numbers.read().selectExpr("id + 10 AS id").where("id > 10")).row_count == 2
     assert bag(numbers.read()) == bag([(11,), (12,)])
-    assert reader_from_before.count() == 3
+    assert bag(spark.read.parquet(numbers.path)) == bag([(11,), (12,)])
+    assert rows_in_all_files(lake.root) == 2
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, lake):
@@ -37,7 +42,75 @@ def test_a_failed_write_leaves_the_earlier_table(spark, lake):
 
     numbers.replace(spark.range(5))
     assert numbers.read().count() == 5
-    assert [Path(folder).name[:8] for folder in lake.superseded()] == ["00000001", "00000002"]
+    assert (lake.superseded(), rows_in_all_files(lake.root)) == ([], 5)
+
+
+def test_only_files_of_this_process_are_deleted(spark, lake, monkeypatch):
+    numbers = lake.mart("numbers")
+    numbers.replace(spark.range(3))
+    # From here on, the library behaves as in a process that starts later.
+    monkeypatch.setattr(retention, "_own_mark", "another")
+    monkeypatch.setattr(retention, "_own_files", Counter())
+    numbers.replace(spark.range(10))
+    Path(numbers.path, "notes.txt").write_text("someone else's")
+    numbers.replace(spark.range(100))
+
+    assert spark.read.parquet(lake.layer_folder("marts"), recursiveFileLookup=True).count() == 100
+    earlier, notes = lake.superseded()
+    assert (rows_in_all_files(earlier), rows_in_all_files(notes)) == (3, 0)
+    assert Path(urlsplit(notes).path, "notes.txt").exists()
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stop_while_a_replacement_moves_in_leaves_the_new_table(spark, lake, monkeypatch, moves_before_the_stop):
+    numbers, move, allowed = lake.mart("numbers"), folders.move, iter(range(moves_before_the_stop))
+    numbers.replace(spark.range(3))
+
+    def move_or_fail(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("storage is away")
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", move_or_fail)
+        numbers.replace(spark.range(5))
+    assert numbers.read().count() == 5
+    numbers.replace(numbers.read().where("id > 0"))
+    assert spark.read.parquet(numbers.path).count() == rows_in_all_files(lake.root) == 4
+
+
+def test_rows_without_a_load_stay_when_loads_are_added(spark, lake):
+    mixed = lake.staging("t")
+    mixed.replace(table(spark, "n int", (1,), (2,)))
+    mixed.write_load(table(spark, "n int", (3,)), "0")
+    assert bag(mixed.read("n int")) == bag([(1,), (2,), (3,)])
+    assert bag(mixed.read()) == bag([(1, None), (2, None), (3, "0")])
+
+
+def test_each_load_gets_few_files_however_the_input_is_divided(spark, lake):
+    for tasks in (1, 40):
+        raw = lake.raw(f"from_{tasks}")
+        raw.write_loads(spark.range(400, numPartitions=tasks).selectExpr("string(id % 5) AS _load_id"))
+        assert len(raw.read().inputFiles()) == 5
+
+
+def test_a_read_opens_no_file_for_its_columns_and_only_the_loads_asked_for(spark, lake):
+    raw = lake.raw("t")
+    raw.write_loads(table(spark, f"{LOADED}, old string", ("1", 1, "x")))
+    spoil_files(raw.path)
+    raw.write_loads(table(spark, LOADED, ("2", 2)))
+    assert bag(raw.read(loads=["2", "without rows"])) == bag([("2", 2, None)])
+
+
+def test_a_daily_table_replaces_its_recent_dates_only(spark, lake):
+    days = DailyTable(spark, lake.mart("days").path, "day")
+    first = table(spark, "day date, n int", *((date(2024, 3, n), 1) for n in (1, 2, 3)))
+    days.replace_from(first, date(2024, 3, 2))
+    before = stored_files(f"{days.path}/day=2024-03-01")
+    assert days.replace_from(table(spark, "day date, n int", (date(2024, 3, 3), 2)), date(2024, 3, 2)) == 1
+    assert days.replace_from(first.limit(0), date(2024, 3, 1)) == 0
+    assert bag(days.read(first.schema)) == bag([(date(2024, 3, 1), 1), (date(2024, 3, 3), 2)])
+    assert (stored_files(f"{days.path}/day=2024-03-01"), rows_in_all_files(lake.root)) == (before, 2)
 
 
 def test_a_retried_load_replaces_itself_and_no_other(spark, lake):
@@ -47,6 +120,8 @@ def test_a_retried_load_replaces_itself_and_no_other(spark, lake):
     raw.write_loads(table(spark, LOADED, ("a/b=c", 5)))
     assert bag(raw.read()) == bag([("17.10", 1), ("17.1", 2), ("a/b=c", 5)])
     assert before.items() <= stored_files(raw.path).items()
+    raw.retire_retried_loads()
+    assert raw.read().count() == rows_in_all_files(lake.root) == 3
 
 
 def test_a_retried_load_also_replaces_itself_after_a_rewrite(spark, lake):
@@ -74,6 +149,7 @@ def test_tables_replaced_with_one_load_change_together(spark, lake):
     assert lake.superseded() == []
     lake.record([Load(load_id, "parent")])
     assert [raw.read().count() for raw in tables] == [2, 2]
+    assert rows_in_all_files(lake.layer_folder("raw")) == 4
     assert lake.child_tables("parent") == ["parent__child"]
 
 

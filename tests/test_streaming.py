@@ -1,6 +1,7 @@
 """Streams that are cut into many batches, fed out of order and made to fail halfway."""
 
 from dataclasses import replace
+from itertools import product
 from random import Random
 
 import pytest
@@ -11,12 +12,14 @@ from siltflow.models.repos import FEED_REPOS, REPOS, STAGED_REPOS, repos_per_lan
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import with_instants
 from siltflow.operators.staging import stage
+from siltflow.operators.versions import lowest, rank, sortable_rank
 from siltflow.plans.loads import QUARANTINE
 from siltflow.plans.resource import read_raw
+from siltflow.storage import folders
 from siltflow.storage.table import Table
 from siltflow.streaming.ingest import start_ingest, start_json_staging
 from siltflow.streaming.versions import KeyedTable, start_deduplication, start_running_mart
-from tests.helpers import bag, table
+from tests.helpers import at, bag, table
 
 FEED = """record_id bigint, org string, run_no int, id bigint, updated_at string, name string,
     language string, stargazers_count bigint, forks_count bigint"""
@@ -125,3 +128,54 @@ def test_a_keyed_table_keeps_its_rows_when_it_is_folded(spark, lake):
         current.upsert(table(spark, "id int, version int", *rows), batch_no)
     assert bag(current.read()) == bag([(1, 2), (2, 5), (3, 1)])
     assert current.table.read().count() == 4
+
+
+@pytest.mark.parametrize("job", ["ingest", "mart"])
+def test_the_listings_of_a_batch_do_not_grow_with_the_stream(spark, lake, monkeypatch, job):
+    def start(feed):
+        if job == "ingest":
+            return start_ingest(feed, lake, FEED_REPOS, fold_every=3)
+        return start_running_mart(language_versions(feed, WINDOW), lake, replace(RUNNING_LANGUAGES, fold_every=3))
+
+    matching, listed = folders.matching, []
+
+    def counted(*arguments):
+        listed[-1].append(found := matching(*arguments))
+        return found
+
+    monkeypatch.setattr(folders, "matching", counted)
+    arrivals = Arrivals(spark, lake, FEED, start)
+    for n in range(10):
+        listed.append([])
+        arrivals.deliver(record(n, n, 5, run_no=n))
+    costs = [len(listings) + sum(map(len, listings)) for listings in listed]
+    assert costs[7:] == costs[4:7]
+
+
+def test_a_running_mart_touches_only_the_winners_of_its_batch(spark, lake):
+    queries = []
+
+    def start(feed):
+        queries.append(start_running_mart(language_versions(feed, WINDOW), lake, RUNNING_LANGUAGES))
+        return queries[-1]
+
+    arrivals = Arrivals(spark, lake, FEED, start)
+    arrivals.deliver(*(record(n, n, 5) for n in range(200)))
+    arrivals.deliver(*(record(2**62 + n, 7, 6, language="C") for n in range(200)))
+    (state,) = queries[-1].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
+    assert bag(lake.control("repos_per_language", "totals").read().where("language = 'C'"), "stars_sum") == bag([(2**62 + 199,)])
+
+
+def test_the_state_of_a_deduplication_holds_only_keys(spark, lake):
+    Arrivals(spark, lake, FEED, lambda feed: start_deduplication(feed, lake, "t", ["id"])).deliver(record(1, 5, 9))
+    state = spark.read.format("statestore").load(lake.control("t", "progress").path)
+    assert bag(state, "key", "value") == bag([((5,), (None,))])
+
+
+def test_ranks_as_text_sort_like_ranks(spark):
+    numbers, texts = [None, -(2**63), -1, 0, 16, 2**63 - 1], [None, "", " ", "a", "a ", "é", "\U0001f600"]
+    times = [None, at("1969-12-31"), at("2024-01-01")]
+    rows = table(spark, "s string, t timestamp, n long", *product(texts, times, numbers))
+    order = ["s", "t", *lowest("n")]
+    assert rows.orderBy(sortable_rank(rows, order)).collect() == rows.orderBy(rank(order)).collect()
