@@ -94,8 +94,8 @@ def language_means(totals: DataFrame, by: Sequence[str] = (), rounding: Rounding
 
 
 def language_mart(totals: DataFrame) -> DataFrame:
-    """The language mart from its totals, commonest language first."""
-    return language_means(totals).orderBy(F.desc("repo_count"), "language")
+    """The language mart from its totals, commonest language first. One task sorts those few rows."""
+    return language_means(totals).coalesce(1).sortWithinPartitions(F.desc("repo_count"), "language")
 
 
 def push_means(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +110,7 @@ def push_means(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def activity_mart(totals: DataFrame) -> DataFrame:
     """The activity mart from its totals, by date, with the repositories never pushed to first."""
-    return push_means(totals).orderBy(F.asc_nulls_first("push_date"))
+    return push_means(totals.coalesce(1)).sortWithinPartitions(F.asc_nulls_first("push_date"))
 
 
 def calendar_activity_mart(totals: DataFrame) -> DataFrame:

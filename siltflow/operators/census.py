@@ -13,7 +13,7 @@ from siltflow.functions.times import parse_iso_time, utc_clock
 from siltflow.functions.variants import elements, is_object, members
 from siltflow.operators.combine import stack
 from siltflow.operators.records import DOCUMENT
-from siltflow.session import materialize
+from siltflow.session import materialize, materialize_measured
 
 NULL, OBJECT, LIST = "null", "object", "list"
 CONTAINERS = (OBJECT, LIST)
@@ -38,10 +38,10 @@ def field_census(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     for depth in count(0, _LEVELS_PER_PASS):
         values = _open_levels(unopened, by).where(F.size("keys") > depth)
         values = values.withColumn("kind", _kind(F.col("value")))
-        counts.append(materialize(_count_values(values, by)))
-
         goes_deeper = (F.size("keys") == depth + _LEVELS_PER_PASS) & F.col("kind").isin(*CONTAINERS)
-        if counts[-1].where(goes_deeper).isEmpty():
+        counted, found = materialize_measured(_count_values(values, by), deeper=F.count_if(goes_deeper))
+        counts.append(counted)
+        if not found["deeper"]:
             break
         unopened = materialize(values.where(goes_deeper).select(*by, "keys", "value"))
     return stack(counts)

@@ -22,13 +22,13 @@ def broadcast_if_small(scan: DataFrame, max_bytes: int = 16 * 1024 * 1024) -> Da
     return F.broadcast(scan) if size <= max_bytes else scan
 
 
-def broadcast_if_few(materialized: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark narrow, checkpointed rows for broadcast if a count finds them few.
+def broadcast_if_few(materialized: DataFrame, count: int, max_rows: int = 100_000) -> DataFrame:
+    """Mark narrow, checkpointed rows for broadcast if their ``count`` is small.
 
     A checkpoint keeps the size estimate of the plan that made it, which can be far too high. Spark
     would then shuffle the other side of a join before noticing that it need not have.
     """
-    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+    return F.broadcast(materialized) if count <= max_rows else materialized
 
 
 def salted_join(

@@ -1,7 +1,7 @@
 """The incremental ingest: filter a delivery by cursor, normalise it and land it in the raw layer.
 
 Each polling run becomes one load, yet a backlog of runs takes no more Spark jobs than a single run.
-Data is written first, then cursors and reports, and the audit records last. Until then readers see
+Data and reports are written first, then cursors, and the audit records last. Until then readers see
 none of it, so a job that stops anywhere can simply be started again.
 """
 
@@ -35,7 +35,7 @@ from siltflow.plans.loads import (
 from siltflow.plans.merge import merge_into_raw
 from siltflow.plans.reports import log, report_problems
 from siltflow.plans.resource import CURSORS, Resource, saved_cursors
-from siltflow.session import materialize, run_together
+from siltflow.session import materialize, materialize_measured, run_together
 from siltflow.sources.deliveries import Delivery
 from siltflow.storage.lake import Lake
 
@@ -60,7 +60,7 @@ def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite:
     delivered = _with_batch(delivery.records, resource)
     records = _with_key_and_time(delivered, resource)
     state = saved_cursors(lake, resource)
-    batches, stored, _ = run_together(
+    (batches, n_batches, loads), stored, _ = run_together(
         lake.spark,
         [
             partial(_pending_batches, lake, resource, records, state),
@@ -68,33 +68,32 @@ def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite:
             partial(_report_failed_fetches, lake, resource, delivery.failed_fetches),
         ],
     )
-    loads = _loads_for(lake, resource, batches)
     if not loads.ids:
         log.info("raw: %s has no new batches", resource.name)
         return IngestReport()
 
     cursor = resource.cursor
-    new = cursors.new_versions(records, broadcast_if_few(batches), state, cursor, resource.prefer)
+    new = cursors.new_versions(records, broadcast_if_few(batches, n_batches), state, cursor, resource.prefer)
     new = materialize(loads.stamp(new).withColumn(ROW_ID, root_row_id(resource.name, cursor.version)))
     normalize = _normalize_documents if DOCUMENT in new.columns else _normalize_typed
     tables, schemas = normalize(new.drop(cursors.CURSOR_AFTER), resource, loads, stored)
 
-    if rewrite:
-        steps = merge_into_raw(lake, resource, tables, loads.last_id)
-    else:
-        steps = run_together(lake.spark, [partial(land, lake, loads, *table) for table in tables.items()])
-
-    on_cursor = new.where(F.col(cursor.column) == F.col(cursors.CURSOR_AFTER))
-    new_state = cursors.state_of(on_cursor, cursor, LOAD_ID)
     bookkeeping: list[Callable[[], object]] = [
-        partial(lake.control(resource.name, CURSORS).append, new_state),
         partial(lake.control(resource.name, BATCHES).append, loads.stamp(batches)),
         partial(save_schemas, lake, resource.name, stored, schemas),
         partial(_report_collisions, lake, resource, tables),
     ]
     if resource.on_unusable == "quarantine":
         bookkeeping.append(partial(_quarantine, lake, resource, delivered, loads.stamp(batches)))
-    run_together(lake.spark, bookkeeping)
+    if rewrite:
+        steps = merge_into_raw(lake, resource, tables, loads.last_id)
+        run_together(lake.spark, bookkeeping)
+    else:
+        landings = [partial(land, lake, loads, *table) for table in tables.items()]
+        steps = run_together(lake.spark, [*landings, *bookkeeping])[: len(landings)]
+
+    on_cursor = new.where(F.col(cursor.column) == F.col(cursors.CURSOR_AFTER))
+    lake.control(resource.name, CURSORS).append(cursors.state_of(on_cursor, cursor, LOAD_ID))
     return IngestReport(described_loads(resource.name, schemas), tuple(steps))
 
 
@@ -126,23 +125,24 @@ def _with_key_and_time(records: DataFrame, resource: Resource) -> DataFrame:
     return with_costly_columns(records, columns)
 
 
-def _pending_batches(lake: Lake, resource: Resource, records: DataFrame, state: DataFrame) -> DataFrame:
-    """The batches that no completed load has dealt with, and the cursor before and after each."""
+def _pending_batches(
+    lake: Lake, resource: Resource, records: DataFrame, state: DataFrame
+) -> tuple[DataFrame, int, RunLoads]:
+    """The batches that no completed load has dealt with, with their cursors; their number; and loads."""
     cursor = resource.cursor
     rejects = resource.on_unusable == "reject_batch"
     offered = cursors.summarize_batches(records, cursor, reject_unusable=rejects)
     same_batch = [cursor.source, RUN, "fingerprint"]
     pending = offered.join(batch_reports(lake, resource), same_batch, "left_anti")
-    return materialize(cursors.with_cursor_ranges(pending, state, cursor))
-
-
-def _loads_for(lake: Lake, resource: Resource, batches: DataFrame) -> RunLoads:
-    is_rejected = F.col("status") == cursors.REJECTED
-    rejected_by_run = dict(batches.groupBy(RUN).agg(F.count_if(is_rejected)).collect())
-    if rejected := sum(rejected_by_run.values()):
+    batches, found = materialize_measured(
+        cursors.with_cursor_ranges(pending, state, cursor),
+        runs=F.collect_set(RUN),
+        rejected=F.count_if(F.col("status") == cursors.REJECTED),
+    )
+    if found["rejected"]:
         report = lake.control(resource.name, BATCHES).path
-        log.warning("%d batches rejected for records without key or time, see %s", rejected, report)
-    return RunLoads.of(rejected_by_run)
+        log.warning("%d batches rejected for records without key or time, see %s", found["rejected"], report)
+    return batches, found["rows"], RunLoads.of(found["runs"])
 
 
 def _normalize_documents(
@@ -175,9 +175,11 @@ def _report_failed_fetches(lake: Lake, resource: Resource, failed: DataFrame | N
     if failed is None:
         return
     table = lake.control(resource.name, FAILED_FETCHES)
-    unreported = failed.subtract(table.read(failed.schema)) if table.exists() else failed
-    if not unreported.isEmpty():
-        report_problems(table, unreported, "fetches failed")
+    if table.exists():
+        failed = failed.subtract(table.read(failed.schema))
+        if failed.isEmpty():
+            return
+    report_problems(table, failed, "fetches failed")
 
 
 def _report_collisions(lake: Lake, resource: Resource, tables: dict[str, DataFrame]) -> None:

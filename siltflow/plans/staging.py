@@ -15,7 +15,7 @@ from siltflow.operators.staging import StagingModel, newest_first, stage
 from siltflow.operators.versions import ACTION, rank, ranked_column
 from siltflow.plans.reports import WRITTEN, Step, skipped, step
 from siltflow.plans.resource import Resource
-from siltflow.session import materialize, small_table
+from siltflow.session import materialize_measured, small_table
 from siltflow.storage.lake import AUDIT_SCHEMA, Lake
 
 _APPLIED_LOADS = "staged_loads"
@@ -92,8 +92,8 @@ def refresh_staging(
 
     before = known.select(*key, rank(order).alias("_rank"), F.col("_is_staged").alias("_was_staged"))
     outranks = F.col("_rank").isNull() | (rank(order) > F.col("_rank"))
-    winners = materialize(newest.join(before, key, "left").where(outranks))
-    changed_keys = broadcast_if_few(winners.select(*key))
+    winners, found = materialize_measured(newest.join(before, key, "left").where(outranks))
+    changed_keys = broadcast_if_few(winners.select(*key), found["rows"])
     action = F.when(F.col("_was_staged"), "update").otherwise("insert").alias(ACTION)
     new_rows = stage(winners, model, action)
 

@@ -12,7 +12,8 @@ from siltflow.operators.audit import of_completed_loads
 from siltflow.operators.cursors import state_from_lists
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import with_child_count, with_instants, with_utc_clocks
-from siltflow.sources.files import read_table
+from siltflow.sources.files import read_table, table_path
+from siltflow.sources.pages import PAGES_SCHEMA
 from siltflow.storage.lake import Lake
 
 # The landed tables end in early April 2024, and the deliveries a week later.
@@ -25,7 +26,7 @@ DELIVERED_WEEK = Lookback(7, DELIVERED_AS_OF)
 
 def api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved API responses."""
-    return read_table(spark, data_dir, "api_pages")
+    return spark.read.schema(PAGES_SCHEMA).parquet(table_path(data_dir, "api_pages"))
 
 
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:

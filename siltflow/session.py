@@ -9,7 +9,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the number of ``rows`` and other ``aggregates`` taken in the same pass."""
+    seen = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(seen, F.count("*").alias("rows"), *named)), seen.get
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later steps read only the columns they need."""
     path = f"{scratch_folder(rows.sparkSession)}/rows"

@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.session import small_table
@@ -35,7 +35,8 @@ Extract = Callable[[Sequence[str] | None], Delivery]
 class FetchFailed(RuntimeError):
     """Listings ended with an HTTP error, a timeout or an unreadable page. ``failed`` has all ``count``."""
 
-    def __init__(self, failed: DataFrame, count: int, first: Row) -> None:
+    def __init__(self, failed: DataFrame, count: int) -> None:
+        first = failed.orderBy("org").first()
         example = f"{first.org}: {first.outcome} ({first.http_status}) on page {first.stop_page}"
         super().__init__(f"{count} listings failed, among them {example}")
         self.failed, self.count = failed, count
@@ -44,12 +45,9 @@ class FetchFailed(RuntimeError):
 def page_delivery(pages: DataFrame, *, strict: bool = False) -> Delivery:
     """The records of the complete fetches in ``pages``. If ``strict``, any other fetch is an error."""
     listings = Listings.parse(pages)
-    if strict:
-        described = F.struct("org", "outcome", "http_status", "stop_page")
-        count, first = listings.failed.agg(F.count("*"), F.min(described)).first()
-        if count:
-            raise FetchFailed(listings.failed, count, first)
-    return Delivery(listings.records(), listings.failed)
+    if strict and listings.n_failed:
+        raise FetchFailed(listings.failed, listings.n_failed)
+    return Delivery(listings.records(), listings.failed if listings.n_failed else None)
 
 
 def typed_records(records: DataFrame, source: str = "org") -> Extract:

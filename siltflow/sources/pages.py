@@ -21,7 +21,7 @@ from siltflow.functions.variants import elements, field, is_object, parse_docume
 from siltflow.operators.combine import broadcast_if_few, salted_join
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor, with_cursor_value
 from siltflow.operators.records import DOCUMENT
-from siltflow.session import materialize
+from siltflow.session import materialize, materialize_measured
 
 PAGES_SCHEMA = (
     "fetch_id bigint, org string, run_no int, page int, http_status int, fetched_at timestamp, body string"
@@ -45,6 +45,8 @@ class Listings:
 
     pages: DataFrame
     stops: DataFrame
+    n_complete: int
+    n_failed: int
 
     @classmethod
     def parse(cls, pages: DataFrame, keep: Keep | None = None) -> Listings:
@@ -52,7 +54,9 @@ class Listings:
         records = _records() if keep is None else keep(_records())
         row = F.monotonically_increasing_id().alias("_row")
         parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records"), row))
-        return cls(parsed, materialize(_fetch_stops(_page_sizes(parsed))))
+        failures = F.count_if(F.col("outcome") != COMPLETE)
+        stops, found = materialize_measured(_fetch_stops(_page_sizes(parsed)), failed=failures)
+        return cls(parsed, stops, found["rows"] - found["failed"], found["failed"])
 
     @property
     def complete(self) -> DataFrame:
@@ -70,7 +74,7 @@ class Listings:
 
     def complete_pages(self) -> DataFrame:
         """The pages of complete fetches, up to and including the empty one."""
-        stops = broadcast_if_few(self.complete.select("fetch_id", "stop_page"))
+        stops = broadcast_if_few(self.complete.select("fetch_id", "stop_page"), self.n_complete)
         joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["_row"])
         return joined.where(F.col("page") <= F.col("stop_page"))
 

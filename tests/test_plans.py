@@ -11,9 +11,9 @@ from siltflow.operators.combine import broadcast_if_small, salted_join
 from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import descendants
 from siltflow.operators.versions import latest_by_key
-from siltflow.queries import history, incremental, marts, normalizing, staging, upkeep
+from siltflow.queries import elt, history, incremental, marts, normalizing, staging, upkeep
 from siltflow.sources.files import read_table
-from tests.helpers import bag, executed_plan, settings
+from tests.helpers import bag, executed_plan, jobs_so_far, settings
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -128,3 +128,11 @@ def test_scoring_shuffles_one_row_per_key_and_token(spark):
     between_sum_and_unfolding = plan[: plan.index("Generate inline")].rpartition("max_by")[2]
     assert "sum(weight" in between_sum_and_unfolding
     assert "Exchange" not in between_sum_and_unfolding
+
+
+def test_a_whole_run_keeps_to_its_number_of_jobs(spark, sample_dir):
+    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    before = jobs_so_far(spark)
+    with settings(spark, usual):
+        elt.elt_end_to_end(spark, sample_dir)
+    assert jobs_so_far(spark) - before <= 38
