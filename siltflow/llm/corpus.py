@@ -55,6 +55,17 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == F.col(name), "left_anti")
 
 
+def sample(rows: DataFrame, size: int, by: str) -> DataFrame:
+    """The ``size`` rows whose values of ``by`` hash lowest, however the rows are partitioned.
+
+    A limit alone would have every task send ``size`` rows to one place, so a count first tells how low
+    a hash has to be to stand a chance. Many equal values can leave the sample smaller.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    place = F.shiftrightunsigned(F.xxhash64(by), 2)
+    return rows.where(place < int(share * 2**62)).orderBy(place, by).limit(size)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.llm import crf, secret_examples
-from siltflow.llm.corpus import per_text, unused_name
+from siltflow.llm.corpus import per_text, sample, unused_name
 from siltflow.llm.secret_examples import Example
 from siltflow.llm.secret_features import features, tokens_of
 from siltflow.llm.words import Words, lists_of, running_total, struct_of
@@ -46,9 +46,8 @@ def train(
     Those are set into prose from at most ``max_background`` documents of at most
     ``max_background_chars``, chosen by a hash. Any in which the patterns find something is left out.
     """
-    texts = docs.select("text").where(F.octet_length("text") <= max_background_chars)
-    sample = texts.orderBy(F.xxhash64("text")).limit(max_background).collect()
-    background = [row.text for row in sample if not any(_pattern_spans(row.text))]
+    chosen = sample(docs.select("text"), max_background, "text").where(F.length("text") <= max_background_chars)
+    background = [row.text for row in sorted(chosen.collect()) if not any(_pattern_spans(row.text))]
     examples = [*labelled, *secret_examples.generate(background, generated)]
     texts = pa.array([example.text for example in examples], pa.large_string())
     tokens = tokens_of(texts)
