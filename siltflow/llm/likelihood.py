@@ -48,7 +48,7 @@ class Training:
     vocabulary_size: int = 8192
     radius: int = 2  # the tokens seen on each side
     embedding_size: int = 16
-    hidden_size: int = 31
+    hidden_size: int = 32
     epochs: int = 1
     shares: int = 3  # the parts of an epoch, after each of which the tasks' networks are averaged
     batch_tokens: int = 8192
@@ -69,7 +69,7 @@ def train(docs: DataFrame, training: Training | None = None) -> Model:
     training = training or Training()
     texts = docs.select("text")
     counts = stored(texts.mapInArrow(_token_counts, "text string, n long").groupBy("text").agg(F.sum("n").alias("n")))
-    common = counts.orderBy(F.desc("n"), "text").limit(training.vocabulary_size).toArrow()
+    common = _commonest(counts, training.vocabulary_size)
     frequencies = common["n"].to_numpy()
     frequencies = np.r_[(counts.agg(F.sum("n")).first()[0] or 0) - frequencies.sum() + 1, frequencies]
 
@@ -98,6 +98,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The first ``size`` tokens by count. A lower bound spares each task sending that many of its own."""
+    least = counts.select("n").distinct().orderBy(F.desc("n")).limit(size).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "text").limit(size).toArrow()
+
+
 def _spelling(counts: DataFrame) -> np.ndarray:
     """Learned from each distinct token once, since that is how rare tokens look."""
     found = counts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").sum("n").toArrow()

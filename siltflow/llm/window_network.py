@@ -17,7 +17,7 @@ import numpy as np
 
 
 class Layers(NamedTuple):
-    """The parts of a weight or gradient vector. Each output row ends with its bias."""
+    """The parts of a weight or gradient vector. The last hidden unit is always 1, which gives biases."""
 
     embeddings: np.ndarray
     mixing: np.ndarray
@@ -51,8 +51,8 @@ class Network(NamedTuple):
         return [
             (self.blank + 1, self.embedding_size),
             (2 * self.radius, self.embedding_size, self.hidden_size),
-            (len(self.class_bounds) - 1, self.hidden_size + 1),
-            (self.blank, self.hidden_size + 1),
+            (len(self.class_bounds) - 1, self.hidden_size),
+            (self.blank, self.hidden_size),
         ]
 
     def layers(self, vector: np.ndarray) -> Layers:
@@ -82,15 +82,18 @@ class Network(NamedTuple):
         layers, size = self.layers(weights), len(window) - 2 * self.radius
         sides = [slice(shift, shift + size) for shift in range(2 * self.radius + 1) if shift != self.radius]
         embedded = layers.embeddings.take(window, axis=0)
-        hidden = np.tanh(sum(embedded[side] @ mix for side, mix in zip(sides, layers.mixing, strict=True)))
+        hidden = embedded[sides[0]] @ layers.mixing[0]
+        for side, mix in zip(sides[1:], layers.mixing[1:], strict=True):
+            hidden += embedded[side] @ mix
+        np.tanh(hidden, out=hidden)
+        hidden[:, -1] = 1
 
         # In token order, the places of each class are adjacent and the blanks come last.
         inner = window[self.radius : self.radius + size]
-        order = np.argsort(inner)
+        order = np.argsort(inner.astype(np.min_scalar_type(self.blank)), kind="stable")
         bounds = np.searchsorted(inner[order], self.class_bounds)
         order = order[: bounds[-1]]
-        tokens, states = inner[order], np.ones((len(order), self.hidden_size + 1), np.float32)
-        states[:, :-1] = hidden.take(order, axis=0)
+        tokens, states = inner[order], hidden.take(order, axis=0)
 
         learning = gradient is not None
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -111,8 +114,9 @@ class Network(NamedTuple):
 
         if learning:
             pushes, moves = np.zeros_like(hidden), np.zeros((self.embedding_size, len(window)), np.float32)
-            pushes[order] = pulls[:, :-1]
-            pushes *= 1 - hidden * hidden
+            np.square(states, out=states)
+            pulls *= np.subtract(1, states, out=states)
+            pushes[order] = pulls
             for side, mix, slope in zip(sides, layers.mixing, slopes.mixing, strict=True):
                 slope[:] = embedded[side].T @ pushes
                 moves[:, side] += mix @ pushes.T
@@ -127,24 +131,32 @@ class RmsProp:
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
         self.weights, self.gradient = weights.copy(), np.zeros_like(weights)
-        self._squares, self._rate, self._steps = np.zeros_like(weights), rate, 0
+        self._squares, self._work = np.zeros_like(weights), np.empty_like(weights)
+        self._rate, self._steps = rate, 0
 
     def step(self) -> None:
         """Move the weights along ``gradient``."""
         self._steps += 1
-        self._squares += max(1 / self._steps, 0.02) * (self.gradient * self.gradient - self._squares)
-        self.weights += self._rate * self.gradient / np.sqrt(self._squares + 0.01)
+        # Every step works in one buffer, since fresh arrays would cost as much as the arithmetic.
+        work = np.square(self.gradient, out=self._work)
+        work -= self._squares
+        work *= max(1 / self._steps, 0.02)
+        self._squares += work
+        np.sqrt(np.add(self._squares, 0.01, out=work), out=work)
+        np.divide(self.gradient, work, out=work)
+        work *= self._rate
+        self.weights += work
 
 
 def _softmax(
     outputs: np.ndarray, states: np.ndarray, targets: np.ndarray, learning: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The targets' log-probabilities and, when learning, their gradient by the logits."""
-    logits, places = outputs @ states.T, np.arange(len(targets))
+    logits, places = outputs @ states.T, targets * len(targets) + np.arange(len(targets))
     logits -= logits.max(axis=0)
-    chosen = logits[targets, places]
+    chosen = logits.take(places)
     totals = np.exp(logits, out=logits).sum(axis=0)
     if learning:
         logits *= -1 / totals
-        logits[targets, places] += 1
+        logits.ravel()[places] += 1
     return chosen - np.log(totals), logits if learning else None
