@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
-# What a page's markup says of a block: nothing, that it is the article, or that it surrounds it.
-PLAIN, ARTICLE, FURNITURE = "plain", "article", "furniture"
+# What a page's markup says of a block, from "surrounds the article" over nothing to "is the article".
+FURNITURE, PLAIN, MAIN, ARTICLE = range(-1, 3)
 
 # HTML elements, by their effect on text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -32,6 +33,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # Words that make a name describe the layout or topic instead, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Names that mark the article: one of the first words, alone or followed by one of the second.
+_ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)?", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -42,18 +45,22 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     heading: bool
-    region: str
+    region: int
+    # Shared by the paragraphs and headings of one element. 0 for other blocks and those of the body.
+    family: int
 
 
 class _Element(NamedTuple):
     tag: str = ""
-    region: str = PLAIN
+    region: int = PLAIN
     unseen: bool = False
     link: bool = False
     heading: bool = False
-    # Inside an article's own header, whose headline belongs to the article.
-    title_area: bool = False
+    # Inside the header of a marked region: that region, to which the headline belongs.
+    headline_of: int = PLAIN
     block_tag: str = ""
+    number: int = 0
+    family: int = 0
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -74,6 +81,7 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._numbers = count(1)
         self._holder = self._open[0]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,7 +93,7 @@ class _BlockReader(HTMLParser):
             if around == "p" or (around == tag and tag in _ENDED_BY_SIBLING):
                 self.handle_endtag(around)
         if tag not in _VOID:
-            self._open.append(_opened(self._open[-1], tag, dict(attrs)))
+            self._open.append(_opened(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -105,22 +113,28 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._link_chars, self._holder.heading, self._holder.region))
+            holder = self._holder
+            self.blocks.append(Block(text, self._link_chars, holder.heading, holder.region, holder.family))
         self._parts, self._link_chars = [], 0
 
     def _breaks_block(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen
 
 
-def _opened(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
+def _opened(parent: _Element, tag: str, attrs: dict[str, str | None], number: int) -> _Element:
     """The state inside a new element, from that around it."""
-    named_furniture = bool(attrs) and tag not in ("html", "body", "main") and _names_furniture(attrs)
+    if tag in ("html", "body"):
+        return parent._replace(tag=tag)
+    names = " ".join(attrs.get(key) or "" for key in ("class", "id", "itemprop", "role")).split()
+    named_furniture = tag != "main" and any(map(_is_furniture, names))
     region = parent.region
     if tag in _FURNITURE or named_furniture:
         region = FURNITURE
-    elif tag == "main" or attrs.get("role") == "main" or (tag in _HEADINGS and parent.title_area):
-        region = ARTICLE
-    elif region == PLAIN and (tag == "article" or attrs.get("itemprop") == "articleBody"):
+    elif tag in _HEADINGS and parent.headline_of:
+        region = parent.headline_of
+    elif tag == "main" or attrs.get("role") == "main":
+        region = max(region, MAIN)
+    elif region != FURNITURE and tag not in _INLINE and any(map(_ARTICLE_NAME.fullmatch, [tag, *names])):
         region = ARTICLE
     hidden = "hidden" in attrs or bool(attrs.get("style") and _HIDING_STYLE.search(attrs["style"]))
     return _Element(
@@ -129,14 +143,13 @@ def _opened(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Elemen
         unseen=parent.unseen or tag in _UNSEEN or hidden or (named_furniture and tag in _INLINE),
         link=parent.link or (tag == "a" and "href" in attrs),
         heading=parent.heading or tag in _HEADINGS,
-        title_area=parent.title_area or (tag == "header" and parent.region == ARTICLE),
+        headline_of=max(parent.region, PLAIN) if tag == "header" else parent.headline_of,
         block_tag=parent.block_tag if tag in _INLINE else tag,
+        number=number,
+        family=parent.family if tag in _INLINE else parent.number * (tag == "p" or tag in _HEADINGS),
     )
 
 
-def _names_furniture(attrs: dict[str, str | None]) -> bool:
-    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PART.findall(name)]
-        if _FURNITURE_NAMES.intersection(parts[:1] + parts[-1:]) and _QUALIFIERS.isdisjoint(parts):
-            return True
-    return False
+def _is_furniture(name: str) -> bool:
+    parts = [part.lower() for part in _NAME_PART.findall(name)]
+    return not _FURNITURE_NAMES.isdisjoint(parts[:1] + parts[-1:]) and _QUALIFIERS.isdisjoint(parts)

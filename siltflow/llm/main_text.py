@@ -11,6 +11,7 @@ nearly good, ``h`` heading and ``s`` short.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,10 +22,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from siltflow.llm.corpus import per_text
-from siltflow.llm.html_blocks import ARTICLE, FURNITURE, blocks_of
+from siltflow.llm.html_blocks import FURNITURE, PLAIN, blocks_of
 from siltflow.llm.stop_words import STOP_WORDS
 
-_BLOCKS = "array<struct<text: string, link_chars: int, heading: boolean, region: string, stop_density: double>>"
+_BLOCKS = """array<struct<
+    text: string, link_chars: int, heading: boolean, region: int, family: int, stop_density: double>>"""
+_WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -33,8 +36,8 @@ class BlockRules:
 
     short_length: int = 70
     good_length: int = 200
-    low_stop_density: float = 0.15
-    good_stop_density: float = 0.25
+    low_stop_density: float = 0.08
+    good_stop_density: float = 0.2
     max_link_density: float = 0.25
     # Where the page itself says that a block is in the article, only a list of links is bad.
     max_article_link_density: float = 0.75
@@ -46,38 +49,42 @@ def extract(pages: DataFrame, rules: BlockRules | None = None) -> DataFrame:
 
     The text is empty if the html is null or empty or has no good block. Where a page marks an article,
     only blocks inside it are considered and its edges count as good neighbours, so short paragraphs
-    stay. The mark is ignored if the page's only running prose lies outside it.
+    stay. A mark around neither a heading nor prose is ignored if the page has those elsewhere.
     """
     rules = rules or BlockRules()
     measure = partial(_measured_blocks, rules.stop_words, to_arrow_type(DataType.fromDDL(_BLOCKS)))
-    label = partial(_first_pass, rules)
-
-    def has_good(blocks: str) -> Column:
-        return F.exists(blocks, lambda block: label(block) == "g")
-
-    return (
-        pages.select("page_id", "url", per_text(measure, _BLOCKS)("html").alias("blocks"))
-        .withColumn("article", F.filter("blocks", lambda block: block.region == ARTICLE))
-        .withColumn("marked", has_good("article") | ((F.size("article") > 0) & ~has_good("blocks")))
-        .withColumn("blocks", F.expr("if(marked, article, blocks)"))
-        .withColumn("labels", F.array_join(F.transform("blocks", lambda block: label(block)), ""))
-        .withColumn("good", _second_pass(F.col("labels"), edge=F.expr("if(marked, 'g', 'b')")))
-        .selectExpr("page_id", "url", "array_join(zip_with(blocks, good, (b, g) -> if(g, b.text, NULL)), ' ')")
-        .toDF("page_id", "url", "text")
-    )
+    labelled = F.transform("blocks", lambda block: block.withField("label", _first_pass(rules, block)))
+    steps = {
+        "blocks": labelled,
+        "mark": F.expr(
+            "coalesce(array_max(filter(blocks, b -> b.label IN ('g', 'h')).region), array_max(blocks.region))"
+        ),
+        "considered": F.expr(f"if(mark > {PLAIN}, filter(blocks, b -> b.region >= mark), blocks)"),
+        # A short paragraph is nearly good if it stands in the same element as a good one.
+        "families": F.expr("array_distinct(filter(blocks, b -> b.label = 'g' AND b.family > 0).family)"),
+        "labels": F.expr(
+            "transform(considered, b -> if(b.label = 's' AND array_contains(families, b.family), 'n', b.label))"
+        ),
+        "good": _second_pass(F.array_join("labels", ""), edge=F.expr(f"if(mark > {PLAIN}, 'g', 'b')")),
+        "text": F.expr("array_join(zip_with(considered, good, (b, g) -> if(g, b.text, NULL)), ' ')"),
+    }
+    pages = pages.select("page_id", "url", per_text(measure, _BLOCKS)("html").alias("blocks"))
+    for name, step in steps.items():
+        pages = pages.withColumn(name, step)
+    return pages.select("page_id", "url", "text")
 
 
 def _first_pass(rules: BlockRules, block: Column) -> Column:
     """A block's label, from the block alone."""
-    length, in_article = F.length(block.text), block.region == ARTICLE
-    link_limit = F.when(in_article, rules.max_article_link_density).otherwise(rules.max_link_density)
+    length, marked = F.length(block.text), block.region > PLAIN
+    link_limit = F.when(marked, rules.max_article_link_density).otherwise(rules.max_link_density)
     return (
         F.when(block.region == FURNITURE, "b")
-        .when(block.heading & (in_article | (block.link_chars == 0)), "h")
+        .when(block.heading & (marked | (block.link_chars == 0)), "h")
         .when(block.link_chars > link_limit * length, "b")
-        .when(length < rules.short_length, F.when(in_article, "n").otherwise("s"))
-        .when(block.stop_density < rules.low_stop_density, F.when(in_article, "n").otherwise("b"))
-        .when(in_article, "g")
+        .when(length < rules.short_length, F.when(marked, "n").otherwise("s"))
+        .when(block.stop_density < rules.low_stop_density, F.when(marked, "n").otherwise("b"))
+        .when(marked, "g")
         .when((block.stop_density >= rules.good_stop_density) & (length >= rules.good_length), "g")
         .otherwise("n")
     )
@@ -114,8 +121,8 @@ def _reach(run: Column, letters: str) -> Column:
 
 def _measured_blocks(stop_words: frozenset[str], kind: pa.DataType, pages: pa.Array) -> pa.Array:
     def stop_density(text: str) -> float:
-        words = text.lower().split()
-        return sum(map(stop_words.__contains__, words)) / len(words)
+        words = _WORD.findall(text.lower())
+        return sum(map(stop_words.__contains__, words)) / max(len(words), 1)
 
     blocks = [[(*block, stop_density(block.text)) for block in blocks_of(html)] for html in pages.to_pylist()]
     return pa.array(blocks, kind)

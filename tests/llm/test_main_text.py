@@ -30,6 +30,9 @@ CASES = {
         f"{FIRST} {FIRST[:90].strip()}"
     ),
     f'<body class="has-sidebar"><div id="cookie-notice">{SECOND}</div><p>{FIRST}</p><div class="userComments"><p>{SECOND}': FIRST,
+    f"<div>Sale</div><div><p>Monday.<p>{FIRST}<p>The end.</div><p>Imprint": f"Monday. {FIRST} The end.",
+    f'<main><div class="post-body">{FIRST}</div><div>Ann wrote</div><div>{SECOND}</div></main>': FIRST,
+    f"<article><h1>Brief</h1></article><div>{SECOND}</div>": "Brief",
     # A marked article keeps its short and odd blocks, and loses what is set into it.
     "<article><h1>Hi</h1><p><b>Hi<br></article><p>Outside": "Hi Hi",
     f'<article><p>One</p><div class="ad">{SECOND}</div><p>Two</p><aside>x</aside><p>{KEYWORDS}</article>': f"One Two {KEYWORDS}",
