@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from siltflow.llm.abuse_features import FEATURES, TIERS, Lexicon, features, terms_of, words_of
 from siltflow.llm.boosting import Classifier, fit_classifier
-from siltflow.llm.corpus import per_text, stored
+from siltflow.llm.corpus import per_text, sample, stored
 from siltflow.llm.sketches import shingle_sets
 from siltflow.llm.words import distinct, lists_of, row_chunks
 
@@ -68,17 +68,15 @@ def is_held_out(doc_id: Column) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """One ``text`` for each ``family`` of near copies and label, with the family's ``fold``."""
-    chosen = (
+    labelled = stored(
         labels.where("toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("int(max(int(toxic)) > 0) AS toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
     return stored(
         docs.select("doc_id", "text")
-        .join(F.broadcast(stored(chosen)), "doc_id")
+        .join(F.broadcast(sample(labelled, max_examples, "doc_id")), "doc_id")
         .withColumn("family", per_text(_least_shingles, "long")("text"))
         .groupBy("family", "toxic")
         .agg(F.min("text").alias("text"))
