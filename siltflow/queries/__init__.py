@@ -8,6 +8,7 @@ The folder holds these tables, each as ``<name>.parquet``:
 
 =================== ==============================================================================
 ``api_pages``       Saved responses of the paged API, one row per page.
+``issue_pages``     The same for issues.
 ``repo_feed``       Delivered repository records, typed and nested, with times as ISO text.
 ``repo_json``       Lines of a JSON export whose shape drifts.
 ``raw_repos``       Landed repository versions, flattened, with ``raw_repo_topics`` as child table.
