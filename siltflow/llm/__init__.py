@@ -6,6 +6,7 @@ Nothing else in the library imports this package. Its operators take a DataFrame
 * A null text counts as the empty text, and a null id is carried through like any other id.
 * A report has one row for each input row, so repeated rows give repeated results, and an empty
   table gives an empty result with the usual columns.
+* Bytes that are not UTF-8 count as the replacement character, except where bytes are compared.
 * Other columns are never read, whatever their names. Filters return them untouched.
 * Texts are processed whole. The only limit on their length is that one must fit in a task.
 """

@@ -17,7 +17,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def row_key() -> Column:
     """A join key that tells rows apart even if their ids are null or repeated with other texts."""
-    return F.struct("doc_id", F.hash("text").alias("checksum"))
+    return F.struct("doc_id", F.xxhash64("text").alias("checksum"))
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
@@ -28,7 +28,8 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable
             yield from map(function, chunks(texts))
 
     # Otherwise Spark would evaluate it a second time for a filter on its result.
-    return F.arrow_udf(apply, returns).asNondeterministic()
+    applied = F.arrow_udf(apply, returns).asNondeterministic()
+    return lambda text: applied(F.make_valid_utf8(text))
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def scan(
 
 def _containment_join(blocks: DataFrame, templates: list[tuple[str, set[str]]], share: Fraction) -> DataFrame:
     """Each block with each template of whose words it has at least ``share``."""
-    # One count per template word reaches the driver, however large the corpus is.
+    # Only one count per template word is fetched, however large the corpus is.
     counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
     order = sorted(set().union(*(words for _, words in templates)), key=lambda w: (counts.get(w, 0), w))
 

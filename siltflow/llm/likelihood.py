@@ -67,7 +67,7 @@ class Model(NamedTuple):
 def train(docs: DataFrame, training: Training | None = None) -> Model:
     """Count and train on all of ``docs``. The weights depend a little on how those are partitioned."""
     training = training or Training()
-    texts = docs.select("text")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
     counts = stored(texts.mapInArrow(_token_counts, "text string, n long").groupBy("text").agg(F.sum("n").alias("n")))
     common = _commonest(counts, training.vocabulary_size)
     frequencies = common["n"].to_numpy()

@@ -52,7 +52,7 @@ def encode(docs: DataFrame, model: bytes, check_every: int = 16) -> DataFrame:
             for texts in chunks(batch):
                 yield encoder.encode(texts.to_pylist(), check_every)
 
-    return docs.select("doc_id", F.arrow_udf(apply, "array<int>")("text").alias("ids"))
+    return docs.select("doc_id", F.arrow_udf(apply, "array<int>")(F.make_valid_utf8("text")).alias("ids"))
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_bucket: int = 2_000)
     cut a character. A null text has no bytes. ``max_bucket`` changes only how the work is divided.
     """
     texts = docs.select(row_key().alias("key"), "text")
-    place = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, checksum int"
+    place = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, checksum long"
 
     dictionary = (
         texts.mapInArrow(partial(_phrase_rows, length), f"{place}, phrase long, span long")

@@ -46,7 +46,8 @@ def train(
     Those are set into prose from at most ``max_background`` documents of at most
     ``max_background_chars``, chosen by a hash. Any in which the patterns find something is left out.
     """
-    chosen = sample(docs.select("text"), max_background, "text").where(F.length("text") <= max_background_chars)
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    chosen = sample(texts, max_background, "text").where(F.length("text") <= max_background_chars)
     background = [row.text for row in sorted(chosen.collect()) if not any(_pattern_spans(row.text))]
     examples = [*labelled, *secret_examples.generate(background, generated)]
     texts = pa.array([example.text for example in examples], pa.large_string())

@@ -75,7 +75,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
     return stored(
-        docs.select("doc_id", "text")
+        docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         .join(F.broadcast(sample(labelled, max_examples, "doc_id")), "doc_id")
         .withColumn("family", per_text(_least_shingles, "long")("text"))
         .groupBy("family", "toxic")

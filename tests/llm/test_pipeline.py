@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from siltflow.llm import pieces, queries
@@ -25,21 +26,26 @@ QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["no rows", "null texts"])
+@pytest.fixture(scope="module", params=["no rows", "nulls", "broken bytes"])
 def barren(request, spark, sample_dir, tmp_path_factory) -> tuple[Path, int]:
-    """A folder of tables without any text, and the number of rows in each."""
+    """A folder of tables without any proper text, and the number of rows in each."""
     folder, size = tmp_path_factory.mktemp("barren"), 0 if request.param == "no rows" else 3
     for name in ("documents", "pages", "labels", "benchmark"):
         rows = read_table(spark, sample_dir, name).limit(size)
-        nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in rows.dtypes[1:])
-        rows.selectExpr(rows.columns[0], *nulls).write.parquet(f"{folder}/{name}.parquet")
+        key = rows.columns[0]
+        # These bytes are made up to be invalid as UTF-8.
+        text = f"string(X'61FFC3') || '{name}' || {key} || string(X'E282')"
+        values = {"string": text} if request.param == "broken bytes" else {}
+        columns = (f"CAST({values.get(kind, 'NULL')} AS {kind}) AS {c}" for c, kind in rows.dtypes[1:])
+        rows.selectExpr(key, *columns).write.parquet(f"{folder}/{name}.parquet")
     return folder, size
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_tables_without_text_give_a_row_for_each_row(spark, barren, query):
+def test_tables_without_proper_text_give_a_row_for_each_row(spark, barren, query):
     folder, size = barren
-    assert len(query(spark, str(folder)).collect()) == size
+    result = query(spark, str(folder))
+    assert len(result.select(F.hash(*result.columns)).collect()) == size
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
