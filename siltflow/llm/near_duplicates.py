@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.llm import sketches
@@ -128,67 +128,62 @@ def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similari
         .selectExpr("node", "n_shingles", "pivot", "pivot.node AS other")
         .distinct()
     )
-    return (
-        _join(pairs.join(sets, "node"), sets.toDF("other", "theirs"), "other")
-        .where(
-            f"{100 + similarity.percent}L * size(array_intersect(shingles, theirs))"
-            f" >= {similarity.percent} * (n_shingles + pivot.n_shingles)"
-        )
-        .select("node", "pivot")
-    )
+    both = _join(pairs.join(sets, "node"), sets.toDF("other", "theirs"), "other")
+    shared = "size(array_intersect(shingles, theirs))"
+    return both.where(_is_similar(shared, "n_shingles + pivot.n_shingles", similarity)).select("node", "pivot")
 
 
 def _other_links(labelled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a`` to ``b`` that connect all labels which have similar members in one bucket."""
-    undecided = stored(_with_several_labels(labelled.select("bucket", "node", "label", "n_shingles"), "bucket"))
+    is_mixed = F.expr("min(label) != max(label) AS mixed")
+    buckets = labelled.groupBy("bucket").agg(is_mixed, F.min("n_shingles").alias("smallest")).where("mixed")
+    undecided = stored(_join(labelled.select("bucket", "node", "label", "n_shingles"), buckets, "bucket"))
+
     held = undecided.select("node", "label").distinct().join(sets, "node")
-    foreign = _with_several_labels(held.select("node", "label", F.explode("shingles").alias("shingle")), "shingle")
-    hopeful = stored(
-        undecided.join(foreign.groupBy("node").count(), "node").where(
-            f"100 * count >= {similarity.percent} * n_shingles"
-        )
-    )
+    held = held.select("node", "label", F.explode("shingles").alias("shingle"))
+    foreign = _join(held, held.groupBy("shingle").agg(is_mixed).where("mixed"), "shingle", "left_semi")
+    could_link = _is_similar("count", "n_shingles + smallest", similarity)
+    hopeful = stored(undecided.join(foreign.groupBy("node").count(), "node").where(could_link))
 
     def forest(cell: pa.Table) -> pa.Table:
         return _spanning_forest(cell, similarity.percent)
 
     cells = _cells(hopeful, similarity).join(sets, "node")
-    return cells.groupBy("bucket", "cell").applyInArrow(forest, "a long, b long")
+    return cells.groupBy("largest", "cell").applyInArrow(forest, "a long, b long")
 
 
-def _with_several_labels(rows: DataFrame, by: str) -> DataFrame:
-    mixed = rows.groupBy(by).agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
-    return _join(rows, mixed, by, "left_semi")
+def _is_similar(shared: str, sizes: str, similarity: Similarity) -> Column:
+    """Whether two sets whose ``sizes`` add up to so much are similar if they share so many."""
+    return F.expr(f"{100 + similarity.percent}L * {shared} >= {similarity.percent} * ({sizes})")
 
 
 def _cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lay a grid over each bucket: its rows hold those outside the largest label, its columns all."""
+    """Lay a grid over the buckets of each ``largest`` label: its rows hold the others, its columns all.
+
+    A family meets the same outsiders in many bands, and taking those buckets together compares it once.
+    """
     load = F.greatest("n_shingles", F.lit(similarity.cell_shingles // similarity.cell_sets))
-    grids = (
+    leaders = (
         members.groupBy("bucket", "label")
-        .agg(F.sum(load).alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster"))
+        .count()
         .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(load, label)).label AS largest"),
-            F.expr(f"ceil((sum(load) - max(load)) / {similarity.cell_shingles}) AS n_rows"),
-            F.expr(f"ceil(sum(load) / {similarity.cell_shingles}) AS n_columns"),
-            F.bit_xor("roster").alias("roster"),
-        )
-        .where("n_rows > 0")
-        # The same members often meet in several bands.
-        .groupBy("roster", "largest", "n_rows", "n_columns")
-        .agg(F.min("bucket").alias("bucket"))
+        .agg(F.expr("max(struct(count, label)).label AS largest"), F.count("*").alias("labels"))
+        .where("labels > 1")
+    )
+    grouped = stored(_join(members, leaders, "bucket").select("largest", "node", "label", "n_shingles").distinct())
+    grids = grouped.groupBy("largest").agg(
+        F.ceil(F.sum(F.when(F.expr("label != largest"), load)) / similarity.cell_shingles).alias("n_rows"),
+        F.ceil(F.sum(load) / similarity.cell_shingles).alias("n_columns"),
     )
     return (
-        _join(members, grids, "bucket")
+        _join(grouped, grids, "largest")
         .withColumn("i", F.expr("if(label = largest, -1, pmod(hash(node), n_rows))"))
         .withColumn("j", F.expr("pmod(xxhash64(node), n_columns)"))
         .withColumn("across", F.expr("if(i < 0, array(), sequence(i * n_columns, (i + 1) * n_columns - 1))"))
         .withColumn("down", F.expr("sequence(j, n_rows * n_columns - 1, n_columns)"))
         .withColumn("cell", F.explode(F.array_union("across", "down")))
-        .selectExpr(
-            "bucket", "cell", "node", "label", "cell DIV n_columns = i AS in_row", "cell % n_columns = j AS in_column"
-        )
+        .withColumns({"in_row": F.expr("cell DIV n_columns = i"), "in_column": F.expr("cell % n_columns = j")})
+        .select("largest", "cell", "node", "label", "in_row", "in_column")
     )
 
 
