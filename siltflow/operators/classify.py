@@ -56,7 +56,9 @@ class NaiveBayes:
             F.floor(F.log("examples") * _SCALE).alias("prior"),
             F.floor(lift * _SCALE).alias("weight"),
         )
-        by_token = weights.groupBy("token").agg(F.collect_list(F.struct("label", "prior", "weight")).alias("labels"))
+        by_token = weights.groupBy("token").agg(
+            F.collect_list(F.struct("label", "prior", "weight")).alias("labels")
+        )
         return cls(by_token, commonest, math.floor(math.log(most_examples or 1) * _SCALE))
 
     def predict(self, rows: DataFrame, tokens: DataFrame, key: str, name: str) -> DataFrame:

@@ -45,7 +45,9 @@ class Shape:
         """Reduce a ``field_census`` by run in Spark, and fetch one row per path."""
         debut = F.struct(RUN, "count")
         rows = census.groupBy("keys").agg(*(F.min(F.when(F.col("kind") == k, debut)).alias(k) for k in KINDS))
-        return cls({tuple(row["keys"]): {k: tuple(row[k]) for k in KINDS if row[k]} for row in rows.collect()})
+        return cls(
+            {tuple(row["keys"]): {k: tuple(row[k]) for k in KINDS if row[k]} for row in rows.collect()}
+        )
 
     def kinds_by_path(self) -> dict[Path, set[str]]:
         """The kinds of value at each path over all runs, in a stable order."""
@@ -170,7 +172,9 @@ def _dotted(keys: Path) -> str:
 
 def _rivals(paths: Collection[Path]) -> Column:
     """A JSON object of the values at ``paths``, by their own spellings, if a record has several."""
-    values = F.create_map(*(part for keys in paths for part in (F.lit(_dotted(keys)), field(DOCUMENT, *keys))))
+    values = F.create_map(
+        *(part for keys in paths for part in (F.lit(_dotted(keys)), field(DOCUMENT, *keys)))
+    )
     present = F.map_filter(values, lambda _, value: value.isNotNull())
     return F.when(F.size(present) > 1, F.to_json(present))
 

@@ -186,15 +186,17 @@ def _report_collisions(lake: Lake, resource: Resource, tables: dict[str, DataFra
     """Count, per load and column, the rows in which several keys map to that column."""
     found = [
         rows.where(F.col(column).isNotNull()).select(
-            F.lit(name).alias("table_name"), F.lit(column.removesuffix(COLLIDED)).alias("column_name"), LOAD_ID
+            F.lit(name).alias("table_name"),
+            F.lit(column.removesuffix(COLLIDED)).alias("column_name"),
+            LOAD_ID,
         )
         for name, rows in tables.items()
         for column in rows.columns
         if column.endswith(COLLIDED)
     ]
     if found:
-        counts = stack(found).groupBy("table_name", "column_name", LOAD_ID).agg(F.count("*").alias("row_count"))
-        report_problems(lake.control(resource.name, COLLISIONS), counts, "columns of loads have colliding keys")
+        counts = stack(found).groupBy(*found[0].columns).agg(F.count("*").alias("row_count"))
+        report_problems(lake.control(resource.name, COLLISIONS), counts, "loaded columns have colliding keys")
 
 
 def _quarantine(lake: Lake, resource: Resource, delivered: DataFrame, batches: DataFrame) -> None:

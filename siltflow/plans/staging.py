@@ -87,7 +87,8 @@ def refresh_staging(
     newest = newest.withColumn("_is_staged", model.keeps(newest))
     indexed = [*key, *map(ranked_column, order), "_is_staged"]
     stored, known = table.read(model.schema), index.read(newest.select(*indexed).schema)
-    if done.isEmpty():
+    starts_over = done.isEmpty()
+    if starts_over:
         stored, known = stored.limit(0), known.limit(0)
 
     before = known.select(*key, rank(order).alias("_rank"), F.col("_is_staged").alias("_was_staged"))
@@ -97,18 +98,24 @@ def refresh_staging(
     action = F.when(F.col("_was_staged"), "update").otherwise("insert").alias(ACTION)
     new_rows = stage(winners, model, action)
 
-    untouched = stored.join(changed_keys.toDF(*model.key), list(model.key), "left_anti")
-    rows = stack([new_rows.drop(ACTION), untouched])
-    written = table.replace(rows.orderBy(F.desc_nulls_last(model.time_column), *model.key))
-    index.replace(stack([winners.select(*indexed), known.join(changed_keys, key, "left_anti")]))
+    if found["rows"] or starts_over:
+        untouched = stored.join(changed_keys.toDF(*model.key), list(model.key), "left_anti")
+        rows = stack([new_rows.drop(ACTION), untouched])
+        written = table.replace(rows.orderBy(F.desc_nulls_last(model.time_column), *model.key))
+        index.replace(stack([winners.select(*indexed), known.join(changed_keys, key, "left_anti")]))
+        outcome = step("staging", model.name, WRITTEN, written.row_count)
+    else:
+        outcome = skipped("staging", model.name, "the new loads change nothing")
     applied.append(small_table(lake.spark, [{LOAD_ID: load} for load in due], _LOAD_IDS).coalesce(1))
 
     deleted = winners.where("_was_staged AND NOT _is_staged").select(*key, F.lit("delete"))
     changes = stack([new_rows, deleted.toDF(*model.key, ACTION)])
-    return Refresh(step("staging", model.name, WRITTEN, written.row_count), changes)
+    return Refresh(outcome, changes)
 
 
-def _with_list_sizes(lake: Lake, model: StagingModel, raw: DataFrame, loads: list[str] | None = None) -> DataFrame:
+def _with_list_sizes(
+    lake: Lake, model: StagingModel, raw: DataFrame, loads: list[str] | None = None
+) -> DataFrame:
     for column in model.columns:
         if column.rows_in:
             children = lake.raw(column.rows_in).read(f"{PARENT_ID} string", loads=loads)

@@ -39,6 +39,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _CONCURRENT_JOBS = 8
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -86,10 +87,19 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that later steps read only the columns they need."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like ``materialize``, but as Parquet that lasts until the application ends.
+
+    Later steps read only the columns they need, and the shuffle files that led here are freed at once.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def small_table(

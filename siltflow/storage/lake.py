@@ -103,7 +103,9 @@ class Lake:
     def superseded(self) -> list[str]:
         """The folders of all tables that no new reader will open, for a retention job to clear."""
         paths = {_table_beside(path) for path in self._in_each_area("*")}
-        return [old for path in sorted(paths) for old in Table(self.spark, path, self.is_recorded).superseded()]
+        return [
+            old for path in sorted(paths) for old in Table(self.spark, path, self.is_recorded).superseded()
+        ]
 
     def visible(self, table: Table, schema: str | StructType | None = None) -> DataFrame:
         """The rows of ``table`` that completed loads wrote. A ``schema`` must have the load id."""
@@ -134,7 +136,9 @@ class Lake:
     def _in_each_area(self, pattern: str) -> list[str]:
         """The matches of ``pattern`` in all folders that hold tables."""
         areas = (f"raw/{self.dataset}", "staging", "marts", f"control/{self.dataset}/of/*")
-        found = [path for area in areas for path in folders.matching(self.spark, f"{self.root}/{area}/{pattern}")]
+        found = [
+            path for area in areas for path in folders.matching(self.spark, f"{self.root}/{area}/{pattern}")
+        ]
         return found + folders.matching(self.spark, f"{parent_of(self.audit.path)}/{pattern}")
 
 

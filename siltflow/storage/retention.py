@@ -18,6 +18,8 @@ from siltflow.storage import folders
 from siltflow.storage.folders import name_of, parent_of
 
 SUCCESS, COLUMNS = "_SUCCESS", "_columns.json"
+# The writer option that has Spark leave its marker, which some clusters turn off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 SUPERSEDED = "superseded"
 
 # Folders that this process makes carry its mark in their names. Spark names the files.

@@ -31,7 +31,16 @@ from siltflow.functions.lineage import LOAD_ID
 from siltflow.session import small_table
 from siltflow.storage import folders
 from siltflow.storage.folders import name_of, parent_of
-from siltflow.storage.retention import COLUMNS, SUCCESS, SUPERSEDED, claim, new_name, retire, side_folder
+from siltflow.storage.retention import (
+    COLUMNS,
+    MARK_SUCCESS,
+    SUCCESS,
+    SUPERSEDED,
+    claim,
+    new_name,
+    retire,
+    side_folder,
+)
 
 _REPLACE, _APPEND, _LOADS = "replace", "append", "loads"
 _ANY_WRITE = "[0-9]*-*-*-*"
@@ -97,9 +106,11 @@ class Table:
         newest = self._home()
         if newest == self.path:
             return
-        replacements = folders.matching(self.spark, f"{side_folder(self.path)}/{_ANY_WRITE}")
-        for folder in [*(r for r in replacements if r < newest), *folders.matching(self.spark, self.path)]:
-            retire(self.spark, folder, self.path)
+        for folder in folders.matching(self.spark, f"{side_folder(self.path)}/{_ANY_WRITE}"):
+            if folder < newest:
+                retire(self.spark, folder, self.path)
+        if folders.exists(self.spark, self.path):
+            retire(self.spark, self.path, self.path)
         folders.move(self.spark, newest, self.path)
 
     def append(self, rows: DataFrame) -> Written:
@@ -124,7 +135,7 @@ class Table:
 
         A stop midway leaves rows doubled, so this suits only tables in which a repeat means nothing.
         """
-        parts = [_Part.of(write, write) for write in self._finished(self._home(), _APPEND)]
+        parts = self._appends(self._home())
         if len(parts) > 1:
             self.append(self._scan(parts, self._columns(parts)).distinct().hint("rebalance"))
             for part in parts:
@@ -140,7 +151,9 @@ class Table:
         home = self._home()
         return bool(self._whole(home) or self._loads(home)[0])
 
-    def read(self, schema: str | StructType | None = None, *, loads: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, schema: str | StructType | None = None, *, loads: Collection[str] | None = None
+    ) -> DataFrame:
         """The table as it is now, with columns aligned by name.
 
         With a ``schema``, columns that no file has are null and a missing table is empty. With
@@ -153,8 +166,9 @@ class Table:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
         if loads is None:
-            apart = list(by_load.values())
-            wanted = F.col(LOAD_ID).isNull() | ~F.col(LOAD_ID).isin(list(by_load)) if whole and apart else None
+            apart, wanted = list(by_load.values()), None
+            if whole and apart:
+                wanted = F.col(LOAD_ID).isNull() | ~F.col(LOAD_ID).isin(list(by_load))
         else:
             apart = [by_load[load] for load in loads if load in by_load]
             others = [load for load in loads if load not in by_load]
@@ -165,7 +179,7 @@ class Table:
 
     def read_appended(self, schema: StructType) -> DataFrame:
         """The rows that were appended since the last replacement."""
-        return self._scan([_Part.of(write, write) for write in self._finished(self._home(), _APPEND)], schema)
+        return self._scan(self._appends(self._home()), schema)
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes. Ask while no job is writing the table."""
@@ -188,14 +202,14 @@ class Table:
             writer = counted.write
         folders.write_line(self.spark, f"{folder}/{COLUMNS}", columns)
         try:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "append")
+            writer.option(MARK_SUCCESS, True).parquet(folder, "append")
         except Exception:
             retire(self.spark, folder, self.path)
             raise
         return Written(self.spark, folder, rows.schema, counter.get["rows"])
 
     def _finished(self, parent: str, kind: str) -> list[str]:
-        return [parent_of(marker) for marker in folders.matching(self.spark, f"{parent}/[0-9]*-{kind}/{SUCCESS}")]
+        return list(map(parent_of, folders.matching(self.spark, f"{parent}/[0-9]*-{kind}/{SUCCESS}")))
 
     def _home(self) -> str:
         """Where the table is: at ``path``, unless a replacement counts that has not moved there yet."""
@@ -205,9 +219,12 @@ class Table:
                 return folder
         return self.path
 
+    def _appends(self, home: str) -> list[_Part]:
+        return [_Part.of(write, write) for write in self._finished(home, _APPEND)]
+
     def _whole(self, home: str) -> list[_Part]:
         """The last replacement and the appends since."""
-        parts = [_Part.of(write, write) for write in self._finished(home, _APPEND)]
+        parts = self._appends(home)
         if folders.exists(self.spark, f"{home}/{SUCCESS}"):
             is_alone = not folders.matching(self.spark, f"{home}/{_ANY_WRITE}")
             parts.insert(0, _Part(home if is_alone else f"{home}/*.parquet", home))

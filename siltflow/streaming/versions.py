@@ -159,6 +159,10 @@ def _new_winners(versions: DataFrame, mart: RunningMart) -> DataFrame:
     changes = (
         ranked.mapInArrow(partial(state.one_per_key, list(mart.key)), ranked.schema)
         .groupBy(*mart.key)
-        .applyInPandasWithState(state.new_winner, state.CHANGE_SCHEMA, state.WINNER_SCHEMA, "append", "NoTimeout")
+        .applyInPandasWithState(
+            state.new_winner, state.CHANGE_SCHEMA, state.WINNER_SCHEMA, "append", "NoTimeout"
+        )
+    )
+    return changes.select(
+        *(F.from_json(c, wrapped, EXACT_TIMES)[CONTRIBUTION].alias(c) for c in changes.columns)
     )
-    return changes.select(*(F.from_json(c, wrapped, EXACT_TIMES)[CONTRIBUTION].alias(c) for c in changes.columns))

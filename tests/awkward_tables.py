@@ -115,14 +115,18 @@ class Generator(Random):
             "load_log": self.audit_trail(),
             "cursor_state": [self.cursor(org) for org in [*ORGS[:-2], "idle"]],
             "repo_feed": self.with_repeats([self.delivery(n) for n in range(240)]),
-            "api_pages": self.with_repeats([page for n in range(70) for page in self.fetch(n, self.drifting_record)]),
+            "api_pages": self.with_repeats(
+                [page for n in range(70) for page in self.fetch(n, self.drifting_record)]
+            ),
             "repo_json": [self.line(n) for n in range(260)],
             "events": self.with_repeats([self.event() for _ in range(120)]),
             "raw_schema": [
                 {"column_name": name, "data_type": kind, "is_nullable": True, "since_version": version}
                 for name, kind, version in [("id", "bigint", 1), ("mirror_url", None, 2), ("never", None, 4)]
             ],
-            "issue_pages": self.with_repeats([p for n in range(70) for p in self.fetch(n, self.listed_issue)]),
+            "issue_pages": self.with_repeats(
+                [p for n in range(70) for p in self.fetch(n, self.listed_issue)]
+            ),
         }
 
     def rarely(self) -> bool:

@@ -235,7 +235,9 @@ def test_a_load_that_completes_during_a_refresh_is_not_skipped(spark, lake, monk
 def test_a_daily_mart_keeps_what_lies_behind_its_window(spark, lake):
     def refresh(as_of, *rows):
         landed = raw_rows(spark, [("1", 1, "n", stars, 0, "Go", day, None) for day, stars in rows])
-        return refresh_daily_mart(lake, UPDATES_PER_DAY, stage(landed, STAGED_REPOS), Lookback(2, as_of)).status
+        return refresh_daily_mart(
+            lake, UPDATES_PER_DAY, stage(landed, STAGED_REPOS), Lookback(2, as_of)
+        ).status
 
     early, late = [("03-01", 1), ("03-09", 2), (None, 9)], [("03-08 23:59:59", 3), ("03-09", 5), ("04-01", 4)]
     assert refresh("2024-03-10", *early) == "written"
@@ -253,13 +255,20 @@ def test_a_daily_mart_keeps_what_lies_behind_its_window(spark, lake):
 @pytest.mark.parametrize("mode", ["merge", "incremental"])
 def test_issues_go_from_pages_to_their_mart_beside_repositories(spark, lake, mode):
     def issue(key, repo_id, day, **fields):
-        return {"id": key, "repo_id": repo_id, "title": "t", "updated_at": f"2024-03-{day}T00:00:00Z", **fields}
+        return {
+            "id": key, "repo_id": repo_id, "title": "t", "updated_at": f"2024-03-{day}T00:00:00Z", **fields
+        }
 
     first = [issue(1, 7, 25, labels=[{"name": "old"}]), issue(2, 7, 26, comments=4), issue(3, 7, 10)]
     second = [issue(1, 7, 27, state="open", comments="12", labels=[None, {"name": "bug"}]), issue(4, 8, 28)]
     issue_pages = listing(spark, first, []).union(listing(spark, second, [], fetch_id=2, run_no=2))
     repo_pages = listing(spark, [{"id": 7, "name": "seven", "updated_at": "2024-03-30T00:00:00Z"}], [])
-    sources = [Source(REPOS, STAGED_REPOS, saved_pages(repo_pages)), Source(ISSUES, STAGED_ISSUES, saved_pages(issue_pages))]
+    sources = [
+        Source(REPOS, STAGED_REPOS, saved_pages(repo_pages)),
+        Source(ISSUES, STAGED_ISSUES, saved_pages(issue_pages)),
+    ]
     for _ in range(2):
         run_elt(lake, sources, [ISSUES_PER_REPO], as_of=AS_OF, mode=mode)
-        assert bag(lake.mart("issues_per_repo").read()) == bag([(7, "seven", "Unknown", 2, 1, 4, 2), (8, None, None, 1, 0, 0, 0)])
+        assert bag(lake.mart("issues_per_repo").read()) == bag(
+            [(7, "seven", "Unknown", 2, 1, 4, 2), (8, None, None, 1, 0, 0, 0)]
+        )

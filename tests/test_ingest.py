@@ -144,7 +144,11 @@ def test_new_fields_widen_the_schema_and_misfits_are_kept(spark, lake):
 
 def test_values_whose_keys_collide_are_kept_and_reported(spark, lake):
     both = {"id": 1, "updated_at": day(1), "docsUrl": "b", "docs_url": "a", "votes": {"+1": 3, "-1": 0}}
-    ingest(lake, LISTED_REPOS, page_delivery(listing(spark, [both, {"id": 2, "updated_at": day(1), "docsUrl": "c"}], [])))
+    ingest(
+        lake,
+        LISTED_REPOS,
+        page_delivery(listing(spark, [both, {"id": 2, "updated_at": day(1), "docsUrl": "c"}], [])),
+    )
     assert bag(read_raw(lake, "repos"), "docs_url", "`docs_url$collided`", "`votes___1$collided`") == bag(
         [("a", '{"docs_url":"a","docsUrl":"b"}', '{"votes.+1":3,"votes.-1":0}'), ("c", None, None)]
     )
@@ -155,7 +159,9 @@ def test_values_whose_keys_collide_are_kept_and_reported(spark, lake):
 @pytest.mark.parametrize(("tolerance", "stored_type"), [(0.25, "bigint"), (0, "string")])
 def test_a_resource_says_how_many_misfits_a_new_column_tolerates(spark, lake, tolerance, stored_type):
     records = [{"id": n, "updated_at": day(1), "size": size} for n, size in enumerate([1, 2, 3, "big"])]
-    ingest(lake, replace(LISTED_REPOS, misfit_tolerance=tolerance), page_delivery(listing(spark, records, [])))
+    ingest(
+        lake, replace(LISTED_REPOS, misfit_tolerance=tolerance), page_delivery(listing(spark, records, []))
+    )
     assert dict(read_raw(lake, "repos").dtypes)["size"] == stored_type
 
 

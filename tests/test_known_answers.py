@@ -20,7 +20,9 @@ def d(text):
 
 
 def page(*records):
-    return json.dumps([{"id": key, "name": "n", "updated_at": f"2024-{day}T00:00:00Z"} for key, day in records])
+    return json.dumps(
+        [{"id": key, "name": "n", "updated_at": f"2024-{day}T00:00:00Z"} for key, day in records]
+    )
 
 
 TABLES = {
@@ -32,7 +34,8 @@ TABLES = {
         ("3", 1, t("04-01 14:00")),
     ],
     "raw_repos": [
-        "_row_id _load_id id name full_name owner__login language stargazers_count forks_count updated_at pushed_at",
+        "_row_id _load_id id name full_name owner__login language stargazers_count forks_count"
+        " updated_at pushed_at",
         ("a", "1", 1, "one", "acme/one", "acme", "Go", 10, 1, t("03-05"), t("03-04")),
         ("b", "1", 2, "two", "acme/two", "acme", None, 3, 0, t("03-09"), None),
         ("c", "2", 1, "one", "acme/one", "acme", "C", 12, 2, t("03-30"), t("03-29")),
@@ -171,7 +174,9 @@ ANSWERS = {
     ],
     marts.lookback_zoned_times: [(4, 3, t("04-02"), d("04-02")), (5, 3, t("04-02"), None)],
     marts.append_merge_drift: [("C", 3, 2, 1, 9.7, 8.5), ("Go", 1, 1, 0, 7.0, 7.0)],
-    marts.repos_per_topic: [("cli", 2, 17, 8.5), ("web", 1, 13, 13.0), ("twin", 1, 4, 4.0), ("go", 1, 7, 7.0)],
+    marts.repos_per_topic: [
+        ("cli", 2, 17, 8.5), ("web", 1, 13, 13.0), ("twin", 1, 4, 4.0), ("go", 1, 7, 7.0)
+    ],
     marts.repos_per_org_language: [
         ("acme", "C", 1, 13.0, 2.0),
         ("acme", "Unknown", 1, 3.0, 0.0),
@@ -213,7 +218,15 @@ ANSWERS = {
     ],
     normalizing.rebuild_nested_records: [
         "_row_id topics",
-        *[("a", ["old"]), ("b", []), ("c", []), ("d", ["cli", "web"]), ("e", []), ("f", ["cli"]), ("g", ["go"])],
+        *[
+            ("a", ["old"]),
+            ("b", []),
+            ("c", []),
+            ("d", ["cli", "web"]),
+            ("e", []),
+            ("f", ["cli"]),
+            ("g", ["go"]),
+        ],
     ],
     paging.fetch_outcomes: [
         (1, "acme", 1, "complete", 4, 200, 4),

@@ -124,7 +124,9 @@ def test_a_wide_deep_and_long_record_lands_whole(spark, lake, tmp_path):
 def test_a_backlog_of_thousands_of_runs_is_summed_up_in_one_row_per_path(spark):
     fields = ", ".join(f"'f{n}', id" for n in range(107))
     late = "CASE WHEN id = 4000 THEN '2024-01-01T00:00:00Z' WHEN id > 4000 THEN 'text' END"
-    lines = spark.range(5_000).selectExpr("int(id) AS run_no", f"to_json(named_struct({fields}, 'late', {late})) AS body")
+    lines = spark.range(5_000).selectExpr(
+        "int(id) AS run_no", f"to_json(named_struct({fields}, 'late', {late})) AS body"
+    )
     shape = normalize.Shape.of(json_objects(lines))
     assert len(shape.debuts) == 108
 

@@ -131,7 +131,9 @@ def test_scoring_shuffles_one_row_per_key_and_token(spark):
 
 
 def test_a_whole_run_keeps_to_its_number_of_jobs(spark, sample_dir):
-    usual = {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    usual = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.coalescePartitions.enabled": "true"
+    }
     before = jobs_so_far(spark)
     with settings(spark, usual):
         elt.elt_end_to_end(spark, sample_dir)

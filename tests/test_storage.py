@@ -62,7 +62,9 @@ def test_only_files_of_this_process_are_deleted(spark, lake, monkeypatch):
 
 
 @pytest.mark.parametrize("moves_before_the_stop", [0, 1])
-def test_a_stop_while_a_replacement_moves_in_leaves_the_new_table(spark, lake, monkeypatch, moves_before_the_stop):
+def test_a_stop_while_a_replacement_moves_in_leaves_the_new_table(
+    spark, lake, monkeypatch, moves_before_the_stop
+):
     numbers, move, allowed = lake.mart("numbers"), folders.move, iter(range(moves_before_the_stop))
     numbers.replace(spark.range(3))
 

@@ -135,7 +135,9 @@ def test_the_listings_of_a_batch_do_not_grow_with_the_stream(spark, lake, monkey
     def start(feed):
         if job == "ingest":
             return start_ingest(feed, lake, FEED_REPOS, fold_every=3)
-        return start_running_mart(language_versions(feed, WINDOW), lake, replace(RUNNING_LANGUAGES, fold_every=3))
+        return start_running_mart(
+            language_versions(feed, WINDOW), lake, replace(RUNNING_LANGUAGES, fold_every=3)
+        )
 
     matching, listed = folders.matching, []
 
@@ -164,11 +166,15 @@ def test_a_running_mart_touches_only_the_winners_of_its_batch(spark, lake):
     arrivals.deliver(*(record(2**62 + n, 7, 6, language="C") for n in range(200)))
     (state,) = queries[-1].lastProgress.stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
-    assert bag(lake.control("repos_per_language", "totals").read().where("language = 'C'"), "stars_sum") == bag([(2**62 + 199,)])
+    assert bag(
+        lake.control("repos_per_language", "totals").read().where("language = 'C'"), "stars_sum"
+    ) == bag([(2**62 + 199,)])
 
 
 def test_the_state_of_a_deduplication_holds_only_keys(spark, lake):
-    Arrivals(spark, lake, FEED, lambda feed: start_deduplication(feed, lake, "t", ["id"])).deliver(record(1, 5, 9))
+    Arrivals(
+        spark, lake, FEED, lambda feed: start_deduplication(feed, lake, "t", ["id"])
+    ).deliver(record(1, 5, 9))
     state = spark.read.format("statestore").load(lake.control("t", "progress").path)
     assert bag(state, "key", "value") == bag([((5,), (None,))])
 
