@@ -13,8 +13,9 @@ from siltflow.llm.words import NOT_ALPHANUMERIC, Words, split
 
 # Common abusive words in English, German, Spanish and French, by kind.
 SEED_LEXICONS = {
-    "insult": "clown creep disgusting dumb fool idiot idiots imbecile jerk loser losers moron morons pathetic "
-    "scum stupid trash ugly worthless depp dummkopf trottel estúpido idiota imbécil abruti crétin débile",
+    "insult": "clown creep disgusting dumb fool idiot idiots imbecile jerk loser losers moron morons "
+    "pathetic scum stupid trash ugly worthless depp dummkopf trottel estúpido idiota imbécil abruti crétin "
+    "débile",
     "profanity": "asshole bastard bitch bullshit crap damn fuck fucking shit arschloch scheiße cabrón mierda "
     "puta connard merde putain salope",
     "threat": "die hurt kill murder punch shoot stab strangle töten umbringen matar muere crève tuer",
@@ -54,7 +55,9 @@ def words_of(texts: pa.Array) -> tuple[Words, pa.Array, pa.Array]:
     words = split(texts, _SEPARATORS)
     spellings = pc.utf8_ltrim(pc.utf8_rtrim(pc.utf8_lower(words.vocabulary), _IN_WORDS), "!*#")
     disguised = pc.match_substring_regex(spellings, _DISGUISED)
-    plain = [_STRETCHED.sub(r"\1", word.translate(LOOK_ALIKES)) for word in np.asarray(spellings.filter(disguised))]
+    plain = [
+        _STRETCHED.sub(r"\1", word.translate(LOOK_ALIKES)) for word in np.asarray(spellings.filter(disguised))
+    ]
     return words, pc.replace_with_mask(spellings, disguised, pa.array(plain, spellings.type)), disguised
 
 

@@ -50,14 +50,18 @@ def fit_classifier(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray, n_fo
     return Classifier(forests, *isotonic(margins, labels))
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.25) -> Forest:
+def fit_forest(
+    rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.25
+) -> Forest:
     """Newton boosting of the logistic loss, with splits found on histograms of each feature."""
     n_features, inner = rows.shape[1], 2**depth - 1
     edges = np.array([_bin_edges(column, labels) for column in rows.T])
     bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T, strict=True)])
     cells = bins + np.arange(n_features) * _BINS
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    forest = Forest(prior, np.zeros((trees, inner), int), np.zeros((trees, inner)), np.zeros((trees, inner + 1)))
+    forest = Forest(
+        prior, np.zeros((trees, inner), int), np.zeros((trees, inner)), np.zeros((trees, inner + 1))
+    )
 
     margins = np.full(len(labels), prior)
     for tree in range(trees):

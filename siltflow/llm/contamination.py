@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.llm.corpus import per_text, row_key, stored, without
+from siltflow.llm.corpus import per_text, row_key, without
 from siltflow.llm.suffix_array import Shard
 from siltflow.llm.words import NOT_ALPHANUMERIC, Words, lists_of, ranges, row_chunks, split, struct_of
 from siltflow.operators.combine import stack
+from siltflow.session import stored
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -143,7 +144,8 @@ def _document_matches(item_ids: pa.Array, items: Words, window: int, texts: pa.A
     return struct_of(
         n_words=words.counts,
         matches=lists_of(
-            np.searchsorted(starts, shard.origins), struct_of(start=first_words, end=first_words + reach[starts])
+            np.searchsorted(starts, shard.origins),
+            struct_of(start=first_words, end=first_words + reach[starts]),
         ),
         item_ids=lists_of(
             np.searchsorted(pairs, np.arange(len(texts) + 1) * n_items), item_ids.take(pairs % n_items)

@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: row keys, per-text functions and stored steps."""
+"""What the operators share on the Spark side: row keys, per-text functions and samples."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from siltflow.llm.words import chunks
 from siltflow.operators.combine import broadcast_if_small
-from siltflow.session import scratch_folder
+from siltflow.session import stored
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Lower than usual, because keys are ten times larger in memory than in their files.
+_MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 def row_key() -> Column:
@@ -32,27 +33,15 @@ def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     return lambda text: applied(F.make_valid_utf8(text))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet to the shared folder and read them back.
-
-    The table outlives any executor, later steps read only the columns they need, and the shuffle
-    files that led to it are released at once.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+def for_lookup(keys: DataFrame) -> DataFrame:
+    """Store narrow rows to join the corpus with. While they measure small, that spares it a shuffle."""
+    return broadcast_if_small(stored(keys), _MAX_BROADCAST_BYTES)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``row_key`` is not in the column ``key`` of ``rejected``."""
     name = unused_name(docs, "key")
-    keys = broadcast_if_small(stored(rejected.select(F.col("key").alias(name))))
+    keys = for_lookup(rejected.select(F.col("key").alias(name)))
     return docs.join(keys, row_key() == F.col(name), "left_anti")
 
 

@@ -21,7 +21,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.llm.corpus import row_key, stored
+from siltflow.llm.corpus import row_key
+from siltflow.session import stored
 from siltflow.session import small_table
 
 # Labels with the names by which licences are cited.
@@ -162,7 +163,9 @@ def _places(words: Column, label: str, phrase: list[str]) -> Column:
         return (words[i] == phrase[0]) & (F.slice(words, i + 1, len(phrase)) == F.lit(phrase))
 
     starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts_here)
-    places = F.transform(starts, lambda i: F.struct(i.cast("long").alias("word"), F.lit(label).alias("label")))
+    places = F.transform(
+        starts, lambda i: F.struct(i.cast("long").alias("word"), F.lit(label).alias("label"))
+    )
     return F.when(F.array_contains(words, phrase[0]), places).otherwise(F.array())
 
 

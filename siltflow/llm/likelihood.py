@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltflow.llm.corpus import per_text, stored
+from siltflow.llm.corpus import per_text
 from siltflow.llm.window_network import Network, RmsProp
 from siltflow.llm.words import (
     WHITE_SPACE,
@@ -35,6 +35,7 @@ from siltflow.llm.words import (
     struct_of,
     with_line_feeds,
 )
+from siltflow.session import stored
 
 _SCORED_AT_ONCE = 8192
 _WEIGHTS_A_ROW = 2048
@@ -68,7 +69,9 @@ def train(docs: DataFrame, training: Training | None = None) -> Model:
     """Count and train on all of ``docs``. The weights depend a little on how those are partitioned."""
     training = training or Training()
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    counts = stored(texts.mapInArrow(_token_counts, "text string, n long").groupBy("text").agg(F.sum("n").alias("n")))
+    counts = stored(
+        texts.mapInArrow(_token_counts, "text string, n long").groupBy("text").agg(F.sum("n").alias("n"))
+    )
     common = _commonest(counts, training.vocabulary_size)
     frequencies = common["n"].to_numpy()
     frequencies = np.r_[(counts.agg(F.sum("n")).first()[0] or 0) - frequencies.sum() + 1, frequencies]
@@ -173,14 +176,18 @@ def _mean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, total = sums.get(first, (0, 0.0))
             sums[first] = seen + tokens, total + weights.astype(np.float64) * tokens
     for first, (seen, total) in sums.items():
-        yield pa.record_batch({"first": [first], "tokens": [seen], "weights": [(total / seen).astype(np.float32)]})
+        yield pa.record_batch(
+            {"first": [first], "tokens": [seen], "weights": [(total / seen).astype(np.float32)]}
+        )
 
 
 def _scores(model: Model, texts: pa.Array) -> pa.StructArray:
     tokens, network = _tokens(texts), model.network
     padded, places = _numbered(model, tokens)
     windows = network.windows(padded, _SCORED_AT_ONCE)
-    predicted = np.concatenate([np.zeros(network.radius), *(network.log_probabilities(model.weights, w) for w in windows)])
+    predicted = np.concatenate(
+        [np.zeros(network.radius), *(network.log_probabilities(model.weights, w) for w in windows)]
+    )
     pairs, bounds = _byte_pairs(tokens.vocabulary)
     spelled = np.add.reduceat(model.spelling[pairs], bounds[:-1])[tokens.ids] * (padded[places] == 0)
     totals = np.bincount(tokens.owners, predicted[places] + spelled, len(texts))

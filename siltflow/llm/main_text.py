@@ -63,7 +63,8 @@ def extract(pages: DataFrame, rules: BlockRules | None = None) -> DataFrame:
         # A short paragraph is nearly good if it stands in the same element as a good one.
         "families": F.expr("array_distinct(filter(blocks, b -> b.label = 'g' AND b.family > 0).family)"),
         "labels": F.expr(
-            "transform(considered, b -> if(b.label = 's' AND array_contains(families, b.family), 'n', b.label))"
+            "transform(considered,"
+            " b -> if(b.label = 's' AND array_contains(families, b.family), 'n', b.label))"
         ),
         "good": _second_pass(F.array_join("labels", ""), edge=F.expr(f"if(mark > {PLAIN}, 'g', 'b')")),
         "text": F.expr("array_join(zip_with(considered, good, (b, g) -> if(g, b.text, NULL)), ' ')"),

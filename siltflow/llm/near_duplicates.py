@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.llm import sketches
-from siltflow.llm.corpus import per_text, row_key, stored, unused_name, without
+from siltflow.llm.corpus import for_lookup, per_text, row_key, unused_name, without
 from siltflow.llm.words import lists_of, struct_of
-from siltflow.operators.combine import broadcast_if_small, salted_join
+from siltflow.operators.combine import salted_join
 from siltflow.operators.identity import connected_components
+from siltflow.session import stored
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,11 @@ def components(docs: DataFrame, similarity: Similarity | None = None) -> DataFra
     only where a component has no other.
     """
     return _grouped(docs, similarity or Similarity()).selectExpr(
-        "key.doc_id", "n_shingles", "keeper.doc_id AS component_id", "key.doc_id <=> keeper.doc_id AS kept", "key"
+        "key.doc_id",
+        "n_shingles",
+        "keeper.doc_id AS component_id",
+        "key.doc_id <=> keeper.doc_id AS kept",
+        "key",
     )
 
 
@@ -73,12 +78,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document: its ``key``, ``n_shingles``, and the key of its component's ``keeper``."""
-    sign = per_text(partial(_signatures, similarity), "n_shingles long, fingerprint binary, bands array<long>")
+    sign = per_text(
+        partial(_signatures, similarity), "n_shingles long, fingerprint binary, bands array<long>"
+    )
     signed = stored(docs.select(row_key().alias("key"), sign("text").alias("s")).select("key", "s.*"))
     nodes = stored(
         signed.where("n_shingles > 0")
         .groupBy("fingerprint", "n_shingles")
-        .agg(F.expr("min(struct(key.doc_id IS NULL AS nameless, key)) AS best"), F.first("bands").alias("bands"))
+        .agg(
+            F.expr("min(struct(key.doc_id IS NULL AS nameless, key)) AS best"),
+            F.first("bands").alias("bands"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = stored(_shared_buckets(nodes))
@@ -92,10 +102,16 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = stars.select("node", "pivot.node").toDF("a", "b").union(_other_links(labelled, sets, similarity))
 
     roots = connected_components(links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
-    rooted = nodes.join(roots.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.join(roots.toDF("node", "root"), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     keepers = _join(rooted, rooted.groupBy("root").agg(F.expr("min(best).key AS keeper")), "root")
     return salted_join(
-        signed, keepers.select("fingerprint", "keeper"), ["fingerprint"], spread_by=["key"], how="left", salts=4
+        signed,
+        keepers.select("fingerprint", "keeper"),
+        ["fingerprint"],
+        spread_by=["key"],
+        how="left",
+        salts=4,
     ).selectExpr("key", "n_shingles", "coalesce(keeper, key) AS keeper")
 
 
@@ -114,7 +130,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``shingles`` of these nodes. Reading the texts again costs less than keeping every set."""
-    wanted = broadcast_if_small(stored(nodes.select("best.key", "node")))
+    wanted = for_lookup(nodes.select("best.key", "node"))
     shingles = per_text(partial(_shingle_lists, similarity), "array<long>")
     texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["node"])
     return texts.select("node", shingles("text").alias("shingles"))
@@ -130,7 +146,9 @@ def _links_to_pivots(followers: DataFrame, sets: DataFrame, similarity: Similari
     )
     both = _join(pairs.join(sets, "node"), sets.toDF("other", "theirs"), "other")
     shared = "size(array_intersect(shingles, theirs))"
-    return both.where(_is_similar(shared, "n_shingles + pivot.n_shingles", similarity)).select("node", "pivot")
+    return both.where(
+        _is_similar(shared, "n_shingles + pivot.n_shingles", similarity)
+    ).select("node", "pivot")
 
 
 def _other_links(labelled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,7 +188,9 @@ def _cells(members: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.expr("max(struct(count, label)).label AS largest"), F.count("*").alias("labels"))
         .where("labels > 1")
     )
-    grouped = stored(_join(members, leaders, "bucket").select("largest", "node", "label", "n_shingles").distinct())
+    grouped = stored(
+        _join(members, leaders, "bucket").select("largest", "node", "label", "n_shingles").distinct()
+    )
     grids = grouped.groupBy("largest").agg(
         F.ceil(F.sum(F.when(F.expr("label != largest"), load)) / similarity.cell_shingles).alias("n_rows"),
         F.ceil(F.sum(load) / similarity.cell_shingles).alias("n_columns"),
@@ -182,7 +202,9 @@ def _cells(members: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("across", F.expr("if(i < 0, array(), sequence(i * n_columns, (i + 1) * n_columns - 1))"))
         .withColumn("down", F.expr("sequence(j, n_rows * n_columns - 1, n_columns)"))
         .withColumn("cell", F.explode(F.array_union("across", "down")))
-        .withColumns({"in_row": F.expr("cell DIV n_columns = i"), "in_column": F.expr("cell % n_columns = j")})
+        .withColumns(
+            {"in_row": F.expr("cell DIV n_columns = i"), "in_column": F.expr("cell % n_columns = j")}
+        )
         .select("largest", "cell", "node", "label", "in_row", "in_column")
     )
 
@@ -191,7 +213,9 @@ def _spanning_forest(cell: pa.Table, percent: int) -> pa.Table:
     sets, labels = cell["shingles"].combine_chunks(), cell["label"].to_numpy()
     left, right = (np.flatnonzero(cell[side].to_numpy()) for side in ("in_row", "in_column"))
     sizes = np.asarray(sets.value_lengths(), np.int64)
-    similar = (100 + percent) * sketches.overlaps(sets, left, right) >= percent * (sizes[left, None] + sizes[right])
+    similar = (100 + percent) * sketches.overlaps(sets, left, right) >= percent * (
+        sizes[left, None] + sizes[right]
+    )
     similar &= labels[left, None] != labels[right]
 
     roots = labels.copy()

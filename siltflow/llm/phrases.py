@@ -52,7 +52,9 @@ def parse(texts: pa.Array, length: int) -> Parse:
     firsts = np.maximum(np.r_[0, triggers + 1][:-1], origins)
     used = np.flatnonzero(firsts + length <= limits)
     ends = triggers[used + 1] + width + _GRAM
-    return Parse(data.tobytes(), owners[used], origins[used], limits[used], firsts[used], triggers[used], ends)
+    return Parse(
+        data.tobytes(), owners[used], origins[used], limits[used], firsts[used], triggers[used], ends
+    )
 
 
 def _triggers(data: np.ndarray, width: int) -> np.ndarray:

@@ -23,8 +23,8 @@ from siltflow.llm import (
     secret_scan,
     toxicity,
 )
-from siltflow.llm.corpus import stored
 from siltflow.llm.words import struct_of
+from siltflow.session import stored
 from siltflow.sources.files import read_table
 
 
@@ -116,7 +116,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltflow.llm import phrases
-from siltflow.llm.corpus import row_key, stored
+from siltflow.llm.corpus import row_key
 from siltflow.llm.words import numbered, row_chunks
 from siltflow.operators.combine import salted_join, stack
+from siltflow.session import stored
 
 # A span of suffixes travels as one long: its first start in the high half, its last in the low half.
 _HALF = 32
@@ -139,7 +140,10 @@ def _cut(judged: DataFrame, length: int) -> DataFrame:
     for name, expression in steps.items():
         judged = judged.withColumn(name, F.expr(expression))
     return judged.selectExpr(
-        "key.doc_id", "n_bytes", "arrays_zip(start, `end`) AS removed", "binary(array_join(pieces, '')) AS kept"
+        "key.doc_id",
+        "n_bytes",
+        "arrays_zip(start, `end`) AS removed",
+        "binary(array_join(pieces, '')) AS kept",
     )
 
 

@@ -27,8 +27,12 @@ _CHOICES = {
     "name": "password passwd pwd passphrase secret token api_key apiKey access_key client_secret auth_token "
     "private_key credential DB_PASSWORD SECRET_KEY API_TOKEN DB_PASS".split(),
     "setting": "user host port name version timeout level color path id mode region format".split(),
-    "value": ["{hex:12-40}", "{mixed:10-40}", "{mixed:2}{base64:16-40}{mixed:2}", "{mixed:3}{url:12-30}{mixed:3}"],
-    "plain": ["{word}", "{digits:1-5}", "{word}-{word}-{digits:1}", "{digits:1}.{digits:1-2}.{digits:1}", "true"],
+    "value": [
+        "{hex:12-40}", "{mixed:10-40}", "{mixed:2}{base64:16-40}{mixed:2}", "{mixed:3}{url:12-30}{mixed:3}"
+    ],
+    "plain": [
+        "{word}", "{digits:1-5}", "{word}-{word}-{digits:1}", "{digits:1}.{digits:1-2}.{digits:1}", "true"
+    ],
 }
 
 # The public formats of some issuers' keys, and the usual ways of writing a secret down.

@@ -92,7 +92,9 @@ def features(tokens: Words) -> tuple[list[np.ndarray], int]:
 
 def _byte_class(byte: int) -> int:
     character = chr(byte)
-    kind = _FOREIGN if byte > 127 else _DIGIT if character.isdigit() else _UPPER if character.isupper() else _LOWER
+    if not character.isascii():
+        return _FOREIGN | _NOT_HEX
+    kind = _DIGIT if character.isdigit() else _UPPER if character.isupper() else _LOWER
     return kind | _NOT_HEX * (character not in "0123456789abcdefABCDEF")
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from siltflow.llm.abuse_features import FEATURES, TIERS, Lexicon, features, terms_of, words_of
 from siltflow.llm.boosting import Classifier, fit_classifier
-from siltflow.llm.corpus import per_text, sample, stored
+from siltflow.llm.corpus import per_text, sample
 from siltflow.llm.sketches import shingle_sets
 from siltflow.llm.words import distinct, lists_of, row_chunks
+from siltflow.session import stored
 
 _FOLDS = 5
 _CONFIDENCE = 2.0  # in standard deviations
@@ -94,7 +95,9 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
     def weight(counted: Column) -> Column:
         toxic, total = (F.sum(F.when(counted, F.col(name)).otherwise(0)) for name in ("toxic", "total"))
-        spread = _CONFIDENCE * F.sqrt(toxic * (total - toxic) / F.greatest(total, F.lit(1)) + _CONFIDENCE**2 / 4)
+        spread = _CONFIDENCE * F.sqrt(
+            toxic * (total - toxic) / F.greatest(total, F.lit(1)) + _CONFIDENCE**2 / 4
+        )
         share = (toxic + _CONFIDENCE**2 / 2 - spread) / (total + _CONFIDENCE**2)
         excess = (share - overall) / (1 - overall)
         return F.when(excess >= TIERS[0], excess).otherwise(0.0)

@@ -77,7 +77,9 @@ def split(texts: pa.Array, separators: str, lower: bool = False, marks: str = ""
     opening = np.flatnonzero(kinds[1:][cuts])
     coded = between(data, cuts).take(opening).dictionary_encode()
     starts, ends = cuts[opening], cuts[opening + 1]
-    return Words(coded.dictionary, np.asarray(coded.indices), np.searchsorted(starts, bounds), data, starts, ends)
+    return Words(
+        coded.dictionary, np.asarray(coded.indices), np.searchsorted(starts, bounds), data, starts, ends
+    )
 
 
 def with_line_feeds(texts: pa.Array) -> pa.Array:

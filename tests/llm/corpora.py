@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.helpers import table
 
 # Names that the operators use for columns of their own.
-CLASHING = "key _key words blocks spans score kept node label count found ids redacted family toxic _salt".split()
+CLASHING = (
+    "key _key words blocks spans score kept node label count found ids redacted family toxic _salt".split()
+)
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wé zü".split()
 

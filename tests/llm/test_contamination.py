@@ -40,41 +40,77 @@ def babble(seed, count, most):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 2), min_size=1, max_size=80))
 def test_suffixes_are_sorted(tokens):
-    assert sort_suffixes(np.array(tokens), len(tokens)).tolist() == sorted(range(len(tokens)), key=lambda i: tokens[i:])
+    assert sort_suffixes(np.array(tokens), len(tokens)).tolist() == sorted(
+        range(len(tokens)), key=lambda i: tokens[i:]
+    )
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(5, 10**6), (13, 10**6), (4, 250)])
 def test_reports_equal_a_lookup_of_all_windows(spark, window, block_bytes):
     rows = [*babble(1, 150, 60), (200, "a " * 300), *odd_rows()]
-    items = [*babble(2, 14, 18)[2:], (50, None), (51, "?!"), (None, "x"), (52, "a " * 30), (52, "a " * 30), (53, prose(902, 20))]
-    found = contamination.report(documents(spark, rows), table(spark, ITEMS, *items), window, block_bytes=block_bytes)
-    assert bag(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == bag(looked_up(rows, items, window))
+    items = [
+        *babble(2, 14, 18)[2:],
+        (50, None),
+        (51, "?!"),
+        (None, "x"),
+        (52, "a " * 30),
+        (52, "a " * 30),
+        (53, prose(902, 20)),
+    ]
+    found = contamination.report(
+        documents(spark, rows), table(spark, ITEMS, *items), window, block_bytes=block_bytes
+    )
+    assert bag(
+        found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    ) == bag(looked_up(rows, items, window))
 
 
 def test_a_very_long_match_is_one_span(spark):
     text = prose(5, 8_000)
-    found = contamination.report(documents(spark, [(1, f"x y {text} z")]), table(spark, ITEMS, (7, f"q {text}")))
+    found = contamination.report(
+        documents(spark, [(1, f"x y {text} z")]), table(spark, ITEMS, (7, f"q {text}"))
+    )
     assert bag(found, "matches", "longest_match") == bag([([(2, 8_002)], 8_000)])
 
 
 def test_a_twentieth_is_contaminated_and_removed(spark):
     item = prose(1, 13)
-    rows = [(1, f"{item} {prose(2, 247)}"), (2, f"{item} {prose(3, 248)}"), (None, item), (None, None), (1, "clean")]
+    rows = [
+        (1, f"{item} {prose(2, 247)}"),
+        (2, f"{item} {prose(3, 248)}"),
+        (None, item),
+        (None, None),
+        (1, "clean"),
+    ]
     docs = documents(spark, rows)
-    kept = contamination.decontaminate(docs, table(spark, "item_id string, text string", ("q1", item.upper().replace("É", "é").replace("Ü", "ü"))))
+    kept = contamination.decontaminate(
+        docs,
+        table(spark, "item_id string, text string", ("q1", item.upper().replace("É", "é").replace("Ü", "ü"))),
+    )
     assert kept.schema == docs.schema
     assert bag(kept, "doc_id", "text") == bag([rows[1], rows[3], rows[4]])
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert bag(contamination.report(documents(spark, [(1, "a b")]), table(spark, ITEMS)), "n_words", "n_hit") == bag([(2, 0)])
+    assert bag(
+        contamination.report(documents(spark, [(1, "a b")]), table(spark, ITEMS)), "n_words", "n_hit"
+    ) == bag([(2, 0)])
 
 
 def test_every_item_suffix_gets_its_longest_match_and_a_place(spark):
     rows, items = babble(3, 30, 40), [*babble(4, 10, 25), (10, "a unknown c")]
     texts, patterns = ({key: alphanumeric_words(text) for key, text in own} for own in (rows, items))
-    passages = {tuple(w[i:j]) for w in texts.values() for i in range(len(w)) for j in range(i + 1, len(w) + 1)}
-    lengths = {(k, i): sum(tuple(w[i:j]) in passages for j in range(i + 1, len(w) + 1)) for k, w in patterns.items() for i in range(len(w))}
+    passages = {
+        tuple(w[i:j]) for w in texts.values() for i in range(len(w)) for j in range(i + 1, len(w) + 1)
+    }
+    lengths = {
+        (k, i): sum(tuple(w[i:j]) in passages for j in range(i + 1, len(w) + 1))
+        for k, w in patterns.items()
+        for i in range(len(w))
+    }
     found = contamination.longest_matches(documents(spark, rows), table(spark, ITEMS, *items)).collect()
     assert {(r.item_id, r.item_word): r.n_words for r in found} == {key: n for key, n in lengths.items() if n}
-    assert all(texts[r.doc_id][r.doc_word :][: r.n_words] == patterns[r.item_id][r.item_word :][: r.n_words] for r in found)
+    assert all(
+        texts[r.doc_id][r.doc_word :][: r.n_words] == patterns[r.item_id][r.item_word :][: r.n_words]
+        for r in found
+    )

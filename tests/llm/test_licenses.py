@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from siltflow.llm import corpus, licenses
+from siltflow.llm import licenses
+from siltflow.session import stored
 from tests.helpers import bag, executed_plan
 from tests.llm.corpora import alphanumeric_words, documents, odd_rows, prose
 
@@ -13,7 +14,10 @@ from tests.llm.corpora import alphanumeric_words, documents, odd_rows, prose
 def scanned(text, templates, phrases, share):
     words = alphanumeric_words(text)
     mentions = [
-        (i, label) for label, phrase in phrases for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()
+        (i, label)
+        for label, phrase in phrases
+        for i in range(len(words))
+        if words[i : i + len(phrase.split())] == phrase.split()
     ]
     matches = []
     for block, content in enumerate(re.split(r"(?<=[.!?])\n|(?<=[.!?]\r)\n|\n[ \t\r]*\n", text or "")):
@@ -31,7 +35,9 @@ def test_the_filters_lose_no_match(spark, share):
     def words(most):
         return " ".join(f"w{int(draw.expovariate(0.15))}" for _ in range(draw.randint(1, most)))
 
-    templates, phrases = [(f"t{n % 5}", words(12)) for n in range(12)], [("p", "w0 w0"), ("q", "w1 w0 w2"), ("r", "w9")]
+    templates, phrases = [(f"t{n % 5}", words(12)) for n in range(12)], [
+        ("p", "w0 w0"), ("q", "w1 w0 w2"), ("r", "w9")
+    ]
     rows = [(n, ".\n".join(words(25) for _ in range(3))) for n in range(150)] + odd_rows()
     found = licenses.scan(documents(spark, rows), templates, phrases, share)
     assert bag(found) == bag((key, *scanned(text, templates, phrases, share)) for key, text in rows)
@@ -42,7 +48,12 @@ def test_wrapped_and_reworded_notices_are_labelled(spark):
         " * Permission is hereby granted, free of charge, to any person\n"
         " * obtaining a copy of this PROGRAM and associated documentation files"
     )
-    rows = [(1, f"{prose(1, 40)}.\n{wrapped}"), (2, "See CC BY-SA.\nMIT\n\nlicense"), (3, prose(2, 400)), (4, "MİT license")]
+    rows = [
+        (1, f"{prose(1, 40)}.\n{wrapped}"),
+        (2, "See CC BY-SA.\nMIT\n\nlicense"),
+        (3, prose(2, 400)),
+        (4, "MİT license"),
+    ]
     assert bag(licenses.scan(documents(spark, rows)), "doc_id", "mentions", "matches.label") == bag(
         [(1, [], ["mit"]), (2, [(1, "cc-by"), (4, "mit")], ["cc-by-sa"]), (3, [], []), (4, [], [])]
     )
@@ -54,6 +65,8 @@ def test_no_templates_and_no_phrases_find_nothing(spark):
 
 def test_no_step_runs_python(spark, monkeypatch):
     steps = []
-    monkeypatch.setattr(licenses, "stored", lambda rows: steps.append(rows) or corpus.stored(rows))
+    monkeypatch.setattr(licenses, "stored", lambda rows: steps.append(rows) or stored(rows))
     steps.append(licenses.scan(documents(spark, [(1, "All rights reserved.")])))
-    assert not any(re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(step)) for step in steps)
+    assert not any(
+        re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(step)) for step in steps
+    )

@@ -36,7 +36,9 @@ def model(spark):
 
 def test_the_probabilities_at_a_place_sum_to_one():
     windows = (np.array([NETWORK.blank, 7, token, 0, 39]) for token in range(len(COUNTS)))
-    assert sum(math.exp(NETWORK.log_probabilities(WEIGHTS, window)[0]) for window in windows) == pytest.approx(1)
+    assert sum(
+        math.exp(NETWORK.log_probabilities(WEIGHTS, window)[0]) for window in windows
+    ) == pytest.approx(1)
 
 
 def test_the_gradient_matches_finite_differences():
@@ -44,7 +46,9 @@ def test_the_gradient_matches_finite_differences():
     gradient = np.zeros_like(WEIGHTS)
     NETWORK.log_probabilities(WEIGHTS, window, gradient)
     ups, downs = (
-        np.array([NETWORK.log_probabilities(WEIGHTS + step, window).sum() for step in size * np.eye(len(WEIGHTS))])
+        np.array(
+            [NETWORK.log_probabilities(WEIGHTS + step, window).sum() for step in size * np.eye(len(WEIGHTS))]
+        )
         for size in (1e-3, -1e-3)
     )
     assert gradient == pytest.approx((ups - downs) / 2e-3, abs=1e-3)
@@ -52,19 +56,29 @@ def test_the_gradient_matches_finite_differences():
 
 def test_unseen_sentences_score_far_above_their_shuffles(spark, model):
     texts = [sentences(n) for n in range(1_000, 1_020)]
-    scores = likelihood.score(documents(spark, [*((1, t) for t in texts), *((0, shuffled(t)) for t in texts)]), model).collect()
+    scores = likelihood.score(
+        documents(spark, [*((1, t) for t in texts), *((0, shuffled(t)) for t in texts)]), model
+    ).collect()
     assert min(row.mean_log_probability for row in scores if row.doc_id) > -0.3
     assert max(row.mean_log_probability for row in scores if not row.doc_id) < -3
 
 
 def test_a_score_is_the_sum_over_tokens_hidden_one_by_one(spark, model):
-    tokens, known, blank = ["whoa", "doesa", "zz", ".", "whob"] * 2_000, model.vocabulary.to_pylist(), model.network.blank
-    numbers = np.array([blank, blank, *(known.index(t) + 1 if t in known else 0 for t in tokens), blank, blank])
-    predicted = sum(model.network.log_probabilities(model.weights, numbers[i : i + 5])[0] for i in range(len(tokens)))
+    tokens, known, blank = [
+        "whoa", "doesa", "zz", ".", "whob"
+    ] * 2_000, model.vocabulary.to_pylist(), model.network.blank
+    numbers = np.array(
+        [blank, blank, *(known.index(t) + 1 if t in known else 0 for t in tokens), blank, blank]
+    )
+    predicted = sum(
+        model.network.log_probabilities(model.weights, numbers[i : i + 5])[0] for i in range(len(tokens))
+    )
     spelled = sum(model.spelling[ord(a) << 8 | ord(b)] for a, b in ("\nz", "zz", "z\n")) * 2_000
     docs = documents(spark, [(1, sentences(1)), (2, " ".join(tokens).upper()), (3, sentences(2))]).coalesce(1)
     found = likelihood.score(docs, model).where("doc_id = 2").first()
-    assert (found.n_tokens, found.pseudo_log_likelihood) == (10_000, pytest.approx(predicted + spelled, rel=1e-5))
+    assert (found.n_tokens, found.pseudo_log_likelihood) == (
+        10_000, pytest.approx(predicted + spelled, rel=1e-5)
+    )
 
 
 def test_odd_rows_are_trained_on_and_scored(spark):

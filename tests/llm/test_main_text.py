@@ -10,7 +10,8 @@ from tests.llm.corpora import documents
 
 FIRST = (
     "The river rose in the night and by morning it was over the lower road, so that the people of the "
-    "village had to walk along the ridge to reach the market, which they did with more good humour than haste."
+    "village had to walk along the ridge to reach the market, which they did with more good humour "
+    "than haste."
 )
 SECOND = FIRST.replace("river", "lake")
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(4)) + "</ul>"
@@ -29,19 +30,25 @@ CASES = {
     f"<div>{KEYWORDS}</div><div>Short</div><div>{FIRST}</div><div>{FIRST[:90]}</div><div>© Someone</div>": (
         f"{FIRST} {FIRST[:90].strip()}"
     ),
-    f'<body class="has-sidebar"><div id="cookie-notice">{SECOND}</div><p>{FIRST}</p><div class="userComments"><p>{SECOND}': FIRST,
+    f'<body class="has-sidebar"><div id="cookie-notice">{SECOND}</div><p>{FIRST}</p>'
+    f'<div class="userComments"><p>{SECOND}': FIRST,
     f"<div>Sale</div><div><p>Monday.<p>{FIRST}<p>The end.</div><p>Imprint": f"Monday. {FIRST} The end.",
     f'<main><div class="post-body">{FIRST}</div><div>Ann wrote</div><div>{SECOND}</div></main>': FIRST,
     f"<article><h1>Brief</h1></article><div>{SECOND}</div>": "Brief",
     # A marked article keeps its short and odd blocks, and loses what is set into it.
     "<article><h1>Hi</h1><p><b>Hi<br></article><p>Outside": "Hi Hi",
-    f'<article><p>One</p><div class="ad">{SECOND}</div><p>Two</p><aside>x</aside><p>{KEYWORDS}</article>': f"One Two {KEYWORDS}",
-    f"<header><h1>Site</h1></header><main><header><h1>Flood</h1><p>By X</p></header><p>{FIRST}</p><h2>Related</h2>{LINKS}</main>": (
+    f'<article><p>One</p><div class="ad">{SECOND}</div><p>Two</p><aside>x</aside><p>{KEYWORDS}</article>': (
+        f"One Two {KEYWORDS}"
+    ),
+    f"<header><h1>Site</h1></header><main><header><h1>Flood</h1><p>By X</p></header>"
+    f"<p>{FIRST}</p><h2>Related</h2>{LINKS}</main>": (
         f"Flood {FIRST}"
     ),
-    f'<article><p>{FIRST}</p><section id="comments"><article>{SECOND}</article></section><form>Reply</form></article>': FIRST,
+    f'<article><p>{FIRST}</p><section id="comments"><article>{SECOND}</article></section>'
+    "<form>Reply</form></article>": FIRST,
     f"<article>Teaser</article>{LINKS}<div>{FIRST}</div>": FIRST,
-    '<article>a<b>b</b> &amp;lt; &#x41;&eacute;\n\t<a href="/">c</a> <script>x="</p>"</script><!-- <p>no -->d<p hidden>e': "ab &lt; Aé c d",
+    '<article>a<b>b</b> &amp;lt; &#x41;&eacute;\n\t<a href="/">c</a> '
+    '<script>x="</p>"</script><!-- <p>no -->d<p hidden>e': "ab &lt; Aé c d",
     '<article></div></p>1 < 2 <![unknown[ x ]]><img alt="a > b">z': "1 < 2 z",
     "<article>" + "<div><p>word" * 20_000: " ".join(["word"] * 20_000),
 }
@@ -55,7 +62,11 @@ def test_known_pages(spark):
 
 def test_the_sample_pages_give_their_articles_without_a_shuffle(spark, sample_dir):
     def article(page):
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page.html)[0])).split())
+        text = " ".join(
+            html.unescape(
+                re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page.html)[0])
+            ).split()
+        )
         return page.page_id, page.url, text, len(text)
 
     extracted = queries.page_main_text(spark, sample_dir)

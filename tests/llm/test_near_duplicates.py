@@ -71,7 +71,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_families_and_shared_passages_need_no_comparison_in_cells(spark, monkeypatch):
     lay_out, reached, draw = near_duplicates._cells, [], random.Random(1)
-    monkeypatch.setattr(near_duplicates, "_cells", lambda members, how: reached.append(members) or lay_out(members, how))
+    monkeypatch.setattr(
+        near_duplicates, "_cells", lambda members, how: reached.append(members) or lay_out(members, how)
+    )
     family = [edited(prose(1, 300), draw, 1) for _ in range(600)]
     sharing = [f"{prose(2, 120)} {prose(n, 40)}" for n in range(3, 603)]
     found = near_duplicates.components(documents(spark, list(enumerate(family + sharing))))

@@ -61,7 +61,9 @@ def test_odd_rows_are_encoded_and_decoded(spark, model, library):
 
 def test_prose_survives_the_round_trip(spark, model):
     rows = [(n, "  " + prose(n, 300) + " 😀\n") for n in range(20)]
-    assert bag(pieces.decode(pieces.encode(documents(spark, rows), model), model), "doc_id", "text") == bag(rows)
+    assert bag(
+        pieces.decode(pieces.encode(documents(spark, rows), model), model), "doc_id", "text"
+    ) == bag(rows)
 
 
 def test_null_and_empty_ids_decode(spark, model):

@@ -65,10 +65,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     table(spark, "item_id long, text string", (1, item)).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     decoded = pieces.decode(corpus_pipeline.run(spark, str(tmp_path)), pieces.read_model())
-    expected = [*clean, (203, f"{prose(203, 50)} password=[SECRET]"), *((key, text or "") for key, text in set(odd))]
+    expected = [
+        *clean, (203, f"{prose(203, 50)} password=[SECRET]"), *((key, text or "") for key, text in set(odd))
+    ]
     assert bag(decoded, "doc_id", "text") == bag(expected)
 
 
 def test_redaction_counts_the_characters_afresh(spark):
-    docs = table(spark, "doc_id long, text string, n_chars long", (1, "token=made-up-value", 19), (2, None, 5))
-    assert bag(corpus_pipeline.redact_secrets(spark, docs, "")) == bag([(1, "token=[SECRET]", 14), (2, None, 5)])
+    docs = table(
+        spark, "doc_id long, text string, n_chars long", (1, "token=made-up-value", 19), (2, None, 5)
+    )
+    assert bag(corpus_pipeline.redact_secrets(spark, docs, "")) == bag(
+        [(1, "token=[SECRET]", 14), (2, None, 5)]
+    )

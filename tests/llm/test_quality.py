@@ -40,14 +40,21 @@ def test_measurements_equal_plain_counts(spark):
 def test_a_stored_ledger_serves_every_policy(spark, tmp_path):
     quality.ledger(documents(spark, SAMPLES)).write.parquet(str(tmp_path / "ledger"))
     entries = spark.read.parquet(str(tmp_path / "ledger"))
-    kept = {p.version: bag(quality.apply_policy(entries, p).where("kept"), "doc_id") for p in (quality.BASE, quality.STANDARD)}
+    kept = {
+        p.version: bag(quality.apply_policy(entries, p).where("kept"), "doc_id")
+        for p in (quality.BASE, quality.STANDARD)
+    }
     assert kept == {"base-1": bag([(1,), (3,), (4,), (5,)]), "standard-1": bag([(1,)])}
 
 
 def test_an_ablation_counts_what_only_that_rule_rejects(spark):
     policy = quality.Policy("trial", ("shouting", "symbol_heavy", "too_long"))
     assert bag(quality.ablations(quality.ledger(documents(spark, SAMPLES)), [policy])) == bag(
-        [("trial", "shouting", 3, 2, 1, 200), ("trial", "symbol_heavy", 3, 2, 1, 200), ("trial", "too_long", 3, 0, 0, 0)]
+        [
+            ("trial", "shouting", 3, 2, 1, 200),
+            ("trial", "symbol_heavy", 3, 2, 1, 200),
+            ("trial", "too_long", 3, 0, 0, 0),
+        ]
     )
 
 

@@ -43,12 +43,24 @@ def patchwork(seed, length):
 @pytest.mark.parametrize(("length", "max_bucket"), [(400, 2_000), (400, 3), (41, 1), (10, 50)])
 def test_results_equal_a_count_of_all_windows(spark, length, max_bucket):
     rows = patchwork(length + max_bucket, length) + odd_rows()
-    assert bag(repeats.remove_repeats(documents(spark, rows), length, max_bucket)) == bag(counted_windows(rows, length))
+    assert bag(
+        repeats.remove_repeats(documents(spark, rows), length, max_bucket)
+    ) == bag(counted_windows(rows, length))
 
 
 def test_the_boundaries_of_a_repeat(spark):
     a, b, c = (random.Random(n).randbytes(200).hex() for n in range(3))
-    rows = [(1, f"<{a}>"), (2, a), (3, f"<{b[1:]}>"), (4, f"[{b[1:]}]"), (5, c[:200]), (6, c[200:]), (7, c), (8, "z" * 400), (9, "y" * 401)]
+    rows = [
+        (1, f"<{a}>"),
+        (2, a),
+        (3, f"<{b[1:]}>"),
+        (4, f"[{b[1:]}]"),
+        (5, c[:200]),
+        (6, c[200:]),
+        (7, c),
+        (8, "z" * 400),
+        (9, "y" * 401),
+    ]
     removed = repeats.remove_repeats(documents(spark, rows).coalesce(1).sortWithinPartitions("doc_id"))
     assert bag(removed.where("size(removed) > 0"), "doc_id", "removed", "string(kept)") == bag(
         [(1, [(1, 401)], "<>"), (2, [(0, 400)], ""), (9, [(0, 401)], "")]
@@ -57,14 +69,20 @@ def test_the_boundaries_of_a_repeat(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    assert bag(repeats.remove_repeats(docs)) == bag(counted_windows(docs.select("doc_id", "text").collect(), 400))
+    assert bag(repeats.remove_repeats(docs)) == bag(
+        counted_windows(docs.select("doc_id", "text").collect(), 400)
+    )
 
 
 def test_a_passage_in_every_document_fills_no_bucket(spark, monkeypatch):
     divide, divided = repeats._in_small_buckets, []
-    monkeypatch.setattr(repeats, "_in_small_buckets", lambda *given: divided.append(divide(*given)) or divided[0])
+    monkeypatch.setattr(
+        repeats, "_in_small_buckets", lambda *given: divided.append(divide(*given)) or divided[0]
+    )
     rows = [(n, prose(n, 30) + prose(-1, 80) + prose(n + 500, 30)) for n in range(2, 400)]
-    assert bag(repeats.remove_repeats(documents(spark, rows), max_bucket=50)) == bag(counted_windows(rows, 400))
+    assert bag(
+        repeats.remove_repeats(documents(spark, rows), max_bucket=50)
+    ) == bag(counted_windows(rows, 400))
     assert max(bag(divided[0], "bucket").values()) <= 50
 
 

@@ -15,7 +15,12 @@ from tests.helpers import bag
 from tests.llm.corpora import documents, odd_rows, prose
 
 RULES = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
@@ -58,15 +63,33 @@ def test_viterbi_finds_the_best_of_all_taggings(seed):
 
 def test_pattern_spans_equal_plain_matching(spark, tagger):
     draw = random.Random(2)
-    parts = ["token", "PassWd", "api_KEY", "toKen", "=", ": ", "'", "é😀", " ", "AKIA", "ABCD1234", "0123abcd", "x.y"]
+    parts = [
+        "token",
+        "PassWd",
+        "api_KEY",
+        "toKen",
+        "=",
+        ": ",
+        "'",
+        "é😀",
+        " ",
+        "AKIA",
+        "ABCD1234",
+        "0123abcd",
+        "x.y",
+    ]
     rows = [(n, "".join(draw.choices(parts, [1] * 10 + [4, 6, 1], k=40))) for n in range(400)] + odd_rows()
     found = secret_scan.find(documents(spark, rows), tagger)
-    assert bag(found, "doc_id", "filter(spans, s -> s.kind != 'tagged')") == bag((key, matched(text)) for key, text in rows)
+    assert bag(found, "doc_id", "filter(spans, s -> s.kind != 'tagged')") == bag(
+        (key, matched(text)) for key, text in rows
+    )
 
 
 def test_held_out_examples_are_tagged(spark, tagger):
     examples = list(secret_examples.generate([prose(99, 2_000)], 2_000, seed=99))
-    found = dict(secret_scan.find(documents(spark, list(enumerate(e.text for e in examples))), tagger).collect())
+    found = dict(
+        secret_scan.find(documents(spark, list(enumerate(e.text for e in examples))), tagger).collect()
+    )
     exact = [e.spans[0] in [span[1:] for span in found[n]] for n, e in enumerate(examples) if e.spans]
     alarms = [any(span.kind == "tagged" for span in found[n]) for n, e in enumerate(examples) if not e.spans]
     assert np.mean(exact) >= 0.95
@@ -80,7 +103,10 @@ def test_redaction_covers_what_no_pattern_finds_and_nothing_else(spark, tagger):
         ("the old one was {} until May", "ghp_" + random_key(3, 36)),
         ('token = "{}"', "0123abcd" * 5),
     ]
-    harmless = [(7, "Call +1 (208) 555-0100 about version 2.0 on 2024-03-01; the password is required."), *odd_rows()[:-1]]
+    harmless = [
+        (7, "Call +1 (208) 555-0100 about version 2.0 on 2024-03-01; the password is required."),
+        *odd_rows()[:-1],
+    ]
     docs = documents(spark, [*((n, text.format(key)) for n, (text, key) in enumerate(cases)), *harmless])
     redacted = secret_scan.redact(docs, tagger)
     assert redacted.dtypes == docs.dtypes
@@ -95,4 +121,6 @@ def test_the_sample_corpus_has_only_its_planted_secrets(spark, sample_dir):
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in RULES)
         return row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    assert bag(queries.secret_spans(spark, sample_dir)) == bag(map(summary, read_table(spark, sample_dir, "documents").collect()))
+    assert bag(queries.secret_spans(spark, sample_dir)) == bag(
+        map(summary, read_table(spark, sample_dir, "documents").collect())
+    )

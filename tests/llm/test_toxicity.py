@@ -27,7 +27,9 @@ def abusive(seed, ending):
 
 def test_held_out_documents_are_classified(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
-    scored = queries.toxicity_scores(spark, larger).join(read_table(spark, larger, "labels"), "doc_id").collect()
+    scored = queries.toxicity_scores(spark, larger).join(
+        read_table(spark, larger, "labels"), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     outcomes = bag((row.toxic, row.predicted) for row in scored if row.held_out)
@@ -37,17 +39,25 @@ def test_held_out_documents_are_classified(spark, sample_dir):
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
     flipped = F.when(toxicity.is_held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     bare = read_table(spark, sample_dir, "documents").select("doc_id", "text")
     bare.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
-    assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(queries.toxicity_scores(spark, sample_dir))
+    assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(
+        queries.toxicity_scores(spark, sample_dir)
+    )
 
 
 def test_a_stem_is_learned_and_odd_rows_are_kept(spark):
     rows = [(n, abusive(n, "abcdefgh"[n % 8] * 2) if n % 5 == 0 else prose(n, 80)) for n in range(300)]
-    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (777, 1), (901, 0), (904, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [
+        (0, 0), (1, None), (None, 1), (777, 1), (901, 0), (904, 0)
+    ]
     model = toxicity.train(documents(spark, rows + odd_rows()), table(spark, LABELS, *labels))
-    docs = documents(spark, [(1, abusive(1_000, "unseen")), (2, abusive(1_001, "y").replace("ovx", "0vx")), *odd_rows()])
+    docs = documents(
+        spark, [(1, abusive(1_000, "unseen")), (2, abusive(1_001, "y").replace("ovx", "0vx")), *odd_rows()]
+    )
     kept = toxicity.drop_toxic(docs, model)
     assert kept.schema == docs.schema
     assert bag(kept, "doc_id", "text") == bag(odd_rows())
@@ -56,13 +66,17 @@ def test_a_stem_is_learned_and_odd_rows_are_kept(spark):
 @pytest.mark.parametrize("labels", [[], [(904, 0)], [(901, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, labels):
     docs = documents(spark, odd_rows())
-    assert toxicity.drop_toxic(docs, toxicity.train(docs, table(spark, LABELS, *labels)), 0.01).count() == len(odd_rows())
+    assert toxicity.drop_toxic(
+        docs, toxicity.train(docs, table(spark, LABELS, *labels)), 0.01
+    ).count() == len(odd_rows())
 
 
 def test_features_of_a_known_text():
     lexicon = Lexicon(pa.array([], pa.large_string()), np.zeros((0, 1)))
     texts = pa.array(["YOU st00pid, 1diot!! stuuupid", "idiot", "you", ""], pa.large_string())
-    first, second, _, empty = (dict(zip(FEATURES, row, strict=True)) for row in features(texts, lexicon, np.zeros(4, int)))
+    first, second, _, empty = (
+        dict(zip(FEATURES, row, strict=True)) for row in features(texts, lexicon, np.zeros(4, int))
+    )
     assert first["insult_density"] == 0.5
     assert first["obfuscation_rate"] == 0.75
     assert (first["capitals_rate"], first["exclamation_rate"]) == (0.25, 0.5)
