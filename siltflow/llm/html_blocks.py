@@ -36,6 +36,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 # Names that mark the article: one of the first words, alone or followed by one of the second.
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)?", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read thousands of digits, and eight already show that a code point is too large.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,7 +69,7 @@ def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment, whereas the parser refuses most of them.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     return reader.blocks

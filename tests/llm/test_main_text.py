@@ -50,6 +50,7 @@ CASES = {
     '<article>a<b>b</b> &amp;lt; &#x41;&eacute;\n\t<a href="/">c</a> '
     '<script>x="</p>"</script><!-- <p>no -->d<p hidden>e': "ab &lt; Aé c d",
     '<article></div></p>1 < 2 <![unknown[ x ]]><img alt="a > b">z': "1 < 2 z",
+    f"<article>&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\ufffd",
     "<article>" + "<div><p>word" * 20_000: " ".join(["word"] * 20_000),
 }
 
