@@ -12,6 +12,7 @@ cannot reach the threshold (Xiao et al., "Efficient Similarity Joins for Near Du
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from siltflow.llm.corpus import row_key
 from siltflow.session import stored
-from siltflow.session import small_table
 
 # Labels with the names by which licences are cited.
 PHRASES = (
@@ -132,8 +132,9 @@ def _containment_join(blocks: DataFrame, templates: list[tuple[str, set[str]]],
         needed = math.ceil(share * len(words))
         template = {"template": number, "label": label, "needed": needed, "wanted": ordered}
         prefixes += [{"word": word, **template} for word in ordered[: len(words) - needed + 1]]
-    schema = "word string, template int, label string, needed int, wanted array<string>"
-    index = F.broadcast(small_table(blocks.sparkSession, prefixes, schema))
+    schema = "array<struct<word: string, template: int, label: string, needed: int, wanted: array<string>>>"
+    listed = F.from_json(F.lit(json.dumps(prefixes)), schema)
+    index = F.broadcast(blocks.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     least = min((entry["needed"] for entry in prefixes), default=1)
     indexed = sorted({entry["word"] for entry in prefixes})
 

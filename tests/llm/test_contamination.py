@@ -1,5 +1,6 @@
 """Decontamination against looking up every window, and the suffix array against sorting."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltflow.llm import contamination
+from siltflow.llm import contamination, queries
 from siltflow.llm.suffix_array import sort_suffixes
 from tests.helpers import bag, table
 from tests.llm.corpora import alphanumeric_words, documents, odd_rows, prose
@@ -91,6 +92,18 @@ def test_a_twentieth_is_contaminated_and_removed(spark):
     assert bag(kept, "doc_id", "text") == bag([rows[1], rows[3], rows[4]])
 
 
+def test_the_query_digests_item_ids_in_text_order(spark, tmp_path):
+    documents(spark, [(1, "One two, three; four"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = table(spark, ITEMS, (9, "one two"), (10, "TWO three"), (11, "four five"))
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert bag(queries.benchmark_contamination(spark, str(tmp_path))) == bag(
+        [
+            (1, 4, 3, 2, hashlib.sha256(b"10,9").hexdigest(), True, 2),
+            (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), False, 0),
+        ]
+    )
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert bag(
         contamination.report(documents(spark, [(1, "a b")]), table(spark, ITEMS)), "n_words", "n_hit"

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from siltflow.llm import licenses
+from siltflow.llm import licenses, queries
 from siltflow.session import stored
 from tests.helpers import bag, executed_plan
 from tests.llm.corpora import alphanumeric_words, documents, odd_rows, prose
@@ -59,6 +59,18 @@ def test_wrapped_and_reworded_notices_are_labelled(spark):
     )
 
 
+def test_the_query_sums_up_mentions_and_matches(spark, tmp_path):
+    rows = [(1, "x MIT-License; cc by-nc, mit license"), (2, "All rights reserved."), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.license_scan(spark, str(tmp_path))) == bag(
+        [
+            (1, 8, 3, 1, 6, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
+            (2, 3, 0, None, None, "", "all-rights-reserved", 1.0),
+            (3, 0, 0, None, None, "", "", 0.0),
+        ]
+    )
+
+
 def test_no_templates_and_no_phrases_find_nothing(spark):
     assert bag(licenses.scan(documents(spark, [(1, "MIT License")]), [], [])) == bag([(1, 2, [], [])])
 

@@ -1,5 +1,6 @@
 """Repeated-substring removal against counting every window of the corpus."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltflow.llm import phrases, repeats
+from siltflow.llm import phrases, queries, repeats
 from siltflow.sources.files import read_table
 from tests.helpers import bag
 from tests.llm.corpora import documents, odd_rows, prose
@@ -67,10 +68,11 @@ def test_the_boundaries_of_a_repeat(spark):
     )
 
 
-def test_the_sample_corpus(spark, sample_dir):
-    docs = read_table(spark, sample_dir, "documents")
-    assert bag(repeats.remove_repeats(docs)) == bag(
-        counted_windows(docs.select("doc_id", "text").collect(), 400)
+def test_the_query_digests_what_is_left_of_the_sample_corpus(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    assert bag(queries.repeated_substrings(spark, sample_dir)) == bag(
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in counted_windows(rows, 400)
     )
 
 
