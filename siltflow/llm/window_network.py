@@ -9,12 +9,17 @@ that tasks can exchange and average them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from siltflow.llm.words import running_total
+
+# Logits saturate here, far beyond any that training reaches, so their exponentials cannot overflow.
+_MAX_LOGIT = 50
+
 
 class Layers(NamedTuple):
     """The parts of a weight or gradient vector. The last hidden unit is always 1, which gives biases."""
@@ -80,49 +85,38 @@ class Network(NamedTuple):
     ) -> np.ndarray:
         """Those of a window's inner tokens, 0 for blanks. ``gradient`` is set to that of their sum."""
         layers, size = self.layers(weights), len(window) - 2 * self.radius
-        sides = [slice(shift, shift + size) for shift in range(2 * self.radius + 1) if shift != self.radius]
-        embedded = layers.embeddings.take(window, axis=0)
-        hidden = embedded[sides[0]] @ layers.mixing[0]
-        for side, mix in zip(sides[1:], layers.mixing[1:], strict=True):
-            hidden += embedded[side] @ mix
-        np.tanh(hidden, out=hidden)
-        hidden[:, -1] = 1
+        shifts = np.delete(np.arange(2 * self.radius + 1), self.radius)
 
         # In token order, the places of each class are adjacent and the blanks come last.
         inner = window[self.radius : self.radius + size]
         order = np.argsort(inner.astype(np.min_scalar_type(self.blank)), kind="stable")
         bounds = np.searchsorted(inner[order], self.class_bounds)
         order = order[: bounds[-1]]
-        tokens, states = inner[order], hidden.take(order, axis=0)
-
-        learning = gradient is not None
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        found, errors = _softmax(layers.class_outputs, states, classes, learning)
-        if learning:
-            gradient[:] = 0
+
+        mixing = layers.mixing.reshape(-1, self.hidden_size)
+        around = layers.embeddings.take(window[shifts[:, None] + order].T, axis=0).reshape(-1, len(mixing))
+        states = around @ mixing
+        np.tanh(states, out=states)
+        states[:, -1] = 1
+        of_class = _Softmaxes(layers.class_outputs, [0, len(bounds) - 1], states, [0, len(order)], classes)
+        in_class = _Softmaxes(layers.token_outputs, self.class_bounds, states, bounds, inner[order])
+
+        if gradient is not None:
             slopes = self.layers(gradient)
-            slopes.class_outputs[:] = errors @ states
-            pulls = errors.T @ layers.class_outputs
-        for (low, high), (first, stop) in zip(pairwise(self.class_bounds), pairwise(bounds), strict=True):
-            if first < stop and high - low > 1:
-                outputs, own = layers.token_outputs[low:high], slice(first, stop)
-                within, errors = _softmax(outputs, states[own], tokens[own] - low, learning)
-                found[own] += within
-                if learning:
-                    slopes.token_outputs[low:high] = errors @ states[own]
-                    pulls[own] += errors.T @ outputs
-
-        if learning:
-            pushes, moves = np.zeros_like(hidden), np.zeros((self.embedding_size, len(window)), np.float32)
-            np.square(states, out=states)
-            pulls *= np.subtract(1, states, out=states)
-            pushes[order] = pulls
-            for side, mix, slope in zip(sides, layers.mixing, slopes.mixing, strict=True):
-                slope[:] = embedded[side].T @ pushes
-                moves[:, side] += mix @ pushes.T
-            slopes.embeddings[:] = np.array([np.bincount(window, move, self.blank + 1) for move in moves]).T
+            pulls = of_class.backward(slopes.class_outputs)
+            pulls += in_class.backward(slopes.token_outputs)
+            pulls *= np.subtract(1, np.square(states, out=states), out=states)
+            np.matmul(around.T, pulls, out=slopes.mixing.reshape(mixing.shape))
+            in_text_order = np.zeros((size, self.hidden_size), pulls.dtype)
+            in_text_order[order] = pulls
+            moves = np.zeros((self.embedding_size, len(window)), pulls.dtype)
+            for shift, move in zip(shifts, np.split(mixing @ in_text_order.T, len(shifts)), strict=True):
+                moves[:, shift : shift + size] += move
+            for column, move in enumerate(moves):
+                slopes.embeddings[:, column] = np.bincount(window, move, self.blank + 1)
         result = np.zeros(size)
-        result[order] = found
+        result[order] = of_class.log_probabilities + in_class.log_probabilities
         return result
 
 
@@ -148,15 +142,43 @@ class RmsProp:
         self.weights += work
 
 
-def _softmax(
-    outputs: np.ndarray, states: np.ndarray, targets: np.ndarray, learning: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The targets' log-probabilities and, when learning, their gradient by the logits."""
-    logits, places = outputs @ states.T, targets * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    chosen = logits.take(places)
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if learning:
-        logits *= -1 / totals
-        logits.ravel()[places] += 1
-    return chosen - np.log(totals), logits if learning else None
+class _Softmaxes:
+    """Each group of states against its own group of output rows, with all logits in one buffer."""
+
+    def __init__(
+        self,
+        outputs: np.ndarray,
+        output_bounds: Sequence[int],
+        states: np.ndarray,
+        state_bounds: Sequence[int],
+        targets: np.ndarray,
+    ) -> None:
+        self._outputs, self._states, self._blocks = outputs, states, []
+        sizes, counts = np.diff(output_bounds), np.diff(state_bounds)
+        starts = running_total(sizes * counts)
+        self._values = values = np.empty(starts[-1], states.dtype)
+        for begin, end in pairwise(np.column_stack([output_bounds, state_bounds, starts]).tolist()):
+            rows, own, flat = map(slice, begin, end)
+            if own.start < own.stop:
+                block = values[flat].reshape(-1, own.stop - own.start)
+                self._blocks.append((rows, own, np.matmul(outputs[rows], states[own].T, out=block)))
+
+        origins = starts[:-1] - counts * output_bounds[:-1] - state_bounds[:-1]
+        self._places = origins.repeat(counts) + targets * counts.repeat(counts) + np.arange(len(targets))
+        chosen = np.clip(values, -_MAX_LOGIT, _MAX_LOGIT, out=values)[self._places]
+        np.exp(values, out=values)
+        self._totals, ones = np.empty_like(chosen), np.ones(len(outputs), states.dtype)
+        for rows, own, block in self._blocks:
+            np.matmul(ones[rows], block, out=self._totals[own])
+        self.log_probabilities = chosen - np.log(self._totals)
+
+    def backward(self, slopes: np.ndarray) -> np.ndarray:
+        """Once only: set ``slopes`` to the gradient by the outputs, and return that by the states."""
+        self._values[self._places] -= self._totals
+        scale = -1 / self._totals[:, None]
+        scaled, pulls = self._states * scale, np.empty_like(self._states)
+        slopes[:] = 0
+        for rows, own, block in self._blocks:
+            np.matmul(block, scaled[own], out=slopes[rows])
+            np.matmul(block.T, self._outputs[rows], out=pulls[own])
+        return np.multiply(pulls, scale, out=pulls)
