@@ -38,6 +38,7 @@ from siltflow.llm.words import (
 from siltflow.session import stored
 
 _SCORED_AT_ONCE = 8192
+_WORKING_BYTES = 30 * 1024 * 1024
 _WEIGHTS_A_ROW = 2048
 _WEIGHT_ROWS = "first long, tokens long, weights array<float>"
 
@@ -68,10 +69,9 @@ class Model(NamedTuple):
 def train(docs: DataFrame, training: Training | None = None) -> Model:
     """Count and train on all of ``docs``. The weights depend a little on how those are partitioned."""
     training = training or Training()
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    counts = stored(
-        texts.mapInArrow(_token_counts, "text string, n long").groupBy("text").agg(F.sum("n").alias("n"))
-    )
+    text = F.make_valid_utf8("text").alias("text")
+    by_chunk = docs.select(text).mapInArrow(_token_counts, "text string, n long")
+    counts = stored(by_chunk.groupBy("text").agg(F.sum("n").alias("n")))
     common = _commonest(counts, training.vocabulary_size)
     frequencies = common["n"].to_numpy()
     frequencies = np.r_[(counts.agg(F.sum("n")).first()[0] or 0) - frequencies.sum() + 1, frequencies]
@@ -81,7 +81,8 @@ def train(docs: DataFrame, training: Training | None = None) -> Model:
     model = Model(vocabulary, _spelling(counts), network, network.initial_weights(frequencies))
     steps = training.epochs * training.shares
     for step in range(steps):
-        share = texts.where(F.pmod(F.hash("text"), F.lit(training.shares)) == step % training.shares)
+        in_share = F.pmod(F.xxhash64("text"), F.lit(training.shares)) == step % training.shares
+        share = docs.where(in_share).select(text)
         learn = partial(_trained_weights, model, training.batch_tokens, training.rate * (1 - step / steps))
         model = model._replace(weights=_averaged(share.mapInArrow(learn, _WEIGHT_ROWS), model.weights))
     return model
@@ -156,6 +157,8 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _trained_weights(
     model: Model, batch_tokens: int, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Once the C allocator has freed a block this large, it keeps each step's arrays for the next step.
+    np.empty(_WORKING_BYTES, np.uint8)
     learner, seen = RmsProp(model.weights, rate), 0
     for _, texts in row_chunks(batches):
         padded, places = _numbered(model, _tokens(texts))
