@@ -7,7 +7,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from siltflow.queries import elt, history, incremental, marts, normalizing, paging, staging, streams, upkeep
+from siltflow.queries import (
+    elt,
+    history,
+    incremental,
+    ingest,
+    marts,
+    normalizing,
+    paging,
+    staging,
+    streams,
+    upkeep,
+)
 from tests.helpers import bag
 
 
@@ -25,6 +36,17 @@ def page(*records):
     )
 
 
+def issue(key, repo_id, day, **fields):
+    return {"id": key, "repo_id": repo_id, "title": "t", "updated_at": f"2024-{day}T00:00:00Z", **fields}
+
+
+ISSUES = [
+    issue(1, 1, "04-02", state="open", comments=3, labels=[{"name": "bug"}, None]),
+    issue(2, 1, "04-01", state="Open", comments="12"),
+    issue(3, 9, "04-02", state="open", comments=1),
+    issue(4, 1, "03-31", state="open", comments=5),
+]
+
 TABLES = {
     "load_log": [
         "load_id status inserted_at",
@@ -87,6 +109,19 @@ TABLES = {
         (3, "bolt", 1, 2, 500, t("04-02 10:59"), page()),
         (4, "bolt", 2, 2, 200, t("04-03 10:00"), page()),
     ],
+    "issue_pages": [
+        "fetch_id org run_no page http_status fetched_at body",
+        (1, "acme", 1, 1, 200, t("04-02 11:00"), json.dumps(ISSUES)),
+        (1, "acme", 1, 2, 200, t("04-02 11:00"), page()),
+    ],
+    "events": [
+        "event_id ts event_type value props",
+        (1, t("01-10"), "view", 1.0, '{"k": 1}'),
+        (1, t("01-20"), "click", 3.0, '{"k": 2}'),
+        (2, t("01-12"), "click", 4.0, '{"k": "7"}'),
+        (3, t("01-18"), None, float("inf"), None),
+        (4, None, "view", 9.0, '{"k": 9}'),
+    ],
     "repo_json": [
         "line_id org run_no body",
         (1, "acme", 1, '{"id": 1, "name": "n", "pushedAt": "2024-04-01T00:00:00Z", "forks_count": "1.2k"}'),
@@ -102,6 +137,14 @@ ANSWERS = {
         ("repos_per_language", "Unknown", 2, None, None, None),
         ("daily_activity", "none", 2, None, None, 2.0),
     ],
+    elt.elt_daily_run: [("C", 4, 8.5, 1.7), ("Go", 1, 7.0, 0.0), ("Unknown", 1, 0.0, None)],
+    elt.elt_skip_ingest: [
+        ("repos_per_language", "C", 2, 8.5, 1.5, None),
+        ("repos_per_language", "Unknown", 1, 3.0, 0.0, None),
+        *(("daily_activity", day, 1, None, None, 1.0) for day in ("none", "2024-03-20", "2024-03-29")),
+    ],
+    elt.elt_added_source: [("click", 2, 3.5, 2), ("Unknown", 1, None, 0)],
+    elt.elt_second_resource: [(1, "n", "Unknown", 2, 1, 3, 2), (9, None, None, 1, 1, 1, 0)],
     elt.elt_two_sources: [("C", 1, 1, 0, 1, 3.0), ("Unknown", 1, 0, 1, 0, 2.0)],
     elt.publish_tables: [
         *((1, name, 0, 0) for name in ("repos", "repos_per_language", "daily_activity")),
@@ -129,6 +172,12 @@ ANSWERS = {
         *((date(2024, 3, day), "Unknown", 1, 3.0, 0.0) for day in range(10, 17)),
         (d("04-02"), "C", 1, 13.0, 2.0),
     ],
+    history.repo_version_history: [
+        (1, t("03-05"), t("03-30"), "acme/one", "Go", None, 1),
+        (1, t("03-30"), None, "acme/one", "C", None, 1),
+        (2, t("03-02"), None, "acme/two", None, None, 2),
+        (3, t("03-25"), None, "acme/two", "C", None, 1),
+    ],
     history.repo_identity_groups: [(1, 1, 1, 1), (2, 2, 2, 1), (3, 2, 2, 1), (4, 4, 1, 1)],
     incremental.cursor_filter: [
         (1, "acme", 1, t("03-30"), t("03-30")),
@@ -153,6 +202,47 @@ ANSWERS = {
         *[(1, "replaced", 14), (2, "replaced", 4), (3, "replaced", 6), (4, "kept", 7), (5, "inserted", 0)],
     ],
     incremental.upsert_topics: [(3, 0, "again", "new"), (4, 0, "go", "kept")],
+    ingest.ingest_api_pages: [
+        "org id updated_at run_no",
+        ("acme", 1, t("04-01"), 1),
+        ("acme", 2, t("03-01"), 1),
+        ("acme", 6, t("02-01"), 1),
+        ("acme", 7, t("04-02"), 1),
+        ("acme", 1, t("04-03"), 2),
+    ],
+    ingest.ingest_resume_merge: [
+        "id updated_at stargazers_count record_id topic_rows",
+        (1, t("03-30"), 13, None, 2),
+        (2, t("03-09"), 3, None, 0),
+        (3, t("04-02"), 5, 4, 1),
+        (5, t("03-30"), 0, 2, 0),
+    ],
+    ingest.ingest_restart: [
+        ("acme", 1, "loaded", 3, 3, t("03-30")),
+        ("bolt", 1, "loaded", 1, 1, t("04-02")),
+        ("bolt", 2, "rejected", 2, 0, t("04-02")),
+    ],
+    ingest.ingest_json_files: [
+        *(("repos", name, 2, 2) for name in ("id", "name", "forks_count")),
+        *(("repos", name, 2, 1) for name in ("pushed_at", "score")),
+    ],
+    marts.repos_per_language: [("C", 3, 9.7, 1.7), ("Go", 1, 7.0, 0.0)],
+    marts.daily_activity: [(d("03-20"), 1, 1.0), (d("03-29"), 2, 1.5), (d("04-01"), 1, 1.33)],
+    marts.daily_activity_calendar: [(d("03-20"), 1, 1.0), (d("03-29"), 2, 0.29), (d("04-01"), 1, 0.43)],
+    marts.build_marts: [
+        ("repos_per_language", "C", 3, 9.7, 1.7, None, None),
+        ("repos_per_language", "Go", 1, 7.0, 0.0, None, None),
+        ("daily_activity", "2024-03-20", 1, None, None, 1.0, None),
+        ("daily_activity", "2024-03-29", 2, None, None, 1.5, None),
+        ("daily_activity", "2024-04-01", 1, None, None, 1.33, None),
+        ("stars_per_language", "C", 3, None, None, None, 29),
+        ("stars_per_language", "Go", 1, None, None, None, 7),
+    ],
+    marts.marts_empty_window: [
+        (1, "skipped", 0, 0, 0, 0),
+        (2, "written", 4, 2, 3, 4),
+        (3, "skipped", 0, 2, 3, 4),
+    ],
     marts.stage_counts: [
         (mode, stage, count)
         for stage, counts in {
@@ -190,6 +280,27 @@ ANSWERS = {
         ("bolt", d("03-20"), 1, 1.0, None),
         ("bolt", d("04-01"), 1, 1.0, None),
     ],
+    normalizing.parse_records: [
+        "line_id parsed id name",
+        (1, True, 1, "n"),
+        (2, True, 2, "n"),
+        (3, False, None, None),
+    ],
+    normalizing.flatten_objects: [
+        "record_id id updated_at pushed_at owner__login",
+        (1, 1, t("03-30"), None, None),
+        (2, 5, t("03-30"), None, None),
+        (3, 2, t("03-20"), None, None),
+        (4, 3, t("04-02"), t("04-02 01:00"), None),
+        (5, 3, t("04-02"), None, None),
+        (6, None, None, None, None),
+    ],
+    normalizing.conform_type_clashes: [
+        "line_id forks_count forks_count__text",
+        (1, None, "1.2k"),
+        (2, 5, None),
+    ],
+    normalizing.strict_cast_failures: [(1, "forks_count", "not_integer", "1.2k")],
     normalizing.infer_record_schema: [
         ("id", "bigint", 2, 0),
         ("name", "text", 2, 0),
@@ -237,11 +348,35 @@ ANSWERS = {
     paging.paging_early_stop: [(1, "acme", 1, 4, 2, 1, 1), (2, "acme", 2, 2, 2, 1, 0)],
     paging.vanished_repos: [("acme", 2, 1, 2), ("acme", 6, 1, 2), ("acme", 7, 1, 2)],
     paging.api_request_budget: [(t("04-02 10:00"), 6, 1, 0), (t("04-03 10:00"), 3, 0, 0)],
+    staging.stg_repos: [
+        "repo_id description stars language updated_at",
+        (1, "", 10, "Go", t("03-05")),
+        (1, "", 12, "C", t("03-30")),
+        (1, "", 13, "C", t("03-30")),
+        (2, "", 1, "Unknown", t("03-02")),
+        (2, "", 3, "Unknown", t("03-09")),
+        (3, "", 4, "C", t("03-25")),
+        (4, "", 7, "Go", t("04-01")),
+    ],
+    staging.stg_repos_merged: [
+        (1, "one", "acme/one", "", 13, 2, "C", None, t("03-30"), t("03-29")),
+        (2, "two", "acme/two", "", 3, 0, "Unknown", None, t("03-09"), None),
+        (3, "three", "acme/two", "", 4, 1, "C", None, t("03-25"), t("03-20")),
+    ],
     staging.incremental_staging: [
         (1, "update", "one", "C", 13, t("03-30")),
         (3, "insert", "three", "C", 4, t("03-25")),
     ],
     streams.stream_ingest: ["record_id", (1,), (2,), (3,), (4,)],
+    streams.stream_evolving_json: [
+        *((run, name, 1, 1) for run in (1, 2) for name in ("id", "name", "forks_count")),
+        (1, "pushed_at", 1, 1),
+        (1, "score", 1, 0),
+        (2, "pushed_at", 1, 0),
+        (2, "score", 1, 1),
+    ],
+    streams.stream_json_staging: [(2, 2, "n", None, "", None, 5, "Unknown", None, None, None)],
+    streams.stream_repos_per_language: [("Go", 1, 6.0, None)],
     streams.stream_upsert_latest: ["id record_id", (1, 1), (2, 3), (3, 5), (5, 2)],
     streams.stream_daily_activity: [(d("04-02"), 1, 1.0)],
     upkeep.load_audit: [
@@ -283,3 +418,17 @@ def test_query_gives_the_known_answer(spark, known_dir, query):
     first, *rest = ANSWERS[query]
     columns, rows = (first.split(), rest) if isinstance(first, str) else ([], [first, *rest])
     assert bag(query(spark, known_dir), *columns) == bag(rows)
+
+
+def test_the_profile_of_a_filled_and_of_an_empty_column(spark, known_dir):
+    profile = upkeep.raw_column_profile(spark, known_dir)
+    assert bag(profile.where("column_name IN ('language', 'mirror_url')")) == bag(
+        [
+            ("1", "language", 2, 1, True),
+            ("2", "language", 4, 1, True),
+            ("3", "language", 1, 0, True),
+            ("1", "mirror_url", 2, 2, False),
+            ("2", "mirror_url", 4, 4, False),
+            ("3", "mirror_url", 1, 1, False),
+        ]
+    )
