@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -28,31 +28,42 @@ def field_census(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``keys`` is the path to a value, in which null stands for the elements of a list. ``kind`` is
     null, bool, bigint, double, timestamp, text, object or list. Times also get their ``earliest``
     and ``latest``.
-
-    A pass opens several levels within one stage and shuffles only counts. Further passes run over
-    the parts that are nested deeper still, so one very deep record does not slow the others down.
     """
-    no_keys = F.array().cast("array<string>")
-    unopened = records.select(*by, no_keys.alias("keys"), F.col(DOCUMENT).alias("value"))
     counts = []
-    for depth in count(0, _LEVELS_PER_PASS):
-        values = _open_levels(unopened, by).where(F.size("keys") > depth)
-        values = values.withColumn("kind", _kind(F.col("value")))
-        goes_deeper = (F.size("keys") == depth + _LEVELS_PER_PASS) & F.col("kind").isin(*CONTAINERS)
-        counted, found = materialize_measured(_count_values(values, by), deeper=F.count_if(goes_deeper))
+    for depth, counted in census_passes(records, by):
+        counted, found = materialize_measured(counted, deeper=F.count_if(_goes_below(depth)))
         counts.append(counted)
         if not found["deeper"]:
             break
-        unopened = materialize(values.where(goes_deeper).select(*by, "keys", "value"))
     return stack(counts)
 
 
+def census_passes(records: DataFrame, by: Sequence[str] = ()) -> Iterator[tuple[int, DataFrame]]:
+    """The ``field_census`` a few levels at a time, each part with the depth that it reaches.
+
+    A pass opens its levels within one stage and shuffles only counts. The next runs over the parts
+    that are nested deeper still, so one very deep record does not slow the others down. Stop at the
+    first part that has no container at its full depth.
+    """
+    no_keys = F.array().cast("array<string>")
+    unopened = records.select(*by, no_keys.alias("keys"), F.col(DOCUMENT).alias("value"))
+    for depth in count(_LEVELS_PER_PASS, _LEVELS_PER_PASS):
+        values = _open_levels(unopened, by).where(F.size("keys") > depth - _LEVELS_PER_PASS)
+        values = values.withColumn("kind", _kind(F.col("value")))
+        yield depth, _count_values(values, by)
+        unopened = materialize(values.where(_goes_below(depth)).select(*by, "keys", "value"))
+
+
 def census_without(census: DataFrame, part: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts that are left once those of ``part``, a census of some of the records, are taken away."""
     both = stack([census, part.withColumn("count", -F.col("count"))])
     return both.groupBy(*by, "keys", "kind").agg(F.sum("count").alias("count")).where("count > 0")
 
 
+def _goes_below(depth: int) -> Column:
+    return (F.size("keys") == depth) & F.col("kind").isin(*CONTAINERS)
+
+
 def _open_levels(unopened: DataFrame, by: Sequence[str]) -> DataFrame:
     """The given values, and all values up to ``_LEVELS_PER_PASS`` levels inside them."""
     value, child = F.col("value"), F.col("child")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siltflow.functions.lineage import RUN
 from siltflow.functions.naming import COLLIDED, ELEMENT, NESTING, SET_ASIDE, column_name, snake_case
 from siltflow.functions.variants import SPARK_TYPES, as_text, elements, field, is_object, typed
-from siltflow.operators.census import CONTAINERS, KINDS, NULL, field_census
+from siltflow.operators.census import CONTAINERS, KINDS, NULL, census_passes
 from siltflow.operators.combine import stack
 from siltflow.operators.nested import LINEAGE, list_elements
 from siltflow.operators.records import DOCUMENT
@@ -38,7 +38,12 @@ class Shape:
     @classmethod
     def of(cls, records: DataFrame) -> Shape:
         """The shape of all ``records``, which have a ``run_no`` and a ``_document``."""
-        return cls.of_census(field_census(records, [RUN]))
+        debuts: dict[Path, Mapping[str, tuple[int, int]]] = {}
+        for depth, counted in census_passes(records, [RUN]):
+            debuts |= cls.of_census(counted).debuts
+            if all(debuts[path].keys().isdisjoint(CONTAINERS) for path in debuts if len(path) == depth):
+                break
+        return cls(debuts)
 
     @classmethod
     def of_census(cls, census: DataFrame) -> Shape:

@@ -121,6 +121,15 @@ def test_a_wide_deep_and_long_record_lands_whole(spark, lake, tmp_path):
     }
 
 
+@pytest.mark.parametrize("depth", [4, 5, 9])
+def test_a_shape_reaches_the_bottom_of_a_record(spark, depth):
+    body = '{"in": ' * depth + "7" + "}" * depth
+    shape = normalize.Shape.of(json_objects(table(spark, "run_no int, body string", (3, body), (2, body))))
+    assert shape.debuts == {
+        ("in",) * level: {"bigint" if level == depth else "object": (2, 1)} for level in range(1, depth + 1)
+    }
+
+
 def test_a_backlog_of_thousands_of_runs_is_summed_up_in_one_row_per_path(spark):
     fields = ", ".join(f"'f{n}', id" for n in range(107))
     late = "CASE WHEN id = 4000 THEN '2024-01-01T00:00:00Z' WHEN id > 4000 THEN 'text' END"
