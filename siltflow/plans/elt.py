@@ -16,10 +16,10 @@ from siltflow.plans.ingest import ingest
 from siltflow.plans.marts import Mart, run_marts
 from siltflow.plans.reports import Step, log, skipped
 from siltflow.plans.resource import Resource, read_raw
-from siltflow.plans.staging import refresh_staging, run_staging
+from siltflow.plans.staging import WindowTally, refresh_staging, run_staging
 from siltflow.session import run_together
 from siltflow.sources.deliveries import Extract
-from siltflow.sources.files import inventory
+from siltflow.sources.files import stored_size
 from siltflow.storage.lake import LAYERS, Lake
 
 Mode = Literal["merge", "incremental", "append"]
@@ -70,21 +70,20 @@ def run_elt(
             steps.append(skipped("raw", source.resource.name, "ingest is off"))
         else:
             steps += ingest(lake, source.resource, source.extract(orgs)).steps
-    steps += run_together(lake.spark, [partial(_stage, lake, source, mode) for source in sources])
-    steps += run_marts(lake, marts, window)
-    return RunReport(tuple(steps), _measure_layers(lake))
+    tally = WindowTally(window)
+    steps += run_together(lake.spark, [partial(_stage, lake, source, mode, tally) for source in sources])
+    steps += run_marts(lake, marts, window, tally)
+    return RunReport(tuple(steps), tuple(_measure(lake, layer) for layer in LAYERS))
 
 
-def _stage(lake: Lake, source: Source, mode: Mode) -> Step:
+def _stage(lake: Lake, source: Source, mode: Mode, tally: WindowTally) -> Step:
     if mode == "incremental":
         return refresh_staging(lake, source.model, source.resource).step
-    raw = read_raw(lake, source.resource.name)
-    return run_staging(lake, source.model, raw, merge=None if mode == "append" else source.resource)
+    merge = None if mode == "append" else source.resource
+    return run_staging(lake, source.model, read_raw(lake, source.resource.name), merge=merge, tally=tally)
 
 
-def _measure_layers(lake: Lake) -> tuple[Row, ...]:
-    folders = {layer: lake.layer_folder(layer) for layer in LAYERS}
-    measured = {row.layer: row for row in inventory(lake.spark, folders, count_rows=False).collect()}
-    for layer in LAYERS:
-        log.info("%s: %d files, %.2f MiB", *measured[layer])
-    return tuple(measured[layer] for layer in LAYERS)
+def _measure(lake: Lake, layer: str) -> Row:
+    size = stored_size(lake.spark, lake.layer_folder(layer))
+    log.info("%s: %d files, %.2f MiB", layer, *size)
+    return Row(layer=layer, **size._asdict())

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import LOAD_ID, PARENT_ID
 from siltflow.operators.audit import completed_loads
 from siltflow.operators.combine import broadcast_if_few, stack
+from siltflow.operators.lookback import Lookback
 from siltflow.operators.nested import with_child_count
 from siltflow.operators.staging import StagingModel, newest_first, stage
 from siltflow.operators.versions import ACTION, rank, ranked_column
@@ -31,8 +32,39 @@ class Refresh:
     changes: DataFrame
 
 
+class WindowTally:
+    """For one run: how many rows each staging table has, and how many of them are in ``window``.
+
+    A table that the run rebuilds is counted on its way to storage, which spares the marts a scan.
+    """
+
+    def __init__(self, window: Lookback) -> None:
+        self.window = window
+        self._watched: dict[StagingModel, Observation] = {}
+
+    def watch(self, model: StagingModel, rows: DataFrame) -> DataFrame:
+        """``rows``, which the caller must go on to write as the whole table of ``model``."""
+        seen = self._watched[model] = Observation()
+        return rows.observe(seen, *self._aggregates(model, rows))
+
+    def counts(self, model: StagingModel, stored: DataFrame) -> tuple[int, int]:
+        """All rows and the recent ones. The ``stored`` table is scanned only if it was not watched."""
+        seen = self._watched.get(model)
+        found = seen.get if seen else stored.agg(*self._aggregates(model, stored)).first()
+        return found["rows"], found["recent"]
+
+    def _aggregates(self, model: StagingModel, rows: DataFrame) -> tuple[Column, Column]:
+        is_recent = self.window.covers(rows, model.time_column)
+        return F.count("*").alias("rows"), F.count_if(is_recent).alias("recent")
+
+
 def run_staging(
-    lake: Lake, model: StagingModel, raw: DataFrame | None, *, merge: Resource | None = None
+    lake: Lake,
+    model: StagingModel,
+    raw: DataFrame | None,
+    *,
+    merge: Resource | None = None,
+    tally: WindowTally | None = None,
 ) -> Step:
     """Replace a staging table from ``raw``, or leave it as it is if there are no raw files.
 
@@ -48,8 +80,8 @@ def run_staging(
         applied.replace(small_table(lake.spark, [], _LOAD_IDS))
     if merge:
         raw = merge.current(raw, model.raw_columns(raw))
-    raw = _with_list_sizes(lake, model, raw)
-    written = lake.staging(model.name).replace(stage(newest_first(raw, model), model))
+    rows = stage(newest_first(_with_list_sizes(lake, model, raw), model), model)
+    written = lake.staging(model.name).replace(tally.watch(model, rows) if tally else rows)
     return step("staging", model.name, WRITTEN, written.row_count)
 
 

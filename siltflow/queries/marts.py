@@ -15,7 +15,7 @@ from siltflow.models.repos import DAILY_ACTIVITY, DEFAULT_MARTS, REPOS_PER_LANGU
 from siltflow.operators.combine import stack
 from siltflow.operators.lookback import Lookback
 from siltflow.plans.marts import LOOKBACK, Mart, read_mart, run_marts
-from siltflow.plans.staging import run_staging
+from siltflow.plans.staging import WindowTally, run_staging
 from siltflow.queries import inputs
 from siltflow.queries.inputs import LANDED_AS_OF, LANDED_MONTH, LANDED_WEEK
 from siltflow.queries.staging import staged_lake
@@ -45,8 +45,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str, *marts: Mart) -> Lake:
-    lake = staged_lake(spark, data_dir)
-    run_marts(lake, marts, LANDED_WEEK)
+    tally = WindowTally(LANDED_WEEK)
+    lake = staged_lake(spark, data_dir, tally)
+    run_marts(lake, marts, LANDED_WEEK, tally)
     return lake
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltflow.models.repos import REPOS, STAGED_REPOS
-from siltflow.plans.staging import refresh_staging, run_staging
+from siltflow.plans.staging import WindowTally, refresh_staging, run_staging
 from siltflow.queries import inputs
 from siltflow.sources.files import read_table, scan_tree, table_path
 from siltflow.storage.lake import Lake
@@ -15,10 +15,10 @@ from siltflow.storage.lake import Lake
 _FIRST_LATER_LOAD = "1711324800"
 
 
-def staged_lake(spark: SparkSession, data_dir: str) -> Lake:
+def staged_lake(spark: SparkSession, data_dir: str, tally: WindowTally | None = None) -> Lake:
     """A temporary lake whose staging table holds every landed row that has a name."""
     lake = Lake.temporary(spark)
-    run_staging(lake, STAGED_REPOS, scan_tree(spark, table_path(data_dir, "raw_repos")))
+    run_staging(lake, STAGED_REPOS, scan_tree(spark, table_path(data_dir, "raw_repos")), tally=tally)
     return lake
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ _NO_COLUMNS = "_absent int"
 _MIB = 1024 * 1024
 
 
+class StoredSize(NamedTuple):
+    """The number and total size of the Parquet files below a folder."""
+
+    file_count: int = 0
+    size_mib: float = 0.0
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored in ``folder`` as ``<name>.parquet``, be that one file or many."""
     return spark.read.parquet(table_path(folder, name))
@@ -36,40 +44,40 @@ def scan_tree(spark: SparkSession, root: str) -> DataFrame | None:
 
     Columns come from the files and are matched by name; one that a file lacks is null in its rows.
     """
-    if not folders.exists(spark, root):
-        return None
-    files = spark.read.format("binaryFile").options(**_PARQUET_AT_ANY_DEPTH).load(root)
-    if files.select("length").isEmpty():
+    if not stored_size(spark, root).file_count:
         return None
     return spark.read.options(**_PARQUET_AT_ANY_DEPTH).parquet(root, mergeSchema=True)
 
 
-def inventory(spark: SparkSession, layers: Mapping[str, str], *, count_rows: bool = True) -> DataFrame:
-    """Per layer, the Parquet files below its folder, their size and, if asked, their rows.
+def stored_size(spark: SparkSession, folder: str) -> StoredSize:
+    """Measure a folder, which may be missing, by Spark's listing of it. No file is opened."""
+    if not folders.exists(spark, folder):
+        return StoredSize()
+    listing = _bare_rows(spark, folder)._jdf.queryExecution().analyzed().relation().location()
+    return StoredSize(len(listing.inputFiles()), listing.sizeInBytes() / _MIB)
+
+
+def inventory(spark: SparkSession, layers: Mapping[str, str]) -> DataFrame:
+    """Per layer, the Parquet files below its folder, their size and their rows.
 
     Sizes come from the listing and row counts from the footers. A missing folder gives zeros.
     """
-    zeros = [{"layer": layer, "rows": 0} for layer in layers]
-    parts = [small_table(spark, zeros, "layer string, length bigint, rows bigint")]
-    for layer, folder in layers.items():
-        if not folders.exists(spark, folder):
-            continue
-        name = F.lit(layer).alias("layer")
-        files = spark.read.format("binaryFile").options(**_PARQUET_AT_ANY_DEPTH).load(folder)
-        parts.append(files.select(name, "length"))
-        if count_rows:
-            rows = spark.read.schema(_NO_COLUMNS).options(**_PARQUET_AT_ANY_DEPTH).parquet(folder)
-            parts.append(rows.agg(name, F.count("*").alias("rows")))
-    measured = (
-        stack(parts)
-        .groupBy("layer")
-        .agg(
-            F.count("length").alias("file_count"),
-            (F.coalesce(F.sum("length"), F.lit(0)) / _MIB).alias("size_mib"),
-            F.sum("rows").alias("row_count"),
+
+    def measured(layer: str, folder: str) -> DataFrame:
+        size = stored_size(spark, folder)
+        rows = _bare_rows(spark, folder) if size.file_count else small_table(spark, [], _NO_COLUMNS)
+        return rows.agg(
+            F.lit(layer).alias("layer"),
+            F.lit(size.file_count).cast("bigint").alias("file_count"),
+            F.lit(size.size_mib).alias("size_mib"),
+            F.count("*").alias("row_count"),
         )
-    )
-    return measured if count_rows else measured.drop("row_count")
+
+    return stack(measured(layer, folder) for layer, folder in layers.items())
+
+
+def _bare_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_NO_COLUMNS).options(**_PARQUET_AT_ANY_DEPTH).parquet(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from siltflow.operators.staging import stage
 from siltflow.plans.adopt import adopt
 from siltflow.plans.elt import Source, run_elt
 from siltflow.plans.marts import Mart, refresh_daily_mart, run_marts
-from siltflow.plans.staging import refresh_staging, run_staging
+from siltflow.plans.staging import WindowTally, refresh_staging, run_staging
 from siltflow.plans.upkeep import compact
 from siltflow.sources.deliveries import saved_pages
 from siltflow.storage.lake import Lake, Load
@@ -123,6 +123,21 @@ def test_missing_input_and_an_empty_window_skip_without_touching_anything(spark,
     assert stored_files(lake.root) == before
 
 
+@pytest.mark.parametrize(("rows", "counts"), [(EDGE_ROWS, (10, 9)), (EDGE_ROWS[3:4], (0, 0)), ([], (0, 0))])
+def test_a_watched_table_is_counted_without_reading_it(spark, lake, rows, counts):
+    tally = WindowTally(Lookback(7, AS_OF))
+    run_staging(lake, STAGED_REPOS, raw_rows(spark, rows), tally=tally)
+    spoil_files(lake.root)
+    assert tally.counts(STAGED_REPOS, lake.staging("repos").read()) == counts
+
+
+def test_counts_for_another_window_are_not_used(spark, lake):
+    tally = WindowTally(Lookback(7, AS_OF))
+    run_staging(lake, STAGED_REPOS, raw_rows(spark), tally=tally)
+    steps = run_marts(lake, DEFAULT_MARTS, Lookback(7, "2025-01-01"), tally)
+    assert [step.row_count for step in steps] == [10, 0, 0, 0]
+
+
 def test_a_callers_mart_is_replaced_whole(spark, lake):
     names = Mart("names", lambda recent: recent.select("repo_name"), STAGED_REPOS)
     run_staging(lake, STAGED_REPOS, raw_rows(spark))

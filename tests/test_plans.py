@@ -137,4 +137,4 @@ def test_a_whole_run_keeps_to_its_number_of_jobs(spark, sample_dir):
     before = jobs_so_far(spark)
     with settings(spark, usual):
         elt.elt_end_to_end(spark, sample_dir)
-    assert jobs_so_far(spark) - before <= 38
+    assert jobs_so_far(spark) - before <= 33
