@@ -38,11 +38,16 @@ def for_lookup(keys: DataFrame) -> DataFrame:
     return broadcast_if_small(stored(keys), _MAX_BROADCAST_BYTES)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``row_key`` is not in the column ``key`` of ``rejected``."""
+def without(docs: DataFrame, rejected: DataFrame, *, distinct: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in the column ``key`` of ``rejected``.
+
+    With ``distinct``, one row of each key stays. Either way a stored table is shuffled at most once.
+    """
     name = unused_name(docs, "key")
     keys = for_lookup(rejected.select(F.col("key").alias(name)))
-    return docs.join(keys, row_key() == F.col(name), "left_anti")
+    # A cast made by the join itself would hide from the next step that rows are already placed by key.
+    kept = docs.withColumn(name, row_key().cast(keys.schema[name].dataType)).join(keys, name, "left_anti")
+    return (kept.dropDuplicates([name]) if distinct else kept).drop(name)
 
 
 def sample(rows: DataFrame, size: int, by: str) -> DataFrame:

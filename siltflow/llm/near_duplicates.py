@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltflow.llm import sketches
-from siltflow.llm.corpus import for_lookup, per_text, row_key, unused_name, without
+from siltflow.llm.corpus import for_lookup, per_text, row_key, without
 from siltflow.llm.words import lists_of, struct_of
 from siltflow.operators.combine import salted_join
 from siltflow.operators.identity import connected_components
@@ -72,8 +72,7 @@ def components(docs: DataFrame, similarity: Similarity | None = None) -> DataFra
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """One row of each component, that with the least id. Of repeated rows, too, only one stays."""
     others = _grouped(docs, similarity or Similarity()).where("key != keeper")
-    name = unused_name(docs, "key")
-    return without(docs, others).withColumn(name, row_key()).dropDuplicates([name]).drop(name)
+    return without(docs, others, distinct=True)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from siltflow.llm import near_duplicates, queries, sketches
+from siltflow.llm import corpus, near_duplicates, queries, sketches
 from siltflow.llm.near_duplicates import Similarity
+from siltflow.session import stored
 from siltflow.sources.files import read_table
-from tests.helpers import bag
+from tests.helpers import bag, executed_plan, settings
 from tests.llm.corpora import documents, fold, odd_rows, prose, spaced_words
 
 
@@ -69,6 +70,17 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == bag([rows[0], *rows[4:]])
 
 
+def test_the_texts_are_shuffled_once_when_too_many_are_rejected_to_broadcast(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(corpus, "_MAX_BROADCAST_BYTES", -1)
+    docs = read_table(spark, sample_dir, "documents")
+    rejected = docs.where("doc_id % 3 = 0").select(corpus.row_key().alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = corpus.without(stored(docs.union(docs)), rejected, distinct=True)
+        one_for_each_side = 2
+        assert executed_plan(kept).count("Exchange hashpartitioning") == one_for_each_side
+    assert bag(kept) == bag(docs.where("doc_id % 3 != 0"))
+
+
 def test_families_and_shared_passages_need_no_comparison_in_cells(spark, monkeypatch):
     lay_out, reached, draw = near_duplicates._cells, [], random.Random(1)
     monkeypatch.setattr(
