@@ -10,15 +10,18 @@ from typing import NamedTuple
 
 # What a page's markup says of a block, from "surrounds the article" over nothing to "is the article".
 FURNITURE, PLAIN, MAIN, ARTICLE = range(-1, 3)
+# An article inside a form or sidebar, until the rest of the page shows whether it is only a teaser.
+_ENCLOSED = -2
 
 # HTML elements, by their effect on text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rb ruby "
+    "s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas iframe noscript object rp rt script select style svg template textarea title "
+    "video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,7 +35,12 @@ _FURNITURE_NAMES = frozenset(
     "widget".split()
 )
 # Words that make a name describe the layout or topic instead, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has no tag with without".split())
+_QUALIFIERS = frozenset("category closed has no open tag with without".split())
+# Roles and whole names of things other than the article, whose words alone would say too little.
+_FURNITURE_ROLES = frozenset("alert alertdialog menubar search toolbar".split())
+_HEADER_NAME = re.compile(r"(site[-_]*)?header", re.IGNORECASE)
+# Of the tags and words above, those that pages also put around everything, as in "layout sidebar-right".
+_WRAPPERS = frozenset({"form", "sidebar"})
 # Names that mark the article: one of the first words, alone or followed by one of the second.
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)[-_]*(body|content|text)?", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,6 +71,8 @@ class _Element(NamedTuple):
     block_tag: str = ""
     number: int = 0
     family: int = 0
+    # Whether only ``_WRAPPERS`` make this furniture.
+    wrapped: bool = False
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -72,7 +82,17 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    region = _region_of_enclosed(reader.blocks)
+    return [block._replace(region=region) if block.region == _ENCLOSED else block for block in reader.blocks]
+
+
+def _region_of_enclosed(blocks: list[Block]) -> int:
+    """Enclosed articles count if the page marks no other and they outweigh its text outside links."""
+    chars: Counter[int] = Counter()
+    for block in blocks:
+        chars[block.region] += len(block.text) - block.link_chars
+    is_marked = MAIN in chars or ARTICLE in chars
+    return ARTICLE if not is_marked and chars[_ENCLOSED] > chars[PLAIN] else FURNITURE
 
 
 class _BlockReader(HTMLParser):
@@ -128,30 +148,41 @@ def _opened(parent: _Element, tag: str, attrs: dict[str, str | None], number: in
     if tag in ("html", "body"):
         return parent._replace(tag=tag)
     names = " ".join(attrs.get(key) or "" for key in ("class", "id", "itemprop", "role")).split()
-    named_furniture = tag != "main" and any(map(_is_furniture, names))
-    region = parent.region
-    if tag in _FURNITURE or named_furniture:
-        region = FURNITURE
+    signs = set() if tag == "main" else _furniture_signs(tag, attrs.get("role"), names)
+    region, wrapped = parent.region, parent.wrapped
+    if signs:
+        region, wrapped = FURNITURE, signs <= _WRAPPERS and (wrapped or region != FURNITURE)
     elif tag in _HEADINGS and parent.headline_of:
         region = parent.headline_of
     elif tag == "main" or attrs.get("role") == "main":
-        region = max(region, MAIN)
-    elif region != FURNITURE and tag not in _INLINE and any(map(_ARTICLE_NAME.fullmatch, [tag, *names])):
-        region = ARTICLE
+        region, wrapped = max(region, MAIN), False
+    elif tag not in _INLINE and any(map(_ARTICLE_NAME.fullmatch, [tag, *names])):
+        if wrapped:
+            region = _ENCLOSED
+        elif region != FURNITURE:
+            region = ARTICLE
     hidden = "hidden" in attrs or bool(attrs.get("style") and _HIDING_STYLE.search(attrs["style"]))
     return _Element(
         tag,
         region,
-        unseen=parent.unseen or tag in _UNSEEN or hidden or (named_furniture and tag in _INLINE),
+        unseen=parent.unseen or tag in _UNSEEN or hidden or (tag in _INLINE and bool(signs)),
         link=parent.link or (tag == "a" and "href" in attrs),
         heading=parent.heading or tag in _HEADINGS,
-        headline_of=max(parent.region, PLAIN) if tag == "header" else parent.headline_of,
+        headline_of=max(parent.region, PLAIN) if "header" in signs else parent.headline_of,
         block_tag=parent.block_tag if tag in _INLINE else tag,
         number=number,
         family=parent.family if tag in _INLINE else parent.number * (tag == "p" or tag in _HEADINGS),
+        wrapped=wrapped,
     )
 
 
-def _is_furniture(name: str) -> bool:
-    parts = [part.lower() for part in _NAME_PART.findall(name)]
-    return not _FURNITURE_NAMES.isdisjoint(parts[:1] + parts[-1:]) and _QUALIFIERS.isdisjoint(parts)
+def _furniture_signs(tag: str, role: str | None, names: list[str]) -> set[str]:
+    """The words by which an element says that it is not part of the article."""
+    signs = {tag} & _FURNITURE | {role} & _FURNITURE_ROLES
+    for name in names:
+        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        if tag == "div" and _HEADER_NAME.fullmatch(name):
+            signs.add("header")
+        elif _QUALIFIERS.isdisjoint(parts):
+            signs |= _FURNITURE_NAMES.intersection(parts[:1] + parts[-1:])
+    return signs

@@ -35,6 +35,16 @@ CASES = {
     f"<div>Sale</div><div><p>Monday.<p>{FIRST}<p>The end.</div><p>Imprint": f"Monday. {FIRST} The end.",
     f'<main><div class="post-body">{FIRST}</div><div>Ann wrote</div><div>{SECOND}</div></main>': FIRST,
     f"<article><h1>Brief</h1></article><div>{SECOND}</div>": "Brief",
+    f'<div id="header"><p>{SECOND}</div><div id="content"><p>{FIRST}</div>': FIRST,
+    # What wraps a whole page does not hide its article, yet teasers and comments stay out.
+    f"<form>{LINKS}<article><h1>Flood</h1><p>{FIRST}</article><div>{SECOND}</div></form>": f"Flood {FIRST}",
+    f'<div class="layout sidebar-right"><article><p>{FIRST}</article><aside>{SECOND}</aside></div>': FIRST,
+    f'<div class="sidebar"><article>{SECOND}</article></div><article>Brief</article>': "Brief",
+    f'<div class="sidebar"><article>{SECOND}</article></div><div>{FIRST}</div>': FIRST,
+    f'<div id="comments"><form><article>{SECOND}</article></form></div>': "",
+    f'<article class="post comments-open"><p>{FIRST}</article>': FIRST,
+    '<article>Hi<div role="search">Find</div><div role="alert">We use cookies</div></article>': "Hi",
+    "<article><ruby>漢<rp>(<rt>kan<rp>)</ruby>字 <acronym>NA</acronym>TO": "漢字 NATO",
     # A marked article keeps its short and odd blocks, and loses what is set into it.
     "<article><h1>Hi</h1><p><b>Hi<br></article><p>Outside": "Hi Hi",
     f'<article><p>One</p><div class="ad">{SECOND}</div><p>Two</p><aside>x</aside><p>{KEYWORDS}</article>': (
