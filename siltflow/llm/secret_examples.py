@@ -2,7 +2,7 @@
 
 Nobody can share labelled real secrets, so the values are drawn at random in the shapes that real ones
 have. In a form, ``{hex:8-12}`` is that many random characters, ``{word}`` is a word of the corpus,
-and ``<`` and ``>`` enclose the secret.
+and ``«`` and ``»`` enclose the secret.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ _ALPHABETS = {
     "mixed": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "url": string.ascii_letters + string.digits + "-_",
+    "symbol": "!#$%*^~",
 }
 
 _CHOICES = {
@@ -28,7 +29,13 @@ _CHOICES = {
     "private_key credential DB_PASSWORD SECRET_KEY API_TOKEN DB_PASS".split(),
     "setting": "user host port name version timeout level color path id mode region format".split(),
     "value": [
-        "{hex:12-40}", "{mixed:10-40}", "{mixed:2}{base64:16-40}{mixed:2}", "{mixed:3}{url:12-30}{mixed:3}"
+        "{hex:12-40}",
+        "{mixed:10-40}",
+        "{mixed:2}{base64:16-40}{mixed:2}",
+        "{mixed:3}{url:12-30}{mixed:3}",
+        "{mixed:3-9}{symbol:1}{mixed:3-9}",
+        "{mixed:2-6}{symbol:1-2}{mixed:1-5}{symbol:1}{mixed:2-6}",
+        "{upper:4-5}-{upper:4-5}-{upper:4-5}-{upper:4-5}",
     ],
     "plain": [
         "{word}", "{digits:1-5}", "{word}-{word}-{digits:1}", "{digits:1}.{digits:1-2}.{digits:1}", "true"
@@ -37,25 +44,27 @@ _CHOICES = {
 
 # The public formats of some issuers' keys, and the usual ways of writing a secret down.
 SECRET_FORMS = (
-    "{name}=<{value}>",
-    "{name}: <{value}>",
-    '{name} = "<{value}>"',
-    "{name} = '<{lower:4-8}{digits:2-4}>'",
-    '"{name}": "<{value}>",',
-    "the {name} is <{value}>",
-    "Authorization: Bearer <{value}>",
-    "{lower:4-8}://{lower:3-8}:<{mixed:8-20}>@{lower:4-9}.example.com/{word}",
-    "<AKIA{upper:16}>",
-    "<ASIA{upper:16}>",
-    "<AIza{url:34}{mixed:1}>",
-    "<ghp_{mixed:36}>",
-    "<glpat-{mixed:20}>",
-    "<sk_live_{mixed:24}>",
-    "<sk-{mixed:32-48}>",
-    "<xoxb-{digits:11-13}-{digits:11-13}-{mixed:24}>",
-    "<eyJ{mixed:17-33}.eyJ{mixed:30-70}.{url:42}{mixed:1}>",
-    "<{mixed:28-48}>",
-    "<{hex:32-64}>",
+    "{name}=«{value}»",
+    "{name}: «{value}»",
+    '{name} = "«{value}»"',
+    "{name} = '«{lower:4-8}{digits:2-4}»'",
+    '"{name}": "«{value}»",',
+    "{name} => '«{value}»',",
+    "<{name}>«{value}»</{name}>",
+    "the {name} is «{value}»",
+    "Authorization: Bearer «{value}»",
+    "{lower:4-8}://{lower:3-8}:«{mixed:8-20}»@{lower:4-9}.example.com/{word}",
+    "«AKIA{upper:16}»",
+    "«ASIA{upper:16}»",
+    "«AIza{url:34}{mixed:1}»",
+    "«ghp_{mixed:36}»",
+    "«glpat-{mixed:20}»",
+    "«sk_live_{mixed:24}»",
+    "«sk-{mixed:32-48}»",
+    "«xoxb-{digits:11-13}-{digits:11-13}-{mixed:24}»",
+    "«eyJ{mixed:17-33}.eyJ{mixed:30-70}.{url:42}{mixed:1}»",
+    "«{mixed:28-48}»",
+    "«{hex:32-64}»",
 )
 
 # What resembles a secret but is none: personal data, identifiers, placeholders and mere mentions.
@@ -66,10 +75,15 @@ DECOY_FORMS = (
     "{digits:8-19}",
     "{digits:4}-{digits:2}-{digits:2}T{digits:2}:{digits:2}:{digits:2}Z",
     "{hex:8}-{hex:4}-{hex:4}-{hex:4}-{hex:12}",
+    "{word} {upper:4-5}-{upper:4-5}-{upper:4-5}-{upper:4-5}",
     "commit {hex:7-10}",
     "Version {digits:1}.{digits:1}.",
     "https://{lower:4-9}.example.org/{word}/{digits:2-6}?{setting}={plain}",
+    "https://{lower:4-9}.org/{word}/v{digits:1}/{word}-{word}.html",
     "/{word}/{word}_{digits:1-4}.{lower:3}",
+    "{word}{symbol:1-3}{word}",
+    "{lower:1-3}{digits:1}{lower:1-3}{symbol:1}{lower:1-4}",
+    "<{setting}>{plain}</{setting}>",
     "{word}{Word}{Word}{Word}",
     "{word}{word}{word}{word}",
     "{WORD}{WORD}{WORD}!! {WORD}_{WORD}",
@@ -98,7 +112,7 @@ class Example(NamedTuple):
 def generate(background: Sequence[str], count: int, seed: int = 0) -> Iterator[Example]:
     """Snippets of prose from ``background``, settings and code, half of them with one secret each."""
     draw = random.Random(seed)
-    words = " ".join([*background, _FILLER]).replace("<", " ").replace(">", " ").split()
+    words = " ".join([*background, _FILLER]).replace("«", " ").replace("»", " ").split()
     plain_words = [word.lower() for word in words if word.isalpha()]
 
     def fill(slot: re.Match) -> str:
@@ -119,5 +133,5 @@ def generate(background: Sequence[str], count: int, seed: int = 0) -> Iterator[E
         separator = draw.choice([" ", " ", " ", "\n", ";\n"])
         subject = _SLOT.sub(fill, draw.choice(DECOY_FORMS if number % 2 else SECRET_FORMS))
         marked = separator.join([*surroundings(separator), subject, *surroundings(separator)])
-        spans = [(marked.index("<"), marked.index(">") - 1)] if "<" in marked else []
-        yield Example(marked.replace("<", "").replace(">", ""), spans)
+        spans = [(marked.index("«"), marked.index("»") - 1)] if "«" in marked else []
+        yield Example(marked.replace("«", "").replace("»", ""), spans)

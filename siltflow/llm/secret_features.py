@@ -27,12 +27,15 @@ ISSUER_PREFIXES = "^(AKIA|ASIA|AIza|eyJ)."
 # The kinds of gap between tokens. The first that matches counts, and the last matches any.
 _GAPS = {
     "space": r" +",
-    "quoted_assignment": r"""["']? *[:=] *["']""",
+    "quoted_assignment": r"""["']? *(?:[:=]|:=|=>) *["']""",
     "scheme": r"://",
     "colon": r":",
     "assignment": r"""["']? *[:=] *""",
     "joiner": r"[_-]+",
     "base64": r"[+/]+",
+    "symbol": r"[!#$%*^~]+",
+    "element_start": r">",
+    "element_end": r"</",
     "dot": r"\.",
     "at": r"@",
     "code": r".*[;{}].*",

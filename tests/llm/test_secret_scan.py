@@ -102,9 +102,14 @@ def test_redaction_covers_what_no_pattern_finds_and_nothing_else(spark, tagger):
         ("Open mysql://admin:{}@db.example.com/shop first", random_key(2, 14)),
         ("the old one was {} until May", "ghp_" + random_key(3, 36)),
         ('token = "{}"', "0123abcd" * 5),
+        ("export DB_PASS='{}'", "q8Zr!v2Lm0xT"),
+        ("password: {} from now on", "Hn4kP9x#Tq2$wZ7"),
+        ("<password>{}</password>", "hV7c2Qp9LxR4"),
+        ("password => '{}'", "mN4x7Qz1Rb"),
     ]
     harmless = [
-        (7, "Call +1 (208) 555-0100 about version 2.0 on 2024-03-01; the password is required."),
+        (20, "Call +1 (208) 555-0100 about version 2.0 on 2024-03-01; the password is required."),
+        (21, "see https://example.org/docs/v2/getting-started.html"),
         *odd_rows()[:-1],
     ]
     docs = documents(spark, [*((n, text.format(key)) for n, (text, key) in enumerate(cases)), *harmless])
