@@ -4,13 +4,16 @@ Each token is hidden in turn and predicted from its neighbours on both sides, an
 log-probabilities are summed. Counts, training and scores all cover every token of the corpus. Tasks
 train copies of the network on their own documents, and Spark averages the copies after each share.
 
-Tokens are words, with A to Z folded, and runs of ASCII punctuation. The network tells the commonest
-apart. Any other is predicted as "rare" and then spelled by a model of byte pairs, so every token has a
-probability of its own.
+Tokens are words, with A to Z folded, and runs of ASCII punctuation. Each one that reaches a minimum
+count has its own unit in the network. The others, the tail, are hashed to buckets, which are units too,
+both as neighbours and as predictions. A tail token's probability is its bucket's times its own share of
+the bucket's count. Those counts stay in a Spark table that scoring joins. Only a token that training
+never saw is spelled by a model of byte pairs. Vocabulary, buckets and table all grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +34,7 @@ from siltflow.llm.words import (
     lists_of,
     raw_bytes,
     row_chunks,
+    running_total,
     split,
     struct_of,
     with_line_feeds,
@@ -41,13 +45,15 @@ _SCORED_AT_ONCE = 8192
 _WORKING_BYTES = 30 * 1024 * 1024
 _WEIGHTS_A_ROW = 2048
 _WEIGHT_ROWS = "first long, tokens long, weights array<float>"
+_PAIR_HASHES = np.random.RandomState(0).randint(2**31, size=256 * 256, dtype=np.int64)
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and the course of its training."""
 
-    vocabulary_size: int = 8192
+    min_count: int = 500  # for a unit of its own: about ten occurrences for each of a unit's weights
+    min_share: float = 8e-6  # in a small corpus, this share of all tokens is enough for a repeated token
     radius: int = 2  # the tokens seen on each side
     embedding_size: int = 16
     hidden_size: int = 32
@@ -58,9 +64,12 @@ class Training:
 
 
 class Model(NamedTuple):
-    """What ``train`` learned. Token 0 stands for every token that ``vocabulary`` lacks."""
+    """What ``train`` learned. The network's units are the tail's buckets and then the ``vocabulary``."""
 
     vocabulary: pa.Array
+    tail: DataFrame | None  # ``text`` and count ``n`` of every other token; tasks get the model without it
+    bucket_counts: np.ndarray  # per bucket, the occurrences of its tokens plus its ``unseen_counts``
+    unseen_counts: np.ndarray  # per bucket, the count set aside for new tokens: 1 more than were seen once
     spelling: np.ndarray  # the log-probability of a byte given the one before, by their pair
     network: Network
     weights: np.ndarray
@@ -72,20 +81,24 @@ def train(docs: DataFrame, training: Training | None = None) -> Model:
     text = F.make_valid_utf8("text").alias("text")
     by_chunk = docs.select(text).mapInArrow(_token_counts, "text string, n long")
     counts = stored(by_chunk.groupBy("text").agg(F.sum("n").alias("n")))
-    common = _commonest(counts, training.vocabulary_size)
-    frequencies = common["n"].to_numpy()
-    frequencies = np.r_[(counts.agg(F.sum("n")).first()[0] or 0) - frequencies.sum() + 1, frequencies]
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") >= min(training.min_count, max(int(training.min_share * total), 2))
+    common = counts.where(is_common).toArrow().sort_by([("n", "descending"), ("text", "ascending")])
+    tail = counts.where(~is_common)
+    bucket_counts, unseen_counts = _bucket_counts(tail, total - int(common["n"].to_numpy().sum()))
+    frequencies = np.r_[bucket_counts, common["n"].to_numpy()]
 
     network = Network.for_counts(frequencies, training.radius, training.embedding_size, training.hidden_size)
     vocabulary = common["text"].combine_chunks().cast(pa.large_string())
-    model = Model(vocabulary, _spelling(counts), network, network.initial_weights(frequencies))
+    weights = network.initial_weights(frequencies)
+    model = Model(vocabulary, None, bucket_counts, unseen_counts, _spelling(counts), network, weights)
     steps = training.epochs * training.shares
     for step in range(steps):
         in_share = F.pmod(F.xxhash64("text"), F.lit(training.shares)) == step % training.shares
         share = docs.where(in_share).select(text)
         learn = partial(_trained_weights, model, training.batch_tokens, training.rate * (1 - step / steps))
         model = model._replace(weights=_averaged(share.mapInArrow(learn, _WEIGHT_ROWS), model.weights))
-    return model
+    return model._replace(tail=tail)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -93,19 +106,42 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     Logarithms are natural, and higher is more like the training text. A text that is null or has no
     tokens has the sum 0 and a null mean. Equal texts score alike up to single-precision rounding.
+    The network runs during this call, and the texts themselves are not shuffled.
     """
-    scores = per_text(partial(_scores, model), "n_tokens long, pseudo_log_likelihood double")
+    in_tasks = model._replace(tail=None)
+    predict = per_text(partial(_predictions, in_tasks), "n_tokens long, predicted double, tail array<string>")
+    spell = per_text(partial(_unseen_log_counts, in_tasks), "double")
+    rows = stored(
+        docs.select("doc_id", predict("text").alias("found")).select(
+            "doc_id", "found.*", F.monotonically_increasing_id().alias("row")
+        )
+    )
+    of_tail = (
+        rows.select("row", F.explode("tail").alias("text"))
+        .join(model.tail, "text", "left")
+        # A task of the join has only a few tokens of each text, so summing there would gain nothing.
+        .select("row", "n", F.when(F.isnull("n"), F.col("text")).alias("unseen"))
+        .repartition("row")
+        .groupBy("row")
+        .agg(F.sum(F.log("n")).alias("counted"), F.collect_list("unseen").alias("unseen"))
+    )
+    total = F.col("predicted") + F.coalesce("counted", F.lit(0.0)) + spell(F.array_join("unseen", " "))
     return (
-        docs.select("doc_id", scores("text").alias("scores"))
-        .select("doc_id", "scores.*")
+        rows.join(of_tail, "row", "left")
+        .select("doc_id", "n_tokens", total.alias("pseudo_log_likelihood"))
         .withColumn("mean_log_probability", F.try_divide("pseudo_log_likelihood", "n_tokens"))
     )
 
 
-def _commonest(counts: DataFrame, size: int) -> pa.Table:
-    """The first ``size`` tokens by count. A lower bound spares each task sending that many of its own."""
-    least = counts.select("n").distinct().orderBy(F.desc("n")).limit(size).agg(F.min("n")).first()[0]
-    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "text").limit(size).toArrow()
+def _bucket_counts(tail: DataFrame, occurrences: int) -> tuple[np.ndarray, np.ndarray]:
+    """The model's counts per bucket. With a larger tail there are more buckets, and each is seen more."""
+    size = max(math.isqrt(occurrences), 1)
+    bucket = per_text(lambda tokens: pa.array(_buckets(tokens, size)), "long")("text").alias("bucket")
+    found = tail.select(bucket, "n").groupBy("bucket").agg(F.sum("n"), F.count_if(F.col("n") == 1)).toArrow()
+    seen, unseen = np.zeros(size, np.int64), np.ones(size, np.int64)
+    seen[found[0].to_numpy()] += found[1].to_numpy()
+    unseen[found[0].to_numpy()] += found[2].to_numpy()
+    return seen + unseen, unseen
 
 
 def _spelling(counts: DataFrame) -> np.ndarray:
@@ -132,10 +168,16 @@ def _byte_pairs(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(data, 1).astype(np.int64) << 8 | data, bounds
 
 
+def _buckets(tokens: pa.Array, size: int) -> np.ndarray:
+    pairs, bounds = _byte_pairs(tokens)
+    return np.add.reduceat(_PAIR_HASHES[pairs], bounds[:-1]) % size
+
+
 def _numbered(model: Model, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     """The tokens' numbers with blanks around each text, and where the tokens stand among those."""
-    radius = model.network.radius
-    numbers = np.asarray(pc.index_in(tokens.vocabulary, model.vocabulary).fill_null(-1)) + 1
+    radius, buckets = model.network.radius, len(model.bucket_counts)
+    known = np.asarray(pc.index_in(tokens.vocabulary, model.vocabulary).fill_null(-1))
+    numbers = np.where(known < 0, _buckets(tokens.vocabulary, buckets), known + buckets)
     places = np.arange(len(tokens.ids)) + (tokens.owners + 1) * radius
     padded = np.full(len(places) + len(tokens.offsets) * radius, model.network.blank)
     padded[places] = numbers[tokens.ids]
@@ -184,14 +226,29 @@ def _mean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _scores(model: Model, texts: pa.Array) -> pa.StructArray:
+def _predictions(model: Model, texts: pa.Array) -> pa.StructArray:
+    """Per text, its tokens outside the vocabulary, and its score but for the logs of their counts."""
     tokens, network = _tokens(texts), model.network
     padded, places = _numbered(model, tokens)
     windows = network.windows(padded, _SCORED_AT_ONCE)
     predicted = np.concatenate(
         [np.zeros(network.radius), *(network.log_probabilities(model.weights, w) for w in windows)]
     )
+    units, predicted = padded[places], predicted[places]
+    in_tail = units < len(model.bucket_counts)
+    predicted[in_tail] -= np.log(model.bucket_counts)[units[in_tail]]
+    totals = np.bincount(tokens.owners, predicted, len(texts)).astype(np.float64)
+    words = tokens.vocabulary.take(tokens.ids[in_tail]).cast(pa.string())
+    tail = lists_of(running_total(in_tail)[tokens.offsets], words)
+    return struct_of(n_tokens=tokens.counts, predicted=totals, tail=tail)
+
+
+def _unseen_log_counts(model: Model, texts: pa.Array) -> pa.Array:
+    """Per text of new tokens, the sum of the logs of their parts of the counts set aside for such."""
+    tokens, buckets = _tokens(texts), len(model.bucket_counts)
     pairs, bounds = _byte_pairs(tokens.vocabulary)
-    spelled = np.add.reduceat(model.spelling[pairs], bounds[:-1])[tokens.ids] * (padded[places] == 0)
-    totals = np.bincount(tokens.owners, predicted[places] + spelled, len(texts))
-    return struct_of(n_tokens=tokens.counts, pseudo_log_likelihood=totals.astype(np.float64))
+    spelled = np.add.reduceat(model.spelling[pairs], bounds[:-1])
+    # A token's bucket is taken to hold its own spelling and an even share of all other spellings.
+    in_bucket = spelled - np.log(np.exp(spelled) - np.expm1(spelled) / buckets)
+    counts = np.log(model.unseen_counts)[_buckets(tokens.vocabulary, buckets)] + in_bucket
+    return pa.array(np.bincount(tokens.owners, counts[tokens.ids], len(texts)), pa.float64())

@@ -31,7 +31,7 @@ class Layers(NamedTuple):
 
 
 class Network(NamedTuple):
-    """The architecture. Tokens are numbered by falling frequency, and ``blank`` lies beyond a text."""
+    """The architecture. Adjacent tokens should be alike in frequency, and ``blank`` lies beyond a text."""
 
     class_bounds: np.ndarray
     radius: int

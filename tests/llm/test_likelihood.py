@@ -81,6 +81,36 @@ def test_a_score_is_the_sum_over_tokens_hidden_one_by_one(spark, model):
     )
 
 
+def test_every_token_that_reaches_the_minimum_count_has_its_own_unit(spark):
+    words = [f"w{n}" for n in range(9_000)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words)), (3, "once")])
+    trained = likelihood.train(docs, likelihood.Training(epochs=0))
+    assert sorted(trained.vocabulary.to_pylist()) == sorted(words)
+    assert bag(trained.tail) == bag([("once", 1)])
+
+
+def test_before_training_every_token_scores_by_its_own_count(spark):
+    counts = {f"w{n}": 1 + n % 7 for n in range(10_000)} | {"the": 900}
+    docs = documents(spark, [(1, "".join(f"{word} " * n for word, n in counts.items()))])
+    counted = likelihood.train(docs, likelihood.Training(min_share=1, epochs=0))
+    scores = likelihood.score(documents(spark, list(enumerate([*counts, "w10000"]))), counted)
+    *seen, unseen = (row.pseudo_log_likelihood for row in sorted(scores.collect()))
+    assert np.exp(np.subtract(seen, seen[0])) == pytest.approx(list(counts.values()), rel=1e-4)
+    total = sum(counts.values())
+    assert np.exp(seen).sum() == pytest.approx(total / (total + counted.unseen_counts.sum()), rel=1e-4)
+    assert -math.inf < unseen < min(seen)
+
+
+def test_tail_tokens_predict_each_other(spark):
+    docs = documents(spark, [(n, sentences(n)) for n in range(150)])
+    trained = likelihood.train(docs, likelihood.Training(min_share=1, batch_tokens=64))
+    assert trained.vocabulary.to_pylist() == ["."]
+    texts = ["whoa doesa whata. whob doesb whatb.", "whoa doesb whata. whob doesa whatb."]
+    scores = likelihood.score(documents(spark, list(enumerate(texts))), trained)
+    agreeing, clashing = (row.pseudo_log_likelihood for row in sorted(scores.collect()))
+    assert agreeing > clashing + 5
+
+
 def test_odd_rows_are_trained_on_and_scored(spark):
     docs = documents(spark, odd_rows())
     scores = likelihood.score(docs, likelihood.train(docs))
