@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from siltflow.llm.corpus import per_text
-from siltflow.llm.html_blocks import FURNITURE, PLAIN, blocks_of
+from siltflow.llm.html_blocks import ARTICLE, FURNITURE, MAIN, PLAIN, blocks_of
 from siltflow.llm.stop_words import STOP_WORDS
 
 _BLOCKS = """array<struct<
@@ -47,24 +47,29 @@ class BlockRules:
 def extract(pages: DataFrame, rules: BlockRules | None = None) -> DataFrame:
     """Per page: ``page_id``, ``url`` and ``text``, the good blocks of its ``html`` joined by spaces.
 
-    The text is empty if the html is null or empty or has no good block. Where a page marks an article,
-    only blocks inside it are considered and its edges count as good neighbours, so short paragraphs
-    stay. A mark around neither a heading nor prose is ignored if the page has those elsewhere.
+    The text is empty if the html is null or empty or has no good block. Where a page marks an article
+    and the story is in it, only blocks inside it are considered and its edges count as good neighbours,
+    so short paragraphs stay. A mark around a mere headline or teaser hides nothing outside it, nor does
+    one around neither a heading nor prose if the page has those elsewhere.
     """
     rules = rules or BlockRules()
     measure = partial(_measured_blocks, rules.stop_words, to_arrow_type(DataType.fromDDL(_BLOCKS)))
     labelled = F.transform("blocks", lambda block: block.withField("label", _first_pass(rules, block)))
     steps = {
         "blocks": labelled,
-        "mark": F.expr(
+        "highest": F.expr(
             "coalesce(array_max(filter(blocks, b -> b.label IN ('g', 'h')).region), array_max(blocks.region))"
         ),
+        "mark": F.when(_holds_story(rules, ARTICLE), ARTICLE)
+        .when(_holds_story(rules, MAIN), MAIN)
+        .otherwise(PLAIN),
         "considered": F.expr(f"if(mark > {PLAIN}, filter(blocks, b -> b.region >= mark), blocks)"),
         # A short paragraph is nearly good if it stands in the same element as a good one.
         "families": F.expr("array_distinct(filter(blocks, b -> b.label = 'g' AND b.family > 0).family)"),
+        # What was good only by a mark that does not hold the story is left to its neighbours.
         "labels": F.expr(
-            "transform(considered,"
-            " b -> if(b.label = 's' AND array_contains(families, b.family), 'n', b.label))"
+            "transform(considered, b -> if(b.label = 's' AND array_contains(families, b.family)"
+            " OR b.label = 'g' AND b.region > mark, 'n', b.label))"
         ),
         "good": _second_pass(F.array_join("labels", ""), edge=F.expr(f"if(mark > {PLAIN}, 'g', 'b')")),
         "text": F.expr("array_join(zip_with(considered, good, (b, g) -> if(g, b.text, NULL)), ' ')"),
@@ -86,11 +91,38 @@ def _first_pass(rules: BlockRules, block: Column) -> Column:
         .when(length < rules.short_length, F.when(marked, "n").otherwise("s"))
         .when(block.stop_density < rules.low_stop_density, F.when(marked, "n").otherwise("b"))
         .when(marked, "g")
-        .when((block.stop_density >= rules.good_stop_density) & (length >= rules.good_length), "g")
+        .when(_is_good_prose(rules, block), "g")
         .otherwise("n")
     )
 
 
+def _is_good_prose(rules: BlockRules, block: Column) -> Column:
+    return (block.stop_density >= rules.good_stop_density) & (F.length(block.text) >= rules.good_length)
+
+
+def _holds_story(rules: BlockRules, region: int) -> Column:
+    """Whether the labelled ``blocks`` bear out the mark of ``region``.
+
+    They do if a block in it is good prose even unmarked. Otherwise its text must outweigh the prose
+    outside, and have a good block if there is one outside.
+    """
+
+    def is_prose(block: Column) -> Column:
+        return (F.length(block.text) >= rules.short_length) & (block.stop_density >= rules.low_stop_density)
+
+    def has_good(blocks: Column) -> Column:
+        return F.exists(blocks, lambda block: block.label == "g")
+
+    def chars(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda total, block: total + F.length(block.text))
+
+    inside = F.filter("blocks", lambda block: (block.region >= region) & (block.label != "b"))
+    outside = F.filter("blocks", lambda block: (block.region < region) & block.label.isin("g", "n"))
+    proven = F.exists(inside, lambda block: (block.label == "g") & _is_good_prose(rules, block))
+    outweighs = chars(inside) >= chars(F.filter(outside, is_prose))
+    return (F.col("highest") >= region) & (proven | outweighs & (has_good(inside) | ~has_good(outside)))
+
+
 def _second_pass(labels: Column, edge: Column) -> Column:
     """Per block, whether it is good once each run of undecided blocks has looked at its two ends."""
     # On a page without any good block, the nearly good ones are all the prose there is.

@@ -34,7 +34,7 @@ CASES = {
     f'<div class="userComments"><p>{SECOND}': FIRST,
     f"<div>Sale</div><div><p>Monday.<p>{FIRST}<p>The end.</div><p>Imprint": f"Monday. {FIRST} The end.",
     f'<main><div class="post-body">{FIRST}</div><div>Ann wrote</div><div>{SECOND}</div></main>': FIRST,
-    f"<article><h1>Brief</h1></article><div>{SECOND}</div>": "Brief",
+    f"<article><h1>Brief</h1></article><div>{SECOND}</div>": f"Brief {SECOND}",
     f'<div id="header"><p>{SECOND}</div><div id="content"><p>{FIRST}</div>': FIRST,
     # What wraps a whole page does not hide its article, yet teasers and comments stay out.
     f"<form>{LINKS}<article><h1>Flood</h1><p>{FIRST}</article><div>{SECOND}</div></form>": f"Flood {FIRST}",
@@ -71,6 +71,22 @@ def test_known_pages(spark):
     assert bag(main_text.extract(pages)) == bag((key, None, CASES[page]) for key, page in rows)
 
 
+def test_a_marked_headline_or_teaser_does_not_hide_the_story(spark):
+    teaser, line = SECOND[:90].strip(), FIRST[:120].strip()
+    card = f"<article><h2>Lake</h2><p>{teaser}</article>{LINKS}"
+    cases = {
+        f"<article><h1>Flood</h1></article><main><p>{FIRST}<p>The end.</main>": f"Flood {FIRST} The end.",
+        f"<article><h1>Flood</h1></article><div><p>{line}<p>{line}</div>": f"Flood {line} {line}",
+        f"<main><h1>Flood</h1></main><div>{FIRST}</div>": f"Flood {FIRST}",
+        f"{card}<div><p>{FIRST}<p>{SECOND}</div>": f"{FIRST} {SECOND}",
+        f"<main><p>{FIRST}</p>{LINKS}{card}</main>": FIRST,
+        f"<article><h1>Flood</h1><p>{line}</article><div>{teaser}</div>": f"Flood {line}",
+    }
+    rows = list(enumerate(cases))
+    pages = documents(spark, rows).selectExpr("doc_id AS page_id", "string(NULL) AS url", "text AS html")
+    assert bag(main_text.extract(pages)) == bag((key, None, cases[page]) for key, page in rows)
+
+
 def test_the_sample_pages_give_their_articles_without_a_shuffle(spark, sample_dir):
     def article(page):
         text = " ".join(
