@@ -26,9 +26,9 @@ RULES = [
 ]
 
 
-def matched(text):
+def matched(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -85,6 +85,14 @@ def test_pattern_spans_equal_plain_matching(spark, tagger):
     )
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    rows = [(1, "é😀 Token = '" + "0123abcd" * 3 + "'"), (2, "secret=short apikey:longer"), (3, None)]
+    documents(spark, [*rows, (4, prose(4, 200))]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).where("doc_id < 4").drop("spans")
+    expected = [(1, 1, 0, 1, b"assign:3:36,hex:12:36"), (2, 1, 0, 0, b"assign:13:26"), (3, 0, 0, 0, b"")]
+    assert bag(found) == bag((*counts, hashlib.sha256(listed).hexdigest()) for *counts, listed in expected)
+
+
 def test_held_out_examples_are_tagged(spark, tagger):
     examples = list(secret_examples.generate([prose(99, 2_000)], 2_000, seed=99))
     found = dict(
@@ -121,7 +129,7 @@ def test_redaction_covers_what_no_pattern_finds_and_nothing_else(spark, tagger):
 
 def test_the_sample_corpus_has_only_its_planted_secrets(spark, sample_dir):
     def summary(row):
-        spans = matched(row.text)
+        spans = matched(row.text, whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in RULES)
         return row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
