@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from siltflow.llm import likelihood
-from siltflow.llm.window_network import Network
+from siltflow.llm.window_network import Network, RmsProp
 from tests.helpers import bag
 from tests.llm.corpora import documents, odd_rows
 
@@ -54,6 +54,35 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx((ups - downs) / 2e-3, abs=1e-3)
 
 
+def test_a_step_touches_few_rows_of_a_large_vocabulary():
+    counts = 10**8 // np.arange(1, 200_001)
+    network = Network.for_counts(counts, radius=2, embedding_size=3, hidden_size=4)
+    window = np.random.default_rng(0).integers(len(counts), size=100)
+    gradient = network.slopes(network.layers(network.initial_weights(counts)), window)
+    assert sum(len(slopes.rows) for slopes in gradient) < len(window) * math.log2(len(counts))
+
+
+def test_steps_on_the_touched_rows_equal_steps_on_all_weights():
+    learner, draw = RmsProp(NETWORK, WEIGHTS, 0.02), np.random.default_rng(0)
+    expected, gradient, squares = WEIGHTS.copy(), np.zeros_like(WEIGHTS), np.zeros_like(WEIGHTS)
+    for step in range(1, 1_400):
+        window = draw.integers(NETWORK.blank + 1, size=6)
+        NETWORK.log_probabilities(learner.weights, window, gradient)
+        squares += (gradient**2 - squares) * max(1 / step, 0.02)
+        expected += 0.02 * gradient / np.sqrt(squares + 0.01)
+        learner.step(NETWORK.slopes(learner.layers, window))
+    assert learner.weights == pytest.approx(expected)
+
+
+def test_small_partitions_do_not_each_ship_the_weights(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    monkeypatch.setattr(
+        likelihood, "_averaged", lambda rows, before: tasks.append(rows.rdd.getNumPartitions()) or before
+    )
+    likelihood.train(documents(spark, [(n, sentences(n)) for n in range(100)]).repartition(3 * cores))
+    assert tasks == [cores] * 3
+
+
 def test_unseen_sentences_score_far_above_their_shuffles(spark, model):
     texts = [sentences(n) for n in range(1_000, 1_020)]
     scores = likelihood.score(
