@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from siltflow.llm import pieces, queries
 from siltflow.sources.files import read_table
@@ -52,6 +53,17 @@ def test_a_disagreement_with_the_library_is_an_error(monkeypatch, model):
         pieces.AgendaEncoder(model).encode(["nothing merges"])
 
 
+def test_a_disagreement_on_a_later_text_of_a_batch_fails_the_job(spark, monkeypatch, model):
+    class Faulty(pieces.AgendaEncoder):
+        def _merge(self, segment):
+            return iter(segment) if "nothing" in segment else super()._merge(segment)
+
+    monkeypatch.setattr(pieces, "AgendaEncoder", Faulty)
+    docs = documents(spark, [(1, "all is well"), (2, "nothing merges"), (3, "all is well")])
+    with pytest.raises(PythonException, match="EncodingMismatch"):
+        pieces.encode(docs.coalesce(1).sortWithinPartitions("doc_id"), model).collect()
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, model, library):
     rows = odd_rows()
     result = pieces.decode(pieces.encode(documents(spark, rows), model, check_every=1), model)
