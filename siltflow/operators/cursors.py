@@ -170,17 +170,24 @@ def with_cursor_ranges(batches: DataFrame, state: DataFrame, cursor: Cursor) ->
 
 
 def new_versions(
-    records: DataFrame, batches: DataFrame, state: DataFrame, cursor: Cursor, prefer: Sequence[str]
+    records: DataFrame,
+    batches: DataFrame,
+    state: DataFrame,
+    cursor: Cursor,
+    prefer: Sequence[str],
+    *,
+    n_batches: int | None = None,
 ) -> DataFrame:
     """The records to land, each with its batch's ``cursor_after``.
 
     A version lands in the first accepted batch that has it at or after the cursor, as the copy
-    that ranks highest by ``prefer``. ``batches`` comes from ``with_cursor_ranges``.
+    that ranks highest by ``prefer``. ``batches`` comes from ``with_cursor_ranges``. Giving their number
+    lets a few be broadcast.
     """
     batch = [cursor.source, RUN]
     accepted = batches.where(F.col("status") == LOADED).select(*batch, CURSOR_BEFORE, CURSOR_AFTER)
     wanted = (
-        salted_join(records, accepted, batch, spread_by=cursor.version)
+        salted_join(records, accepted, batch, spread_by=cursor.version, lookup_rows=n_batches)
         .where(cursor.is_usable() & (F.col(cursor.column) >= F.col(CURSOR_BEFORE)))
         .drop(CURSOR_BEFORE)
     )

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from siltflow.functions.lineage import LOAD_ID, ROW_ID, RUN, root_row_id
 from siltflow.functions.naming import COLLIDED
 from siltflow.functions.times import to_instant
-from siltflow.functions.variants import SPARK_TYPES
+from siltflow.functions.variants import SPARK_TYPES, field, typed
 from siltflow.operators import cursors
-from siltflow.operators.combine import broadcast_if_few, salted_join, stack
+from siltflow.operators.combine import salted_join, stack
 from siltflow.operators.nested import conform, flatten, raw_types, split_tables
 from siltflow.operators.normalize import Shape, document_tables
-from siltflow.operators.records import DOCUMENT, document_field, with_costly_columns
+from siltflow.operators.records import DOCUMENT, with_costly_columns
 from siltflow.operators.schema import Schema
 from siltflow.plans.loads import (
     QUARANTINE,
@@ -73,7 +73,7 @@ def write_loads(lake: Lake, resource: Resource, delivery: Delivery, *, rewrite:
         return IngestReport()
 
     cursor = resource.cursor
-    new = cursors.new_versions(records, broadcast_if_few(batches, n_batches), state, cursor, resource.prefer)
+    new = cursors.new_versions(records, batches, state, cursor, resource.prefer, n_batches=n_batches)
     new = materialize(loads.stamp(new).withColumn(ROW_ID, root_row_id(resource.name, cursor.version)))
     normalize = _normalize_documents if DOCUMENT in new.columns else _normalize_typed
     tables, schemas = normalize(new.drop(cursors.CURSOR_AFTER), resource, loads, stored)
@@ -118,7 +118,9 @@ def _with_key_and_time(records: DataFrame, resource: Resource) -> DataFrame:
     """``records`` with typed key and time columns, which are null where a record lacks them."""
     cursor, types = resource.cursor, resource.declared_types
     if DOCUMENT in records.columns:
-        columns = {c: document_field(resource.json_path(c), types[c]) for c in (*cursor.key, cursor.column)}
+        # Looked up in a step of their own, or each branch of the type check would search the document.
+        found = {c: field(DOCUMENT, *resource.json_path(c).split(".")) for c in (*cursor.key, cursor.column)}
+        records, columns = records.withColumns(found), {c: typed(c, types[c]) for c in found}
     else:
         columns = {c: F.col(c).try_cast(SPARK_TYPES[types[c]]) for c in cursor.key}
         columns[cursor.column] = to_instant(cursor.column, records.schema[cursor.column].dataType)

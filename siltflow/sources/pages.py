@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from siltflow.functions.lineage import RUN
 from siltflow.functions.times import utc_clock
-from siltflow.functions.variants import elements, field, is_object, parse_document, typed
-from siltflow.operators.combine import broadcast_if_few, salted_join
+from siltflow.functions.variants import field, is_object, parse_document, typed
+from siltflow.operators.combine import salted_join
 from siltflow.operators.cursors import CURSOR_VALUE, Cursor, with_cursor_value
 from siltflow.operators.records import DOCUMENT
 from siltflow.session import materialize, materialize_measured
@@ -49,9 +49,12 @@ class Listings:
     n_failed: int
 
     @classmethod
-    def parse(cls, pages: DataFrame, keep: Keep | None = None) -> Listings:
-        """Parse and check saved pages. Records are whole variants unless ``keep`` cuts them down."""
-        records = _records() if keep is None else keep(_records())
+    def parse(cls, pages: DataFrame, keep: Keep | None = None, *, record_type: str = "variant") -> Listings:
+        """Parse and check saved pages. Records are whole variants unless ``keep`` cuts them down.
+
+        A record that cannot be cast to ``record_type`` is null, but keeps its place and is still checked.
+        """
+        records = _records(record_type) if keep is None else keep(_records(record_type))
         row = F.monotonically_increasing_id().alias("_row")
         parsed = materialize(pages.select(*FETCH, "page", "http_status", records.alias("records"), row))
         failures = F.count_if(F.col("outcome") != COMPLETE)
@@ -74,8 +77,8 @@ class Listings:
 
     def complete_pages(self) -> DataFrame:
         """The pages of complete fetches, up to and including the empty one."""
-        stops = broadcast_if_few(self.complete.select("fetch_id", "stop_page"), self.n_complete)
-        joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["_row"])
+        stops = self.complete.select("fetch_id", "stop_page")
+        joined = salted_join(self.pages, stops, ["fetch_id"], spread_by=["_row"], lookup_rows=self.n_complete)
         return joined.where(F.col("page") <= F.col("stop_page"))
 
     def records(self, name: str = DOCUMENT) -> DataFrame:
@@ -100,9 +103,9 @@ def fields_and_text(types: Mapping[str, str]) -> Keep:
     return lambda records: F.zip_with(records, F.from_json("body", "array<string>"), describe)
 
 
-def _records() -> Column:
+def _records(record_type: str = "variant") -> Column:
     """A page's elements; null unless it has status 200 and a well-formed array as its body."""
-    return F.when(F.col("http_status") == HTTP_OK, elements(parse_document("body")))
+    return F.when(F.col("http_status") == HTTP_OK, parse_document("body", f"array<{record_type}>"))
 
 
 def _page_sizes(parsed: DataFrame) -> DataFrame:

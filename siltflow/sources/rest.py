@@ -19,6 +19,9 @@ from siltflow.sources.client import RESPONSE_SCHEMA, RestApi
 # The client travels with the tasks, so this library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(client)
 
+# One task fetches a whole listing. Small row groups let many tasks share the work on it afterwards.
+_PAGES_PER_GROUP = 256
+
 
 def fetch_pages(orgs: DataFrame, api: RestApi, run_no: int, *, connections: int | None = None) -> DataFrame:
     """One row per response from listing each ``org``, up to its empty page or first failure.
@@ -29,15 +32,20 @@ def fetch_pages(orgs: DataFrame, api: RestApi, run_no: int, *, connections: int
     Organisations are listed in parallel, but the pages of each strictly in order. A record that is
     updated meanwhile moves to the top and pushes others one place back, so one of them is seen twice.
     If a later page could be read first, that one would be seen on neither.
+
+    Each connection works through one range of names in order, so a source that is stored by name is
+    read once, front to back.
     """
     connections = connections or orgs.sparkSession.sparkContext.defaultParallelism
     since = F.unix_micros(CURSOR_VALUE) if CURSOR_VALUE in orgs.columns else F.lit(None)
     responses = (
-        orgs.repartition(connections, "org")
+        orgs.repartitionByRange(connections, "org")
         .groupBy("org")
         .agg(F.min(since.cast("bigint")).alias("since"))
+        .sortWithinPartitions("org")
         .withColumn("fetch_id", F.monotonically_increasing_id())
         .mapInArrow(api.fetch_listings, RESPONSE_SCHEMA)
     )
     run = F.lit(run_no).alias(RUN)
-    return stored(responses.select("fetch_id", "org", run, "page", "http_status", "fetched_at", "body"))
+    pages = responses.select("fetch_id", "org", run, "page", "http_status", "fetched_at", "body")
+    return stored(pages, rows_per_group=_PAGES_PER_GROUP)

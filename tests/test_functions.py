@@ -82,6 +82,16 @@ def test_a_document_is_exactly_one_json_value(spark):
     assert evaluate(spark, parse_object("x").isNotNull(), ["\n\t {}", "[{}]", '"{}"']) == [True, False, False]
 
 
+@pytest.mark.parametrize("element", ["variant", "boolean"])
+def test_a_document_read_as_a_list_keeps_its_length_and_checks(spark, element):
+    good = [" [\n] ", '[{"a": [1]}, null, "x", 1e99, [2], true]']
+    # Made up for the test: other values, and lists that are broken on purpose.
+    bad = [None, "null", "{}", '"[1]"', "[1] x", "[{'a': 1}]", '[{"a": 1}']
+    assert evaluate(spark, F.array_size(parse_document("x", f"array<{element}>")), good + bad) == (
+        [0, 6] + [None] * len(bad)
+    )
+
+
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [

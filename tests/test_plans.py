@@ -94,6 +94,17 @@ def test_salting_does_not_change_a_left_join(spark):
     )
 
 
+def test_a_lookup_of_few_rows_is_broadcast_without_copies(spark):
+    rows = spark.range(200).selectExpr("id", "nullif(id % 7, 3) AS key")
+    lookup = spark.range(10).selectExpr("nullif(id % 5, 3) AS key", "id AS found")
+    few, many = (
+        salted_join(rows, lookup, ["key"], spread_by=["id"], how="left", lookup_rows=n) for n in (10, 10**6)
+    )
+    assert bag(few) == bag(many) == bag(rows.join(lookup, "key", "left"))
+    assert re.findall("BroadcastHashJoin|Generate", executed_plan(few)) == ["BroadcastHashJoin"]
+    assert re.findall("BroadcastHashJoin|Generate", executed_plan(many)) == ["Generate"]
+
+
 def test_adaptive_execution_can_split_the_joins_further(spark, skewed):
     with settings(spark, SKEW_STARTS_SMALL):
         salted = salted_join(skewed, skewed.groupBy("key").count(), ["key"], spread_by=["id"], salts=2)

@@ -16,7 +16,7 @@ from siltflow.sources import client
 from siltflow.sources.client import RestApi
 from siltflow.sources.deliveries import FetchFailed, live_api, page_delivery
 from siltflow.sources.rest import fetch_pages
-from tests.helpers import at, bag, stored_files, table
+from tests.helpers import at, bag, settings, stored_files, table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,6 +50,20 @@ def test_a_listing_is_paged_up_to_its_empty_page(spark):
     )
 
 
+def test_connections_work_through_ranges_of_names_in_order(spark):
+    names = [str(n) for n in range(40)]
+    pages = fetch_pages(table(spark, "org string", *((name,) for name in names)), API, 1, connections=4)
+    assert [row.org for row in pages.where("page = 1").orderBy("fetch_id").collect()] == sorted(names)
+
+
+def test_a_long_listing_is_read_back_by_several_tasks(spark):
+    pages = fetch_pages(table(spark, "org string", ("999",)), replace(API, page_size=1), run_no=1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        per_task = bag(pages, "spark_partition_id()")
+    assert per_task.total() == 1_000
+    assert max(per_task.values()) < 300
+
+
 class ShiftingHost:
     """Lists 17 repositories, of which the oldest moves to the top once page 2 has been served."""
 
