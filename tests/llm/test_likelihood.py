@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -74,6 +75,30 @@ def test_steps_on_the_touched_rows_equal_steps_on_all_weights():
     assert learner.weights == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("rarest", [20_000, 400])
+def test_a_long_window_equals_its_places_one_by_one(rarest):
+    counts, draw = 10**7 // np.arange(1, 20_001), np.random.default_rng(0)
+    network = Network.for_counts(counts, radius=2, embedding_size=3, hidden_size=4)
+    weights = draw.normal(0, 0.5, len(network.initial_weights(counts)))
+    window = network.blank - draw.integers(rarest + 1, size=900)
+    whole, one, summed = np.zeros((3, len(weights)))
+    for place, found in enumerate(network.log_probabilities(weights, window, whole)):
+        assert found == pytest.approx(network.log_probabilities(weights, window[place : place + 5], one)[0])
+        summed += one
+    np.testing.assert_allclose(whole, summed, atol=1e-9)
+
+
+def test_a_list_of_rare_words_does_not_take_the_square_of_its_length_in_memory():
+    counts = np.r_[10**9, np.ones(8_000, np.int64)]
+    network = Network.for_counts(counts, radius=2, embedding_size=3, hidden_size=4)
+    layers = network.layers(network.initial_weights(counts))
+    tracemalloc.start()
+    network.slopes(layers, np.random.default_rng(0).permutation(len(counts)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4_000 * len(counts)
+
+
 def test_small_partitions_do_not_each_ship_the_weights(spark, monkeypatch):
     cores, tasks = spark.sparkContext.defaultParallelism, []
     monkeypatch.setattr(
@@ -130,6 +155,20 @@ def test_before_training_every_token_scores_by_its_own_count(spark):
     assert -math.inf < unseen < min(seen)
 
 
+def test_the_commonest_tail_tokens_skip_the_join_and_score_the_same(spark, monkeypatch):
+    corpus = documents(spark, [(1, "the " * 9 + "a a a b b c c d")])
+    trained = likelihood.train(corpus, likelihood.Training(min_count=9, min_share=1, epochs=0))
+    docs = documents(spark, [(1, "a a the b b new new d"), (2, None), (3, "c a !? new")])
+    store, kept, scores = likelihood.stored, [], []
+    monkeypatch.setattr(likelihood, "stored", lambda rows: kept.append(store(rows)) or kept[-1])
+    for limit, joined in [(0, "a a b b new new d"), (2, "b b new new d"), (4, "new new")]:
+        monkeypatch.setattr(likelihood, "_COUNTS_IN_TASKS", limit)
+        rows = sorted(likelihood.score(docs, trained).collect())
+        scores.append([row.pseudo_log_likelihood for row in rows])
+        assert kept[-1].where("doc_id = 1").first().tail == joined.split()
+        assert scores[-1] == pytest.approx(scores[0], rel=1e-12)
+
+
 def test_tail_tokens_predict_each_other(spark):
     docs = documents(spark, [(n, sentences(n)) for n in range(150)])
     trained = likelihood.train(docs, likelihood.Training(min_share=1, batch_tokens=64))
